@@ -82,8 +82,8 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not publish {path}")
 
 
-class OwnFolder:
-    """A folder that this process claims while it does not exist yet, and may therefore remove."""
+class OwnPath:
+    """A file or folder that this process claims before it exists, then makes, and may therefore remove."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
@@ -94,7 +94,8 @@ class OwnFolder:
     def remove(self) -> None:
         self._system.delete(self._location, True)
 
-    def remove_on_exit(self) -> None:
+    def make_temporary_folder(self) -> None:
+        """Create the folder, to be removed when the application ends."""
         self._system.mkdirs(self._location)
         self._system.deleteOnExit(self._location)
 

@@ -10,6 +10,7 @@ from tallyflow.functions.entries import format_entry, parse_entry, parse_transac
 from tallyflow.operators.state import merge_transactional
 from tallyflow.operators.words import count_words
 from tallyflow.sources import stores
+from tallyflow.streaming import outbox
 from tallyflow.streaming.batches import Batches, Replays, commit_batches
 from tallyflow.streaming.job import Job
 from tallyflow.streaming.store import Commit
@@ -63,11 +64,11 @@ def count_into_hash(job: Job, *, hash_name: str = WORD_COUNT_HASH) -> DataFrame:
 def count_into_service(job: Job, *, address: str, hash_name: str = WORD_COUNT_HASH) -> DataFrame:
     """Merge streamed word counts exactly once into a hash of the key-value service at `address`.
 
-    The service needs no transactions: words that a cut-short write has reached already carry their batch number,
-    and skip it when the write is redone. Reads `sentences` in batch order. Keeps the counted words in `words`
-    and malformed entries in `quarantine`. The result is each word's entry as the service now has it.
+    Reads `sentences` in batch order. Keeps the counted words in `words` and malformed entries in `quarantine`, and
+    writes through an `outbox`. The result is each counted word's entry as the service now has it.
     """
     service = stores.open_store(job.spark, address, hash_name)
+    outbox.resend_last(job.store(), service)
 
     def entries_of(words: DataFrame) -> DataFrame:
         found = stores.get_all(service, words)
@@ -77,7 +78,7 @@ def count_into_service(job: Job, *, address: str, hash_name: str = WORD_COUNT_HA
         counts = commit.stage("counts", _batch_counts(batches.rows))
         words = commit.upsert("words", counts.select("word").distinct(), ["word"])
         changed = merge_transactional(_validated(commit, entries_of(words)), counts, ["word"])
-        stores.put_all(service, _with_entry(changed).select("word", "entry"))
+        outbox.send_after_commit(commit, service, _with_entry(changed).select("word", "entry"))
 
     store = commit_batches(job, job.stream("sentences").select("txid", "sentence"), step, replays=Replays.ANY)
     return entries_of(store.read("words"))

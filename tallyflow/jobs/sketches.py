@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallyflow.operators import sketches
-from tallyflow.operators.words import COUNTS_SCHEMA, count_words
+from tallyflow.operators.words import count_words
 from tallyflow.streaming.job import Job
 from tallyflow.streaming.sinks import commit_each
 from tallyflow.streaming.store import Commit
@@ -22,16 +22,16 @@ def vocabulary_size(job: Job) -> DataFrame:
     return sketches.vocabulary_sizes(stored, "channel")
 
 
-def heavy_words(job: Job, *, share: float = 0.001, counters: int = 4_000) -> DataFrame:
-    """Find the words that make up at least `share` of a stream, keeping no more than `counters` of them.
+def heavy_words(job: Job, *, share: float = 0.001, counters: int = 10_000) -> DataFrame:
+    """Find the words that make up at least `share` of a stream, keeping track of only about `counters` words.
 
     Reads `sentences`. Keeps `summary`.
     """
     frequent = sketches.FrequentWords(counters)
 
     def step(commit: Commit, sentences: DataFrame) -> None:
-        summary = commit.store.read("summary", COUNTS_SCHEMA)
-        commit.replace("summary", frequent.merge(summary, count_words(sentences, "sentence")))
+        added = frequent.summarize(sentences, "sentence")
+        commit.replace("summary", frequent.merge(added.union(commit.store.read("summary", added.schema))))
 
     store = commit_each(job, job.stream("sentences").select("sentence"), step)
     return frequent.report(store.read("summary"), share)

@@ -18,6 +18,7 @@ from tallyflow.operators.ranking import latest_per_key
 from tallyflow.operators.sizing import materialize
 from tallyflow.operators.state import batch_sums, final_attempts
 from tallyflow.sources import stores
+from tallyflow.streaming import outbox
 from tallyflow.streaming.batches import BY_DELIVERY, Batches, Replays, commit_batches
 from tallyflow.streaming.job import Job
 from tallyflow.streaming.sinks import commit_each
@@ -84,19 +85,17 @@ def write_and_look_up_in_service(
 ) -> DataFrame:
     """Write each delivery's amounts to the wide-column service at `address`, then look its words up again.
 
-    A redone micro-batch must not read back its own later writes. So the writes are first committed to the table
-    `outbox`, together with the `results`, and only then sent; sending them again after a stop is harmless.
+    Reads `word_deltas` in delivery order. Appends to `results`, `log` and `quarantine`, and writes the cells through
+    an `outbox`, so that a redone micro-batch never reads back its own later writes.
     """
     service = stores.open_store(job.spark, address, column)
-    store = job.store()
-    if "outbox" in store:
-        stores.put_all(service, store.read("outbox"))
+    outbox.resend_last(job.store(), service)
 
     def step(commit: Commit, batches: Batches) -> None:
         row_keys = batches.rows.select("word").where(has_text(F.col("word")))
         stored = stores.get_all(service, row_keys).toDF("word", "cell_bytes")
-        outbox = commit.replace("outbox", _write_then_look_up(commit, batches.rows, stored, column, sample_rate, seed))
-        commit.then(lambda: stores.put_all(service, outbox))
+        written = _write_then_look_up(commit, batches.rows, stored, column, sample_rate, seed)
+        outbox.send_after_commit(commit, service, written)
 
     return commit_batches(job, job.stream("word_deltas"), step, BY_DELIVERY).read("results")
 

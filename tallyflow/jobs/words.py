@@ -38,6 +38,8 @@ def word_query(job: Job) -> DataFrame:
 
     Reads `sentences` and `word_requests`. Keeps `counts`, and appends (request_id, sum) to `answers`.
     """
+    if job.interval:
+        raise ValueError("this job answers when the input runs out; use the live word query to keep running")
     store = commit_each(job, job.stream("sentences").select("sentence"), _fold_counts)
     unanswered = job.table("word_requests").join(store.read("answers", _ANSWERS_SCHEMA), "request_id", "left_anti")
     with store.commit() as commit:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +35,10 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
         raise ValueError(f"only inner and left joins can be striped, not {how!r}")
     if fits_broadcast(right):
         return left.join(right, list(keys), how)
-    plan = F.broadcast(_stripe_counts(left, right, keys))
+    plan = _stripe_counts(left, right, keys)
+    if how == "left":
+        # A left row must not be copied, or each copy that finds no partner would come out as unmatched.
+        plan = plan.withColumn("_right_stripes", F.lit(1))
     stripes = [f"_{side}_stripe" for side in _SIDES]
     striped_left = _striped(left, plan, keys, own="left", other="right")
     striped_right = _striped(right, plan, keys, own="right", other="left")
@@ -62,13 +65,24 @@ def _stripe_counts(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
 def _striped(rows: DataFrame, plan: DataFrame, keys: Sequence[str], own: str, other: str) -> DataFrame:
     """Put each row in one stripe of its own side, and copy it for every stripe of the other side."""
     own_stripes, other_stripes = (F.coalesce(f"_{side}_stripes", F.lit(1)) for side in (own, other))
-    return rows.join(plan, F.xxhash64(*keys) == F.col("_key"), "left").select(
+    return rows.join(F.broadcast(plan), F.xxhash64(*keys) == F.col("_key"), "left").select(
         *rows.columns,
         F.pmod(F.xxhash64(*rows.columns), own_stripes).cast("int").alias(f"_{own}_stripe"),
         F.explode(F.sequence(F.lit(0), other_stripes - 1)).alias(f"_{other}_stripe"),
     )
 
 
+def distinct_matches(
+    rows: DataFrame, lookup: DataFrame, match: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """`match(rows, lookup)`, with copies among `rows` counting once.
+
+    Against a broadcast, matching comes first and shrinks the shuffle. Otherwise the copies go first, since no
+    striping can part identical rows.
+    """
+    return match(rows, lookup).distinct() if fits_broadcast(lookup) else match(rows.distinct(), lookup)
+
+
 def _filter_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     renamed = others.select([F.col(key).alias(f"_other_{key}") for key in keys])
     return rows.join(renamed, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys], how)

@@ -23,6 +23,12 @@ from tallyflow.schemas import Schema, as_struct, require_fields
 PARTITION = ["topic", "partition_id"]
 POSITION = [*PARTITION, "log_offset"]
 
+BLOCK = [*PARTITION, "block"]
+BLOCKS_SCHEMA = (
+    "topic string, partition_id bigint, block bigint, offsets bigint, first_offset bigint, next_offset bigint, "
+    "payload_bytes bigint"
+)
+
 
 def subscribe(log: DataFrame, *topics: str) -> DataFrame:
     return log.where(F.col("topic").isin(*topics))
@@ -88,6 +94,38 @@ def totals_per_key(log: DataFrame) -> DataFrame:
     return totals.select(F.hex("msg_key").alias("key_hex"), "messages", "payload_bytes")
 
 
+def unseen_blocks(sizes: DataFrame, seen: DataFrame) -> DataFrame:
+    """The messages among (position, payload_bytes) that the blocks `seen` lack, each as a block of its own.
+
+    A block stands for 64 consecutive offsets with one bit each, so remembering a message takes a bit, not a row.
+    """
+    bit = F.expr("shiftleft(1L, int(log_offset & 63))")
+    placed = messages(sizes, "payload_bytes").withColumn("block", F.shiftright("log_offset", 6))
+    return (
+        placed.join(seen.select(*BLOCK, "offsets"), BLOCK, "left")
+        .where(F.coalesce("offsets", F.lit(0)).bitwiseAND(bit) == 0)
+        .withColumns({"offsets": bit, "first_offset": F.col("log_offset"), "next_offset": F.col("log_offset") + 1})
+        .select(seen.columns)
+    )
+
+
+def _extent() -> list[Column]:
+    return [
+        F.min("first_offset").alias("first_offset"),
+        F.max("next_offset").alias("next_offset"),
+        F.sum("payload_bytes").alias("payload_bytes"),
+    ]
+
+
+def merge_blocks(blocks: DataFrame) -> DataFrame:
+    return blocks.groupBy(BLOCK).agg(F.bit_or("offsets").alias("offsets"), *_extent())
+
+
+def partition_totals(blocks: DataFrame) -> DataFrame:
+    """Each partition's number of `messages`, the offsets that they span and their `payload_bytes`."""
+    return blocks.groupBy(PARTITION).agg(F.sum(F.bit_count("offsets")).alias("messages"), *_extent())
+
+
 def resent_positions(log: DataFrame, within: timedelta) -> DataFrame:
     """The positions of messages that repeat the nearest earlier one of equal key and payload `within` a time.
 

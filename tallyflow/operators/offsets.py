@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.documents import read_document
-from tallyflow.operators.joins import skew_join
+from tallyflow.operators.joins import distinct_matches, skew_join
 from tallyflow.operators.log import PARTITION, POSITION, messages
 from tallyflow.operators.ordering import id_block, with_previous
 from tallyflow.operators.ranking import latest_per_key
@@ -126,11 +126,12 @@ def resume_positions(log: DataFrame, saved: DataFrame, policy: ResumePolicy) ->
 def read_from(log: DataFrame, positions: DataFrame) -> DataFrame:
     """Each message once, with its `payload`, from its partition's `start_offset` to before its `end_offset`."""
     offset = F.col("log_offset")
-    spans = positions.select(*PARTITION, "start_offset", "end_offset")
-    unread = skew_join(log.select(*POSITION, "payload"), spans, PARTITION).where(
-        (offset >= F.col("start_offset")) & (offset < F.col("end_offset"))
+    is_unread = (offset >= F.col("start_offset")) & (offset < F.col("end_offset"))
+    return distinct_matches(
+        log.select(*POSITION, "payload"),
+        positions.select(*PARTITION, "start_offset", "end_offset"),
+        lambda rows, spans: skew_join(rows, spans, PARTITION).where(is_unread),
     )
-    return messages(unread, "start_offset", "payload")
 
 
 def consumer_lag(log: DataFrame, commits: DataFrame) -> DataFrame:

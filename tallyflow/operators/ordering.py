@@ -8,6 +8,7 @@ that never falls along the order. `id_block` derives one from a counter, and `so
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,10 +49,8 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataF
     """Add a column that counts the rows from 0 in `order`. Also returns how many rows there are."""
     runs = sorted_runs(rows, order)
     lengths = dict(runs.groupBy(RUN).count().collect())  # one number per shuffle partition
-    starts = [0]
-    for run in range(max(lengths, default=0) + 1):
-        starts.append(starts[-1] + lengths.get(run, 0))
-    start = F.get(F.from_json(F.lit(str(starts)), "array<bigint>"), F.col(RUN))
+    starts = [0, *accumulate(lengths.get(run, 0) for run in range(max(lengths, default=0) + 1))]
+    start = F.get(F.lit(starts).cast("array<bigint>"), F.col(RUN))
     return runs.select(*rows.columns, (start + F.col(PLACE_IN_RUN)).alias(name)), starts[-1]
 
 

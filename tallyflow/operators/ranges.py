@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.operators.joins import skew_join
+from tallyflow.operators.joins import distinct_matches, skew_join
 from tallyflow.operators.log import PARTITION, POSITION
 from tallyflow.operators.ordering import id_block, running_sum, with_previous
 from tallyflow.operators.sizing import materialize
@@ -93,5 +93,5 @@ def coverage_faults(log: DataFrame, ranges: DataFrame) -> DataFrame:
     """The messages that `ranges` 'skipped' or 'repeated', below the greatest range end of their partition."""
     faulty = materialize(coverage_stretches(ranges).where(F.col("batches") != 1))
     finding = F.when(F.col("batches") == 0, "skipped").otherwise("repeated")
-    found = messages_in_ranges(log.select(POSITION), faulty).select(*POSITION, "batches").distinct()
-    return found.withColumn("finding", finding)
+    found = distinct_matches(log.select(POSITION), faulty, messages_in_ranges)
+    return found.select(*POSITION, "batches", finding.alias("finding"))

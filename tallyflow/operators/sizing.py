@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallyflow.session import scratch_folder
+from tallyflow.session import scratch_folder, shuffle_partitions
 
 # Below this size, a shuffle takes longer than the work that it would spread.
-_WORTH_SPREADING_BYTES = 512 * 1024
+_WORTH_SPREADING_BYTES = 4 * 1024 * 1024
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
@@ -50,3 +50,13 @@ def spread(rows: DataFrame) -> DataFrame:
     if _WORTH_SPREADING_BYTES < _estimated_bytes(rows) <= _settings(rows).filesMaxPartitionBytes():
         return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
     return rows
+
+
+def few_tasks(rows: DataFrame) -> DataFrame:
+    """Read a frame of any size in as many tasks as a shuffle has, without shuffling it.
+
+    Every task builds a sketch of its own, and those of one group are merged in one place. This keeps their number
+    tied to the cluster instead of to the data.
+    """
+    spark = rows.sparkSession
+    return rows.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))

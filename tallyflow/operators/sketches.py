@@ -5,12 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.operators.aggregates import total
 from tallyflow.operators.offsets import ACK
-from tallyflow.operators.sizing import spread
+from tallyflow.operators.sizing import few_tasks, spread
 from tallyflow.operators.words import split_words_or_null
 
 # HyperLogLog with 2**14 registers takes at most 16 kB and has a standard error of 0.8%.
@@ -19,13 +18,19 @@ _REGISTER_BITS = 14
 # Quantiles are off by at most one rank in this many.
 _QUANTILE_ACCURACY = 5_000
 
+# A count-min sketch is broadcast, so it may not have more cells than this.
+_MAX_CELLS = 1 << 22
+
+
+def _occurrences(rows: DataFrame, text: str, by: Sequence[str] = ()) -> DataFrame:
+    return split_words_or_null(few_tasks(spread(rows.select(*by, text))), text, by)
+
 
 def vocabulary_sketches(rows: DataFrame, text: str, by: Sequence[str]) -> DataFrame:
     """A mergeable `sketch` of the distinct words of each group."""
     # The sketch passes over empty strings, so it gets the words' hashes.
     hashed = F.when(F.col("word").isNotNull(), F.xxhash64("word"))
-    occurrences = split_words_or_null(spread(rows.select(*by, text)), text, by)
-    return occurrences.groupBy(*by).agg(F.hll_sketch_agg(hashed, _REGISTER_BITS).alias("sketch"))
+    return _occurrences(rows, text, by).groupBy(*by).agg(F.hll_sketch_agg(hashed, _REGISTER_BITS).alias("sketch"))
 
 
 def vocabulary_sizes(sketches: DataFrame, group: str) -> DataFrame:
@@ -38,34 +43,28 @@ def vocabulary_sizes(sketches: DataFrame, group: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class FrequentWords:
-    """A Misra-Gries summary: at most `counters` rows (word, count), and the number of all words under null.
+    """A frequent-items sketch of about `counters` words, as one row (sketch, words).
 
-    It merges as in Agarwal et al., "Mergeable Summaries" (PODS 2012). Of N words in any order, no count is too
-    high, and none is more than N / (`counters` + 1) too low.
+    Of N words in any order, no estimate is too low, and none is more than 3 * N / `counters` too high.
     """
 
-    counters: int = 4_000
+    counters: int = 10_000
 
-    def merge(self, summary: DataFrame, counts: DataFrame) -> DataFrame:
-        """The summary after a batch whose exact (word, count) are `counts`."""
-        word, count = F.col("word"), F.col("count")
-        both = summary.union(counts).union(counts.agg(F.lit(None), total(count)))
-        merged = both.groupBy("word").agg(F.sum(count).alias("count"))
-        largest = merged.orderBy(word.isNotNull(), count.desc()).limit(self.counters + 2)
-        # Lowering all counts by the first one that has no room brings that one, and all smaller, to zero.
-        kept = Window.partitionBy()
-        overflow = F.when(F.count(word).over(kept) > self.counters, F.min(count).over(kept)).otherwise(0)
-        lowered = largest.withColumn("count", F.when(word.isNull(), count).otherwise(count - overflow))
-        return lowered.where(word.isNull() | (count > 0))
+    def summarize(self, rows: DataFrame, text: str) -> DataFrame:
+        sketch = F.call_function("approx_top_k_accumulate", "word", F.lit(self.counters))
+        return _occurrences(rows, text).dropna().agg(sketch.alias("sketch"), F.count("*").alias("words"))
+
+    def merge(self, summaries: DataFrame) -> DataFrame:
+        sketch = F.call_function("approx_top_k_combine", "sketch", F.lit(self.counters))
+        return summaries.agg(sketch.alias("sketch"), F.sum("words").alias("words"))
 
     def report(self, summary: DataFrame, share: float) -> DataFrame:
         """Every word that may make up `share` of all words or more, with its `estimate`."""
-        lowest_share = share - 1 / (self.counters + 1)
-        if lowest_share <= 0:
+        if share * self.counters < 6:  # the sketch vouches only for counts above twice its error
             raise ValueError(f"{self.counters} counters cannot find words with a share of {share}")
-        all_words = summary.where(F.col("word").isNull()).agg(F.max("count")).scalar()
-        found = summary.where(F.col("word").isNotNull() & (F.col("count") >= all_words * lowest_share))
-        return found.select("word", F.col("count").alias("estimate"))
+        items = F.call_function("approx_top_k_estimate", "sketch", F.lit(self.counters))
+        found = summary.select("words", F.inline(items).alias("word", "estimate"))
+        return found.where(F.col("estimate") / F.col("words") >= share).drop("words")
 
 
 @dataclass(frozen=True)
@@ -79,6 +78,10 @@ class CountMin:
     depth: int = 4
     width: int = 65_536
 
+    def __post_init__(self) -> None:
+        if min(self.depth, self.width) < 1 or self.depth * self.width > _MAX_CELLS:
+            raise ValueError(f"a sketch has between 1 and {_MAX_CELLS} cells, not {self.depth} by {self.width}")
+
     def _cells(self) -> Column:
         buckets = [F.pmod(F.xxhash64(F.lit(layer), "word"), F.lit(self.width)) for layer in range(self.depth)]
         return F.posexplode_outer(F.when(F.col("word").isNotNull(), F.array(*buckets))).alias("layer", "bucket")
@@ -90,7 +93,6 @@ class CountMin:
     def answer(self, sketch: DataFrame, requests: DataFrame) -> DataFrame:
         """An `estimate` of the total count of the words in each request's `args`."""
         asked = split_words_or_null(requests, "args", ["request_id"]).select("request_id", "position", self._cells())
-        # The sketch never has more than depth * width rows.
         per_word = (
             asked.join(F.broadcast(sketch), ["layer", "bucket"], "left")
             .groupBy("request_id", "position")
@@ -103,7 +105,7 @@ def ack_latency(receipts: DataFrame, by: Sequence[str], quantiles: Mapping[str,
     """Per group: the number of `acks`, the named `quantiles` of their latency, and `max_us`, in microseconds."""
     latency = F.unix_micros("answered_at") - F.unix_micros("sent_at")
     summary = (
-        receipts.where((F.col("outcome") == ACK) & (latency >= 0))
+        few_tasks(receipts.where((F.col("outcome") == ACK) & (latency >= 0)))
         .groupBy(*by)
         .agg(
             F.count("*").alias("acks"),

@@ -23,6 +23,12 @@ def repartition_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return placement.with_slot(placement.by_key(read_table(spark, data_dir, "word_deltas"), PARTITIONS, ["word"]))
 
 
+def repartition_partial_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The (word, amount) pairs with each word shared between two partitions, which halves a hot word's load."""
+    deltas = read_table(spark, data_dir, "word_deltas")
+    return placement.with_slot(placement.by_partial_key(deltas, PARTITIONS, ["word"], ways=2))
+
+
 def repartition_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tuples with each batch in one partition."""
     tuples = read_table(spark, data_dir, "stream_tuples").select("tuple_id", "txid", "tag", "c")

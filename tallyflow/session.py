@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-from tallyflow.files import OwnFolder
+from tallyflow.files import OwnPath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -19,6 +19,7 @@ _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -59,6 +60,6 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder on shared storage. It outlives any executor and goes when the application ends."""
-    folder = OwnFolder(spark, f"{_shared_folder(spark)}/tallyflow-{uuid.uuid4().hex}")
-    folder.remove_on_exit()
+    folder = OwnPath(spark, f"{_shared_folder(spark)}/tallyflow-{uuid.uuid4().hex}")
+    folder.make_temporary_folder()
     return folder.path

@@ -5,6 +5,7 @@ This needs Spark's Kafka connector on the class path: `--packages org.apache.spa
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -17,6 +18,17 @@ from pyspark.sql.streaming import DataStreamWriter
 DEFAULT_PRODUCER = {"acks": "1"}
 
 
+def _as_log(records: DataFrame) -> DataFrame:
+    return records.select(
+        "topic",
+        F.col("partition").cast("bigint").alias("partition_id"),
+        F.col("offset").alias("log_offset"),
+        F.col("timestamp").alias("logged_at"),
+        F.col("key").alias("msg_key"),
+        F.col("value").alias("payload"),
+    )
+
+
 @dataclass(frozen=True)
 class Broker:
     """How to reach a broker.
@@ -35,17 +47,16 @@ class Broker:
     def _client_options(self, properties: Mapping[str, str]) -> dict[str, str]:
         return {f"kafka.{key}": value for key, value in {**properties, "bootstrap.servers": self.servers}.items()}
 
-    def stream(
+    def subscription(
         self,
-        spark: SparkSession,
         topics: str,
         *,
         is_pattern: bool = False,
         start: str | datetime = "earliest",
         messages_per_trigger: int | None = None,
         skip_lost_offsets: bool = False,
-    ) -> DataFrame:
-        """Subscribe to comma-separated topics, or to all that match a pattern.
+    ) -> dict[str, str]:
+        """Select comma-separated topics, or all that match a pattern, for `stream` or `read`.
 
         `start` is "earliest", "latest" or a time, and applies only until the stream's checkpoint holds a
         position. If that position has since left the log, the stream fails unless `skip_lost_offsets` is set.
@@ -60,15 +71,22 @@ class Broker:
             options["startingOffsets"] = start
         if messages_per_trigger is not None:
             options["maxOffsetsPerTrigger"] = str(messages_per_trigger)
-        records = spark.readStream.format(self.connector).options(**options).load()
-        return records.select(
-            "topic",
-            F.col("partition").cast("bigint").alias("partition_id"),
-            F.col("offset").alias("log_offset"),
-            F.col("timestamp").alias("logged_at"),
-            F.col("key").alias("msg_key"),
-            F.col("value").alias("payload"),
-        )
+        return options
+
+    def assignment(self, topic: str, ranges: Mapping[int, range]) -> dict[str, str]:
+        """Select an exact range of offsets from each of some partitions, to `read` a past batch again."""
+        return {
+            **self._client_options(self.consumer),
+            "assign": json.dumps({topic: list(ranges)}),
+            "startingOffsets": json.dumps({topic: {partition: span.start for partition, span in ranges.items()}}),
+            "endingOffsets": json.dumps({topic: {partition: span.stop for partition, span in ranges.items()}}),
+        }
+
+    def stream(self, spark: SparkSession, selection: Mapping[str, str]) -> DataFrame:
+        return _as_log(spark.readStream.format(self.connector).options(**selection).load())
+
+    def read(self, spark: SparkSession, selection: Mapping[str, str]) -> DataFrame:
+        return _as_log(spark.read.format(self.connector).options(**selection).load())
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
         """A writer that publishes a stream of (topic, key, value) at least once."""

@@ -30,18 +30,38 @@ def steady_draws(spark: SparkSession, per_second: int) -> DataFrame:
     return ticks.select(F.col("value").alias("draw_no"))
 
 
+def _in_batches(table: DataFrame, order: Sequence[str], batch_size: int) -> tuple[DataFrame, int]:
+    """The rows with their `_batch` within a cycle and their `position`, and the number of batches in a cycle."""
+    if batch_size < 1:
+        raise ValueError("the batch size must be at least 1")
+    numbered, size = number_rows(table, order, "_row")
+    places = {"_batch": F.expr(f"_row div {batch_size}"), "position": (F.col("_row") % batch_size).cast("int")}
+    return numbered.withColumns(places), (size + batch_size - 1) // batch_size
+
+
 def replay_in_batches(table: DataFrame, order: Sequence[str], batch_size: int, cycles: int = 1) -> DataFrame:
     """The table's rows in `order`, `cycles` times over, with their `cycle`, `batch_id` and `position` in front.
 
     Every cycle starts a new batch, so only its last batch may have fewer than `batch_size` rows.
     """
-    if batch_size < 1 or cycles < 1:
-        raise ValueError("the batch size and the number of cycles must be at least 1")
-    numbered, size = number_rows(table, order, "_row")
-    batches_per_cycle = F.lit((size + batch_size - 1) // batch_size).cast("bigint")
-    return numbered.withColumn("cycle", F.explode(F.sequence(F.lit(0), F.lit(cycles - 1)))).select(
-        "cycle",
-        (F.col("cycle") * batches_per_cycle + F.expr(f"_row div {batch_size}")).alias("batch_id"),
-        (F.col("_row") % batch_size).cast("int").alias("position"),
-        *table.columns,
+    if cycles < 1:
+        raise ValueError("the number of cycles must be at least 1")
+    batched, per_cycle = _in_batches(table, order, batch_size)
+    batch_id = F.col("cycle").cast("bigint") * per_cycle + F.col("_batch")
+    cycled = batched.withColumn("cycle", F.explode(F.sequence(F.lit(0), F.lit(cycles - 1))))
+    return cycled.select("cycle", batch_id.alias("batch_id"), "position", *table.columns)
+
+
+def stream_in_batches(table: DataFrame, order: Sequence[str], batch_size: int) -> DataFrame:
+    """`replay_in_batches` as a stream that cycles without end, with one batch in each micro-batch."""
+    batched, per_cycle = _in_batches(table, order, batch_size)
+    if per_cycle == 0:
+        raise ValueError("an empty table cannot be cycled")
+    ticks = table.sparkSession.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    due = ticks.select(
+        F.expr(f"value div {per_cycle}").alias("cycle"),
+        F.col("value").alias("batch_id"),
+        (F.col("value") % per_cycle).alias("_batch"),
     )
+    # Each micro-batch has exactly one tick.
+    return batched.join(F.broadcast(due), "_batch").select("cycle", "batch_id", "position", *table.columns)

@@ -26,6 +26,8 @@ _STATE_DEFAULTS = {
 _EPOCH = "epoch"
 _FOLDER = "folder"
 
+Step = Callable[[Commit, DataFrame], object]
+
 
 def run_stream(job: Job, writer: DataStreamWriter, checkpoint: str | None = None) -> None:
     """Run a streaming write at the job's pace, until the input is used up or the query is stopped."""
@@ -53,9 +55,7 @@ def append_to_folder(
     return job.spark.read.schema(stream.schema).parquet(path).drop(_FOLDER)
 
 
-def once_per_epoch(
-    store: JobStore, step: Callable[[Commit, DataFrame], None]
-) -> Callable[[DataFrame, int], None]:
+def _once_per_epoch(store: JobStore, step: Step) -> Callable[[DataFrame, int], None]:
     """A `foreachBatch` function that commits `step` once for each micro-batch.
 
     After a stop, Spark offers the last micro-batch again. Its number is committed with its tables, so it is
@@ -66,20 +66,21 @@ def once_per_epoch(
         committed = store.marks.get(_EPOCH, -1)
         if epoch < committed:
             raise RuntimeError(f"the stream's checkpoint is older than the tables in {store.root}")
-        if epoch > committed:
-            with store.commit() as commit:
-                commit.marks[_EPOCH] = epoch
-                step(commit, rows)
+        if epoch == committed:
+            # Nothing is written again, but Spark rebuilds its own state only if the rows are computed.
+            rows.write.format("noop").mode("append").save()
+            return
+        with store.commit() as commit:
+            commit.marks[_EPOCH] = epoch
+            step(commit, rows)
 
     return commit_epoch
 
 
-def commit_each(
-    job: Job, stream: DataFrame, step: Callable[[Commit, DataFrame], None], mode: str = "append"
-) -> JobStore:
+def commit_each(job: Job, stream: DataFrame, step: Step, mode: str = "append") -> JobStore:
     """Give each micro-batch to `step`, whose writes are committed together and exactly once."""
     store = job.store()
-    run_stream(job, stream.writeStream.outputMode(mode).foreachBatch(once_per_epoch(store, step)))
+    run_stream(job, stream.writeStream.outputMode(mode).foreachBatch(_once_per_epoch(store, step)))
     if _EPOCH not in store.marks:
         # There was no input yet. One empty step creates the job's tables, so that readers find them.
         with store.commit() as commit:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyflow.operators import state
-from tallyflow.operators.aggregates import total
+from tallyflow.operators.aggregates import Combiner, combine_groups, total
 from tallyflow.operators.folds import KeyedFunction, emitted_rows, final_states, run_keyed
 from tallyflow.operators.rows import drop_nulls
 from tallyflow.streaming.batches import BY_DELIVERY, Batches, Replays, commit_batches
@@ -25,7 +27,7 @@ def plain_totals(job: Job, deltas: DataFrame, keys: Sequence[str]) -> DataFrame:
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*keys).agg(total("total").alias("total"))
 
-    amounts = drop_nulls(deltas, keys).select(*keys, deltas["amount"].alias("total"))
+    amounts = drop_nulls(deltas, keys).select(*keys, F.col("amount").alias("total"))
     return commit_each(job, amounts, lambda commit, rows: merge_into(commit, STATE, rows, keys, add_up)).read(STATE)
 
 
@@ -60,6 +62,16 @@ def opaque_totals(job: Job, deltas: DataFrame, keys: Sequence[str]) -> DataFrame
     return state.opaque_totals(commit_batches(job, stream, step, BY_DELIVERY, Replays.NEWEST).read(STATE))
 
 
+def combine_stream(job: Job, stream: DataFrame, keys: Sequence[str], combiner: Combiner, name: str) -> DataFrame:
+    """Keep a caller's mergeable aggregate per key, as the column `name`. Rows may come in any order."""
+    over_values = replace(combiner, value=F.col(name))
+
+    def step(commit: Commit, rows: DataFrame) -> None:
+        merge_into(commit, STATE, rows, keys, lambda values: combine_groups(values, keys, over_values, name))
+
+    return commit_each(job, stream.select(*keys, combiner.value.alias(name)), step).read(STATE)
+
+
 def _continue_keyed(
     commit: Commit, rows: DataFrame, keys: Sequence[str], order: Sequence[str], function: KeyedFunction
 ) -> DataFrame:

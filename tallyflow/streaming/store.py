@@ -4,16 +4,17 @@ A micro-batch usually writes several tables, such as state, results and rejected
 leave some of them ahead of the others. Plain Parquet has no transactions, so every write goes to a new folder
 and one small file then makes all of them visible::
 
-    <output>/<table>/commit_tag=<tag>/    the rows that one commit wrote to one table
-    <output>/_commits/<tag>               exists once that commit is complete
+    <output>/<table>/commit_tag=<tag>/    a part: the rows that one commit wrote to one table
+    <output>/_commits/<number>.json       lists the parts of every table as of that commit
 
-Nothing is overwritten. A write that was cut short has no commit file and is never read.
+Nothing is overwritten. A write that was cut short is listed nowhere, and is never read.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
@@ -37,16 +38,21 @@ MAX_KEYED_PARTS = 12
 GRACE_COMMITS = 10
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another process committed to the same output."""
+
+
 @dataclass(frozen=True)
-class _Table:
+class Table:
+    """What a commit records of a table. In a table with `keys`, a later part's row replaces an earlier one's."""
+
     schema: dict[str, Any]
     keys: list[str]
-    first_tag: str
-    parts: int
+    tags: list[str]
 
 
 class JobStore:
-    """The committed tables of one job. One process writes a store; any number may read it.
+    """The committed tables of one job. One process at a time writes a store; any number may read it.
 
     `marks` holds the few scalar values, such as the last batch number, that are committed with the tables.
     """
@@ -55,91 +61,91 @@ class JobStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.marks: dict[str, Any] = {}
-        self._tables: dict[str, _Table] = {}
-        self._own_parts: dict[str, list[files.OwnFolder]] = {}
-        self._removable_at: dict[int, list[files.OwnFolder]] = {}
-        self._tags = files.names_in(spark, f"{self.root}/_commits")
-        if self._tags:
-            record = json.loads(files.read_text(spark, f"{self.root}/_commits/{self._tags[-1]}"))
+        self.tables: dict[str, Table] = {}
+        self._number = self._newest_number()
+        self._made: dict[str, files.OwnPath] = {}
+        self._replaced: deque[list[files.OwnPath]] = deque()
+        if self._number:
+            record = json.loads(files.read_text(spark, self._record_path(self._number)))
             self.marks = record["marks"]
-            self._tables = {name: _Table(**table) for name, table in record["tables"].items()}
+            self.tables = {name: Table(**table) for name, table in record["tables"].items()}
 
     def __contains__(self, name: str) -> bool:
-        return name in self._tables
+        return name in self.tables
 
     def read(self, name: str, if_missing: Schema | None = None) -> DataFrame:
         """The committed rows of a table. With a schema in `if_missing`, a table not yet written is empty."""
-        if name not in self._tables:
+        if name not in self.tables:
             if if_missing is None:
-                raise KeyError(f"{self.root} has no table {name!r}; it has {sorted(self._tables)}")
+                raise KeyError(f"{self.root} has no table {name!r}; it has {sorted(self.tables)}")
             return empty_frame(self.spark, if_missing)
-        table = self._tables[name]
-        schema = StructType.fromJson(table.schema)
-        tags = self._live_tags(name)
-        if not table.keys or len(tags) == 1:
-            return self._read_parts(name, tags, schema).drop(_TAG)
+        table = self.tables[name]
+        schema, (first, *later) = StructType.fromJson(table.schema), table.tags
+        if not table.keys or not later:
+            return self.read_parts(name, table.tags, schema).drop(_TAG)
         # The first part is the large one. It is only filtered, while the later ones are resolved by key.
-        changes = self._read_parts(name, tags[1:], schema)
-        if len(tags) > 2:
-            changes = latest_per_key(changes, table.keys, [_TAG])
-        unchanged = without_keys_in(self._read_parts(name, tags[:1], schema), changes, table.keys)
-        return unchanged.unionByName(changes).drop(_TAG)
+        changes = self.read_parts(name, later, schema)
+        unchanged = without_keys_in(self.read_parts(name, [first], schema), changes, table.keys)
+        newest = latest_per_key(changes, table.keys, [_TAG]) if len(later) > 1 else changes
+        return unchanged.union(newest).drop(_TAG)
 
     def read_matching(self, name: str, wanted: DataFrame, if_missing: Schema) -> DataFrame:
         """The rows of a keyed table whose key occurs in `wanted`."""
         rows = self.read(name, if_missing)
-        return with_keys_in(rows, wanted, self._tables[name].keys) if name in self else rows
+        return with_keys_in(rows, wanted, self.tables[name].keys) if name in self else rows
+
+    def part_path(self, name: str, tag: str) -> str:
+        return f"{self.root}/{name}/{_TAG}={tag}"
+
+    def read_parts(self, name: str, tags: Sequence[str], schema: StructType) -> DataFrame:
+        """The rows of some parts of a table, each with the tag of its part. Tags sort in commit order."""
+        tagged = StructType([*schema.fields, StructField(_TAG, StringType())])
+        reader = self.spark.read.schema(tagged).option("basePath", f"{self.root}/{name}")
+        return reader.parquet(*(self.part_path(name, tag) for tag in tags)).select(tagged.names)
 
     @contextmanager
     def commit(self) -> Iterator[Commit]:
         """Gather writes, and publish them together if the block ends without an error."""
-        commit = Commit(self, f"{len(self._tags):012d}-{uuid.uuid4().hex[:12]}")
+        commit = Commit(self, f"{self._number + 1:012d}-{uuid.uuid4().hex[:12]}")
         yield commit
         self._publish(commit)
         for action in commit.follow_ups:
             action()
+        self._remove_replaced()
         self._compact()
 
-    def _live_tags(self, name: str) -> list[str]:
-        table = self._tables[name]
-        written = {part.removeprefix(f"{_TAG}=") for part in files.names_in(self.spark, f"{self.root}/{name}")}
-        tags = [tag for tag in self._tags if tag >= table.first_tag and tag in written]
-        if len(tags) != table.parts:
-            raise FileNotFoundError(f"{self.root}/{name} has {len(tags)} of its {table.parts} committed parts")
-        return tags
-
-    def _part_path(self, name: str, tag: str) -> str:
-        return f"{self.root}/{name}/{_TAG}={tag}"
+    def _record_path(self, number: int) -> str:
+        return f"{self.root}/_commits/{number:012d}.json"
 
-    def _read_parts(self, name: str, tags: Sequence[str], schema: StructType) -> DataFrame:
-        tagged = StructType([*schema.fields, StructField(_TAG, StringType())])
-        reader = self.spark.read.schema(tagged).option("basePath", f"{self.root}/{name}")
-        return reader.parquet(*(self._part_path(name, tag) for tag in tags)).select(tagged.names)
+    def _newest_number(self) -> int:
+        names = files.names_in(self.spark, f"{self.root}/_commits")
+        return int(names[-1].removesuffix(".json")) if names else 0
 
     def _publish(self, commit: Commit) -> None:
-        tables = {**self._tables, **commit.tables}
-        record = {"marks": commit.marks, "tables": {name: asdict(table) for name, table in tables.items()}}
-        files.publish_text(self.spark, f"{self.root}/_commits/{commit.tag}", json.dumps(record))
-        self._tags.append(commit.tag)
-        self._tables, self.marks = tables, commit.marks
-        self._retire_parts(commit)
-
-    def _retire_parts(self, commit: Commit) -> None:
-        """Remove replaced parts once their grace is over, but only those that this process wrote."""
-        now = len(self._tags)
-        for name, folder in commit.folders.items():
-            if commit.tables[name].first_tag == commit.tag:
-                self._removable_at.setdefault(now + GRACE_COMMITS, []).extend(self._own_parts.pop(name, []))
-            self._own_parts.setdefault(name, []).append(folder)
-        for folder in self._removable_at.pop(now, []):
-            folder.remove()
+        if self._newest_number() != self._number:
+            raise ConcurrentWriteError(f"another process has committed to {self.root}")
+        tables = {**self.tables, **commit.tables}
+        content = {"marks": commit.marks, "tables": {name: asdict(table) for name, table in tables.items()}}
+        record = files.OwnPath(self.spark, self._record_path(self._number + 1))
+        files.publish_text(self.spark, record.path, json.dumps(content))
+        self._number, self.tables, self.marks = self._number + 1, tables, commit.marks
+        self._made.update((made.path, made) for made in [record, *commit.parts])
+
+    def _remove_replaced(self) -> None:
+        """Remove parts and records once their grace is over, but only those that this very object wrote."""
+        live = {self.part_path(name, tag) for name, table in self.tables.items() for tag in table.tags}
+        live.add(self._record_path(self._number))
+        self._replaced.append([self._made.pop(path) for path in self._made.keys() - live])
+        if len(self._replaced) > GRACE_COMMITS:
+            for made in self._replaced.popleft():
+                made.remove()
 
     def _compact(self) -> None:
-        due = {name: table for name, table in self._tables.items() if table.keys and table.parts >= MAX_KEYED_PARTS}
+        due = [name for name, table in self.tables.items() if table.keys and len(table.tags) >= MAX_KEYED_PARTS]
         if due:
             with self.commit() as commit:
-                for name, table in due.items():
-                    commit.replace(name, self.read(name), keys=table.keys)
+                for name in due:
+                    commit.replace(name, self.read(name), self.tables[name].keys)
 
 
 class Commit:
@@ -153,23 +159,23 @@ class Commit:
         self.store = store
         self.tag = tag
         self.marks = dict(store.marks)
-        self.tables: dict[str, _Table] = {}
-        self.folders: dict[str, files.OwnFolder] = {}
+        self.tables: dict[str, Table] = {}
+        self.parts: list[files.OwnPath] = []
         self.follow_ups: list[Callable[[], None]] = []
 
     def append(self, name: str, rows: DataFrame, folders_by: Sequence[str] = ()) -> DataFrame:
-        """Add rows to a table."""
-        return self._write(name, rows, (), folders_by, self.store._tables.get(name))
+        """Add rows to a table, in one subfolder per value of the columns `folders_by`."""
+        return self._write(name, rows, (), folders_by, self._stored_tags(name))
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add rows, one per key, that take the place of stored rows with the same key."""
-        return self._write(name, rows, keys, (), self.store._tables.get(name))
+        return self._write(name, rows, keys, (), self._stored_tags(name))
 
     def replace(
         self, name: str, rows: DataFrame, keys: Sequence[str] = (), folders_by: Sequence[str] = ()
     ) -> DataFrame:
         """Make `rows` the table's whole content."""
-        return self._write(name, rows, keys, folders_by, None)
+        return self._write(name, rows, keys, folders_by, [])
 
     def stage(self, name: str, rows: DataFrame) -> DataFrame:
         """Write an intermediate result that several writes of this commit need."""
@@ -179,14 +185,16 @@ class Commit:
         """Run `action` once this commit is published. A stop in between skips it."""
         self.follow_ups.append(action)
 
+    def _stored_tags(self, name: str) -> list[str]:
+        return self.store.tables[name].tags if name in self.store else []
+
     def _write(
-        self, name: str, rows: DataFrame, keys: Sequence[str], folders_by: Sequence[str], extended: _Table | None
+        self, name: str, rows: DataFrame, keys: Sequence[str], folders_by: Sequence[str], kept_tags: list[str]
     ) -> DataFrame:
-        folder = files.OwnFolder(self.store.spark, self.store._part_path(name, self.tag))
+        part = files.OwnPath(self.store.spark, self.store.part_path(name, self.tag))
         # Rebalancing gives each folder few files, and still spreads a large folder over many tasks.
         arranged = rows.hint("rebalance", *map(F.col, folders_by)) if folders_by else rows
-        arranged.write.partitionBy(list(folders_by)).parquet(folder.path)
-        first_tag, parts = (extended.first_tag, extended.parts + 1) if extended else (self.tag, 1)
-        self.tables[name] = _Table(rows.schema.jsonValue(), list(keys), first_tag, parts)
-        self.folders[name] = folder
-        return self.store._read_parts(name, [self.tag], rows.schema).drop(_TAG)
+        arranged.write.partitionBy(list(folders_by)).parquet(part.path)
+        self.parts.append(part)
+        self.tables[name] = Table(rows.schema.jsonValue(), list(keys), [*kept_tags, self.tag])
+        return self.store.read_parts(name, [self.tag], rows.schema).drop(_TAG)

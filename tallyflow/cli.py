@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from tallyflow import files
 from tallyflow.jobs import consumers, delivery, hash_store, routing, sketches, topics, totals, trends, wide_column, words
 from tallyflow.session import build_session
 from tallyflow.sources.tables import SCHEMAS
@@ -62,6 +63,9 @@ JOBS: dict[str, Callable[..., DataFrame | None]] = {
     "log-sample": routing.log_sample,
 }
 
+# Jobs that may work on the output of another.
+_FOLLOWS = {"redrive-dead-letters": "track-deliveries"}
+
 # How to read a job's own parameter from the command line, by the start of its annotation.
 _ARGUMENT_FORMS = {
     "int": {"type": int},
@@ -128,6 +132,16 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _claim_output(job: Job, name: str) -> None:
+    """Another job's read position would make this one skip its input, so each output belongs to one job."""
+    note = job.output_path("_job")
+    if not files.exists(job.spark, note):
+        files.publish_text(job.spark, note, name)
+    owner = files.read_text(job.spark, note)
+    if owner not in (name, _FOLLOWS.get(name)):
+        raise SystemExit(f"{job.output} holds the output of {owner}; give {name} a folder of its own")
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     job = Job(
@@ -141,6 +155,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         leave_open=options.leave_open,
         set_aside_stale=options.set_aside_stale,
     )
+    _claim_output(job, options.job)
     run = JOBS[options.job]
     result = run(job, **{parameter.name: getattr(options, parameter.name) for parameter in _parameters(run)})
     if result is not None and options.export:

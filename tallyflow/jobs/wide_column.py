@@ -13,7 +13,7 @@ from tallyflow.functions.codecs import decode_int64, encode_int64, is_int64, wra
 from tallyflow.functions.text import has_text
 from tallyflow.operators import cells
 from tallyflow.operators.cells import CELL_KEY
-from tallyflow.operators.joins import skew_join
+from tallyflow.operators.joins import join_state, skew_join
 from tallyflow.operators.ranking import latest_per_key
 from tallyflow.operators.sizing import materialize
 from tallyflow.operators.state import batch_sums, final_attempts
@@ -75,7 +75,7 @@ def write_and_look_up(job: Job, *, column: str = COUNT_COLUMN, sample_rate: floa
     def step(commit: Commit, batches: Batches) -> None:
         stored = _one_column(commit.store.read("cells"), column)
         written = _write_then_look_up(commit, batches.rows, stored.drop("cell_version"), column, sample_rate, seed)
-        _upsert_cells(commit, column, written.join(stored.drop("cell_bytes"), "word", "left"))
+        _upsert_cells(commit, column, join_state(written, stored.drop("cell_bytes"), ["word"]))
 
     return commit_batches(job, job.stream("word_deltas"), step, BY_DELIVERY).read("results")
 
@@ -121,7 +121,7 @@ def add_to_counters(job: Job, *, column: str = COUNT_COLUMN) -> DataFrame:
         sums = batch_sums(final_attempts(batches.rows).where(cells.is_writable()), ["word"])
         changed = upsert_opaque(commit, sums, ["word"], batches.last_txid, batches.replayed_txid)
         counter = encode_int64(wrapping_add(F.coalesce(decode_int64(cell_bytes), F.lit(0)), F.col("total")))
-        updated = changed.join(commit.store.read("opening"), "word", "left").withColumn(
+        updated = join_state(changed, commit.store.read("opening"), ["word"]).withColumn(
             "cell_bytes", F.when(F.col("txid").isNotNull(), counter).otherwise(cell_bytes)
         )
         _upsert_cells(commit, column, updated)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.operators import words
 from tallyflow.operators.words import COUNTS_SCHEMA
-from tallyflow.streaming.batches import Batches, commit_batches
+from tallyflow.streaming.batches import Batches, applied_txid, commit_batches
 from tallyflow.streaming.job import Job
 from tallyflow.streaming.sinks import commit_each
 from tallyflow.streaming.store import Commit
@@ -84,11 +84,9 @@ def live_word_query(job: Job) -> DataFrame:
     def step(commit: Commit, batches: Batches) -> None:
         store, is_request = commit.store, F.col("txid").isNull()
         changes = _record_changes(commit, batches.rows.where(~is_request))
-        if batches.last_txid is not None:
-            commit.marks["counted_txid"] = batches.last_txid
         arrived = batches.rows.where(is_request).select(_REQUEST_FIELDS)
         requests = arrived.union(store.read("waiting", arrived.schema))
-        is_counted = F.coalesce(F.col("seen_txid") <= F.lit(commit.marks.get("counted_txid")), F.lit(False))
+        is_counted = F.coalesce(F.col("seen_txid") <= F.lit(applied_txid(commit)), F.lit(False))
         is_due = F.lit(batches.final) | F.col("seen_txid").isNull() | is_counted
         history = changes.union(store.read("changes", changes.schema))
         commit.append("answers", words.answer_as_of(requests.where(is_due), history))

@@ -12,7 +12,7 @@ from pyspark.sql.types import BinaryType, IntegralType, StructField
 
 from tallyflow.functions.codecs import decode_int64, encode_int64, encode_utf8, is_int64
 from tallyflow.functions.text import has_text
-from tallyflow.operators.joins import skew_join
+from tallyflow.operators.joins import join_state, skew_join
 from tallyflow.operators.ranking import latest_per_key
 from tallyflow.schemas import require_fields
 
@@ -119,7 +119,7 @@ def cells_after_each_delivery(deltas: DataFrame, stored: DataFrame) -> DataFrame
     so_far = Window.partitionBy("word").orderBy("txid", "attempt").rowsBetween(Window.unboundedPreceding, 0)
     found = F.coalesce(encode_int64(F.last("own", ignorenulls=True).over(so_far)), F.col("cell_bytes"))
     return (
-        deliveries.join(stored, "word", "left")
+        join_state(deliveries, stored, ["word"])
         .select("word", "txid", "attempt", found.alias("cell_bytes"), F.col("own").isNotNull().alias("written"))
         .where(F.col("cell_bytes").isNotNull())
     )

@@ -35,6 +35,7 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
         raise ValueError(f"only inner and left joins can be striped, not {how!r}")
     if fits_broadcast(right):
         return left.join(right, list(keys), how)
+    right = narrowed_to(right, left, keys)
     plan = _stripe_counts(left, right, keys)
     if how == "left":
         # A left row must not be copied, or each copy that finds no partner would come out as unmatched.
@@ -98,6 +99,20 @@ def without_keys_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) ->
     return _filter_by_keys(rows, others, keys, "left_anti")
 
 
+def narrowed_to(state: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`state`, less the keys that `rows` lacks if a broadcast can sift them out.
+
+    An outer join cannot broadcast its outer side, so without this a small batch would shuffle all of a large state.
+    """
+    wanted = rows.select(*keys).distinct()
+    return state if fits_broadcast(state) or not fits_broadcast(wanted) else with_keys_in(state, wanted, keys)
+
+
+def join_state(rows: DataFrame, state: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join stored state to rows that are already aggregated, so that no key is hot."""
+    return rows.join(narrowed_to(state, rows, keys), list(keys), "left")
+
+
 def join_within_batches(
     left: DataFrame,
     left_keys: Sequence[str],

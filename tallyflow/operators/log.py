@@ -17,6 +17,7 @@ from tallyflow.functions.clock import micros
 from tallyflow.functions.codecs import byte_count, decode_utf8, encode_utf8, is_malformed_utf8
 from tallyflow.functions.documents import read_document
 from tallyflow.functions.text import RELAY_TEMPLATE, fill_template
+from tallyflow.operators.joins import join_state
 from tallyflow.operators.ordering import id_block, with_previous
 from tallyflow.schemas import Schema, as_struct, require_fields
 
@@ -44,6 +45,11 @@ def messages(log: DataFrame, *fields: str | Column) -> DataFrame:
     return log.select(*POSITION, *fields).distinct()
 
 
+def is_in_range() -> Column:
+    """Whether `log_offset` lies from `start_offset` up to, but not including, `end_offset`."""
+    return (F.col("log_offset") >= F.col("start_offset")) & (F.col("log_offset") < F.col("end_offset"))
+
+
 def payload_text() -> Column:
     return decode_utf8(F.col("payload"))
 
@@ -102,7 +108,7 @@ def unseen_blocks(sizes: DataFrame, seen: DataFrame) -> DataFrame:
     bit = F.expr("shiftleft(1L, int(log_offset & 63))")
     placed = messages(sizes, "payload_bytes").withColumn("block", F.shiftright("log_offset", 6))
     return (
-        placed.join(seen.select(*BLOCK, "offsets"), BLOCK, "left")
+        join_state(placed, seen.select(*BLOCK, "offsets"), BLOCK)
         .where(F.coalesce("offsets", F.lit(0)).bitwiseAND(bit) == 0)
         .withColumns({"offsets": bit, "first_offset": F.col("log_offset"), "next_offset": F.col("log_offset") + 1})
         .select(seen.columns)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.documents import read_document
 from tallyflow.operators.joins import distinct_matches, skew_join
-from tallyflow.operators.log import PARTITION, POSITION, messages
+from tallyflow.operators.log import PARTITION, POSITION, is_in_range, messages
 from tallyflow.operators.ordering import id_block, with_previous
 from tallyflow.operators.ranking import latest_per_key
 from tallyflow.operators.sizing import measured
@@ -125,12 +125,10 @@ def resume_positions(log: DataFrame, saved: DataFrame, policy: ResumePolicy) ->
 
 def read_from(log: DataFrame, positions: DataFrame) -> DataFrame:
     """Each message once, with its `payload`, from its partition's `start_offset` to before its `end_offset`."""
-    offset = F.col("log_offset")
-    is_unread = (offset >= F.col("start_offset")) & (offset < F.col("end_offset"))
     return distinct_matches(
         log.select(*POSITION, "payload"),
         positions.select(*PARTITION, "start_offset", "end_offset"),
-        lambda rows, spans: skew_join(rows, spans, PARTITION).where(is_unread),
+        lambda rows, spans: skew_join(rows, spans, PARTITION).where(is_in_range()),
     )
 
 
@@ -140,14 +138,11 @@ def consumer_lag(log: DataFrame, commits: DataFrame) -> DataFrame:
     ends = log.groupBy(PARTITION).agg(_start_offset(LATEST).alias("end_offset"))
     readers = measured(saved.select("consumer", "topic").distinct().join(ends, "topic").join(saved, READER, "left"))
     is_waiting = F.col("saved_offset").isNull() | (F.col("log_offset") >= F.col("saved_offset"))
-    return (
-        skew_join(messages(log, "logged_at"), readers, PARTITION)
-        .groupBy(*READER, "saved_offset", "end_offset")
-        .agg(
-            F.count_if(is_waiting).alias("waiting"),
-            F.min(F.when(is_waiting, F.col("logged_at"))).alias("oldest_waiting_at"),
-        )
+    unread = distinct_matches(
+        log.select(*POSITION, "logged_at"), readers, lambda rows, at: skew_join(rows, at, PARTITION).where(is_waiting)
     )
+    lag = unread.groupBy(READER).agg(F.count("*").alias("waiting"), F.min("logged_at").alias("oldest_waiting_at"))
+    return readers.select(*READER, "saved_offset", "end_offset").join(lag, READER, "left").fillna({"waiting": 0})
 
 
 def rewinds(commits: DataFrame) -> DataFrame:

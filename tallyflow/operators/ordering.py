@@ -33,11 +33,12 @@ def id_block(counter: str) -> Column:
 def sorted_runs(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Cut the sorted rows into one run per shuffle partition, adding the columns `RUN` and `PLACE_IN_RUN`.
 
-    Runs are about equally long whatever the data, as even equal rows may be divided. Their borders come from
-    a sample, so the result is written once and every later step sees the same runs.
+    Runs are about equally long whatever the data: equal rows are divided by the partition that they come from,
+    which stays the same when a task is retried. The borders come from a sample, so the result is written once and
+    every later step sees the same runs.
     """
     placed = (
-        rows.withColumn("_tie", F.monotonically_increasing_id())
+        rows.withColumn("_tie", F.spark_partition_id())
         .repartitionByRange(shuffle_partitions(rows.sparkSession), *order, "_tie")
         .sortWithinPartitions(*order)
     )

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.operators.joins import distinct_matches, skew_join
-from tallyflow.operators.log import PARTITION, POSITION
+from tallyflow.operators.log import PARTITION, POSITION, is_in_range
 from tallyflow.operators.ordering import id_block, running_sum, with_previous
-from tallyflow.operators.sizing import materialize
+from tallyflow.operators.sizing import fits_broadcast, materialize, measured
 
 # Blocks hold between 2**4 and 2**16 offsets.
 _MIN_BLOCK_BITS, _MAX_BLOCK_BITS = 4, 16
@@ -40,8 +40,18 @@ def _each_block(bits: int) -> Column:
 
 
 def messages_in_ranges(log: DataFrame, ranges: DataFrame) -> DataFrame:
-    """One row per range and row of `log` inside it, with the fields of both."""
+    """One row per range and message inside it, with the fields of both. Copies in `log` count once."""
     ranges = ranges.where(F.col("start_offset") < F.col("end_offset"))
+    if not fits_broadcast(ranges):
+        # The log has to be shuffled, but not the topics and offsets that lie beyond all ranges.
+        ends = [F.min("start_offset").alias("start_offset"), F.max("end_offset").alias("end_offset")]
+        spans = measured(ranges.groupBy(PARTITION).agg(*ends))
+        if fits_broadcast(spans):
+            log = log.join(spans, PARTITION).where(is_in_range()).select(log.columns)
+    return distinct_matches(log, ranges, _join_by_block)
+
+
+def _join_by_block(log: DataFrame, ranges: DataFrame) -> DataFrame:
     typical, longest = ranges.agg(F.percentile_approx(_length_bits(), 0.5, 100), F.max(_length_bits())).first()
     bits = min(max(typical or 0, _MIN_BLOCK_BITS), _MAX_BLOCK_BITS)
     blocked = log.withColumn("_block", F.shiftright("log_offset", bits))
@@ -50,9 +60,7 @@ def messages_in_ranges(log: DataFrame, ranges: DataFrame) -> DataFrame:
     if (longest or 0) > bits + _FAN_OUT_BITS:
         occupied = blocked.select(*PARTITION, "_block").distinct()
         touched = touched.unionByName(_occupied_blocks_of(ranges.where(~is_short), occupied, bits, longest))
-    offset = F.col("log_offset")
-    inside = (offset >= F.col("start_offset")) & (offset < F.col("end_offset"))
-    return blocked.join(touched, [*PARTITION, "_block"]).where(inside).drop("_block")
+    return blocked.join(touched, [*PARTITION, "_block"]).where(is_in_range()).drop("_block")
 
 
 def _occupied_blocks_of(ranges: DataFrame, occupied: DataFrame, bits: int, longest: int) -> DataFrame:
@@ -93,5 +101,4 @@ def coverage_faults(log: DataFrame, ranges: DataFrame) -> DataFrame:
     """The messages that `ranges` 'skipped' or 'repeated', below the greatest range end of their partition."""
     faulty = materialize(coverage_stretches(ranges).where(F.col("batches") != 1))
     finding = F.when(F.col("batches") == 0, "skipped").otherwise("repeated")
-    found = distinct_matches(log.select(POSITION), faulty, messages_in_ranges)
-    return found.select(*POSITION, "batches", finding.alias("finding"))
+    return messages_in_ranges(log.select(POSITION), faulty).select(*POSITION, "batches", finding.alias("finding"))

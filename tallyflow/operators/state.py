@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyflow.operators.aggregates import total
-from tallyflow.operators.joins import skew_join, with_keys_in
+from tallyflow.operators.joins import join_state, skew_join, with_keys_in
 from tallyflow.operators.rows import drop_nulls
 from tallyflow.operators.sizing import measured
 from tallyflow.schemas import as_struct
@@ -61,7 +61,7 @@ def merge_transactional(state: DataFrame, sums: DataFrame, keys: Sequence[str])
     """Add (keys, txid, amount) to `state`, except where a key already carries that batch or a later one."""
     stored = state.select(*keys, F.col("total").alias("_total"), F.col("txid").alias("_txid"))
     return (
-        sums.join(stored, list(keys), "left")
+        join_state(sums, stored, keys)
         .where(F.col("_txid").isNull() | (F.col("txid") > F.col("_txid")))
         .groupBy(*keys)
         .agg((F.coalesce(F.max("_total"), F.lit(0)) + F.sum("amount")).alias("total"), F.max("txid").alias("txid"))

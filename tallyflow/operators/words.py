@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyflow.functions.clock import HOUR, shifted
 from tallyflow.functions.text import count_line, words
 from tallyflow.operators.aggregates import total
-from tallyflow.operators.joins import skew_join
+from tallyflow.operators.joins import join_state, narrowed_to, skew_join
 from tallyflow.operators.ordering import PLACE_IN_RUN, RUN, id_block, running_sum, sorted_runs
 from tallyflow.operators.ranking import top_per_group
 from tallyflow.operators.rows import expand_range
@@ -36,11 +36,8 @@ def count_words(rows: DataFrame, text: str, by: Sequence[str] = ()) -> DataFrame
 
 def add_counts(stored: DataFrame, added: DataFrame) -> DataFrame:
     """The words of `added` with what they gained, as `added`, and their new `count`."""
-    return (
-        added.withColumnRenamed("count", "added")
-        .join(stored.select("word", "count"), "word", "left")
-        .withColumn("count", F.coalesce("count", F.lit(0)) + F.col("added"))
-    )
+    joined = join_state(added.withColumnRenamed("count", "added"), stored.select("word", "count"), ["word"])
+    return joined.withColumn("count", F.coalesce("count", F.lit(0)) + F.col("added"))
 
 
 def counts_at_each_occurrence(changes: DataFrame) -> DataFrame:
@@ -67,7 +64,7 @@ def count_changes(stored: DataFrame, sentences: DataFrame, text: str) -> DataFra
     so_far = Window.partitionBy("word").orderBy("txid").rowsBetween(Window.unboundedPreceding, 0)
     count = F.coalesce("count", F.lit(0)) + F.sum("added").over(so_far)
     added = count_words(sentences, text, ["txid"]).withColumnRenamed("count", "added")
-    return added.join(stored, "word", "left").select("txid", "word", "added", count.alias("count"))
+    return join_state(added, stored, ["word"]).select("txid", "word", "added", count.alias("count"))
 
 
 def look_up_words(requests: DataFrame, counts: DataFrame) -> DataFrame:
@@ -90,7 +87,8 @@ def answer_as_of(requests: DataFrame, changes: DataFrame) -> DataFrame:
     """
     asked = split_words_or_null(requests, "args", ["request_id", "seen_txid"])
     questions = asked.select("word", F.col("seen_txid").alias("txid")).dropna().distinct()
-    timeline = changes.select("word", "txid", "count").unionByName(questions, allowMissingColumns=True)
+    history = narrowed_to(changes.select("word", "txid", "count"), questions, ["word"])
+    timeline = history.unionByName(questions, allowMissingColumns=True)
     is_question = F.col("count").isNull()
     so_far = Window.partitionBy("word").orderBy("txid", is_question).rowsBetween(Window.unboundedPreceding, 0)
     seen = (

@@ -146,7 +146,7 @@ def approx_ack_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_range_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that each attempt at each batch read."""
-    messages = log.messages(read_table(spark, data_dir, "topic_log"), "payload")
+    messages = read_table(spark, data_dir, "topic_log").select(*log.POSITION, "payload")
     read = ranges.messages_in_ranges(messages, read_table(spark, data_dir, "batch_ranges"))
     return read.select("log_txid", "attempt", *log.POSITION, log.payload_text().alias("msg"))
 

@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyflow import files
@@ -57,11 +57,11 @@ class Batches:
     final: bool
 
 
-BatchStep = Callable[[Commit, Batches], None]
+BatchStep = Callable[[Commit, Batches], object]
 
 
-def _literal(position: Sequence[int]) -> Column:
-    return F.lit(list(position)).cast("array<bigint>")
+def _literal(position: Sequence[int] | None) -> Column:
+    return F.lit(position).cast("array<bigint>")
 
 
 @dataclass(frozen=True)
@@ -70,6 +70,7 @@ class _Sequencer:
     step: BatchStep
     order: Sequence[str]
     replays: Replays
+    sources: Sequence[Column]
 
     @property
     def position(self) -> Column:
@@ -78,50 +79,53 @@ class _Sequencer:
 
     def advance(self, commit: Commit, arrived: DataFrame, final: bool) -> None:
         applied = commit.marks.get(_APPLIED)
-        if applied and self.replays is not Replays.ANY:
-            arrived = self._without_stale(commit, arrived, applied)
-        if final or self.job.whole_batches:
-            rows = self._release(commit, arrived)
+        is_stale = self._is_stale(applied)
+        holding = not (final or self.job.whole_batches)
+        held = commit.store.read(_HELD, arrived.schema)
+        stale, first, last, open_from = self._extent(arrived.union(held), is_stale, holding)
+        if stale:
+            if not self.job.set_aside_stale:
+                raise StaleBatchError(f"batch {stale} arrived after batch {applied} was committed")
+            commit.append("stale", arrived.where(is_stale))
+            arrived = arrived.where(~is_stale)
+
+        rows = arrived.union(held)
+        if holding:
+            is_open = self.position.isNotNull() & ~(self.position < _literal(open_from)).eqNullSafe(True)
+            if last:
+                commit.replace(_HELD, rows.where(is_open))
+            else:
+                commit.append(_HELD, arrived.where(is_open))
+            rows = rows.where(~is_open)
+        else:
+            commit.drop(_HELD)
+
+        if last:
+            commit.marks[_APPLIED] = max(last, applied or last)
+            replayed = first[0] if applied and first[0] == applied[0] else None
+            self.step(commit, Batches(rows, first[0], last[0], replayed, final))
         else:
-            rows = self._hold_newest(commit, arrived)
-        first, last = rows.agg(F.min(self.position), F.max(self.position)).first()
-        if last is None:
             self.step(commit, Batches(rows, None, None, None, final))
-            return
-        replayed = first[0] if applied and first[0] == applied[0] else None
-        self.step(commit, Batches(rows, first[0], last[0], replayed, final))
-        commit.marks[_APPLIED] = max(last, applied or last)
 
-    def _without_stale(self, commit: Commit, arrived: DataFrame, applied: list[int]) -> DataFrame:
+    def _is_stale(self, applied: list[int] | None) -> Column:
+        if applied is None or self.replays is Replays.ANY:
+            return F.lit(False)
         bound = _literal(applied)
-        too_old = self.position < bound if self.replays is Replays.NEWEST else self.position <= bound
-        stale = arrived.where(too_old)
-        if stale.isEmpty():
-            return arrived
-        if not self.job.set_aside_stale:
-            oldest = stale.agg(F.min(self.position)).first()[0]
-            raise StaleBatchError(f"batch {oldest} arrived after batch {applied} was committed")
-        commit.append("stale", stale)
-        return arrived.where(~too_old.eqNullSafe(True))
-
-    def _release(self, commit: Commit, arrived: DataFrame) -> DataFrame:
-        if commit.marks.pop(_HELD, None) is None:
-            return arrived
-        return arrived.unionByName(commit.store.read(_HELD))
-
-    def _hold_newest(self, commit: Commit, arrived: DataFrame) -> DataFrame:
-        held = commit.marks.get(_HELD)
-        newest = arrived.agg(F.max(self.position)).first()[0]
-        if newest is None or (held and newest < held):
-            return arrived
-        is_open = self.position.eqNullSafe(_literal(newest))
-        if newest == held:
-            commit.append(_HELD, arrived.where(is_open))
-            return arrived.where(~is_open)
-        complete = self._release(commit, arrived.where(~is_open))
-        commit.replace(_HELD, arrived.where(is_open))
-        commit.marks[_HELD] = newest
-        return complete
+        return (self.position < bound if self.replays is Replays.NEWEST else self.position <= bound).eqNullSafe(True)
+
+    def _extent(self, rows: DataFrame, is_stale: Column, holding: bool) -> Row:
+        """In one pass: the oldest stale position, the first and last complete one, and the first open one."""
+        at, stale = F.col("at"), F.col("stale")
+        positions = rows.select(self.position.alias("at"), is_stale.alias("stale"), F.array(*self.sources).alias("of"))
+        is_due, open_from = ~stale, _literal(None)
+        if holding:
+            positions = positions.distinct()
+            # A source that has sent nothing yet has null here, which sorts first and holds everything back.
+            newest = [F.max(F.when(~stale & F.col("of")[number], at)) for number in range(len(self.sources))]
+            open_from = positions.agg(F.sort_array(F.array(*newest))[0]).scalar()
+            is_due &= at < open_from
+        bounds = positions.agg(F.min(F.when(stale, at)), F.min(F.when(is_due, at)), F.max(F.when(is_due, at)))
+        return bounds.select("*", open_from).first()
 
 
 def commit_batches(
@@ -130,19 +134,25 @@ def commit_batches(
     step: BatchStep,
     order: Sequence[str] = BY_TXID,
     replays: Replays = Replays.NONE,
+    sources: Sequence[Column] = (),
 ) -> JobStore:
     """Give `step` the stream's batches whole and in `order`, and commit its writes exactly once.
 
-    A batch that comes too late for `replays` raises `StaleBatchError`, unless the job sets such batches aside.
+    If the stream is a union, `sources` has a condition that tells the rows of each part, and a batch is complete
+    once every part has moved past it. A batch that comes too late for `replays` raises `StaleBatchError`, unless
+    the job sets such batches aside.
     """
-    sequencer = _Sequencer(job, step, order, replays)
+    sequencer = _Sequencer(job, step, order, replays, sources or [F.lit(True)])
     ends = not job.leave_open and not job.interval
     # A first run without a file limit gets all input in one micro-batch, so nothing remains to be closed.
-    one_pass = (
-        ends and job.whole_batches and not job.files_per_trigger and not files.exists(job.spark, job.checkpoint)
-    )
+    one_pass = ends and job.whole_batches and not job.files_per_trigger and not files.exists(job.spark, job.checkpoint)
     store = commit_each(job, stream, lambda commit, rows: sequencer.advance(commit, rows, one_pass))
     if ends and not one_pass:
         with store.commit() as commit:
             sequencer.advance(commit, empty_frame(job.spark, stream.schema), True)
     return store
+
+
+def applied_txid(commit: Commit) -> int | None:
+    """The number of the newest batch that is applied once `commit` is published."""
+    return commit.marks.get(_APPLIED, [None])[0]

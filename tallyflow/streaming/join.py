@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.operators.joins import join_within_batches
+from tallyflow.operators.sizing import cached
 from tallyflow.streaming.batches import Batches, commit_batches
 from tallyflow.streaming.job import Job
 from tallyflow.streaming.store import Commit
@@ -24,18 +25,17 @@ def join_streams(
     """`join_within_batches` for two streams, appended to the table `joined`.
 
     Spark's stream-stream join would keep rows around for partners in later micro-batches. Here both sides run
-    as one stream, so each batch meets its counterpart, and nothing of a batch is kept once it is complete. The
-    sides must be published in step: a batch is complete when either side has moved on to a later one.
+    as one stream. A batch is joined when both sides have moved past it, and nothing of it is kept after that.
     """
+    is_left = F.col("left").isNotNull()
 
     def tagged(rows: DataFrame, side: str) -> DataFrame:
         return rows.select("txid", F.struct(*rows.drop("txid").columns).alias(side))
 
     def step(commit: Commit, batches: Batches) -> None:
-        lefts, rights = (
-            batches.rows.where(F.col(side).isNotNull()).select("txid", f"{side}.*") for side in ("left", "right")
-        )
-        commit.append("joined", join_within_batches(lefts, left_keys, rights, right_keys, output))
+        with cached(batches.rows) as rows:  # or every look at one side would read both inputs again
+            lefts, rights = rows.where(is_left).select("txid", "left.*"), rows.where(~is_left).select("txid", "right.*")
+            commit.append("joined", join_within_batches(lefts, left_keys, rights, right_keys, output))
 
     both = tagged(left, "left").unionByName(tagged(right, "right"), allowMissingColumns=True)
-    return commit_batches(job, both, step).read("joined")
+    return commit_batches(job, both, step, sources=[is_left, ~is_left]).read("joined")

@@ -124,11 +124,10 @@ class JobStore:
     def _publish(self, commit: Commit) -> None:
         if self._newest_number() != self._number:
             raise ConcurrentWriteError(f"another process has committed to {self.root}")
-        tables = {**self.tables, **commit.tables}
-        content = {"marks": commit.marks, "tables": {name: asdict(table) for name, table in tables.items()}}
+        content = {"marks": commit.marks, "tables": {name: asdict(table) for name, table in commit.tables.items()}}
         record = files.OwnPath(self.spark, self._record_path(self._number + 1))
         files.publish_text(self.spark, record.path, json.dumps(content))
-        self._number, self.tables, self.marks = self._number + 1, tables, commit.marks
+        self._number, self.tables, self.marks = self._number + 1, commit.tables, commit.marks
         self._made.update((made.path, made) for made in [record, *commit.parts])
 
     def _remove_replaced(self) -> None:
@@ -159,17 +158,17 @@ class Commit:
         self.store = store
         self.tag = tag
         self.marks = dict(store.marks)
-        self.tables: dict[str, Table] = {}
+        self.tables = dict(store.tables)
         self.parts: list[files.OwnPath] = []
         self.follow_ups: list[Callable[[], None]] = []
 
     def append(self, name: str, rows: DataFrame, folders_by: Sequence[str] = ()) -> DataFrame:
         """Add rows to a table, in one subfolder per value of the columns `folders_by`."""
-        return self._write(name, rows, (), folders_by, self._stored_tags(name))
+        return self._write(name, rows, (), folders_by, self._stored_tags(name, rows))
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add rows, one per key, that take the place of stored rows with the same key."""
-        return self._write(name, rows, keys, (), self._stored_tags(name))
+        return self._write(name, rows, keys, (), self._stored_tags(name, rows))
 
     def replace(
         self, name: str, rows: DataFrame, keys: Sequence[str] = (), folders_by: Sequence[str] = ()
@@ -181,12 +180,21 @@ class Commit:
         """Write an intermediate result that several writes of this commit need."""
         return self.replace(f"_{name}", rows)
 
+    def drop(self, name: str) -> None:
+        """Stop listing a table, if there is one."""
+        self.tables.pop(name, None)
+
     def then(self, action: Callable[[], None]) -> None:
         """Run `action` once this commit is published. A stop in between skips it."""
         self.follow_ups.append(action)
 
-    def _stored_tags(self, name: str) -> list[str]:
-        return self.store.tables[name].tags if name in self.store else []
+    def _stored_tags(self, name: str, added: DataFrame) -> list[str]:
+        if name not in self.tables:
+            return []
+        stored = StructType.fromJson(self.tables[name].schema).simpleString()
+        if added.schema.simpleString() != stored:
+            raise ValueError(f"table {name!r} holds {stored}, not {added.schema.simpleString()}")
+        return self.tables[name].tags
 
     def _write(
         self, name: str, rows: DataFrame, keys: Sequence[str], folders_by: Sequence[str], kept_tags: list[str]

@@ -8,7 +8,8 @@ from pyspark.errors import StreamingQueryException
 
 from tallyflow.jobs.totals import word_totals
 from tallyflow.streaming.batches import BY_DELIVERY, Replays, commit_batches
-from tests.support import add_file, rows_of
+from tallyflow.streaming.join import join_streams
+from tests.support import add_file, rows_of, sentence
 
 
 def _arrive(job, *deliveries):
@@ -68,3 +69,20 @@ def test_a_job_without_any_input_yet_has_empty_tables(job):
     assert rows_of(word_totals(job)) == []
     _arrive(job, (1, 1))
     assert rows_of(word_totals(job)) == [("w", 1, 0, 1)]
+
+
+def test_a_join_waits_for_the_side_that_is_behind(job):
+    def joined(**pace):
+        left = job.stream("word_deltas").select("txid", "word")
+        right = job.stream("sentences").select("txid", "sentence", "sentence_id")
+        return rows_of(join_streams(replace(job, **pace), left, ["word"], right, ["sentence"], ["word", "id"]))
+
+    _arrive(job, (1, 1), (2, 1), (3, 1))
+    add_file(job.input, "sentences", [])
+    assert joined(leave_open=True) == []
+    add_file(job.input, "sentences", [sentence(10, "w", txid=1), sentence(20, "w", txid=2)])
+    assert joined(leave_open=True) == [(1, "w", 10)]
+    assert rows_of(job.store().read("_held").select("txid").distinct()) == [(2,), (3,)]
+    add_file(job.input, "sentences", [sentence(21, "w", txid=2)])
+    assert joined() == [(1, "w", 10), (2, "w", 20), (2, "w", 21)]
+    assert "_held" not in job.store()

@@ -45,3 +45,11 @@ def test_every_job_has_help(capsys):
         with pytest.raises(SystemExit, match="0"):
             parser.parse_args([name, "--help"])
         assert "--output" in capsys.readouterr().out
+
+
+def test_an_output_belongs_to_one_job(job):
+    add_file(job.input, "topic_log", [message(1, b"hello")])
+    locations = ["--input", job.input, "--output", job.output]
+    cli.main(["archive", *locations])
+    with pytest.raises(SystemExit, match="holds the output of archive"):
+        cli.main(["latest-by-key", *locations])

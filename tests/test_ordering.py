@@ -48,6 +48,6 @@ def test_rows_are_numbered_without_gaps(series):
 
 
 def test_equal_rows_are_divided_among_runs(spark):
-    copies = spark.range(8_000).select(F.lit(1).alias("id"))
+    copies = spark.range(8_000, numPartitions=32).select(F.lit(1).alias("id"))
     lengths = [length for _, length in rows_of(ordering.sorted_runs(copies, ["id"]).groupBy(ordering.RUN).count())]
     assert sum(lengths) == 8_000 and max(lengths) < 2_000

@@ -68,3 +68,10 @@ def test_a_missing_table_is_an_error_unless_a_schema_is_given(job):
     assert rows_of(job.store().read("state", PAIRS)) == []
     with pytest.raises(KeyError, match="no table 'state'"):
         job.store().read("state")
+
+
+def test_rows_of_another_schema_cannot_be_added(spark, job):
+    store = job.store()
+    _upsert(store, [("a", 1)])
+    with pytest.raises(ValueError, match="holds struct<key:string,value:int>"), store.commit() as commit:
+        commit.upsert("state", spark.range(1), ["id"])

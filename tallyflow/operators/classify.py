@@ -8,12 +8,13 @@ from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringI
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyflow.operators.sizing import few_tasks
+
 # Words are hashed into a fixed number of features, so the model does not grow with the vocabulary. With many
 # labels there are fewer features, so that it does not grow with those either.
 _MAX_FEATURES = 1 << 17
 _MAX_WEIGHTS = 1 << 24
 
-_SMOOTHING = 0.3
 _BETWEEN_TERMS = r"[^\p{L}\p{M}\p{N}]+"
 
 
@@ -24,6 +25,7 @@ def _with_text(rows: DataFrame, text: str) -> DataFrame:
 def train_router(labelled: DataFrame, text: str, label: str) -> PipelineModel | None:
     """A naive Bayes model of `label` given the terms of `text`, or None if no row has a label.
 
+    The complement form (Rennie et al., ICML 2003) holds up when some labels have far fewer examples than others.
     Training is one aggregation that tasks do most of on their own, and prediction needs no shuffle at all.
     """
     examples = _with_text(labelled.where(F.col(label).isNotNull()), text)
@@ -40,11 +42,11 @@ def train_router(labelled: DataFrame, text: str, label: str) -> PipelineModel |
             predictionCol="_index",
             rawPredictionCol="",
             probabilityCol="",
-            smoothing=_SMOOTHING,
+            modelType="complement",
         ),
         IndexToString(inputCol="_index", outputCol="_predicted", labels=list(indexer.labels)),
     ]
-    return Pipeline(stages=stages).fit(indexer.transform(examples))
+    return Pipeline(stages=stages).fit(indexer.transform(few_tasks(examples)))
 
 
 def predict(rows: DataFrame, text: str, model: PipelineModel | None, name: str) -> DataFrame:

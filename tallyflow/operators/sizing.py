@@ -67,8 +67,8 @@ def spread(rows: DataFrame) -> DataFrame:
 def few_tasks(rows: DataFrame) -> DataFrame:
     """Read a frame of any size in as many tasks as a shuffle has, without shuffling it.
 
-    Every task builds a sketch of its own, and those of one group are merged in one place. This keeps their number
-    tied to the cluster instead of to the data.
+    For aggregates with large partial results, such as sketches: every task builds its own, and those of one group
+    are merged in one place. This keeps their number tied to the cluster instead of to the data.
     """
     spark = rows.sparkSession
     return rows.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))

@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 Schema = StructType | str
 
@@ -18,8 +18,7 @@ def as_struct(schema: Schema) -> StructType:
 
 def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
     """A frame that Catalyst knows to be empty, so that joins and unions with it cost nothing."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in as_struct(schema).toNullable()]
-    return spark.range(0).select(nulls).limit(0)
+    return spark.range(0).select(F.inline(F.lit(None).cast(ArrayType(as_struct(schema))))).limit(0)
 
 
 def require_fields(rows: DataFrame, names: Iterable[str]) -> None:

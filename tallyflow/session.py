@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from tallyflow.files import OwnPath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_DEFAULTS = {
+_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -23,11 +23,13 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+# Threads share a session's settings, and must not take each other's passing defaults for the session's own.
+_defaults_lock = threading.RLock()
+
 
 def build_session(name: str = "tallyflow", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the library's defaults, overridden by `settings`."""
-    conf = SparkConf().setAll(list({**_DEFAULTS, **(settings or {})}.items()))
-    return SparkSession.builder.config(conf=conf).appName(name).getOrCreate()
+    """A session with the library's settings, overridden by `settings`."""
+    return SparkSession.builder.appName(name).config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -37,14 +39,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
 @contextmanager
 def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those of `settings` that the session leaves unset."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
+    with _defaults_lock:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -101,7 +101,9 @@ class JobStore:
         """The rows of some parts of a table, each with the tag of its part. Tags sort in commit order."""
         tagged = StructType([*schema.fields, StructField(_TAG, StringType())])
         reader = self.spark.read.schema(tagged).option("basePath", f"{self.root}/{name}")
-        return reader.parquet(*(self.part_path(name, tag) for tag in tags)).select(tagged.names)
+        rows = reader.parquet(*(self.part_path(name, tag) for tag in tags))
+        # Spark moves the columns that name folders to the end.
+        return rows if rows.columns == tagged.names else rows.select(tagged.names)
 
     @contextmanager
     def commit(self) -> Iterator[Commit]:

@@ -2,14 +2,16 @@ from __future__ import annotations
 
 import os
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tallyflow.session import build_session
 from tallyflow.streaming.job import Job
+from tallyflow.streaming.store import JobStore
 from tests.odd_rows import odd_tables
-from tests.support import add_file, settings
+from tests.support import add_file, publish_unless_stopped, settings
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -20,6 +22,9 @@ def spark() -> SparkSession:
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.ui.retainedExecutions": "20",
+            "spark.sql.codegen.cache.maxEntries": "1000",
+            "spark.buffer.pageSize": "1m",
             # An odd zone, to show that no result depends on the session's.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
         },
@@ -28,6 +33,12 @@ def spark() -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def stoppable_commits():
+    with mock.patch.object(JobStore, "_publish", publish_unless_stopped):
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

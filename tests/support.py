@@ -6,11 +6,11 @@ import itertools
 import os
 import time
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
-from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -22,7 +22,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyflow.schemas import as_struct
 from tallyflow.sources.tables import SCHEMAS, table_path
-from tallyflow.streaming.store import JobStore
+from tallyflow.streaming.job import Job
+from tallyflow.streaming.store import Commit, JobStore
 
 # File streams go by modification time, so each file that a test writes is dated one second after the last.
 _file_times = itertools.count(int(time.time()))
@@ -122,19 +123,36 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
-@contextmanager
-def stopped_before_commit(after: int = 0) -> Iterator[None]:
-    """The block must fail in the commit that follows `after` good ones, when all its tables are written."""
-    commits, publish = itertools.count(), JobStore._publish
+_commits_until_stop: dict[str, int] = {}
+_publish = JobStore._publish
+
 
-    def publish_or_stop(store, commit):
-        if next(commits) >= after:
+def publish_unless_stopped(store: JobStore, commit: Commit) -> None:
+    if store.root in _commits_until_stop:
+        if _commits_until_stop[store.root] == 0:
             raise RuntimeError("stopped before the commit")
-        publish(store, commit)
+        _commits_until_stop[store.root] -= 1
+    _publish(store, commit)
+
+
+@contextmanager
+def stopped_before_commit(job: Job, after: int = 0) -> Iterator[None]:
+    """In the block, the job must fail in the commit that follows `after` good ones, with all its tables written."""
+    _commits_until_stop[job.output] = after
+    with pytest.raises((RuntimeError, StreamingQueryException), match="stopped before the commit"):
+        yield
+    del _commits_until_stop[job.output]
+
+
+def side_by_side(request: pytest.FixtureRequest, check: Callable[..., None]) -> Iterator[dict[str, Future]]:
+    """For a module's fixture: start `check` on the parameters of all its selected tests, several at a time.
 
-    with mock.patch.object(JobStore, "_publish", publish_or_stop):
-        with pytest.raises((RuntimeError, StreamingQueryException), match="stopped before the commit"):
-            yield
+    Small Spark jobs mostly wait, so this saves minutes. Each test then asks for the outcome under its name.
+    """
+    cases = [case for case in request.session.items if case.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {case.name: pool.submit(check, **case.callspec.params) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 def forget_last_micro_batch(output: str) -> None:

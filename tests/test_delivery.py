@@ -65,7 +65,7 @@ def test_an_error_fails_its_row_and_finished_passes_are_not_repeated(spark, job,
             calls.write("x")
         return 1 / number and attempt >= number
 
-    with stopped_before_commit(after=1):
+    with stopped_before_commit(job, after=1):
         delivery.retry_step(job.store(), spark.range(5), ["id"], step, max_fails=3)
     result = rows_of(delivery.retry_step(job.store(), spark.range(5), ["id"], step, max_fails=3))
     assert result[0][:3] == (0, 3, "dead") and "ZeroDivisionError" in result[0][3]

@@ -57,7 +57,7 @@ def test_service_counts_are_exact_after_a_half_written_batch_and_a_stop(spark, j
     left_over = [("a", b"[1,10]"), ("b", b"[0,20]"), ("c", b"[0,3")]
     stores.put_all(stores.open_store(spark, address, "wc"), frame(spark, left_over, ENTRIES))
     add_file(job.input, "sentences", [sentence(1, "a b c"), sentence(2, "a", txid=2)])
-    with stopped_before_commit():
+    with stopped_before_commit(job):
         hash_store.count_into_service(job, address=address)
     entries = hash_store.count_into_service(job, address=address)
     assert rows_of(entries) == [("a", "[2,11]"), ("b", "[1,21]"), ("c", "[1,1]")]

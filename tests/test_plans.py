@@ -8,7 +8,7 @@ import pkgutil
 import pytest
 
 from tallyflow import plans
-from tests.support import assert_matches_sql, run_sql
+from tests.support import assert_matches_sql, run_sql, side_by_side
 
 
 def _queries_with_sql():
@@ -20,10 +20,18 @@ def _queries_with_sql():
                 yield pytest.param(query, sql, id=query.__name__)
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small_dir, odd_dir):
+    def compare(tables, query, sql):
+        folder = {"sample": small_dir, "odd": odd_dir}[tables]
+        result = query(spark, folder)
+        assert result.columns == run_sql(f"SELECT * FROM ({sql}) LIMIT 0", folder).column_names
+        assert_matches_sql(result, sql, folder)
+
+    yield from side_by_side(request, compare)
+
+
+@pytest.mark.parametrize("tables", ["sample", "odd"])
 @pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
-def test_query_matches_its_sql(spark, request, tables, query, sql):
-    folder = request.getfixturevalue(tables)
-    result = query(spark, folder)
-    assert result.columns == run_sql(f"SELECT * FROM ({sql}) LIMIT 0", folder).column_names
-    assert_matches_sql(result, sql, folder)
+def test_query_matches_its_sql(request, comparisons, tables, query, sql):
+    comparisons[request.node.name].result()

@@ -6,13 +6,14 @@ import random
 from dataclasses import replace
 from operator import itemgetter
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from tallyflow.plans import aggregates, delivery, state, stores, streams, topics, trends, words
 from tallyflow.streaming.job import Job
 from tests.odd_rows import odd_tables
-from tests.support import add_file, assert_matches_sql, forget_last_micro_batch, stopped_before_commit
+from tests.support import add_file, assert_matches_sql, forget_last_micro_batch, side_by_side, stopped_before_commit
 
 PIECES = 3
 
@@ -53,12 +54,11 @@ IN_ANY_ORDER = [
     (delivery, "delivery_timeouts", ["tracked_messages", "delivery_outcomes"]),
 ]
 
+# The job that a ready-made query runs in place of its one-pass backfill, by input folder.
+_jobs: dict[str, Job] = {}
 
-@pytest.mark.parametrize(
-    ("module", "name", "streamed", "ordered"),
-    [pytest.param(*case, case in IN_BATCH_ORDER, id=case[1]) for case in IN_BATCH_ORDER + IN_ANY_ORDER],
-)
-def test_cuts_and_stops_do_not_change_the_result(spark, job, monkeypatch, module, name, streamed, ordered):
+
+def _run_in_pieces(job, module, name, streamed, ordered):
     tables = odd_tables(seed=2)
     for table, rows in tables.items():
         random.Random(0).shuffle(rows)
@@ -74,15 +74,34 @@ def test_cuts_and_stops_do_not_change_the_result(spark, job, monkeypatch, module
             add_file(job.input, table, tables[table][size * piece // PIECES : size * (piece + 1) // PIECES])
 
     def run(**pace):
-        monkeypatch.setattr(Job, "backfill", lambda *_: replace(job, files_per_trigger=1, **pace))
-        return getattr(module, name)(spark, job.input)
+        _jobs[job.input] = replace(job, files_per_trigger=1, **pace)
+        return getattr(module, name)(job.spark, job.input)
 
     arrive(0)
     run(leave_open=True)
     forget_last_micro_batch(job.output)
     arrive(1)
     if Path(job.output, "_commits").exists():
-        with stopped_before_commit():
+        with stopped_before_commit(job):
             run(leave_open=True)
     arrive(2)
     assert_matches_sql(run(), getattr(module, f"{name.upper()}_SQL"), job.input)
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("restarts")
+
+    def run(name, **case):
+        _run_in_pieces(Job(spark, str(folder / name / "in put"), str(folder / name / "out put")), name=name, **case)
+
+    with mock.patch.object(Job, "backfill", lambda _, data_dir: _jobs[data_dir]):
+        yield from side_by_side(request, run)
+
+
+@pytest.mark.parametrize(
+    ("module", "name", "streamed", "ordered"),
+    [pytest.param(*case, case in IN_BATCH_ORDER, id=case[1]) for case in IN_BATCH_ORDER + IN_ANY_ORDER],
+)
+def test_cuts_and_stops_do_not_change_the_result(request, runs, module, name, streamed, ordered):
+    runs[request.node.name].result()

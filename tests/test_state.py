@@ -48,7 +48,7 @@ def test_opaque_replay_restores_the_words_that_it_lacks(job):
 
 def test_a_write_that_never_committed_leaves_no_trace_even_if_the_replay_differs(job):
     _deliver(job, 1, 1, a=1, b=1)
-    with stopped_before_commit():
+    with stopped_before_commit(job):
         word_totals(job)
     _deliver(job, 1, 2, a=5)
     assert rows_of(word_totals(job)) == [("a", 5, 0, 1)]

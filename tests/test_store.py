@@ -24,7 +24,7 @@ def test_tables_and_marks_change_together_or_not_at_all(spark, job):
             commit.marks["value"] = value
 
     write(1)
-    with stopped_before_commit():
+    with stopped_before_commit(job):
         write(2)
     assert (rows_of(job.store().read("last")), job.store().marks) == ([("a", 1)], {"value": 1})
     write(3)

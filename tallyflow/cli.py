@@ -1,21 +1,33 @@
-"""Run a job by name: `python -m tallyflow JOB --input FOLDER --output FOLDER`."""
+"""Run a job or a ready-made query by name."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
-
-from tallyflow import files
-from tallyflow.jobs import consumers, delivery, hash_store, routing, sketches, topics, totals, trends, wide_column, words
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyflow import files, plans
+from tallyflow.jobs import (
+    consumers,
+    delivery,
+    hash_store,
+    routing,
+    sketches,
+    topics,
+    totals,
+    trends,
+    wide_column,
+    words,
+)
 from tallyflow.session import build_session
 from tallyflow.sources.tables import SCHEMAS
 from tallyflow.streaming.job import Job
 
-JOBS: dict[str, Callable[..., DataFrame | None]] = {
+JOBS: dict[str, Callable[..., DataFrame]] = {
     "running-word-count": words.running_word_count,
     "word-query": words.word_query,
     "live-word-query": words.live_word_query,
@@ -90,9 +102,18 @@ def _table_location(text: str) -> tuple[str, str]:
 
 
 def _common_options() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
-    add = common.add_argument
+    options = argparse.ArgumentParser(add_help=False)
+    add = options.add_argument
     add("--input", default=".", help="folder that holds each input table as <name>.parquet")
+    add("--conf", type=_assignment, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+    add("--export", metavar="PATH", help="write the result to this new Parquet folder")
+    add("--show", type=int, default=0, metavar="N", help="print N rows of the result")
+    return options
+
+
+def _job_options() -> argparse.ArgumentParser:
+    options = _common_options()
+    add = options.add_argument
     add("--output", required=True, help="folder for the job's tables; use it again to continue")
     add("--table", type=_table_location, action="append", default=[], metavar="NAME=PATH", help="a table elsewhere")
     add("--files-per-trigger", type=int, metavar="N", help="most files of each input in one micro-batch")
@@ -100,10 +121,7 @@ def _common_options() -> argparse.ArgumentParser:
     add("--whole-batches", action="store_true", help="promise that no batch is cut between micro-batches")
     add("--leave-open", action="store_true", help="hold the newest batch back, as more of it may follow")
     add("--set-aside-stale", action="store_true", help="set batches aside that come too late, instead of failing")
-    add("--conf", type=_assignment, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
-    add("--export", metavar="PATH", help="also write the job's main result to this new Parquet folder")
-    add("--show", type=int, default=0, metavar="N", help="print N rows of the job's main result")
-    return common
+    return options
 
 
 def _parameters(job: Callable) -> list[inspect.Parameter]:
@@ -125,10 +143,13 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
-            name, parents=[_common_options()], help=description.splitlines()[0], description=description
+            name, parents=[_job_options()], help=description.splitlines()[0], description=description
         )
         for parameter in _parameters(job):
             _add_parameter(command, parameter)
+    query = commands.add_parser("query", parents=[_common_options()], help="Run a ready-made query once.")
+    query.add_argument("name", choices=sorted(plans.catalog()), metavar="NAME", help="one of: %(choices)s")
+    query.set_defaults(show=20)
     return parser
 
 
@@ -142,10 +163,9 @@ def _claim_output(job: Job, name: str) -> None:
         raise SystemExit(f"{job.output} holds the output of {owner}; give {name} a folder of its own")
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(arguments)
+def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job = Job(
-        build_session(f"tallyflow {options.job}", dict(options.conf)),
+        spark,
         options.input,
         options.output,
         tables=dict(options.table),
@@ -157,8 +177,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
     )
     _claim_output(job, options.job)
     run = JOBS[options.job]
-    result = run(job, **{parameter.name: getattr(options, parameter.name) for parameter in _parameters(run)})
-    if result is not None and options.export:
+    return run(job, **{parameter.name: getattr(options, parameter.name) for parameter in _parameters(run)})
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tallyflow").setLevel(logging.INFO)
+    spark = build_session(f"tallyflow {options.job}", dict(options.conf))
+    result = plans.catalog()[options.name](spark, options.input) if options.job == "query" else _run_job(spark, options)
+    if options.export:
         result.write.parquet(options.export)
-    if result is not None and options.show:
+        result = spark.read.parquet(options.export)
+    if options.show:
         result.show(options.show)

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+from array import array
 from bisect import bisect_left
 from collections.abc import Iterator
 from functools import cache
-from itertools import accumulate, pairwise
+from itertools import accumulate
 
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ def word_pairs(text: str) -> RowFunction:
 
     def pairs(_, sentence: str | None) -> Iterator[tuple]:
         pieces = (sentence or "").rstrip(" ").split(" ")
-        return ((position, first, second) for position, (first, second) in enumerate(pairwise(pieces)))
+        return zip(range(len(pieces)), pieces, pieces[1:])
 
     return RowFunction([text], "position int, first_word string, second_word string", pairs)
 
@@ -103,7 +104,7 @@ def flushing_buffer(id_field: str, size: str, capacity: int) -> KeyedFunction:
 
     # A buffer enters a stretch with one of `capacity` fill levels, so the summary lists the outcome of each.
     def summarize(rows: Rows) -> list[tuple]:
-        ends = [0, *accumulate(row_size for _, row_size in rows)]
+        ends = array("q", accumulate((row_size for _, row_size in rows), initial=0))
 
         @cache
         def outcome(flush_at: int) -> tuple:

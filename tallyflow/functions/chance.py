@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _RESOLUTION = 10**12
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of all fields of a row, except maps and variants, which Spark cannot hash."""
+    return F.xxhash64(*(name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind))
+
+
 def draw_below(bound: int, seed: int, *identity: str | Column) -> Column:
     """A number from 0 to `bound` - 1, uniform and independent across identities."""
     return F.pmod(F.xxhash64(F.lit(seed).cast("bigint"), *identity), F.lit(bound))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +15,12 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def as_instant(time: datetime | str) -> datetime:
+    """A time, or its ISO 8601 text, with a zone. One without is taken as UTC."""
+    parsed = datetime.fromisoformat(time) if isinstance(time, str) else time
+    return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
+
+
 def bucket_start(time: Column, width: timedelta) -> Column:
     """The first instant of the bucket that holds `time`."""
     instant = F.unix_micros(time)

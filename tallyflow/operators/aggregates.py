@@ -58,7 +58,7 @@ class Combiner:
     """A caller's mergeable aggregate.
 
     Attributes:
-        value: What one row is worth. Its type is the aggregate's type.
+        value: What one row is worth. Its type is the aggregate's type; a struct arrives as a dict.
         combine: Merges two values. It must be associative and commutative.
         zero: The value of no rows. Combining with it changes nothing.
     """
@@ -75,7 +75,7 @@ def combine_groups(
 
     Every task combines its own rows first, so a group of any size sends one value per task through the shuffle.
     """
-    combine = combiner.combine
+    combine, zero = combiner.combine, combiner.zero
 
     def combine_locally(partition: Rows) -> Rows:
         partials: dict[tuple, Any] = {}
@@ -88,11 +88,11 @@ def combine_groups(
         yield from ((*key, value) for key, value in partials.items())
 
     def combine_partials(group: Rows) -> Rows:
-        yield (reduce(combine, (value for (value,) in group)),)
+        values = (value for value, is_partial in group if is_partial)
+        yield (reduce(combine, values, next(values, zero)),)
 
     valued = rows.select(*keys, combiner.value.alias(name))
-    result = valued.select(name).schema
-    partials = map_partitions(valued, combine_locally, valued.schema)
+    partials = map_partitions(valued, combine_locally, valued.schema).withColumn("_is_partial", F.lit(True))
     if groups is not None:
-        partials = partials.union(groups.select(*keys, F.lit(combiner.zero).cast(result[name].dataType)))
-    return map_groups(partials, keys, [], [name], combine_partials, result)
+        partials = partials.unionByName(groups.select(*keys), allowMissingColumns=True)
+    return map_groups(partials, keys, [], [name, "_is_partial"], combine_partials, valued.select(name).schema)

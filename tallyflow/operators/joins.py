@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyflow.functions.chance import row_hash
 from tallyflow.operators.sizing import fits_broadcast
 from tallyflow.schemas import require_fields
 from tallyflow.session import shuffle_partitions
@@ -68,7 +69,7 @@ def _striped(rows: DataFrame, plan: DataFrame, keys: Sequence[str], own: str, ot
     own_stripes, other_stripes = (F.coalesce(f"_{side}_stripes", F.lit(1)) for side in (own, other))
     return rows.join(F.broadcast(plan), F.xxhash64(*keys) == F.col("_key"), "left").select(
         *rows.columns,
-        F.pmod(F.xxhash64(*rows.columns), own_stripes).cast("int").alias(f"_{own}_stripe"),
+        F.pmod(row_hash(rows), own_stripes).cast("int").alias(f"_{own}_stripe"),
         F.explode(F.sequence(F.lit(0), other_stripes - 1)).alias(f"_{other}_stripe"),
     )
 

@@ -24,6 +24,9 @@ from tallyflow.schemas import Schema, as_struct, require_fields
 PARTITION = ["topic", "partition_id"]
 POSITION = [*PARTITION, "log_offset"]
 
+# The same fields for steps that sort, which are much faster when the first field already tells most rows apart.
+SORTED_POSITION = POSITION[::-1]
+
 BLOCK = [*PARTITION, "block"]
 BLOCKS_SCHEMA = (
     "topic string, partition_id bigint, block bigint, offsets bigint, first_offset bigint, next_offset bigint, "
@@ -148,7 +151,8 @@ def resent_positions(log: DataFrame, within: timedelta) -> DataFrame:
 
 def without_resends(log: DataFrame, within: timedelta) -> DataFrame:
     """Each message once, except the copies that `resent_positions` finds."""
-    return log.dropDuplicates(POSITION).join(resent_positions(log, within), POSITION, "left_anti")
+    resent = resent_positions(log, within)
+    return log.dropDuplicates(SORTED_POSITION).join(resent, SORTED_POSITION, "left_anti").select(log.columns)
 
 
 def to_records(

@@ -11,9 +11,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyflow.functions.clock import as_instant
 from tallyflow.functions.documents import read_document
-from tallyflow.operators.joins import distinct_matches, skew_join
-from tallyflow.operators.log import PARTITION, POSITION, is_in_range, messages
+from tallyflow.operators.joins import distinct_matches, narrowed_to, skew_join
+from tallyflow.operators.log import PARTITION, POSITION, SORTED_POSITION, is_in_range, messages
 from tallyflow.operators.ordering import id_block, with_previous
 from tallyflow.operators.ranking import latest_per_key
 from tallyflow.operators.sizing import measured
@@ -57,11 +58,11 @@ def commit_document(run: str, offset: Column) -> Column:
 def _start_offset(start: str | datetime) -> Column:
     """An aggregate over a partition's rows: its first offset, the one after its last, or the first at a time."""
     offset = F.col("log_offset")
-    if isinstance(start, datetime):
-        return F.coalesce(F.min(F.when(F.col("logged_at") >= F.lit(start), offset)), _start_offset(LATEST))
-    if start not in (EARLIEST, LATEST):
-        raise ValueError(f"a consumer starts at {EARLIEST!r}, {LATEST!r} or a time, not {start!r}")
-    return F.min(offset) if start == EARLIEST else F.max(offset) + 1
+    if start == EARLIEST:
+        return F.min(offset)
+    if start == LATEST:
+        return F.max(offset) + 1
+    return F.coalesce(F.min(F.when(F.col("logged_at") >= F.lit(as_instant(start)), offset)), _start_offset(LATEST))
 
 
 def start_positions(log: DataFrame, time: datetime) -> DataFrame:
@@ -180,12 +181,9 @@ def safe_offsets(receipts: DataFrame) -> DataFrame:
 
 def unacknowledged(receipts: DataFrame, log: DataFrame) -> DataFrame:
     """The messages that a consumer never acknowledged, with its `tries`, and their `payload` if still `in_log`."""
-    pending = (
-        receipts.distinct()
-        .groupBy(*READER, "log_offset")
-        .agg(F.count("*").alias("tries"), _acked())
-        .where(~F.col("acked"))
-    )
-    kept = log.select(*POSITION, "payload").dropDuplicates(POSITION).withColumn("in_log", F.lit(True))
+    answered = receipts.distinct().groupBy(*READER, "log_offset").agg(F.count("*").alias("tries"), _acked())
+    pending = measured(answered.where(~F.col("acked")))
+    payloads = narrowed_to(log.select(*POSITION, "payload"), pending, POSITION)
+    kept = payloads.dropDuplicates(SORTED_POSITION).withColumn("in_log", F.lit(True))
     in_log = F.col("in_log").isNotNull().alias("in_log")
-    return pending.join(kept, POSITION, "left").select(*READER, "log_offset", "tries", in_log, "payload")
+    return pending.join(kept, SORTED_POSITION, "left").select(*READER, "log_offset", "tries", in_log, "payload")

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyflow.functions.chance import row_hash
+
 
 def evenly(rows: DataFrame, partitions: int) -> DataFrame:
     """Deal the rows out in turn, whatever they contain."""
@@ -24,7 +26,7 @@ def by_key(rows: DataFrame, partitions: int, keys: Sequence[str]) -> DataFrame:
 
 def by_partial_key(rows: DataFrame, partitions: int, keys: Sequence[str], ways: int = 2) -> DataFrame:
     """Share each key among `ways` neighbouring partitions, by a hash of each row's fields."""
-    return by_rule(rows, partitions, F.hash(*keys) + F.pmod(F.xxhash64(*rows.columns), F.lit(ways)))
+    return by_rule(rows, partitions, F.hash(*keys) + F.pmod(row_hash(rows), F.lit(ways)))
 
 
 def by_rule(rows: DataFrame, partitions: int, target: Column) -> DataFrame:

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched, chain, groupby
+from itertools import batched, chain, groupby, repeat
+from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
@@ -28,9 +29,14 @@ def _tuples(batch: pa.RecordBatch) -> Rows:
     return zip(*(column.to_pylist() for column in batch.columns))
 
 
+def _column(rows: Sequence[tuple], place: int) -> list:
+    return list(map(itemgetter(place), rows))
+
+
 def _arrays(rows: Sequence[tuple], schema: pa.Schema) -> list[pa.Array]:
-    columns = zip(*rows, strict=True)
-    return [pa.array(values, field.type) for values, field in zip(columns, schema, strict=True)]
+    if set(map(len, rows)) != {len(schema)}:
+        raise ValueError(f"every result must be a tuple of the declared fields {schema.names}")
+    return [pa.array(_column(rows, place), field.type) for place, field in enumerate(schema)]
 
 
 def map_partitions(rows: DataFrame, transform: Callable[[Rows], Iterable[tuple]], output: Schema) -> DataFrame:
@@ -103,14 +109,13 @@ def apply_row_function(rows: DataFrame, function: RowFunction, keep: Sequence[st
         context = function.setup()
         try:
             for batch in batches:
-                results = (
-                    (origin, result)
+                results = chain.from_iterable(
+                    zip(repeat(origin), function.apply(context, *values))
                     for origin, values in enumerate(_tuples(batch.select(inputs)))
-                    for result in function.apply(context, *values)
                 )
                 for chunk in batched(results, _BATCH_ROWS):
-                    origins, appended = zip(*chunk)
-                    columns = [*batch.select(kept).take(pa.array(origins)).columns, *_arrays(appended, arrow_output)]
+                    origins = batch.select(kept).take(_column(chunk, 0))
+                    columns = [*origins.columns, *_arrays(_column(chunk, 1), arrow_output)]
                     yield pa.RecordBatch.from_arrays(columns, names=schema.names)
         finally:
             function.cleanup(context)

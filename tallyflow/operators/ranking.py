@@ -13,8 +13,8 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
     This is an aggregation, not a window, so each task forwards only its own latest row of a hot key.
     """
-    rest = [name for name in rows.columns if name not in (*keys, *order)]
-    latest = rows.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("_latest"))
+    rest = [name for name in rows.columns if name not in keys]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.struct(*order)).alias("_latest"))
     return latest.select(*keys, "_latest.*").select(rows.columns)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from tallyflow.session import scratch_folder, shuffle_partitions
 
 # Below this size, a shuffle takes longer than the work that it would spread.
-_WORTH_SPREADING_BYTES = 4 * 1024 * 1024
+_WORTH_SPREADING_BYTES = 1024 * 1024
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
@@ -55,13 +55,14 @@ def measured(summary: DataFrame) -> DataFrame:
     return summary if fits_broadcast(summary) else materialize(summary)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of an input that may be a single row group. Larger inputs are left alone."""
-    if rows.isStreaming:
-        return rows
-    if _WORTH_SPREADING_BYTES < _estimated_bytes(rows) <= _settings(rows).filesMaxPartitionBytes():
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-    return rows
+def spread(table: DataFrame) -> DataFrame:
+    """Give every core a share of a table of few files, before work that is costly per row.
+
+    Spark cannot split a row group, so such a table may be read by a single task. Large tables are left alone.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    is_modest = _WORTH_SPREADING_BYTES < _estimated_bytes(table) < cores * _settings(table).filesMaxPartitionBytes()
+    return table.repartition(cores) if is_modest and len(table.inputFiles()) < cores else table
 
 
 def few_tasks(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.operators.offsets import ACK
-from tallyflow.operators.sizing import few_tasks, spread
+from tallyflow.operators.sizing import few_tasks
 from tallyflow.operators.words import split_words_or_null
 
 # HyperLogLog with 2**14 registers takes at most 16 kB and has a standard error of 0.8%.
@@ -23,7 +23,7 @@ _MAX_CELLS = 1 << 22
 
 
 def _occurrences(rows: DataFrame, text: str, by: Sequence[str] = ()) -> DataFrame:
-    return split_words_or_null(few_tasks(spread(rows.select(*by, text))), text, by)
+    return split_words_or_null(few_tasks(rows), text, by)
 
 
 def vocabulary_sketches(rows: DataFrame, text: str, by: Sequence[str]) -> DataFrame:

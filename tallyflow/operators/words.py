@@ -14,7 +14,7 @@ from tallyflow.operators.joins import join_state, narrowed_to, skew_join
 from tallyflow.operators.ordering import PLACE_IN_RUN, RUN, id_block, running_sum, sorted_runs
 from tallyflow.operators.ranking import top_per_group
 from tallyflow.operators.rows import expand_range
-from tallyflow.operators.sizing import materialize, spread
+from tallyflow.operators.sizing import materialize, measured
 
 COUNTS_SCHEMA = "word string, count bigint"
 
@@ -31,7 +31,7 @@ def split_words_or_null(rows: DataFrame, text: str, keep: Sequence[str] = ()) ->
 
 def count_words(rows: DataFrame, text: str, by: Sequence[str] = ()) -> DataFrame:
     """The `count` of each `word` within each group of `by`. Tasks count first, so hot words shuffle once each."""
-    return split_words(spread(rows.select(*by, text)), text, by).groupBy(*by, "word").count()
+    return split_words(rows, text, by).groupBy(*by, "word").count()
 
 
 def add_counts(stored: DataFrame, added: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ def answer_as_of(requests: DataFrame, changes: DataFrame) -> DataFrame:
     timeline = history.unionByName(questions, allowMissingColumns=True)
     is_question = F.col("count").isNull()
     so_far = Window.partitionBy("word").orderBy("txid", is_question).rowsBetween(Window.unboundedPreceding, 0)
-    seen = (
+    seen = measured(
         timeline.withColumn("seen", F.last("count", ignorenulls=True).over(so_far))
         .where(is_question & F.col("seen").isNotNull())
         .select("word", F.col("txid").alias("seen_txid"), "seen")
@@ -107,16 +107,14 @@ def answer_per_shard(requests: DataFrame, rows: DataFrame, text: str, shard_by:
     """
     slot = F.pmod(F.col(shard_by), F.lit(shards))
     slots = [f"_slot_{number}" for number in range(shards)]
-    counts = (
-        split_words(spread(rows.select(slot.alias("slot"), text)), text, ["slot"])
+    counts = measured(
+        split_words(rows.withColumn("slot", slot), text, ["slot"])
         .groupBy("word")
         .agg(*(F.count_if(F.col("slot") == number).alias(name) for number, name in enumerate(slots)))
     )
     asked = split_words_or_null(requests, "args", ["request_id"])
-    sums = skew_join(asked, counts, ["word"], "left").groupBy("request_id").agg(
-        F.array(*map(total, slots)).alias("sums")
-    )
-    return sums.select("request_id", F.posexplode("sums").alias("slot", "sum"))
+    sums = skew_join(asked, counts, ["word"], "left").groupBy("request_id").agg(*(total(n).alias(n) for n in slots))
+    return sums.select("request_id", F.posexplode(F.array(*slots)).alias("slot", "sum"))
 
 
 def _commonest_first() -> list[Column]:
@@ -150,7 +148,7 @@ def sliding_top_words(hourly: DataFrame, hours: int, limit: int) -> DataFrame:
 
 def vocabulary_growth(rows: DataFrame, text: str) -> DataFrame:
     """Per `txid`: how many distinct words it touches, how many are new, and how many are known after it."""
-    touched = split_words_or_null(spread(rows.select("txid", text)), text, ["txid"]).select("txid", "word").distinct()
+    touched = split_words_or_null(rows, text, ["txid"]).select("txid", "word").distinct()
     is_word = F.col("word").isNotNull()
     firsts = touched.groupBy("word").agg(F.min("txid").alias("txid"))
     per_batch = (

@@ -12,7 +12,7 @@ from tallyflow.operators.folds import emitted_rows, run_keyed
 from tallyflow.operators.rows import drop_nulls
 from tallyflow.sources.tables import read_table
 from tallyflow.streaming.job import Job
-from tallyflow.streaming.state import emit_from_stream, fold_stream
+from tallyflow.streaming.state import combine_stream, emit_from_stream, fold_stream
 
 
 def partition_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,16 +44,26 @@ def combiner_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.combine_groups(tuples, keys, examples.product_checksum("c"), "checksum", groups)
 
 
-COMBINER_AGGREGATE_SQL = """
-SELECT txid, stream_name,
-    list_reduce(list(coalesce((c::BIGINT % 1000000006 + 1000000006) % 1000000006, 0) + 1),
-                lambda x, y: x * y % 1000000007) AS checksum
+_CHECKSUM = """list_reduce(
+    list(coalesce((c::BIGINT % 1000000006 + 1000000006) % 1000000006, 0) + 1), lambda x, y: x * y % 1000000007)"""
+
+COMBINER_AGGREGATE_SQL = f"""
+SELECT txid, stream_name, {_CHECKSUM} AS checksum
 FROM (SELECT txid, unnest((SELECT list(DISTINCT stream_name) FROM stream_tuples)) AS stream_name
       FROM (SELECT DISTINCT txid FROM stream_tuples))
 LEFT JOIN stream_tuples USING (txid, stream_name) GROUP BY txid, stream_name
 """
 
 
+def persistent_combiner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A checksum of c for every tag of the stream, from a caller's combiner kept as durable state."""
+    job = Job.backfill(spark, data_dir)
+    return combine_stream(job, job.stream("stream_tuples"), ["tag"], examples.product_checksum("c"), "checksum")
+
+
+PERSISTENT_COMBINER_SQL = f"SELECT tag, {_CHECKSUM} AS checksum FROM stream_tuples GROUP BY tag"
+
+
 def reducer_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tag's level between 0 and 1000 after all its changes, from a caller's fold."""
     job = Job.backfill(spark, data_dir)

@@ -163,7 +163,9 @@ def topic_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOPIC_WORD_COUNT_SQL = f"""
-WITH texts AS MATERIALIZED (SELECT log_txid, {_TEXT} AS text FROM {MESSAGES} m JOIN {_COMMITTED_RANGES} r ON {_IN_RANGE})
+WITH texts AS MATERIALIZED (
+    SELECT log_txid, {_TEXT} AS text FROM {MESSAGES} m JOIN {_COMMITTED_RANGES} r ON {_IN_RANGE}
+)
 SELECT word, count(*) AS count, count(*) FILTER (log_txid < newest) AS previous, newest AS log_txid
 FROM (SELECT *, max(log_txid) OVER (PARTITION BY word) AS newest FROM {words_of("texts", "text")})
 GROUP BY word, newest

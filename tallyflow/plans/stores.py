@@ -33,7 +33,8 @@ def word_count_hash_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WORD_COUNT_HASH_STORE_JOB_SQL = f"""
 WITH stored AS (SELECT * FROM {_HASH_COUNTS} WHERE txid IS NOT NULL)
-SELECT 'wc' AS hash_name, word, sum(n)::BIGINT AS count, max(txid) AS txid, format('[{{}},{{}}]', max(txid), sum(n)) AS entry
+SELECT 'wc' AS hash_name, word, sum(n)::BIGINT AS count, max(txid) AS txid,
+    format('[{{}},{{}}]', max(txid), sum(n)) AS entry
 FROM (SELECT word, txid, count AS n FROM stored
       UNION ALL
       SELECT word, txid, 1 FROM {SENTENCE_WORDS} w ANTI JOIN stored s ON s.word = w.word AND s.txid >= w.txid)

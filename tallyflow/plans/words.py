@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyflow.jobs import words as jobs
 from tallyflow.operators import words
 from tallyflow.operators.rows import drop_nulls
+from tallyflow.operators.sizing import spread
 from tallyflow.plans.fragments import REQUEST_WORDS, SENTENCE_WORDS, WORD_COUNTS, words_of
 from tallyflow.sources.tables import read_table
 from tallyflow.streaming.job import Job
@@ -14,7 +15,7 @@ from tallyflow.streaming.job import Job
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each word occurs in the documents."""
-    return words.count_words(read_table(spark, data_dir, "documents"), "text")
+    return words.count_words(spread(read_table(spark, data_dir, "documents")), "text")
 
 
 WORD_COUNT_SQL = f"SELECT word, count(*) AS count FROM {words_of('documents', 'text')} GROUP BY word"

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyflow.functions.clock import as_instant
+
 # A record counts as sent once the partition's leader has it.
 DEFAULT_PRODUCER = {"acks": "1"}
 
@@ -64,11 +66,11 @@ class Broker:
         options = self._client_options(self.consumer)
         options["subscribePattern" if is_pattern else "subscribe"] = topics
         options["failOnDataLoss"] = str(not skip_lost_offsets).lower()
-        if isinstance(start, datetime):
-            options["startingTimestamp"] = str(int(start.timestamp() * 1000))
-            options["startingOffsetsByTimestampStrategy"] = "latest"
-        else:
+        if start in ("earliest", "latest"):
             options["startingOffsets"] = start
+        else:
+            options["startingTimestamp"] = str(int(as_instant(start).timestamp() * 1000))
+            options["startingOffsetsByTimestampStrategy"] = "latest"
         if messages_per_trigger is not None:
             options["maxOffsetsPerTrigger"] = str(messages_per_trigger)
         return options

@@ -7,6 +7,7 @@ once, and the batch that may still be arriving waits in the job's store.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
@@ -20,6 +21,8 @@ from tallyflow.streaming.job import Job
 from tallyflow.streaming.sinks import commit_each
 from tallyflow.streaming.store import Commit, JobStore
 
+_log = logging.getLogger(__name__)
+
 BY_TXID = ("txid",)
 BY_DELIVERY = ("txid", "attempt")
 
@@ -86,6 +89,7 @@ class _Sequencer:
         if stale:
             if not self.job.set_aside_stale:
                 raise StaleBatchError(f"batch {stale} arrived after batch {applied} was committed")
+            _log.warning("setting aside batches from %s on, which arrived after batch %s", stale, applied)
             commit.append("stale", arrived.where(is_stale))
             arrived = arrived.where(~is_stale)
 

@@ -13,6 +13,7 @@ Nothing is overwritten. A write that was cut short is listed nowhere, and is nev
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections import deque
 from collections.abc import Callable, Iterator, Sequence
@@ -29,6 +30,8 @@ from tallyflow.operators.joins import with_keys_in, without_keys_in
 from tallyflow.operators.ranking import latest_per_key
 from tallyflow.schemas import Schema, empty_frame
 
+_log = logging.getLogger(__name__)
+
 _TAG = "commit_tag"
 
 # A keyed table is rewritten as one part once it has this many, which bounds the work of reading it.
@@ -131,6 +134,7 @@ class JobStore:
         files.publish_text(self.spark, record.path, json.dumps(content))
         self._number, self.tables, self.marks = self._number + 1, commit.tables, commit.marks
         self._made.update((made.path, made) for made in [record, *commit.parts])
+        _log.info("commit %d of %s: %s", self._number, self.root, self.marks)
 
     def _remove_replaced(self) -> None:
         """Remove parts and records once their grace is over, but only those that this very object wrote."""

@@ -19,7 +19,7 @@ def spark() -> SparkSession:
     session = build_session(
         "tallyflow tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*, 2]",  # a failed task gets a second try, as on a cluster
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.retainedExecutions": "20",

@@ -102,3 +102,14 @@ def test_partitions_are_summed_and_empty_ones_give_zero(spark):
     sums = aggregates.sum_per_partition(rows, "txid", "part", 4, "b")
     assert rows_of(sums) == [(1, 0, 3), (1, 1, 11), (1, 2, 20), (1, 3, 0)]
     assert rows_of(rows.groupBy("part").agg(*aggregates.count_and_total("b"))) == [(0, 2, 3), (1, 2, 11), (2, 3, 20)]
+
+
+def test_a_combiner_may_work_on_structs(spark):
+    span = Combiner(
+        F.struct(F.col("id").alias("low"), F.col("id").alias("high")),
+        lambda left, right: {"low": min(left["low"], right["low"]), "high": max(left["high"], right["high"])},
+        zero={"low": 99, "high": -99},
+    )
+    rows = spark.range(3, 9).withColumn("key", F.lit(0).cast("bigint"))
+    combined = aggregates.combine_groups(rows, ["key"], span, "span", groups=spark.range(2).toDF("key"))
+    assert rows_of(combined.select("key", "span.*")) == [(0, 3, 8), (1, 99, -99)]

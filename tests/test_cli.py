@@ -26,7 +26,7 @@ def test_a_job_runs_by_name_with_its_own_parameters(spark, job, tmp_path, capsys
         (["log-sample", "--rate", "0.5"], "rate", 0.5),
         (["resume", "--max-behind", "7"], "max_behind", 7),
         (["put-fields", "--fields", "a", "b"], "fields", ["a", "b"]),
-        (["relay-on-broker", "--servers", "x", "--producer-properties", '{"a":"1"}'], "producer_properties", {"a": "1"}),
+        (["relay-on-broker", "--servers=x", "--producer-properties", '{"a":"1"}'], "producer_properties", {"a": "1"}),
     ],
 )
 def test_parameters_are_read_by_their_type(arguments, name, value):
@@ -53,3 +53,9 @@ def test_an_output_belongs_to_one_job(job):
     cli.main(["archive", *locations])
     with pytest.raises(SystemExit, match="holds the output of archive"):
         cli.main(["latest-by-key", *locations])
+
+
+def test_a_query_runs_by_name(job, capsys):
+    add_file(job.input, "topic_log", [message(1, b"hello")])
+    cli.main(["query", "decode_key_value", "--input", job.input])
+    assert "|lines|key|hello|" in capsys.readouterr().out

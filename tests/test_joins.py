@@ -49,3 +49,15 @@ def test_rows_match_only_within_their_batch(spark):
     assert (joined.columns, rows_of(joined)) == (["txid", "key", "a", "b", "c"], [(0, "k1", 1, 2, 7)])
     with pytest.raises(ValueError, match="has 4 fields"):
         joins.join_within_batches(left, ["key"], right, ["x"], ["key", "a"])
+
+
+def test_large_state_is_sifted_by_a_small_batch_before_it_is_joined(spark):
+    state = spark.range(5_000_000).withColumn("value", F.col("id") * 2)
+    joined = joins.join_state(spark.range(-1, 2), state, ["id"])
+    assert "LeftSemi, BuildRight" in plan_of(joined)
+    assert rows_of(joined) == [(-1, None), (0, 0), (1, 2)]
+
+
+def test_rows_with_maps_can_be_striped(spark, nothing_fits_broadcast):
+    rows = spark.range(3).withColumn("extra", F.create_map("id", "id"))
+    assert joins.skew_join(rows, spark.range(2), ["id"]).count() == 2

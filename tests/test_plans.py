@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import importlib
-import pkgutil
+import inspect
 
 import pytest
 
@@ -12,12 +11,9 @@ from tests.support import assert_matches_sql, run_sql, side_by_side
 
 
 def _queries_with_sql():
-    for found in pkgutil.iter_modules(plans.__path__):
-        members = vars(importlib.import_module(f"{plans.__name__}.{found.name}"))
-        for name, sql in members.items():
-            if name.endswith("_SQL"):
-                query = members[name.removesuffix("_SQL").lower()]
-                yield pytest.param(query, sql, id=query.__name__)
+    for name, query in plans.catalog().items():
+        if sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None):
+            yield pytest.param(query, sql, id=name)
 
 
 @pytest.fixture(scope="module")

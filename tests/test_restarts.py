@@ -42,6 +42,7 @@ IN_ANY_ORDER = [
     (trends, "state_expiry", ["sentences"]),
     (streams, "route_streams", ["sentences"]),
     (streams, "merge_streams", ["sentences", "word_requests", "tracked_messages"]),
+    (aggregates, "persistent_combiner", ["stream_tuples"]),
     (state, "plain_upsert", ["word_deltas"]),
     (stores, "wide_column_lookup", ["word_deltas"]),
     (topics, "topic_relay_job", ["topic_log"]),

@@ -4,9 +4,16 @@ from dataclasses import dataclass, replace
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from tallyflow.jobs.totals import persist_deltas, word_totals
-from tallyflow.streaming.persist import PartitionWriter, committed_receipts, persist_batches
+from tallyflow.streaming.persist import (
+    ParquetFolderWriter,
+    PartitionWriter,
+    committed_receipts,
+    persist_batches,
+    read_persisted,
+)
 from tests.support import add_file, rows_of, stopped_before_commit
 
 
@@ -94,3 +101,17 @@ def test_a_callers_writer_runs_between_begin_and_commit(job, tmp_path):
     store = persist_batches(job, job.stream("word_deltas"), journal)
     assert journal.path.read_text().splitlines() == ["begin 1-2", "write", "write", "commit 1-2"]
     assert rows_of(committed_receipts(store)) == [(1, "2 rows"), (2, "1 rows")]
+
+
+def test_what_a_lost_task_wrote_is_not_read(job, tmp_path):
+    class LostOnce(ParquetFolderWriter):
+        def write(self, txid, rows):
+            receipt = super().write(txid, rows)
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("lost after writing")
+            return receipt
+
+    _deliver(job, 1, 1, a=1)
+    writer, deltas = LostOnce((tmp_path / "files").as_uri()), job.stream("word_deltas")
+    assert rows_of(read_persisted(persist_batches(job, deltas, writer), writer, deltas.schema)) == [(0, 1, 1, "a", 1)]
+    assert len(list((tmp_path / "files").iterdir())) == 2

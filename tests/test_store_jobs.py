@@ -58,7 +58,8 @@ def test_an_undone_attempt_leaves_the_counters_as_they_were(job):
 
 
 def test_any_fields_can_be_put_under_any_key(job):
-    tuples = [(n, 1, "parse", 0, "main", tag, key, 1, None, None, None) for n, tag, key in [(1, "é", 5), (2, "x", None)]]
+    fields = [(1, "é", 5), (2, "x", None)]
+    tuples = [(tuple_id, 1, "parse", 0, "main", tag, a, 1, None, None, None) for tuple_id, tag, a in fields]
     add_file(job.input, "stream_tuples", tuples)
     cells = wide_column.put_fields(job, row_key="a", family="f", fields=["tag", "b", "c"])
     assert rows_of(cells.drop("txid", "tuple_id")) == [("5", "f", "b", int64(1)), ("5", "f", "tag", "é".encode())]

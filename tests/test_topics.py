@@ -106,3 +106,9 @@ def test_redelivery_has_a_folder_per_consumer(spark, job):
     assert rows_of(consumers.redeliver(job).where(~F.col("in_log")).select("consumer")) == [("slow",)]
     resent = spark.read.parquet(job.output_path("redelivery/*/in_log=true/folder=relay"))
     assert rows_of(resent.select("consumer", "payload")) == [("relay", b"again")]
+
+
+def test_a_consumer_without_a_position_can_start_at_a_time(job):
+    add_file(job.input, "offset_commits", [])
+    add_file(job.input, "topic_log", [("lines", 0, n, at_hour(hour), None, b"") for n, hour in enumerate([1, 2, 0])])
+    assert rows_of(consumers.resume(job, start="2025-03-03T02:00").select("log_offset")) == [(1,), (2,)]

@@ -25,9 +25,9 @@ _SIDES = ("left", "right")
 def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """`left.join(right, keys, how)`, without any task having to take all rows of a hot key.
 
-    If `right` is small enough, Spark broadcasts it and `left` does not move. Otherwise each side of a heavy key
-    is cut into stripes, and every pair of a left and a right stripe becomes a join key of its own. A row's
-    stripe is a hash of its fields, so keep a column that tells the rows of a key apart.
+    A side that is small enough is broadcast, and the other does not move. Otherwise each side of a heavy key is cut
+    into stripes, and every pair of a left and a right stripe becomes a join key of its own. A row's stripe is a
+    hash of its fields, so keep a column that tells the rows of a key apart.
 
     Adaptive execution splits skewed joins too, but not when a side is an aggregate on the join key, which is
     what state usually is. `how` is "inner" or "left".
@@ -35,7 +35,9 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     if how not in ("inner", "left"):
         raise ValueError(f"only inner and left joins can be striped, not {how!r}")
     if fits_broadcast(right):
-        return left.join(right, list(keys), how)
+        return left.join(F.broadcast(right), list(keys), how)
+    if how == "inner" and fits_broadcast(left):
+        return F.broadcast(left).join(right, list(keys))
     right = narrowed_to(right, left, keys)
     plan = _stripe_counts(left, right, keys)
     if how == "left":
@@ -44,7 +46,8 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     stripes = [f"_{side}_stripe" for side in _SIDES]
     striped_left = _striped(left, plan, keys, own="left", other="right")
     striped_right = _striped(right, plan, keys, own="right", other="left")
-    return striped_left.join(striped_right, [*keys, *stripes], how).drop(*stripes)
+    # Catalyst's size estimates leave the copies out, so it must not be free to broadcast a striped side.
+    return striped_left.join(striped_right.hint("merge"), [*keys, *stripes], how).drop(*stripes)
 
 
 def _stripe_counts(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -136,7 +139,11 @@ def join_within_batches(
         rest = [name for name in rows.columns if name not in (batch, *own_keys)]
         return rows.select(batch, *own_keys, *rest).toDF(batch, *keys, *(f"_{side}_field_{name}" for name in rest))
 
-    joined = skew_join(by_position(left, left_keys, "left"), by_position(right, right_keys, "right"), [batch, *keys])
+    lefts, rights = by_position(left, left_keys, "left"), by_position(right, right_keys, "right")
+    if fits_broadcast(lefts) and fits_broadcast(rights):
+        # Two small sides may still have very many pairs, too many for the few tasks that read them.
+        lefts = lefts.repartition(lefts.sparkSession.sparkContext.defaultParallelism)
+    joined = skew_join(lefts, rights, [batch, *keys])
     if len(output) != len(joined.columns) - 1:
         raise ValueError(f"the join has {len(joined.columns) - 1} fields, but {len(output)} names were given")
     return joined.toDF(batch, *output)

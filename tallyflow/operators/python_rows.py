@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyflow.schemas import Schema, as_struct, require_fields
+from tallyflow.schemas import Schema, as_struct, require_fields, require_new_fields
 from tallyflow.session import shuffle_partitions
 
 _BATCH_ROWS = 10_000
@@ -63,6 +63,8 @@ def map_groups(
 
     Unlike `applyInPandas`, this never loads a group: Spark sorts the partition, spilling if it must.
     """
+    if not keys:
+        raise ValueError("groups need at least one key field")
     width = len(keys)
 
     def run(partition: Rows) -> Rows:
@@ -102,6 +104,7 @@ def apply_row_function(rows: DataFrame, function: RowFunction, keep: Sequence[st
     kept, inputs = list(rows.columns if keep is None else keep), list(function.inputs)
     require_fields(rows, [*kept, *inputs])
     output = as_struct(function.output)
+    require_new_fields(kept, output.names)
     arrow_output = to_arrow_schema(output)
     schema = StructType([*rows.select(*kept).schema, *output]).toNullable()
 

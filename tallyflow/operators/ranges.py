@@ -23,6 +23,10 @@ _MIN_BLOCK_BITS, _MAX_BLOCK_BITS = 4, 16
 # A range lists at most about 2**8 blocks. A longer one lists coarser blocks.
 _FAN_OUT_BITS = 8
 
+# Catalyst's size estimates ignore fan-out. Beyond 2**2 blocks for a range, it is shown the true size before it
+# decides on a broadcast.
+_UNMEASURED_FAN_OUT_BITS = 2
+
 _LOWEST_OFFSET = -(2**63)
 
 
@@ -52,14 +56,17 @@ def messages_in_ranges(log: DataFrame, ranges: DataFrame) -> DataFrame:
 
 
 def _join_by_block(log: DataFrame, ranges: DataFrame) -> DataFrame:
-    typical, longest = ranges.agg(F.percentile_approx(_length_bits(), 0.5, 100), F.max(_length_bits())).first()
-    bits = min(max(typical or 0, _MIN_BLOCK_BITS), _MAX_BLOCK_BITS)
+    lengths = ranges.agg(F.percentile_approx(_length_bits(), 0.5, 100), F.max(_length_bits())).first()
+    typical, longest = (length or 0 for length in lengths)
+    bits = min(max(typical, _MIN_BLOCK_BITS), _MAX_BLOCK_BITS)
     blocked = log.withColumn("_block", F.shiftright("log_offset", bits))
     is_short = _length_bits() <= bits + _FAN_OUT_BITS
     touched = ranges.where(is_short).withColumn("_block", _each_block(bits))
-    if (longest or 0) > bits + _FAN_OUT_BITS:
+    if longest > bits + _FAN_OUT_BITS:
         occupied = blocked.select(*PARTITION, "_block").distinct()
         touched = touched.unionByName(_occupied_blocks_of(ranges.where(~is_short), occupied, bits, longest))
+    if longest > bits + _UNMEASURED_FAN_OUT_BITS:
+        touched = materialize(touched)
     return blocked.join(touched, [*PARTITION, "_block"]).where(is_in_range()).drop("_block")
 
 
@@ -74,7 +81,7 @@ def _occupied_blocks_of(ranges: DataFrame, occupied: DataFrame, bits: int, longe
     ]
     parents = [F.struct(F.lit(scale), F.shiftright("_block", scale - bits)) for scale in scales]
     placed = occupied.select("*", F.inline(F.array(*parents)).alias("_scale", "_coarse"))
-    paired = skew_join(placed, reduce(DataFrame.union, listed), [*PARTITION, "_scale", "_coarse"])
+    paired = skew_join(placed, materialize(reduce(DataFrame.union, listed)), [*PARTITION, "_scale", "_coarse"])
     return paired.where(F.col("_block").between(*_first_and_last_block(bits))).select(*ranges.columns, "_block")
 
 

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.schemas import require_fields
+from tallyflow.schemas import require_fields, require_new_fields
 from tallyflow.session import shuffle_partitions
 
 DEFAULT_STREAM = "default"
@@ -43,9 +43,7 @@ def append_each(
     `results` gets the `fields` as columns and gives an array: of values for one `output` name, else of structs.
     """
     require_fields(rows, fields)
-    clashes = sorted(set(output) & set(rows.columns))
-    if clashes:
-        raise ValueError(f"the input already has the fields {clashes}")
+    require_new_fields(rows.columns, output)
     return rows.select("*", _unnest(results(*map(F.col, fields)), output))
 
 

@@ -22,7 +22,7 @@ def _settings(rows: DataFrame):
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the frame is within `spark.sql.autoBroadcastJoinThreshold`, so that Spark broadcasts it."""
+    """Whether the frame is within `spark.sql.autoBroadcastJoinThreshold`, by Catalyst's estimate."""
     return _estimated_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
 
 

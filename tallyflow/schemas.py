@@ -27,3 +27,10 @@ def require_fields(rows: DataFrame, names: Iterable[str]) -> None:
     missing = [name for name in names if name not in present]
     if missing:
         raise ValueError(f"unknown fields {missing}; the input has {present}")
+
+
+def require_new_fields(present: Iterable[str], added: Iterable[str]) -> None:
+    """Fail early on fields that would be there twice."""
+    clashes = sorted(set(present) & set(added))
+    if clashes:
+        raise ValueError(f"the input already has the fields {clashes}")

@@ -69,6 +69,8 @@ def _literal(position: Sequence[int] | None) -> Column:
 
 @dataclass(frozen=True)
 class _Sequencer:
+    """Turns micro-batches into whole batches. A position is a row's values of the `order` fields, as a list."""
+
     job: Job
     step: BatchStep
     order: Sequence[str]
@@ -86,30 +88,33 @@ class _Sequencer:
         holding = not (final or self.job.whole_batches)
         held = commit.store.read(_HELD, arrived.schema)
         stale, first, last, open_from = self._extent(arrived.union(held), is_stale, holding)
+
         if stale:
             if not self.job.set_aside_stale:
                 raise StaleBatchError(f"batch {stale} arrived after batch {applied} was committed")
             _log.warning("setting aside batches from %s on, which arrived after batch %s", stale, applied)
             commit.append("stale", arrived.where(is_stale))
             arrived = arrived.where(~is_stale)
+        if applied and first == applied:
+            _log.warning("batch %s arrived again after it was committed, and is taken as a replay", applied)
 
         rows = arrived.union(held)
         if holding:
             is_open = self.position.isNotNull() & ~(self.position < _literal(open_from)).eqNullSafe(True)
             if last:
                 commit.replace(_HELD, rows.where(is_open))
-            else:
+            else:  # nothing is released, so what is already held need not be written again
                 commit.append(_HELD, arrived.where(is_open))
             rows = rows.where(~is_open)
         else:
             commit.drop(_HELD)
 
-        if last:
-            commit.marks[_APPLIED] = max(last, applied or last)
-            replayed = first[0] if applied and first[0] == applied[0] else None
-            self.step(commit, Batches(rows, first[0], last[0], replayed, final))
-        else:
+        if last is None:
             self.step(commit, Batches(rows, None, None, None, final))
+            return
+        commit.marks[_APPLIED] = max(last, applied or last)
+        replayed = first[0] if applied and first[0] == applied[0] else None
+        self.step(commit, Batches(rows, first[0], last[0], replayed, final))
 
     def _is_stale(self, applied: list[int] | None) -> Column:
         if applied is None or self.replays is Replays.ANY:

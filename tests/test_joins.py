@@ -61,3 +61,16 @@ def test_large_state_is_sifted_by_a_small_batch_before_it_is_joined(spark):
 def test_rows_with_maps_can_be_striped(spark, nothing_fits_broadcast):
     rows = spark.range(3).withColumn("extra", F.create_map("id", "id"))
     assert joins.skew_join(rows, spark.range(2), ["id"]).count() == 2
+
+
+def test_a_striped_side_is_never_broadcast(spark):
+    wide = spark.range(500_000).select("id", *(F.col("id").alias(f"unused_{n}") for n in range(9)))
+    plan = plan_of(joins.skew_join(spark.range(10**9), wide, ["id"]).select("id"))
+    assert "SortMergeJoin" in plan
+
+
+def test_the_pairs_of_two_small_sides_are_made_by_several_tasks(spark):
+    side = spark.range(300, numPartitions=1).select(F.lit(1).alias("txid"), (F.col("id") * 0).alias("key"), "id")
+    joined = joins.join_within_batches(side, ["key"], side, ["key"], ["key", "left", "right"])
+    per_task = [n for _, n in rows_of(joined.select(F.spark_partition_id().alias("task")).groupBy("task").count())]
+    assert sum(per_task) == 300 * 300 and len(per_task) == spark.sparkContext.defaultParallelism

@@ -44,11 +44,11 @@ def _upsert_cells(commit: Commit, column: str, changed: DataFrame) -> None:
 
 
 def _write_then_look_up(
-    commit: Commit, deltas: DataFrame, stored: DataFrame, column: str, sample_rate: float, seed: int
+    commit: Commit, batches: Batches, stored: DataFrame, column: str, sample_rate: float, seed: int
 ) -> DataFrame:
     """Record what every row reads back after its delivery's writes, and return the (word, cell_bytes) to store."""
-    cell_bytes, keys = F.col("cell_bytes"), ["word", *BY_DELIVERY]
-    found = commit.stage("found", cells.cells_after_each_delivery(deltas, stored))
+    deltas, cell_bytes, keys = batches.rows, F.col("cell_bytes"), ["word", *BY_DELIVERY]
+    found = commit.stage("found", cells.cells_after_each_delivery(deltas, stored, batches.segment))
     numbers = found.where(is_int64(cell_bytes)).select(*keys, decode_int64(cell_bytes).alias("column_value"))
     looked_up = skew_join(deltas.select(*_DELTA_ID, "word"), numbers, keys)
     column_name = F.lit(cells.split_column(column)[1]).alias("column_name")
@@ -74,7 +74,7 @@ def write_and_look_up(job: Job, *, column: str = COUNT_COLUMN, sample_rate: floa
 
     def step(commit: Commit, batches: Batches) -> None:
         stored = _one_column(commit.store.read("cells"), column)
-        written = _write_then_look_up(commit, batches.rows, stored.drop("cell_version"), column, sample_rate, seed)
+        written = _write_then_look_up(commit, batches, stored.drop("cell_version"), column, sample_rate, seed)
         _upsert_cells(commit, column, join_state(written, stored.drop("cell_bytes"), ["word"]))
 
     return commit_batches(job, job.stream("word_deltas"), step, BY_DELIVERY).read("results")
@@ -94,7 +94,7 @@ def write_and_look_up_in_service(
     def step(commit: Commit, batches: Batches) -> None:
         row_keys = batches.rows.select("word").where(has_text(F.col("word")))
         stored = stores.get_all(service, row_keys).toDF("word", "cell_bytes")
-        written = _write_then_look_up(commit, batches.rows, stored, column, sample_rate, seed)
+        written = _write_then_look_up(commit, batches, stored, column, sample_rate, seed)
         outbox.send_after_commit(commit, service, written)
 
     return commit_batches(job, job.stream("word_deltas"), step, BY_DELIVERY).read("results")

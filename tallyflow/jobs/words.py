@@ -57,9 +57,9 @@ def word_lookup(job: Job) -> DataFrame:
     return words.look_up_words(job.table("word_requests"), counts)
 
 
-def _record_changes(commit: Commit, sentences: DataFrame) -> DataFrame:
+def _record_changes(commit: Commit, batches: Batches) -> DataFrame:
     stored = commit.store.read("counts", COUNTS_SCHEMA)
-    changes = commit.append("changes", words.count_changes(stored, sentences, "sentence"))
+    changes = commit.append("changes", words.count_changes(stored, batches.rows, "sentence", batches.segment))
     commit.upsert("counts", changes.groupBy("word").agg(F.max("count").alias("count")), ["word"])
     return changes
 
@@ -69,8 +69,7 @@ def word_count_history(job: Job) -> DataFrame:
 
     Reads `sentences` in batch order. Keeps `counts`, and appends (txid, word, added, count) to `changes`.
     """
-    stream = job.stream("sentences").select("txid", "sentence")
-    return commit_batches(job, stream, lambda commit, batches: _record_changes(commit, batches.rows)).read("changes")
+    return commit_batches(job, job.stream("sentences").select("txid", "sentence"), _record_changes).read("changes")
 
 
 def live_word_query(job: Job) -> DataFrame:
@@ -82,9 +81,8 @@ def live_word_query(job: Job) -> DataFrame:
     """
 
     def step(commit: Commit, batches: Batches) -> None:
-        store, is_request = commit.store, F.col("txid").isNull()
-        changes = _record_changes(commit, batches.rows.where(~is_request))
-        arrived = batches.rows.where(is_request).select(_REQUEST_FIELDS)
+        store, changes = commit.store, _record_changes(commit, batches)
+        arrived = batches.rows.where(F.col("request_id").isNotNull()).select(_REQUEST_FIELDS)
         requests = arrived.union(store.read("waiting", arrived.schema))
         is_counted = F.coalesce(F.col("seen_txid") <= F.lit(applied_txid(commit)), F.lit(False))
         is_due = F.lit(batches.final) | F.col("seen_txid").isNull() | is_counted

@@ -6,13 +6,14 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegralType, StructField
 
 from tallyflow.functions.codecs import decode_int64, encode_int64, encode_utf8, is_int64
 from tallyflow.functions.text import has_text
-from tallyflow.operators.joins import join_state, skew_join
+from tallyflow.operators.joins import skew_join
+from tallyflow.operators.ordering import running_max
 from tallyflow.operators.ranking import latest_per_key
 from tallyflow.schemas import require_fields
 
@@ -107,19 +108,20 @@ def is_writable() -> Column:
     return has_text(F.col("word")) & F.col("amount").isNotNull()
 
 
-def cells_after_each_delivery(deltas: DataFrame, stored: DataFrame) -> DataFrame:
+def cells_after_each_delivery(deltas: DataFrame, stored: DataFrame, segment: Column | None) -> DataFrame:
     """What each delivery finds for each of its words, once it has written its own amounts in `delta_id` order.
 
-    `stored` is (word, cell_bytes) before the first delivery. The result is (word, txid, attempt, cell_bytes,
-    written), where `written` tells whether that delivery wrote the cell. Words without a cell are left out.
+    `stored` is (word, cell_bytes) before the first delivery, and `segment` divides the batches as `running_max`
+    expects. The result is (word, txid, attempt, cell_bytes, written), where `written` tells whether that delivery
+    wrote the cell. Words without a cell are left out.
     """
-    own_write = F.max_by("amount", F.when(is_writable(), F.col("delta_id")))
-    deliveries = deltas.where(F.col("word").isNotNull()).groupBy("word", "txid", "attempt").agg(own_write.alias("own"))
-    # The window sees one row per delivery of even the commonest word.
-    so_far = Window.partitionBy("word").orderBy("txid", "attempt").rowsBetween(Window.unboundedPreceding, 0)
-    found = F.coalesce(encode_int64(F.last("own", ignorenulls=True).over(so_far)), F.col("cell_bytes"))
+    order, written = ["txid", "attempt"], F.col("amount").isNotNull()
+    last_amount = F.max_by("amount", F.when(is_writable(), F.col("delta_id"))).alias("amount")
+    deliveries = deltas.where(F.col("word").isNotNull()).groupBy("word", *order).agg(last_amount)
+    writes = running_max(deliveries, ["word"], order, segment, F.when(written, F.struct(*order, "amount")), "newest")
+    found = F.coalesce(encode_int64(F.col("newest.amount")), F.col("cell_bytes"))
     return (
-        join_state(deliveries, stored, ["word"])
-        .select("word", "txid", "attempt", found.alias("cell_bytes"), F.col("own").isNotNull().alias("written"))
+        skew_join(writes, stored, ["word"], "left")
+        .select("word", *order, found.alias("cell_bytes"), written.alias("written"))
         .where(F.col("cell_bytes").isNotNull())
     )

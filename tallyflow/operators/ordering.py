@@ -2,7 +2,8 @@
 
 A plain window sends all rows of a key to one task. Here the order is cut into segments instead: each segment
 is sorted by itself, and only one or two rows per segment meet to link the segments up. A segment is any column
-that never falls along the order. `id_block` derives one from a counter, and `sorted_runs` from any order.
+that never falls along the order. `id_block` derives one from a counter, and `sorted_runs` from any order. Running
+aggregates also take None for the segment, where keys are known to have few rows.
 """
 
 from __future__ import annotations
@@ -23,10 +24,11 @@ PLACE_IN_RUN = "_place_in_run"
 _ROW_IN_PARTITION = (1 << 33) - 1
 
 _BLOCK_BITS = 14
+BLOCK_IDS = 1 << _BLOCK_BITS
 
 
 def id_block(counter: str) -> Column:
-    """Segments of 16,384 consecutive values, for an order given by offsets, batch numbers or similar ids."""
+    """Segments of `BLOCK_IDS` consecutive values, for an order given by offsets, batch numbers or similar ids."""
     return F.shiftright(counter, _BLOCK_BITS)
 
 
@@ -59,45 +61,56 @@ def _accumulate(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    segment: Column,
-    value: Column,
+    segment: Column | None,
     name: str,
     aggregate: Callable[[str], Column],
     up_to: int,
 ) -> DataFrame:
-    """Aggregate from a key's first row up to `up_to` rows from the current one.
+    """Replace the column `name` by its aggregate from the key's first row up to `up_to` rows from the current one.
 
     What all earlier segments amount to is put in front of each segment as one extra row.
     """
-    body = rows.withColumns({"_segment": segment, name: value, "_in_body": F.lit(True)})
-    earlier = Window.partitionBy(*keys).orderBy("_segment").rowsBetween(Window.unboundedPreceding, -1)
+
+    def so_far(partition: Sequence[str], by: Sequence[str], last: int) -> Column:
+        window = Window.partitionBy(*partition).orderBy(*by).rowsBetween(Window.unboundedPreceding, last)
+        return aggregate(name).over(window)
+
+    if segment is None:
+        return rows.withColumn(name, so_far(keys, order, up_to))
+    body = rows.withColumns({"_segment": segment, "_in_body": F.lit(True)})
     carried = (
         body.groupBy(*keys, "_segment")
         .agg(aggregate(name).alias(name))
-        .select(*keys, "_segment", aggregate(name).over(earlier).alias(name), F.lit(False).alias("_in_body"))
+        .withColumns({name: so_far(keys, ["_segment"], -1), "_in_body": F.lit(False)})
         .where(F.col(name).isNotNull())
     )
-    within = Window.partitionBy(*keys, "_segment").orderBy("_in_body", *order)
     return (
         body.unionByName(carried, allowMissingColumns=True)
-        .withColumn(name, aggregate(name).over(within.rowsBetween(Window.unboundedPreceding, up_to)))
+        .withColumn(name, so_far([*keys, "_segment"], ["_in_body", *order], up_to))
         .where("_in_body")
         .drop("_segment", "_in_body")
     )
 
 
 def running_sum(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], segment: Column, value: Column, name: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], segment: Column | None, value: Column, name: str
 ) -> DataFrame:
     """Add the sum of `value` over the key's rows up to and including each row."""
-    return _accumulate(rows, keys, order, segment, value, name, F.sum, up_to=0)
+    return _accumulate(rows.withColumn(name, value), keys, order, segment, name, F.sum, up_to=0)
+
+
+def running_max(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], segment: Column | None, value: Column, name: str
+) -> DataFrame:
+    """Add the greatest `value` among the key's rows up to and including each row."""
+    return _accumulate(rows.withColumn(name, value), keys, order, segment, name, F.max, up_to=0)
 
 
 def max_before(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], segment: Column, value: Column, name: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], segment: Column | None, value: Column, name: str
 ) -> DataFrame:
     """Add the greatest `value` among the key's earlier rows, or null if there is none."""
-    return _accumulate(rows, keys, order, segment, value, name, F.max, up_to=-1)
+    return _accumulate(rows.withColumn(name, value), keys, order, segment, name, F.max, up_to=-1)
 
 
 def with_previous(

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.clock import HOUR, shifted
 from tallyflow.functions.text import count_line, words
 from tallyflow.operators.aggregates import total
 from tallyflow.operators.joins import join_state, narrowed_to, skew_join
-from tallyflow.operators.ordering import PLACE_IN_RUN, RUN, id_block, running_sum, sorted_runs
+from tallyflow.operators.ordering import PLACE_IN_RUN, RUN, id_block, running_max, running_sum, sorted_runs
 from tallyflow.operators.ranking import top_per_group
 from tallyflow.operators.rows import expand_range
 from tallyflow.operators.sizing import materialize, measured
@@ -58,13 +58,15 @@ def count_in_order(rows: DataFrame, text: str, order: Sequence[str]) -> DataFram
     return counted.drop(RUN, PLACE_IN_RUN)
 
 
-def count_changes(stored: DataFrame, sentences: DataFrame, text: str) -> DataFrame:
-    """(txid, word, added, count) for each batch and each of its words, counting on from `stored`."""
-    # The window sees one row per batch of even the commonest word.
-    so_far = Window.partitionBy("word").orderBy("txid").rowsBetween(Window.unboundedPreceding, 0)
-    count = F.coalesce("count", F.lit(0)) + F.sum("added").over(so_far)
+def count_changes(stored: DataFrame, sentences: DataFrame, text: str, segment: Column | None) -> DataFrame:
+    """(txid, word, added, count) for each batch and each of its words, counting on from `stored`.
+
+    `segment` divides the batches as `running_sum` expects.
+    """
     added = count_words(sentences, text, ["txid"]).withColumnRenamed("count", "added")
-    return join_state(added, stored, ["word"]).select("txid", "word", "added", count.alias("count"))
+    gained = running_sum(added, ["word"], ["txid"], segment, F.col("added"), "gained")
+    count = F.coalesce("count", F.lit(0)) + F.col("gained")
+    return skew_join(gained, stored, ["word"], "left").select("txid", "word", "added", count.alias("count"))
 
 
 def look_up_words(requests: DataFrame, counts: DataFrame) -> DataFrame:
@@ -88,14 +90,10 @@ def answer_as_of(requests: DataFrame, changes: DataFrame) -> DataFrame:
     asked = split_words_or_null(requests, "args", ["request_id", "seen_txid"])
     questions = asked.select("word", F.col("seen_txid").alias("txid")).dropna().distinct()
     history = narrowed_to(changes.select("word", "txid", "count"), questions, ["word"])
-    timeline = history.unionByName(questions, allowMissingColumns=True)
-    is_question = F.col("count").isNull()
-    so_far = Window.partitionBy("word").orderBy("txid", is_question).rowsBetween(Window.unboundedPreceding, 0)
-    seen = measured(
-        timeline.withColumn("seen", F.last("count", ignorenulls=True).over(so_far))
-        .where(is_question & F.col("seen").isNotNull())
-        .select("word", F.col("txid").alias("seen_txid"), "seen")
-    )
+    timeline = history.unionByName(questions, allowMissingColumns=True).withColumn("asks", F.col("count").isNull())
+    # Counts only rise, so the greatest so far is the current one.
+    counted = running_max(timeline, ["word"], ["txid", "asks"], id_block("txid"), F.col("count"), "seen")
+    seen = measured(counted.where("asks").select("word", F.col("txid").alias("seen_txid"), "seen").dropna())
     answered = skew_join(asked, seen, ["word", "seen_txid"], "left")
     return answered.groupBy("request_id", "seen_txid").agg(total("seen").alias("sum"))
 

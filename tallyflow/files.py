@@ -51,13 +51,11 @@ def from_uri(uri: str) -> str:
     return unquote(uri)
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder, without hidden ones. A missing folder is empty."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith("."))
+def last_name(spark: SparkSession, pattern: str) -> str | None:
+    """The name of the file that sorts last among those matching a glob pattern, if there are any."""
+    system, location = _locate(spark, pattern)
+    matches = system.globStatus(location)
+    return matches[-1].getPath().getName() if matches else None
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -93,6 +91,7 @@ class OwnPath:
 
     def remove(self) -> None:
         self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
 
     def make_temporary_folder(self) -> None:
         """Create the folder, to be removed when the application ends."""

@@ -52,7 +52,8 @@ def count_into_hash(job: Job, *, hash_name: str = WORD_COUNT_HASH) -> DataFrame:
             commit.upsert("hash", _with_entry(_validated(commit, _hash(job, hash_name))), ["word"])
 
     def step(commit: Commit, batches: Batches) -> None:
-        changed = merge_transactional(commit.store.read("hash"), _batch_counts(batches.rows), ["word"])
+        counts = _batch_counts(batches.rows)
+        changed = merge_transactional(commit.store.read("hash"), counts, ["word"], batches.are_many)
         commit.upsert("hash", _with_entry(changed), ["word"])
 
     store = commit_batches(job, job.stream("sentences").select("txid", "sentence"), step, replays=Replays.ANY)
@@ -77,7 +78,7 @@ def count_into_service(job: Job, *, address: str, hash_name: str = WORD_COUNT_HA
     def step(commit: Commit, batches: Batches) -> None:
         counts = commit.stage("counts", _batch_counts(batches.rows))
         words = commit.upsert("words", counts.select("word").distinct(), ["word"])
-        changed = merge_transactional(_validated(commit, entries_of(words)), counts, ["word"])
+        changed = merge_transactional(_validated(commit, entries_of(words)), counts, ["word"], batches.are_many)
         outbox.send_after_commit(commit, service, _with_entry(changed).select("word", "entry"))
 
     store = commit_batches(job, job.stream("sentences").select("txid", "sentence"), step, replays=Replays.ANY)

@@ -48,7 +48,7 @@ def _write_then_look_up(
 ) -> DataFrame:
     """Record what every row reads back after its delivery's writes, and return the (word, cell_bytes) to store."""
     deltas, cell_bytes, keys = batches.rows, F.col("cell_bytes"), ["word", *BY_DELIVERY]
-    found = commit.stage("found", cells.cells_after_each_delivery(deltas, stored, batches.segment))
+    found = commit.stage("found", cells.cells_after_each_delivery(deltas, stored, batches.are_many))
     numbers = found.where(is_int64(cell_bytes)).select(*keys, decode_int64(cell_bytes).alias("column_value"))
     looked_up = skew_join(deltas.select(*_DELTA_ID, "word"), numbers, keys)
     column_name = F.lit(cells.split_column(column)[1]).alias("column_name")

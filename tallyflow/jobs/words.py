@@ -59,7 +59,7 @@ def word_lookup(job: Job) -> DataFrame:
 
 def _record_changes(commit: Commit, batches: Batches) -> DataFrame:
     stored = commit.store.read("counts", COUNTS_SCHEMA)
-    changes = commit.append("changes", words.count_changes(stored, batches.rows, "sentence", batches.segment))
+    changes = commit.append("changes", words.count_changes(stored, batches.rows, "sentence", batches.are_many))
     commit.upsert("counts", changes.groupBy("word").agg(F.max("count").alias("count")), ["word"])
     return changes
 

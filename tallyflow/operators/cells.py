@@ -12,8 +12,8 @@ from pyspark.sql.types import BinaryType, IntegralType, StructField
 
 from tallyflow.functions.codecs import decode_int64, encode_int64, encode_utf8, is_int64
 from tallyflow.functions.text import has_text
-from tallyflow.operators.joins import skew_join
-from tallyflow.operators.ordering import running_max
+from tallyflow.operators.joins import join_state, skew_join
+from tallyflow.operators.ordering import id_block, running_max
 from tallyflow.operators.ranking import latest_per_key
 from tallyflow.schemas import require_fields
 
@@ -108,20 +108,21 @@ def is_writable() -> Column:
     return has_text(F.col("word")) & F.col("amount").isNotNull()
 
 
-def cells_after_each_delivery(deltas: DataFrame, stored: DataFrame, segment: Column | None) -> DataFrame:
+def cells_after_each_delivery(deltas: DataFrame, stored: DataFrame, many_batches: bool = True) -> DataFrame:
     """What each delivery finds for each of its words, once it has written its own amounts in `delta_id` order.
 
-    `stored` is (word, cell_bytes) before the first delivery, and `segment` divides the batches as `running_max`
-    expects. The result is (word, txid, attempt, cell_bytes, written), where `written` tells whether that delivery
-    wrote the cell. Words without a cell are left out.
+    `stored` is (word, cell_bytes) before the first delivery. The result is (word, txid, attempt, cell_bytes,
+    written), where `written` tells whether that delivery wrote the cell. Words without a cell are left out. Without
+    `many_batches`, a word has so few deliveries that they need not be divided.
     """
     order, written = ["txid", "attempt"], F.col("amount").isNotNull()
     last_amount = F.max_by("amount", F.when(is_writable(), F.col("delta_id"))).alias("amount")
     deliveries = deltas.where(F.col("word").isNotNull()).groupBy("word", *order).agg(last_amount)
+    segment = id_block("txid") if many_batches else None
     writes = running_max(deliveries, ["word"], order, segment, F.when(written, F.struct(*order, "amount")), "newest")
     found = F.coalesce(encode_int64(F.col("newest.amount")), F.col("cell_bytes"))
     return (
-        skew_join(writes, stored, ["word"], "left")
+        join_state(writes, stored, ["word"], many_batches)
         .select("word", *order, found.alias("cell_bytes"), written.alias("written"))
         .where(F.col("cell_bytes").isNotNull())
     )

@@ -112,8 +112,14 @@ def narrowed_to(state: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataF
     return state if fits_broadcast(state) or not fits_broadcast(wanted) else with_keys_in(state, wanted, keys)
 
 
-def join_state(rows: DataFrame, state: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join stored state to rows that are already aggregated, so that no key is hot."""
+def join_state(rows: DataFrame, state: DataFrame, keys: Sequence[str], may_be_hot: bool = False) -> DataFrame:
+    """Left-join stored state to aggregated rows.
+
+    Such rows have no hot key, unless they are kept apart by batch and the batches are very many. Only then is it
+    worth the extra pass that looks for hot keys.
+    """
+    if may_be_hot:
+        return skew_join(rows, state, keys, "left")
     return rows.join(narrowed_to(state, rows, keys), list(keys), "left")
 
 

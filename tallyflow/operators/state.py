@@ -57,11 +57,11 @@ def first_delivered_sums(deltas: DataFrame, keys: Sequence[str]) -> DataFrame:
     return deliveries.groupBy(*keys, "txid").agg(F.min_by("amount", "attempt").alias("amount"))
 
 
-def merge_transactional(state: DataFrame, sums: DataFrame, keys: Sequence[str]) -> DataFrame:
+def merge_transactional(state: DataFrame, sums: DataFrame, keys: Sequence[str], many_batches: bool = True) -> DataFrame:
     """Add (keys, txid, amount) to `state`, except where a key already carries that batch or a later one."""
     stored = state.select(*keys, F.col("total").alias("_total"), F.col("txid").alias("_txid"))
     return (
-        join_state(sums, stored, keys)
+        join_state(sums, stored, keys, many_batches)
         .where(F.col("_txid").isNull() | (F.col("txid") > F.col("_txid")))
         .groupBy(*keys)
         .agg((F.coalesce(F.max("_total"), F.lit(0)) + F.sum("amount")).alias("total"), F.max("txid").alias("txid"))

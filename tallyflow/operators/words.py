@@ -58,15 +58,16 @@ def count_in_order(rows: DataFrame, text: str, order: Sequence[str]) -> DataFram
     return counted.drop(RUN, PLACE_IN_RUN)
 
 
-def count_changes(stored: DataFrame, sentences: DataFrame, text: str, segment: Column | None) -> DataFrame:
+def count_changes(stored: DataFrame, sentences: DataFrame, text: str, many_batches: bool = True) -> DataFrame:
     """(txid, word, added, count) for each batch and each of its words, counting on from `stored`.
 
-    `segment` divides the batches as `running_sum` expects.
+    Without `many_batches`, a word has so few rows that they need not be divided.
     """
     added = count_words(sentences, text, ["txid"]).withColumnRenamed("count", "added")
+    segment = id_block("txid") if many_batches else None
     gained = running_sum(added, ["word"], ["txid"], segment, F.col("added"), "gained")
     count = F.coalesce("count", F.lit(0)) + F.col("gained")
-    return skew_join(gained, stored, ["word"], "left").select("txid", "word", "added", count.alias("count"))
+    return join_state(gained, stored, ["word"], many_batches).select("txid", "word", "added", count.alias("count"))
 
 
 def look_up_words(requests: DataFrame, counts: DataFrame) -> DataFrame:

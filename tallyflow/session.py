@@ -7,6 +7,7 @@ import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +27,8 @@ _SETTINGS = {
 # Threads share a session's settings, and must not take each other's passing defaults for the session's own.
 _defaults_lock = threading.RLock()
 
+_short_lived: ContextVar[list[OwnPath]] = ContextVar("short_lived_scratch")
+
 
 def build_session(name: str = "tallyflow", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's settings, overridden by `settings`."""
@@ -65,4 +68,18 @@ def scratch_folder(spark: SparkSession) -> str:
     """A new folder on shared storage. It outlives any executor and goes when the application ends."""
     folder = OwnPath(spark, f"{_shared_folder(spark)}/tallyflow-{uuid.uuid4().hex}")
     folder.make_temporary_folder()
+    _short_lived.get([]).append(folder)
     return folder.path
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders made in this block as soon as it ends, so that a long run does not pile them up."""
+    made: list[OwnPath] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in made:
+            folder.remove()

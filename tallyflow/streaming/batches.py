@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyflow import files
-from tallyflow.operators.ordering import BLOCK_IDS, id_block
+from tallyflow.operators.ordering import BLOCK_IDS
 from tallyflow.schemas import empty_frame
 from tallyflow.streaming.job import Job
 from tallyflow.streaming.sinks import commit_each
@@ -61,9 +61,9 @@ class Batches:
     final: bool
 
     @property
-    def segment(self) -> Column | None:
-        """The segment for running aggregates over one row per batch. With few batches, none is needed."""
-        return id_block("txid") if self.last_txid is not None and self.last_txid - self.first_txid > BLOCK_IDS else None
+    def are_many(self) -> bool:
+        """Whether a key could be hot even with only one row per batch."""
+        return self.last_txid is not None and self.last_txid - self.first_txid > BLOCK_IDS
 
 
 BatchStep = Callable[[Commit, Batches], object]

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyflow import files
 from tallyflow.functions.text import folder_name
 from tallyflow.schemas import empty_frame
-from tallyflow.session import defaults
+from tallyflow.session import defaults, short_lived_scratch
 from tallyflow.streaming.job import Job
 from tallyflow.streaming.store import Commit, JobStore
 
@@ -70,7 +71,7 @@ def _once_per_epoch(store: JobStore, step: Step) -> Callable[[DataFrame, int], N
             # Nothing is written again, but Spark rebuilds its own state only if the rows are computed.
             rows.write.format("noop").mode("append").save()
             return
-        with store.commit() as commit:
+        with short_lived_scratch(), store.commit() as commit:
             commit.marks[_EPOCH] = epoch
             step(commit, rows)
 
@@ -80,6 +81,8 @@ def _once_per_epoch(store: JobStore, step: Step) -> Callable[[DataFrame, int], N
 def commit_each(job: Job, stream: DataFrame, step: Step, mode: str = "append") -> JobStore:
     """Give each micro-batch to `step`, whose writes are committed together and exactly once."""
     store = job.store()
+    if _EPOCH in store.marks and not files.exists(job.spark, job.checkpoint):
+        raise FileNotFoundError(f"{job.checkpoint} is gone, so there is no telling which input {store.root} holds")
     run_stream(job, stream.writeStream.outputMode(mode).foreachBatch(_once_per_epoch(store, step)))
     if _EPOCH not in store.marks:
         # There was no input yet. One empty step creates the job's tables, so that readers find them.

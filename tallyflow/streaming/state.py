@@ -37,7 +37,8 @@ def transactional_totals(job: Job, deltas: DataFrame, keys: Sequence[str]) -> Da
 
     def step(commit: Commit, batches: Batches) -> None:
         sums = state.first_delivered_sums(batches.rows, keys)
-        commit.upsert(STATE, state.merge_transactional(commit.store.read(STATE, schema), sums, keys), keys)
+        stored = commit.store.read(STATE, schema)
+        commit.upsert(STATE, state.merge_transactional(stored, sums, keys, batches.are_many), keys)
 
     stream = deltas.select(*keys, *BY_DELIVERY, "amount")
     return commit_batches(job, stream, step, BY_DELIVERY, Replays.NEWEST).read(STATE)

@@ -123,8 +123,8 @@ class JobStore:
         return f"{self.root}/_commits/{number:012d}.json"
 
     def _newest_number(self) -> int:
-        names = files.names_in(self.spark, f"{self.root}/_commits")
-        return int(names[-1].removesuffix(".json")) if names else 0
+        name = files.last_name(self.spark, f"{self.root}/_commits/[0-9]*.json")
+        return int(name.removesuffix(".json")) if name else 0
 
     def _publish(self, commit: Commit) -> None:
         if self._newest_number() != self._number:

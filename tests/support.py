@@ -43,8 +43,10 @@ def add_file(folder: Path | str, table: str, rows: Iterable[tuple]) -> None:
     moment = next(_file_times)
     path = Path(table_path(str(folder), table), f"{moment}.parquet")
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(rows, SCHEMAS[table]), path)
-    os.utime(path, (moment, moment))
+    draft = path.with_name(f".{path.name}")
+    pq.write_table(arrow_table(rows, SCHEMAS[table]), draft)
+    os.utime(draft, (moment, moment))
+    draft.rename(path)
 
 
 def at_hour(hour: float) -> datetime:

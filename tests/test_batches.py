@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import queue
+import shutil
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
 
@@ -86,3 +89,29 @@ def test_a_join_waits_for_the_side_that_is_behind(job):
     add_file(job.input, "sentences", [sentence(21, "w", txid=2)])
     assert joined() == [(1, "w", 10), (2, "w", 20), (2, "w", 21)]
     assert "_held" not in job.store()
+
+
+def test_tables_without_their_checkpoint_are_not_continued(job, tmp_path):
+    _arrive(job, (1, 1))
+    _steps(job)
+    copy = shutil.copytree(job.output, tmp_path / "copy", ignore=shutil.ignore_patterns("_checkpoint"))
+    with pytest.raises(FileNotFoundError, match="is gone"):
+        _steps(replace(job, output=str(copy)))
+
+
+def test_a_job_with_an_interval_keeps_taking_input_and_never_closes_a_batch(spark, job):
+    applied = queue.Queue()
+    running = replace(job, interval="100 milliseconds")
+    _arrive(job, (1, 1), (2, 1))
+    stream = job.stream("word_deltas")
+    with ThreadPoolExecutor() as pool:
+        run = pool.submit(commit_batches, running, stream, lambda _, batches: applied.put(batches.last_txid))
+        try:
+            assert applied.get(timeout=120) == 1
+            _arrive(job, (3, 1))
+            assert applied.get(timeout=120) == 2
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert rows_of(run.result().read("_held").select("txid")) == [(3,)]

@@ -6,9 +6,10 @@ from unittest import mock
 
 import pytest
 
-from tallyflow import session
+from tallyflow import files, session
 from tallyflow.plans import aggregates, delivery, offsets, rows, state, stores, topics, words
-from tests.support import assert_matches_sql, plan_of, settings
+from tallyflow.streaming.sinks import commit_each
+from tests.support import add_file, assert_matches_sql, plan_of, settings
 
 PURE_TABLE_QUERIES = [
     words.word_count,
@@ -72,6 +73,13 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert scratch.startswith(shared) and scratch != session.scratch_folder(spark)
 
 
+def test_a_micro_batch_gives_back_its_own_scratch_space_only(spark, job):
+    folders = [session.scratch_folder(spark)]
+    add_file(job.input, "sentences", [])
+    commit_each(job, job.stream("sentences"), lambda *_: folders.append(session.scratch_folder(spark)))
+    assert [files.exists(spark, folder) for folder in folders] == [True, False]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

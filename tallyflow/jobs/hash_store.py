@@ -53,7 +53,7 @@ def count_into_hash(job: Job, *, hash_name: str = WORD_COUNT_HASH) -> DataFrame:
 
     def step(commit: Commit, batches: Batches) -> None:
         counts = _batch_counts(batches.rows)
-        changed = merge_transactional(commit.store.read("hash"), counts, ["word"], batches.are_many)
+        changed = merge_transactional(commit.store.read_for("hash", counts), counts, ["word"], batches.are_many)
         commit.upsert("hash", _with_entry(changed), ["word"])
 
     store = commit_batches(job, job.stream("sentences").select("txid", "sentence"), step, replays=Replays.ANY)

@@ -73,7 +73,8 @@ def write_and_look_up(job: Job, *, column: str = COUNT_COLUMN, sample_rate: floa
             commit.upsert("cells", cells.current_cells(job.table("wide_cells")), CELL_KEY)
 
     def step(commit: Commit, batches: Batches) -> None:
-        stored = _one_column(commit.store.read("cells"), column)
+        row_keys = batches.rows.select(F.col("word").alias("row_key"))
+        stored = _one_column(commit.store.read_for("cells", row_keys), column)
         written = _write_then_look_up(commit, batches, stored.drop("cell_version"), column, sample_rate, seed)
         _upsert_cells(commit, column, join_state(written, stored.drop("cell_bytes"), ["word"]))
 

@@ -17,8 +17,9 @@ _REQUEST_FIELDS = ["request_id", "seen_txid", "args"]
 
 
 def _fold_counts(commit: Commit, sentences: DataFrame) -> DataFrame:
-    stored = commit.store.read("counts", COUNTS_SCHEMA)
-    return commit.upsert("counts", words.add_counts(stored, words.count_words(sentences, "sentence")), ["word"])
+    added = words.count_words(sentences, "sentence")
+    stored = commit.store.read_for("counts", added, COUNTS_SCHEMA)
+    return commit.upsert("counts", words.add_counts(stored, added), ["word"])
 
 
 def running_word_count(job: Job) -> DataFrame:
@@ -58,8 +59,9 @@ def word_lookup(job: Job) -> DataFrame:
 
 
 def _record_changes(commit: Commit, batches: Batches) -> DataFrame:
-    stored = commit.store.read("counts", COUNTS_SCHEMA)
-    changes = commit.append("changes", words.count_changes(stored, batches.rows, "sentence", batches.are_many))
+    added = words.count_words(batches.rows, "sentence", ["txid"])
+    stored = commit.store.read_for("counts", added, COUNTS_SCHEMA)
+    changes = commit.append("changes", words.count_changes(stored, added, batches.are_many))
     commit.upsert("counts", changes.groupBy("word").agg(F.max("count").alias("count")), ["word"])
     return changes
 

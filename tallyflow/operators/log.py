@@ -103,15 +103,16 @@ def totals_per_key(log: DataFrame) -> DataFrame:
     return totals.select(F.hex("msg_key").alias("key_hex"), "messages", "payload_bytes")
 
 
-def unseen_blocks(sizes: DataFrame, seen: DataFrame) -> DataFrame:
-    """The messages among (position, payload_bytes) that the blocks `seen` lack, each as a block of its own.
+def with_block(log: DataFrame) -> DataFrame:
+    """Add each row's `block`. A block remembers 64 consecutive offsets with one bit each, instead of a row each."""
+    return log.withColumn("block", F.shiftright("log_offset", 6))
 
-    A block stands for 64 consecutive offsets with one bit each, so remembering a message takes a bit, not a row.
-    """
+
+def unseen_blocks(sizes: DataFrame, seen: DataFrame) -> DataFrame:
+    """The messages among (position, block, payload_bytes) that the blocks `seen` lack, each as a block of its own."""
     bit = F.expr("shiftleft(1L, int(log_offset & 63))")
-    placed = messages(sizes, "payload_bytes").withColumn("block", F.shiftright("log_offset", 6))
     return (
-        join_state(placed, seen.select(*BLOCK, "offsets"), BLOCK)
+        join_state(sizes.distinct(), seen.select(*BLOCK, "offsets"), BLOCK)
         .where(F.coalesce("offsets", F.lit(0)).bitwiseAND(bit) == 0)
         .withColumns({"offsets": bit, "first_offset": F.col("log_offset"), "next_offset": F.col("log_offset") + 1})
         .select(seen.columns)

@@ -58,12 +58,12 @@ def count_in_order(rows: DataFrame, text: str, order: Sequence[str]) -> DataFram
     return counted.drop(RUN, PLACE_IN_RUN)
 
 
-def count_changes(stored: DataFrame, sentences: DataFrame, text: str, many_batches: bool = True) -> DataFrame:
-    """(txid, word, added, count) for each batch and each of its words, counting on from `stored`.
+def count_changes(stored: DataFrame, per_batch: DataFrame, many_batches: bool = True) -> DataFrame:
+    """(txid, word, added, count) for each (txid, word, count) of `per_batch`, counting on from `stored`.
 
     Without `many_batches`, a word has so few rows that they need not be divided.
     """
-    added = count_words(sentences, text, ["txid"]).withColumnRenamed("count", "added")
+    added = per_batch.withColumnRenamed("count", "added")
     segment = id_block("txid") if many_batches else None
     gained = running_sum(added, ["word"], ["txid"], segment, F.col("added"), "gained")
     count = F.coalesce("count", F.lit(0)) + F.col("gained")

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyflow import files
 from tallyflow.functions.text import folder_name
+from tallyflow.operators.sizing import cached
 from tallyflow.schemas import empty_frame
 from tallyflow.session import defaults, short_lived_scratch
 from tallyflow.streaming.job import Job
@@ -106,7 +107,8 @@ def merge_into(
 
     `merge` reduces rows to one per key, of the same columns, and must also work on its own results.
     """
-    merged = merge(partial)
-    if name in commit.store:
-        merged = merge(merged.unionByName(commit.store.read_matching(name, merged, merged.schema)))
-    return commit.upsert(name, merged, keys)
+    if name not in commit.store:
+        return commit.upsert(name, merge(partial), keys)
+    with cached(merge(partial)) as added:
+        stored = commit.store.read(name, matching=added)
+        return commit.upsert(name, merge(added.unionByName(stored)), keys)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from tallyflow.operators import state
 from tallyflow.operators.aggregates import Combiner, combine_groups, total
 from tallyflow.operators.folds import KeyedFunction, emitted_rows, final_states, run_keyed
 from tallyflow.operators.rows import drop_nulls
+from tallyflow.operators.sizing import cached
 from tallyflow.streaming.batches import BY_DELIVERY, Batches, Replays, commit_batches
 from tallyflow.streaming.job import Job
 from tallyflow.streaming.sinks import commit_each, merge_into
@@ -37,7 +39,7 @@ def transactional_totals(job: Job, deltas: DataFrame, keys: Sequence[str]) -> Da
 
     def step(commit: Commit, batches: Batches) -> None:
         sums = state.first_delivered_sums(batches.rows, keys)
-        stored = commit.store.read(STATE, schema)
+        stored = commit.store.read_for(STATE, sums, schema)
         commit.upsert(STATE, state.merge_transactional(stored, sums, keys, batches.are_many), keys)
 
     stream = deltas.select(*keys, *BY_DELIVERY, "amount")
@@ -48,8 +50,12 @@ def upsert_opaque(
     commit: Commit, sums: DataFrame, keys: Sequence[str], last_txid: int | None, replayed_txid: int | None
 ) -> DataFrame:
     """Merge (keys, txid, amount) into a job's opaque state, and return the rows that changed."""
-    stored = commit.store.read(STATE, state.state_schema(sums, keys, state.OPAQUE_FIELDS))
-    return commit.upsert(STATE, state.merge_opaque(stored, sums, keys, last_txid, replayed_txid), keys)
+    store, schema = commit.store, state.state_schema(sums, keys, state.OPAQUE_FIELDS)
+    # A replay may also change keys that it lacks.
+    stored = store.read_for(STATE, sums, schema) if replayed_txid is None else store.read(STATE, schema)
+    # The sums are needed twice if there is stored state to look their keys up in.
+    with cached(sums) if STATE in store else nullcontext():
+        return commit.upsert(STATE, state.merge_opaque(stored, sums, keys, last_txid, replayed_txid), keys)
 
 
 def opaque_totals(job: Job, deltas: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -77,7 +83,7 @@ def _continue_keyed(
     commit: Commit, rows: DataFrame, keys: Sequence[str], order: Sequence[str], function: KeyedFunction
 ) -> DataFrame:
     schema = state.state_schema(rows, keys, function.state)
-    states = commit.store.read_matching(STATE, rows.select(*keys).distinct(), schema)
+    states = commit.store.read(STATE, schema, matching=rows.select(*keys).distinct())
     return run_keyed(rows, keys, ["txid", *order], function, states)
 
 

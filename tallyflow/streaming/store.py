@@ -28,6 +28,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tallyflow import files
 from tallyflow.operators.joins import with_keys_in, without_keys_in
 from tallyflow.operators.ranking import latest_per_key
+from tallyflow.operators.sizing import fits_broadcast
 from tallyflow.schemas import Schema, empty_frame
 
 _log = logging.getLogger(__name__)
@@ -53,6 +54,9 @@ class Table:
     keys: list[str]
     tags: list[str]
 
+    def keys_in(self, rows: DataFrame) -> list[str]:
+        return [key for key in self.keys if key in rows.columns]
+
 
 class JobStore:
     """The committed tables of one job. One process at a time writes a store; any number may read it.
@@ -76,26 +80,36 @@ class JobStore:
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
-    def read(self, name: str, if_missing: Schema | None = None) -> DataFrame:
-        """The committed rows of a table. With a schema in `if_missing`, a table not yet written is empty."""
+    def read(self, name: str, if_missing: Schema | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The committed rows of a table. With a schema in `if_missing`, a table not yet written is empty.
+
+        `matching` keeps only the rows that agree with one of its own in all the key fields that it has.
+        """
         if name not in self.tables:
             if if_missing is None:
                 raise KeyError(f"{self.root} has no table {name!r}; it has {sorted(self.tables)}")
             return empty_frame(self.spark, if_missing)
         table = self.tables[name]
-        schema, (first, *later) = StructType.fromJson(table.schema), table.tags
+        first, *later = table.tags
+
+        def parts(tags: Sequence[str]) -> DataFrame:
+            rows = self.read_parts(name, tags, StructType.fromJson(table.schema))
+            return rows if matching is None else with_keys_in(rows, matching, table.keys_in(matching))
+
         if not table.keys or not later:
-            return self.read_parts(name, table.tags, schema).drop(_TAG)
+            return parts(table.tags).drop(_TAG)
         # The first part is the large one. It is only filtered, while the later ones are resolved by key.
-        changes = self.read_parts(name, later, schema)
-        unchanged = without_keys_in(self.read_parts(name, [first], schema), changes, table.keys)
+        changes = parts(later)
         newest = latest_per_key(changes, table.keys, [_TAG]) if len(later) > 1 else changes
-        return unchanged.union(newest).drop(_TAG)
-
-    def read_matching(self, name: str, wanted: DataFrame, if_missing: Schema) -> DataFrame:
-        """The rows of a keyed table whose key occurs in `wanted`."""
-        rows = self.read(name, if_missing)
-        return with_keys_in(rows, wanted, self.tables[name].keys) if name in self else rows
+        return without_keys_in(parts([first]), changes, table.keys).union(newest).drop(_TAG)
+
+    def read_for(self, name: str, batch: DataFrame, if_missing: Schema | None = None) -> DataFrame:
+        """A keyed table, to be joined to `batch`. A small batch sifts a large table, so that the rest never moves."""
+        whole = self.read(name, if_missing)
+        if name not in self or fits_broadcast(whole):
+            return whole
+        wanted = batch.select(self.tables[name].keys_in(batch)).distinct()
+        return self.read(name, matching=wanted) if fits_broadcast(wanted) else whole
 
     def part_path(self, name: str, tag: str) -> str:
         return f"{self.root}/{name}/{_TAG}={tag}"

@@ -3,10 +3,11 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyflow.streaming import store as store_module
 from tallyflow.streaming.store import ConcurrentWriteError
-from tests.support import frame, rows_of, stopped_before_commit
+from tests.support import frame, rows_of, settings, stopped_before_commit
 
 PAIRS = "key string, value int"
 
@@ -75,3 +76,12 @@ def test_rows_of_another_schema_cannot_be_added(spark, job):
     _upsert(store, [("a", 1)])
     with pytest.raises(ValueError, match="holds struct<key:string,value:int>"), store.commit() as commit:
         commit.upsert("state", spark.range(1), ["id"])
+
+
+def test_a_small_batch_sifts_every_part_of_a_large_table(spark, job):
+    store = job.store()
+    for version, step in enumerate([1, 2, 4]):
+        with store.commit() as commit:
+            commit.upsert("state", spark.range(0, 20_000, step).withColumn("version", F.lit(version)), ["id"])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        assert rows_of(store.read_for("state", spark.range(-1, 3))) == [(0, 2), (1, 0), (2, 1)]

@@ -11,7 +11,7 @@ from tallyflow.functions.clock import HOUR, shifted
 from tallyflow.functions.text import count_line, words
 from tallyflow.operators.aggregates import total
 from tallyflow.operators.joins import join_state, narrowed_to, skew_join
-from tallyflow.operators.ordering import PLACE_IN_RUN, RUN, id_block, running_max, running_sum, sorted_runs
+from tallyflow.operators.ordering import BLOCK_IDS, PLACE_IN_RUN, RUN, id_block, running_max, running_sum, sorted_runs
 from tallyflow.operators.ranking import top_per_group
 from tallyflow.operators.rows import expand_range
 from tallyflow.operators.sizing import materialize, measured
@@ -88,14 +88,18 @@ def answer_as_of(requests: DataFrame, changes: DataFrame) -> DataFrame:
     `changes` is the history that `count_changes` gives. Each distinct question is sorted into its word's
     history and takes the count before it, so requests are never paired with batches.
     """
-    asked = split_words_or_null(requests, "args", ["request_id", "seen_txid"])
-    questions = asked.select("word", F.col("seen_txid").alias("txid")).dropna().distinct()
+    first, last = (txid or 0 for txid in changes.agg(F.min("txid"), F.max("txid")).first())
+    # Questions from outside the history are all alike, so a word has at most one for each batch number within it.
+    as_of = F.when(F.col("seen_txid") >= first, F.least("seen_txid", F.lit(last)))
+    asked = split_words_or_null(requests, "args", ["request_id", "seen_txid"]).withColumn("txid", as_of)
+    questions = asked.select("word", "txid").dropna().distinct()
     history = narrowed_to(changes.select("word", "txid", "count"), questions, ["word"])
     timeline = history.unionByName(questions, allowMissingColumns=True).withColumn("asks", F.col("count").isNull())
+    segment = id_block("txid") if last - first > BLOCK_IDS else None
     # Counts only rise, so the greatest so far is the current one.
-    counted = running_max(timeline, ["word"], ["txid", "asks"], id_block("txid"), F.col("count"), "seen")
-    seen = measured(counted.where("asks").select("word", F.col("txid").alias("seen_txid"), "seen").dropna())
-    answered = skew_join(asked, seen, ["word", "seen_txid"], "left")
+    counted = running_max(timeline, ["word"], ["txid", "asks"], segment, F.col("count"), "seen")
+    seen = measured(counted.where("asks").select("word", "txid", "seen").dropna())
+    answered = skew_join(asked, seen, ["word", "txid"], "left")
     return answered.groupBy("request_id", "seen_txid").agg(total("seen").alias("sum"))
 
 

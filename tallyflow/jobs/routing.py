@@ -10,7 +10,7 @@ from tallyflow.functions.chance import is_sampled
 from tallyflow.functions.clock import HOUR, shifted
 from tallyflow.functions.text import folder_name, has_text
 from tallyflow.operators import classify
-from tallyflow.operators.joins import skew_join
+from tallyflow.operators.joins import distinct_matches, skew_join
 from tallyflow.operators.ordering import id_block, max_before
 from tallyflow.operators.rows import merge, route
 from tallyflow.streaming.batches import Batches, Replays, commit_batches
@@ -87,9 +87,10 @@ def route_by_lateness(job: Job, *, hours: int = 3) -> DataFrame:
         times = commit.stage("times", max_before(latest, [], ["txid"], id_block("txid"), F.col("latest"), "before"))
         commit.marks["clock"] = times.agg(F.greatest(F.max("latest"), carried)).first()[0]
         clocks = times.select("txid", F.timestamp_micros(F.greatest("before", carried)).alias("clock"))
-        routed = skew_join(batches.rows, clocks, ["txid"]).withColumn("route", lateness)
-        commit.append("on_time", routed.where(F.col("route") == "on_time").distinct())
-        commit.append("set_aside", routed.where(F.col("route") != "on_time").distinct())
+        timed = distinct_matches(batches.rows, clocks, lambda rows, of_batch: skew_join(rows, of_batch, ["txid"]))
+        routed = timed.withColumn("route", lateness)
+        commit.append("on_time", routed.where(F.col("route") == "on_time"))
+        commit.append("set_aside", routed.where(F.col("route") != "on_time"))
 
     store = commit_batches(job, job.stream("sentences"), step)
     return store.read("on_time").union(store.read("set_aside"))

@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -53,10 +53,10 @@ def flat_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     return data[bounds[0] : bounds[-1]].to_pybytes() if data else b"", bounds - bounds[0]
 
 
-def pieces(batches: Iterable[pa.RecordBatch], column: str, size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+def pieces(batches: Iterable[pa.RecordBatch], column: str | int, size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that a text or list column has at most `size` bytes in each piece, plus one row."""
     for batch in batches:
-        values = batch[column]
+        values = batch.column(column)
         is_list = pa.types.is_list(values.type)
         lengths = pc.list_value_length(values) if is_list else pc.binary_length(values.cast(pa.large_binary()))
         starts = offsets_of(lengths.fill_null(0).to_numpy())[:-1] * (8 if is_list else 1)
@@ -81,7 +81,7 @@ def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str], size: i
 
 def with_computed(
     rows: DataFrame,
-    inputs: Sequence[str],
+    inputs: Sequence[str | Column],
     start: Callable[[], Compute],
     output: Schema,
     keep: Sequence[str] | None = None,
@@ -95,15 +95,22 @@ def with_computed(
     kept = names_except(rows.columns if keep is None else keep, added.names)
     schema = StructType([*(rows.schema[name] for name in kept), *added])
     types = to_arrow_schema(added).types
-    # `mapInArrow` cannot take names that need quoting.
-    sent = {name: f"_{place}" for place, name in enumerate(dict.fromkeys([*kept, *inputs]))}
+    sent, places = list(map(named, kept)), []
+    for value in inputs:
+        is_name = isinstance(value, str)
+        if is_name and value in kept:
+            places.append(kept.index(value))
+        else:
+            places.append(len(sent))
+            sent.append(named(value) if is_name else value)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = None
-        for piece in pieces(batches, sent[inputs[0]]):
+        for piece in pieces(batches, places[0]):
             compute = compute or start()
-            results = compute(*(piece[sent[name]] for name in inputs))
+            results = compute(*map(piece.column, places))
             arrays = [pa.array(values, kind) for values, kind in zip(results, types, strict=True)]
-            yield pa.RecordBatch.from_arrays([*(piece[sent[name]] for name in kept), *arrays], names=schema.names)
+            yield pa.RecordBatch.from_arrays([*piece.columns[: len(kept)], *arrays], names=schema.names)
 
-    return rows.select(*(named(name).alias(alias) for name, alias in sent.items())).mapInArrow(run, schema)
+    # `mapInArrow` cannot take names that need quoting.
+    return rows.select(*(value.alias(f"_{place}") for place, value in enumerate(sent))).mapInArrow(run, schema)

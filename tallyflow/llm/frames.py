@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from copy import copy
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +37,11 @@ def names_except(names: Iterable[str], taken: Iterable[str]) -> list[str]:
     return [name for name in names if name.lower() not in folded]
 
 
+def readable(text: Column) -> Column:
+    """A text as well-formed Unicode: null is empty, and malformed bytes are U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit("")))
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with `value` computed once per row. Catalyst would compute it anew for each array element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
@@ -57,6 +63,12 @@ class Corpus:
         hashable = [name for name, kind in self.rows.dtypes if "map<" not in kind and "variant" not in kind]
         self.row_hash = F.xxhash64(*hashable, *map(F.isnull, hashable))
 
+    def with_rows(self, rows: DataFrame) -> Corpus:
+        """The corpus of only some of the `rows`."""
+        part = copy(self)
+        part.rows = rows
+        return part
+
     def texts(self) -> DataFrame:
         """The columns `KEY` and `text`, which is never null."""
         text = F.coalesce(F.col("text").cast("string"), F.lit(""))

@@ -137,3 +137,16 @@ def remove_repeated_chunks(
         n_removed_chunks=F.size(removed).cast("bigint"),
         n_removed_lines=F.aggregate(removed, F.lit(0).cast("bigint"), lambda total, chunk: total + chunk["lines"]),
     )
+
+
+def drop_repeated_chunks(
+    docs: DataFrame,
+    window_lines: int = WINDOW_LINES,
+    cut_one_in: int = CUT_ONE_IN,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """The result of `remove_repeated_chunks` in the input's own columns, less the rows that it has emptied."""
+    corpus = Corpus(docs, id_col, text=text_col)
+    cleaned = remove_repeated_chunks(corpus.rows, window_lines, cut_one_in, id_col="id")
+    return corpus.restore(cleaned.where((F.col("n_removed_lines") == 0) | (F.col("text") != "")))

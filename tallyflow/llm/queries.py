@@ -5,8 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.llm import bpe, decontamination, line_dedup, sharding, simhash
-from tallyflow.llm.inputs import multilingual_vocabulary, read, read_texts
+from tallyflow.llm import (
+    bpe,
+    decontamination,
+    embedding_dedup,
+    language_model,
+    line_dedup,
+    sanitisation,
+    sharding,
+    simhash,
+    substring_dedup,
+    toxicity,
+)
+from tallyflow.llm.inputs import in_fold, multilingual_vocabulary, read, read_texts
+from tallyflow.llm.personal_data import PERSONAL_DATA
 
 SHARDS = 24
 
@@ -20,6 +32,33 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_dedup.remove_repeated_chunks(read_texts(spark, data_dir))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model of six sevenths of the corpus, beside a unigram one."""
+    docs, held_out = read_texts(spark, data_dir), in_fold(2, 7)
+    model = language_model.train(docs.where(~held_out))
+    return language_model.score(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("bigint").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
+
+
+def deduplicated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of each document lie in 400-byte strings that occur twice, and a digest of the others."""
+    cut = substring_dedup.remove_repeated_substrings(read_texts(spark, data_dir))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in one of 24 shards of equal row count that all hold the same mixture of sources."""
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
@@ -38,6 +77,32 @@ def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic. A fifth of the labels is held out, so that it can be measured."""
+    docs, held_out = read_texts(spark, data_dir), in_fold(0, 5)
+    model = toxicity.train(docs, read(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
+    scored = toxicity.score(docs, model, keep=["doc_id"])
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document has personal data or terms that reveal some, and a digest of its sanitised text."""
+
+    def listed(kind: str) -> Column:
+        own = F.filter("spans", lambda span: span["kind"] == kind)
+        return F.transform(own, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+
+    base = F.concat(*(listed(kind.name) for kind in PERSONAL_DATA))
+    return sanitisation.sanitise(read_texts(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(listed(kind.name)).cast("bigint").alias(f"n_{kind.name}") for kind in PERSONAL_DATA),
+        _list_digest(base).alias("base_sha256"),
+        F.array_join(F.concat(base, listed(sanitisation.TERM.name)), ",").alias("spans"),
+        F.sha2(F.coalesce("text", F.lit("")), 256).alias("sanitised_sha256"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word passages of the benchmark, and from which items."""
     found = decontamination.find_contamination(read_texts(spark, data_dir), read(spark, data_dir, "benchmark"))
@@ -51,6 +116,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of neighbours at a cosine of 0.95 or more, and the group that such links put it in."""
+    return embedding_dedup.near_duplicate_vectors(read(spark, data_dir, "embeddings"))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the group that fingerprints at most two bits apart put it in."""
     groups = simhash.near_duplicate_groups(read_texts(spark, data_dir))

@@ -1,7 +1,7 @@
 """A generative model of noisy votes, which tells how far to trust each voter without seeing most true labels.
 
-Each text has a hidden class. Given the class, a vote may depend on the vote of one other voter, along the tree that
-captures most of their correlation (Chow and Liu, 1968), so voters that repeat each other are not counted twice.
+Each text has a hidden class. Given the class, a vote may depend on the vote of one other voter, along the tree of
+their strongest correlations (after Chow and Liu, 1968), so voters that repeat each other are not counted twice.
 Expectation-maximisation estimates the tree, the vote probabilities and the class balance together.
 """
 
@@ -18,7 +18,7 @@ _MAX_STEPS = 100
 _SETTLED = 1e-4
 
 # Weaker links are left out of the tree. With them, it could explain away the agreement that reveals the class.
-_MIN_CORRELATION = 0.1
+_MIN_CORRELATION = 0.3
 
 
 @dataclass(frozen=True)
@@ -30,7 +30,7 @@ class LabelModel:
         parents: For each voter, the one that its vote depends on. An independent voter is its own parent.
         tables: The probability of a vote, by [class, voter, parent's vote, vote].
         accuracies: For each voter, the probability that a strong vote is right.
-        correlations: For each two voters, the normalised mutual information of their votes given the class.
+        correlations: For each two voters, the correlation of their votes within a class, whichever has less.
     """
 
     balance: np.ndarray
@@ -67,10 +67,11 @@ class LabelModel:
         joint = joint.reshape(2, len(voters), _LEVELS, len(voters), _LEVELS).transpose(0, 1, 3, 2, 4)
         totals = weights.sum(1) + 1
 
-        independent = np.einsum("cia,cjb,c->cijab", single, single, 1 / totals)
-        correlations = (joint * np.log(joint / independent)).sum((0, 3, 4)) / totals.sum()
-        entropies = -(single * np.log(single / totals[:, None, None])).sum((0, 2)) / totals.sum()
-        correlations /= np.sqrt(np.outer(entropies, entropies))
+        levels = np.arange(_LEVELS)
+        means = single @ levels / totals[:, None]
+        spreads = np.sqrt(single @ levels**2 / totals[:, None] - means**2)
+        covariances = joint @ levels @ levels / totals[:, None, None] - means[:, :, None] * means[:, None]
+        correlations = (covariances / spreads[:, :, None] / spreads[:, None]).min(0)
         parents = _heaviest_tree(correlations)
         parents = np.where(correlations[parents, voters] >= _MIN_CORRELATION, parents, voters)
         tables = np.where((parents == voters)[:, None, None], single[:, :, None], joint[:, parents, voters])

@@ -58,7 +58,7 @@ def test_label_model_recovers_accuracies_and_discounts_a_copied_voter():
     votes = np.column_stack([votes, votes[:, 3], votes[:, 3]])
     model = LabelModel.fit(votes, np.ones(len(truth)), np.full(len(truth), np.nan))
     assert model.accuracies[:5] == pytest.approx(if_toxic / (if_toxic + 4 * if_clean), abs=0.03)
-    assert model.correlations[3, 5] > 100 * model.correlations[0, 1]
+    assert model.correlations[3, 5] > 0.99 and abs(model.correlations[0, 1]) < 0.05
     assert model.posterior(np.array([[0, 0, 0, STRONG, 0, STRONG, STRONG]]))[0] < 0.05
     assert ((model.posterior(votes) >= 0.5) == truth).mean() > 0.95
 

@@ -117,6 +117,17 @@ def test_documents_must_fit_their_declared_type(spark):
     assert read == [*good.values(), *[None] * len(bad)]
 
 
+def test_ignored_members_need_only_be_well_formed(spark):
+    extreme = ['"x":1,"x":2', '"x":{"n":1,"n":2}', f'"x":{"7" * 1200}', f'"{"k" * 60_000}":null']
+    extreme += [f'"x" : {"[" * 1100}{{"n":[true, -1.5e3, "]:\\"", {{}}]}}{"]" * 1100}']
+    # Made-up members that are each malformed in one way.
+    broken = ["[1,]", "[1 2]", '{"a"}', '{"a":1,}', "[}", "01", "1.", "v", "n", '"\\q"', '"\t"', "", '1,"n":1']
+    members = [*extreme, *(f'"x":1,"x":{value}' for value in broken)]
+    texts = [f'[{{"\\u006e":5,{member}}},{{{member},"n":6}}]' for member in members]
+    read = evaluate(spark, lambda value: documents.read_document(value, "array<struct<n: bigint>>"), texts, "string")
+    assert read == [[{"n": 5}, {"n": 6}]] * len(extreme) + [None] * len(broken)
+
+
 def test_sampling_has_the_asked_rate_and_follows_the_seed(spark):
     def sample(rate, seed):
         return {row.id for row in spark.range(20_000).where(chance.is_sampled(rate, seed, "id")).collect()}

@@ -10,8 +10,10 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tallyflow.operators.python_rows import Rows, map_groups, map_partitions
+from tallyflow.operators.shapes import Shape
 
 # A task hands its partial results on once it holds this many keys, which bounds its memory.
 MAX_OPEN_KEYS = 100_000
@@ -58,7 +60,7 @@ class Combiner:
     """A caller's mergeable aggregate.
 
     Attributes:
-        value: What one row is worth. Its type is the aggregate's type; a struct arrives as a dict.
+        value: What one row is worth. Its type is the aggregate's type.
         combine: Merges two values. It must be associative and commutative.
         zero: The value of no rows. Combining with it changes nothing.
     """
@@ -67,6 +69,10 @@ class Combiner:
     combine: Callable[[Any, Any], Any]
     zero: Any
 
+    def shape(self, value_type: DataType) -> Shape:
+        """Values arrive in the containers that `zero` uses. Where it has none, a struct is a dict."""
+        return Shape.of(value_type, self.zero, structs_as=dict)
+
 
 def combine_groups(
     rows: DataFrame, keys: Sequence[str], combiner: Combiner, name: str, groups: DataFrame | None = None
@@ -75,23 +81,23 @@ def combine_groups(
 
     Every task combines its own rows first, so a group of any size sends one value per task through the shuffle.
     """
-    combine, zero = combiner.combine, combiner.zero
+    valued = rows.select(*keys, combiner.value.alias(name))
+    combine, zero, shape = combiner.combine, combiner.zero, combiner.shape(valued.schema[name].dataType)
 
     def combine_locally(partition: Rows) -> Rows:
         partials: dict[tuple, Any] = {}
         for row in partition:
-            key, value = row[:-1], row[-1]
+            key, value = row[:-1], shape.from_spark(row[-1])
             partials[key] = combine(partials[key], value) if key in partials else value
             if len(partials) >= MAX_OPEN_KEYS:
-                yield from ((*key, value) for key, value in partials.items())
+                yield from ((*key, shape.to_spark(value)) for key, value in partials.items())
                 partials.clear()
-        yield from ((*key, value) for key, value in partials.items())
+        yield from ((*key, shape.to_spark(value)) for key, value in partials.items())
 
     def combine_partials(group: Rows) -> Rows:
-        values = (value for value, is_partial in group if is_partial)
-        yield (reduce(combine, values, next(values, zero)),)
+        values = (shape.from_spark(value) for value, is_partial in group if is_partial)
+        yield (shape.to_spark(reduce(combine, values, next(values, zero))),)
 
-    valued = rows.select(*keys, combiner.value.alias(name))
     partials = map_partitions(valued, combine_locally, valued.schema).withColumn("_is_partial", F.lit(True))
     if groups is not None:
         partials = partials.unionByName(groups.select(*keys), allowMissingColumns=True)

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterable, Sequence
+from copy import deepcopy
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -18,6 +20,7 @@ from pyspark.sql.types import BooleanType, LongType, StructType
 from tallyflow.operators.joins import with_keys_in, without_keys_in
 from tallyflow.operators.ordering import PLACE_IN_RUN, RUN, running_sum, sorted_runs
 from tallyflow.operators.python_rows import Rows, map_groups
+from tallyflow.operators.shapes import Shape
 from tallyflow.operators.sizing import materialize
 from tallyflow.schemas import Schema, as_struct, empty_frame, require_fields
 
@@ -68,12 +71,17 @@ class KeyedFunction:
     finish: Callable[[State], Iterable[tuple]] | None = None
     shortcut: Shortcut | None = None
 
+    def shape(self) -> Shape:
+        """Stored state comes back in the containers that `start` uses."""
+        return Shape.of(as_struct(self.state), self.start())
+
 
 def fold(
     inputs: Sequence[str], state: Schema, start: State, step: Callable[..., State], shortcut: Shortcut | None = None
 ) -> KeyedFunction:
     """A keyed function that emits nothing: `step(state, *inputs)` just gives the new state."""
-    return KeyedFunction(inputs, state, state, lambda: start, lambda *values: (step(*values), ()), shortcut=shortcut)
+    fresh = partial(deepcopy, start)
+    return KeyedFunction(inputs, state, state, fresh, lambda *values: (step(*values), ()), shortcut=shortcut)
 
 
 def run_keyed(
@@ -124,12 +132,13 @@ def _step_through(
     rows: DataFrame, openings: DataFrame, keys: Sequence[str], order: Sequence[str], function: KeyedFunction
 ) -> DataFrame:
     """Run the function over each group. A group's opening row sorts first and sets the state to start from."""
+    shape = function.shape()
 
     def walk(group: Rows) -> Rows:
         state, closes, emit_no = function.start(), True, 0
         for opening, opening_closes, *values in group:
             if opening is not None:
-                state, closes = tuple(opening.values()), opening_closes
+                state, closes = shape.from_spark(opening), opening_closes
                 continue
             state, emitted = function.step(state, *values)
             for row in emitted:
@@ -138,7 +147,7 @@ def _step_through(
         if closes:
             closing = function.finish(state) if function.finish else ()
             yield from ((number, row, None) for number, row in enumerate(closing, emit_no))
-            yield None, None, state
+            yield None, None, shape.to_spark(state)
 
     output = (
         StructType()
@@ -153,7 +162,7 @@ def _step_through(
 def _run_divided(
     rows: DataFrame, openings: DataFrame, keys: Sequence[str], order: Sequence[str], function: KeyedFunction
 ) -> DataFrame:
-    shortcut = function.shortcut
+    shortcut, shape = function.shortcut, function.shape()
 
     def summarize(run: Rows) -> Rows:
         yield (pickle.dumps(shortcut.summarize(run)),)
@@ -162,11 +171,11 @@ def _run_divided(
         state, pending = function.start(), None
         for opening, run, summary in group:
             if opening is not None:
-                state = tuple(opening.values())
+                state = shape.from_spark(opening)
                 continue
             if pending:
                 yield *pending, False
-            pending = (run, state)
+            pending = (run, shape.to_spark(state))
             state = shortcut.apply(state, pickle.loads(summary))
         yield *pending, True
 

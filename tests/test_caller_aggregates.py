@@ -1,15 +1,22 @@
 from __future__ import annotations
 
+import operator
 import random
+from collections import Counter, defaultdict
+from dataclasses import replace
 
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from tallyflow import examples
 from tallyflow.operators import aggregates, folds
 from tallyflow.operators.aggregates import Combiner
-from tallyflow.streaming.state import combine_stream, fold_stream
+from tallyflow.operators.shapes import Shape
+from tallyflow.schemas import as_struct
+from tallyflow.streaming.state import combine_stream, emit_from_stream, fold_stream
 from tests.support import add_file, frame, rows_of
 
 FUNCTIONS = {
@@ -68,6 +75,51 @@ def test_a_hot_key_with_a_shortcut_runs_in_several_tasks(spark):
     assert tasks >= 4 and in_order
 
 
+def _nested_state():
+    """Keeps a map, an array and a nested struct, and changes the first two in place."""
+
+    def step(state, word):
+        counts, last, (rows, (longest,)) = state
+        counts[word] = counts.get(word, 0) + 1
+        last[:] = [*last[-1:], word]
+        return (counts, last, (rows + 1, (max(longest, len(word)),))), [(counts[word],)]
+
+    def skip(state, words):
+        for (word,) in words:
+            state, _ = step(state, word)
+        return state
+
+    schema = "counts map<string, int>, last array<string>, totals struct<rows: int, inner: struct<longest: int>>"
+    shortcut = folds.Shortcut(list, skip)
+    return folds.KeyedFunction(["word"], schema, "n int", lambda: ({}, [], (0, (0,))), step, shortcut=shortcut)
+
+
+@pytest.mark.parametrize("hot_key_rows", [2, 1000])
+def test_nested_state_keeps_its_shape_across_restarts_and_divided_keys(job, monkeypatch, hot_key_rows):
+    monkeypatch.setattr(folds, "HOT_KEY_ROWS", hot_key_rows)
+    job = replace(job, whole_batches=True)
+    for txid, words in enumerate((["a", "bbb", "a"], ["a", "cc", "bbb"])):
+        add_file(job.input, "word_deltas", [(n, txid, 1, word, 0) for n, word in enumerate(words)])
+        emitted = emit_from_stream(job, job.stream("word_deltas"), ["amount"], ["delta_id"], _nested_state())
+    assert rows_of(emitted.select("n")) == [(1,), (1,), (1,), (2,), (2,), (3,)]
+    assert job.store().read("state").collect() == [(0, {"a": 3, "bbb": 2, "cc": 1}, ["cc", "bbb"], (6, (3,)))]
+
+
+def test_values_come_back_in_the_containers_of_their_example():
+    declared = as_struct("a map<string, array<int>>, b array<int>, c struct<x: int>, d struct<x: int>, e map<int, int>")
+    shape = Shape.of(declared, (defaultdict(list), set(), {"x": 0}, None, Counter()))
+    value = ({"k": [1]}, {2}, {"x": 3}, (4,), {5: 6})
+    stored = pa.array([shape.to_spark(value)], to_arrow_type(declared)).to_pylist()[0]
+    restored = shape.from_spark(stored)
+    assert restored == value and (restored[0]["new"], restored[3]["x"], restored[4][7]) == ([], 4, 0)
+
+
+def test_a_combiner_may_work_on_maps(spark):
+    tally = Combiner(F.create_map(F.col("id") % 2, F.lit(1)), operator.add, zero=Counter())
+    combined = aggregates.combine_groups(spark.range(9).withColumn("key", F.lit(0)), ["key"], tally, "tally")
+    assert combined.collect() == [(0, {0: 5, 1: 4})]
+
+
 def test_a_stream_refuses_a_finish_step(job):
     add_file(job.input, "stream_tuples", [])
     with pytest.raises(ValueError, match="no last row"):

@@ -18,7 +18,7 @@ from tallyflow.functions.codecs import byte_count, decode_utf8, encode_utf8, is_
 from tallyflow.functions.documents import read_document
 from tallyflow.functions.text import RELAY_TEMPLATE, fill_template
 from tallyflow.operators.joins import join_state
-from tallyflow.operators.ordering import id_block, with_previous
+from tallyflow.operators.ordering import even_segments, with_previous
 from tallyflow.schemas import Schema, as_struct, require_fields
 
 PARTITION = ["topic", "partition_id"]
@@ -145,9 +145,12 @@ def resent_positions(log: DataFrame, within: timedelta) -> DataFrame:
     parts = [F.col("msg_key"), F.col("payload")]
     lengths = F.concat_ws(":", *(F.coalesce(F.octet_length(part), F.lit(-1)) for part in parts), F.lit(""))
     content = F.concat(lengths.cast("binary"), *(F.coalesce(part, F.lit(b"")) for part in parts))
-    distinct = messages(log, F.unhex(F.sha2(content, 256)).alias("digest"), F.unix_micros("logged_at").alias("time"))
-    linked = with_previous(distinct, ["digest", *PARTITION], ["log_offset"], id_block("log_offset"), ["time"])
-    return linked.where(F.abs(F.col("time") - F.col("previous.time")) <= micros(within)).select(POSITION)
+    digested = log.withColumns({"digest": F.unhex(F.sha2(content, 256)), "time": F.unix_micros("logged_at")})
+    segment = even_segments(log, [*PARTITION, "msg_key", "payload"], "log_offset")
+    linked = with_previous(digested, ["digest", *PARTITION], ["log_offset"], segment, ["log_offset", "time"])
+    # Of the rows that hold one message, only the first follows another message.
+    followers = linked.where(F.col("previous.log_offset") < F.col("log_offset"))
+    return followers.where(F.abs(F.col("time") - F.col("previous.time")) <= micros(within)).select(POSITION)
 
 
 def without_resends(log: DataFrame, within: timedelta) -> DataFrame:

@@ -15,7 +15,7 @@ from tallyflow.functions.clock import as_instant
 from tallyflow.functions.documents import read_document
 from tallyflow.operators.joins import distinct_matches, narrowed_to, skew_join
 from tallyflow.operators.log import PARTITION, POSITION, SORTED_POSITION, is_in_range, messages
-from tallyflow.operators.ordering import id_block, with_previous
+from tallyflow.operators.ordering import even_segments, with_previous
 from tallyflow.operators.ranking import latest_per_key
 from tallyflow.operators.sizing import measured
 
@@ -149,7 +149,8 @@ def consumer_lag(log: DataFrame, commits: DataFrame) -> DataFrame:
 def rewinds(commits: DataFrame) -> DataFrame:
     """The usable commits whose offset is lower than that of the usable commit before them."""
     usable = parse_commits(commits).where(F.col("saved_offset").isNotNull()).drop("body", "committed_at")
-    linked = with_previous(usable, READER, ["commit_id"], id_block("commit_id"), ["saved_offset", "run"])
+    segment = even_segments(commits, READER, "commit_id")
+    linked = with_previous(usable, READER, ["commit_id"], segment, ["saved_offset", "run"])
     return linked.where(F.col("saved_offset") < F.col("previous.saved_offset")).select(
         "commit_id",
         *READER,

@@ -2,15 +2,17 @@
 
 A plain window sends all rows of a key to one task. Here the order is cut into segments instead: each segment
 is sorted by itself, and only one or two rows per segment meet to link the segments up. A segment is any column
-that never falls along the order. `id_block` derives one from a counter, and `sorted_runs` from any order. Running
-aggregates also take None for the segment, where keys are known to have few rows.
+that never falls along the order. `id_block` derives one from a dense counter, `even_segments` from any counter, and
+`sorted_runs` from any order. The segment may be None, or null for single keys, where keys are known to have few rows.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,12 +28,38 @@ _ROW_IN_PARTITION = (1 << 33) - 1
 _BLOCK_BITS = 14
 BLOCK_IDS = 1 << _BLOCK_BITS
 
+_SAMPLES_PER_TASK = 100
+
 
 def id_block(counter: str) -> Column:
     """Segments of `BLOCK_IDS` consecutive values, for an order given by offsets, batch numbers or similar ids."""
     return F.shiftright(counter, _BLOCK_BITS)
 
 
+def even_segments(table: DataFrame, keys: Sequence[str], counter: str) -> Column | None:
+    """Segments of equal numbers of rows for the hot keys of a table, however far apart the values of `counter` lie.
+
+    A key is hot if it holds a shuffle partition's share of the rows. The others get null, and if no key is hot the
+    result is None. Keys and borders come from a sample of fixed size, which only decides where rows are sorted.
+    """
+    size, tasks = table.count(), shuffle_partitions(table.sparkSession)
+    if size <= BLOCK_IDS:
+        return None
+    key = F.xxhash64(*keys)
+    sample = table.sample(min(_SAMPLES_PER_TASK * tasks / size, 1.0), seed=0).select(key, counter).collect()
+    hot = {own for own, count in Counter(own for own, _ in sample).items() if count * tasks >= len(sample)}
+    borders = sorted(value for own, value in sample if own in hot)[:: _SAMPLES_PER_TASK // 4]
+    if not borders:
+        return None
+    listed = F.lit(np.array(borders, np.int64))
+    strides = F.lit([1 << bit for bit in reversed(range(len(borders).bit_length()))])
+
+    def search(below: Column, stride: Column) -> Column:
+        return F.when(F.get(listed, below + stride - 1) <= F.col(counter), below + stride).otherwise(below)
+
+    return F.when(key.isin(*hot), F.aggregate(strides, F.lit(0), search))
+
+
 def sorted_runs(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Cut the sorted rows into one run per shuffle partition, adding the columns `RUN` and `PLACE_IN_RUN`.
 
@@ -114,15 +142,27 @@ def max_before(
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], segment: Column, fields: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], segment: Column | None, fields: Sequence[str]
 ) -> DataFrame:
     """Add `previous`, a struct of the `fields` of the key's preceding row. It is null for a key's first row."""
-    this = F.struct(*fields)
-    within = Window.partitionBy(*keys, "_segment").orderBy(*order)
-    linked = rows.withColumn("_segment", segment).withColumns(
-        {"previous": F.lag(this).over(within), "_is_last": F.lead(F.lit(True)).over(within).isNull()}
+
+    def preceding(partition: Sequence[str], by: Sequence[str]) -> Column:
+        return F.lag("previous").over(Window.partitionBy(*partition).orderBy(*by))
+
+    body = rows.withColumn("previous", F.struct(*fields))
+    if segment is None:
+        return body.withColumn("previous", preceding(keys, order))
+    # The last row of each segment is put in front of the next one, as one extra row.
+    body = body.withColumns({"_segment": segment, "_in_body": F.lit(True)})
+    carried = (
+        body.where(F.col("_segment").isNotNull())
+        .groupBy(*keys, "_segment")
+        .agg(F.max_by("previous", F.struct(*order)).alias("previous"))
+        .withColumns({"previous": preceding(keys, ["_segment"]), "_in_body": F.lit(False)})
+    )
+    return (
+        body.unionByName(carried, allowMissingColumns=True)
+        .withColumn("previous", preceding([*keys, "_segment"], ["_in_body", *order]))
+        .where("_in_body")
+        .drop("_segment", "_in_body")
     )
-    # The first and last rows of all segments form one short group. The others stay with their segment.
-    is_inner = F.col("previous").isNotNull() & ~F.col("_is_last")
-    across = Window.partitionBy(*keys, F.when(is_inner, F.col("_segment"))).orderBy(*order)
-    return linked.select(*rows.columns, F.coalesce("previous", F.lag(this).over(across)).alias("previous"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.operators.joins import distinct_matches, skew_join
 from tallyflow.operators.log import PARTITION, POSITION, is_in_range
-from tallyflow.operators.ordering import id_block, running_sum, with_previous
+from tallyflow.operators.ordering import even_segments, running_sum, with_previous
 from tallyflow.operators.sizing import fits_broadcast, materialize, measured
 
 # Blocks hold between 2**4 and 2**16 offsets.
@@ -80,7 +80,7 @@ def _occupied_blocks_of(ranges: DataFrame, occupied: DataFrame, bits: int, longe
         for scale in scales
     ]
     parents = [F.struct(F.lit(scale), F.shiftright("_block", scale - bits)) for scale in scales]
-    placed = occupied.select("*", F.inline(F.array(*parents)).alias("_scale", "_coarse"))
+    placed = materialize(occupied.select("*", F.inline(F.array(*parents)).alias("_scale", "_coarse")))
     paired = skew_join(placed, materialize(reduce(DataFrame.union, listed)), [*PARTITION, "_scale", "_coarse"])
     return paired.where(F.col("_block").between(*_first_and_last_block(bits))).select(*ranges.columns, "_block")
 
@@ -94,9 +94,11 @@ def coverage_stretches(ranges: DataFrame) -> DataFrame:
         F.struct(F.least("start_offset", "end_offset").alias("edge"), F.lit(1).alias("change")),
         F.struct(F.col("end_offset").alias("edge"), F.lit(-1).alias("change")),
     )
-    changes = ranges.select(*PARTITION, F.inline(edges)).groupBy(*PARTITION, "edge").agg(F.sum("change").alias("net"))
-    depths = running_sum(changes, PARTITION, ["edge"], id_block("edge"), F.col("net"), "depth")
-    return with_previous(depths, PARTITION, ["edge"], id_block("edge"), ["edge", "depth"]).select(
+    ends = ranges.select(*PARTITION, F.inline(edges))
+    changes = ends.groupBy(*PARTITION, "edge").agg(F.sum("change").alias("net"))
+    segment = even_segments(ends, PARTITION, "edge")
+    depths = running_sum(changes, PARTITION, ["edge"], segment, F.col("net"), "depth")
+    return with_previous(depths, PARTITION, ["edge"], segment, ["edge", "depth"]).select(
         *PARTITION,
         F.coalesce("previous.edge", F.lit(_LOWEST_OFFSET)).alias("start_offset"),
         F.col("edge").alias("end_offset"),

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyflow.operators import ordering
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, settings
 
 
 def _in_order():
@@ -51,3 +52,13 @@ def test_equal_rows_are_divided_among_runs(spark):
     copies = spark.range(8_000, numPartitions=32).select(F.lit(1).alias("id"))
     lengths = [length for _, length in rows_of(ordering.sorted_runs(copies, ["id"]).groupBy(ordering.RUN).count())]
     assert sum(lengths) == 8_000 and max(lengths) < 2_000
+
+
+def test_a_hot_key_with_sparse_ids_is_sorted_by_many_tasks(spark):
+    key = F.when(F.col("id") % 10 > 0, -1).otherwise(F.col("id") % 1000)
+    rows = spark.range(60_000).select(key.alias("key"), (F.col("id") * F.col("id") * ordering.BLOCK_IDS).alias("id"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        linked = ordering.with_previous(rows, ["key"], ["id"], ordering.even_segments(rows, ["key"], "id"), ["id"])
+        result = rows_of(linked.select(F.col("id").alias("own"), "previous.id", F.spark_partition_id()))
+    assert [row[:2] for row in result] == rows_of(rows.select("id", F.lag("id").over(_in_order())))
+    assert max(Counter(task for *_, task in result).values()) < len(result) / 3

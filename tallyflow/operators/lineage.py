@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.operators.joins import skew_join
-from tallyflow.operators.sizing import materialize
+from tallyflow.operators.sizing import materialize, superseding
 
 # Strides are doubled as long as that joins at most this many pairs per parent link.
 MAX_JUMPS_PER_LINK = 8
@@ -19,25 +20,29 @@ def trace_roots(rows: DataFrame, id_field: str, parent_fields: Sequence[str], is
 
     The search spreads from the sources. `jumps` links rows that are exactly `stride` steps apart, so one pass
     covers `stride` more hops. Doubling the stride lets a chain of n rows finish in log n passes. Where ancestry
-    fans out so widely that doubling would inflate `jumps`, the stride stays as it is.
+    fans out so widely that doubling would inflate `jumps`, the stride stays as it is. A pass writes only the pairs
+    that it is the first to find.
     """
-    row = F.col(id_field).alias("row")
-    jumps = materialize(rows.select(row, F.explode(F.array_distinct(F.array(*parent_fields))).alias("via")).dropna())
-    budget = MAX_JUMPS_PER_LINK * jumps.count()
-    reached = rows.where(is_source).select(row, F.col(id_field).alias("root_id"), F.lit(0).alias("hops"))
-    stride, covered, doubling = 1, 1, True  # `reached` has all pairs that are fewer than `covered` hops apart
-    while True:
-        frontier = reached.where(F.col("hops") >= covered - stride).withColumnRenamed("row", "via")
-        further = skew_join(jumps, frontier, ["via"]).select("row", "root_id", F.col("hops") + stride)
-        reached = materialize(reached.union(further).groupBy("row", "root_id").agg(F.min("hops").alias("hops")))
-        covered += stride
-        if reached.where(F.col("hops") == covered - 1).isEmpty():
-            return reached.withColumnRenamed("row", id_field)
-        doubling = doubling and _chained_pairs(jumps) <= budget
-        if doubling:
-            chained = skew_join(jumps, jumps.toDF("via", "beyond"), ["via"])
-            jumps = materialize(chained.select("row", F.col("beyond").alias("via")).distinct())
-            stride *= 2
+    row, pair = F.col(id_field).alias("row"), ["row", "root_id"]
+    sources = rows.where(is_source).select(row, F.col(id_field).alias("root_id"), F.lit(0).alias("hops"))
+    found = [materialize(sources.distinct())]
+    stride, covered, doubling = 1, 1, True  # `found` has all pairs that are fewer than `covered` hops apart
+    with superseding() as keep:
+        jumps = keep(rows.select(row, F.explode(F.array_distinct(F.array(*parent_fields))).alias("via")).dropna())
+        budget = MAX_JUMPS_PER_LINK * jumps.count()
+        while True:
+            reached = reduce(DataFrame.union, found)
+            frontier = reached.where(F.col("hops") >= covered - stride).withColumnRenamed("row", "via")
+            further = skew_join(jumps, frontier, ["via"]).groupBy(pair).agg((F.min("hops") + stride).alias("hops"))
+            found.append(materialize(further.join(reached, pair, "left_anti")))
+            covered += stride
+            if found[-1].where(F.col("hops") == covered - 1).isEmpty():
+                return reached.union(found[-1]).withColumnRenamed("row", id_field)
+            doubling = doubling and _chained_pairs(jumps) <= budget
+            if doubling:
+                chained = skew_join(jumps, jumps.toDF("via", "beyond"), ["via"])
+                jumps = keep(chained.select("row", F.col("beyond").alias("via")).distinct())
+                stride *= 2
 
 
 def _chained_pairs(jumps: DataFrame) -> float:

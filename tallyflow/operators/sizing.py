@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from tallyflow.session import scratch_folder, shuffle_partitions
+from tallyflow.files import OwnPath
+from tallyflow.session import scratch_folder, shuffle_partitions, tracked_scratch
 
 # Below this size, a shuffle takes longer than the work that it would spread.
 _WORTH_SPREADING_BYTES = 1024 * 1024
@@ -37,6 +38,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def superseding() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a `materialize` for the versions of one frame. Each goes when the next is written or the block ends."""
+    current: list[OwnPath] = []
+
+    def release() -> None:
+        while current:
+            current.pop().remove()
+
+    def keep(rows: DataFrame) -> DataFrame:
+        with tracked_scratch() as made:
+            written = materialize(rows)
+        release()
+        current.extend(made)
+        return written
+
+    try:
+        yield keep
+    finally:
+        release()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame on the executors for the length of the block. What a lost executor held is computed again."""

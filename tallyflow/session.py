@@ -73,13 +73,22 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 @contextmanager
-def short_lived_scratch() -> Iterator[None]:
-    """Remove the scratch folders made in this block as soon as it ends, so that a long run does not pile them up."""
+def tracked_scratch() -> Iterator[list[OwnPath]]:
+    """Gives the list of the scratch folders made in this block, which the caller may then remove."""
     made: list[OwnPath] = []
     token = _short_lived.set(made)
     try:
-        yield
+        yield made
     finally:
         _short_lived.reset(token)
-        for folder in made:
-            folder.remove()
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders made in this block as soon as it ends, so that a long run does not pile them up."""
+    with tracked_scratch() as made:
+        try:
+            yield
+        finally:
+            for folder in made:
+                folder.remove()

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallyflow.operators import sketches
-from tallyflow.operators.words import count_words
 from tallyflow.streaming.job import Job
 from tallyflow.streaming.sinks import commit_each
 from tallyflow.streaming.store import Commit
@@ -44,5 +43,5 @@ def estimated_word_query(job: Job, *, depth: int = 4, width: int = 65_536) -> Da
     """
     count_min = sketches.CountMin(depth, width)
     with job.store().commit() as commit:
-        sketch = commit.replace("sketch", count_min.build(count_words(job.table("sentences"), "sentence")))
+        sketch = commit.replace("sketch", count_min.build(job.table("sentences"), "sentence"))
     return count_min.answer(sketch, job.table("word_requests"))

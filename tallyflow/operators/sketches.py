@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tallyflow.operators.offsets import ACK
 from tallyflow.operators.sizing import few_tasks
-from tallyflow.operators.words import split_words_or_null
+from tallyflow.operators.words import split_words, split_words_or_null
+from tallyflow.session import shuffle_partitions
 
 # HyperLogLog with 2**14 registers takes at most 16 kB and has a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -23,14 +24,17 @@ _MAX_CELLS = 1 << 22
 
 
 def _occurrences(rows: DataFrame, text: str, by: Sequence[str] = ()) -> DataFrame:
-    return split_words_or_null(few_tasks(rows), text, by)
+    """The words, each with the `team` of its task. Sketches merge within teams first, so no task merges all."""
+    team = F.spark_partition_id() % shuffle_partitions(rows.sparkSession)
+    return split_words_or_null(rows, text, by).withColumn("team", team)
 
 
 def vocabulary_sketches(rows: DataFrame, text: str, by: Sequence[str]) -> DataFrame:
     """A mergeable `sketch` of the distinct words of each group."""
     # The sketch passes over empty strings, so it gets the words' hashes.
     hashed = F.when(F.col("word").isNotNull(), F.xxhash64("word"))
-    return _occurrences(rows, text, by).groupBy(*by).agg(F.hll_sketch_agg(hashed, _REGISTER_BITS).alias("sketch"))
+    teams = _occurrences(rows, text, by).groupBy(*by, "team").agg(F.hll_sketch_agg(hashed, _REGISTER_BITS).alias("own"))
+    return teams.groupBy(*by).agg(F.hll_union_agg("own").alias("sketch"))
 
 
 def vocabulary_sizes(sketches: DataFrame, group: str) -> DataFrame:
@@ -52,7 +56,9 @@ class FrequentWords:
 
     def summarize(self, rows: DataFrame, text: str) -> DataFrame:
         sketch = F.call_function("approx_top_k_accumulate", "word", F.lit(self.counters))
-        return _occurrences(rows, text).dropna().agg(sketch.alias("sketch"), F.count("*").alias("words"))
+        words, summary = _occurrences(rows, text).dropna(), [sketch.alias("sketch"), F.count("*").alias("words")]
+        # Merging takes at least one sketch, so the empty one joins in.
+        return self.merge(words.groupBy("team").agg(*summary).drop("team").union(words.limit(0).agg(*summary)))
 
     def merge(self, summaries: DataFrame) -> DataFrame:
         sketch = F.call_function("approx_top_k_combine", "sketch", F.lit(self.counters))
@@ -86,9 +92,9 @@ class CountMin:
         buckets = [F.pmod(F.xxhash64(F.lit(layer), "word"), F.lit(self.width)) for layer in range(self.depth)]
         return F.posexplode_outer(F.when(F.col("word").isNotNull(), F.array(*buckets))).alias("layer", "bucket")
 
-    def build(self, counts: DataFrame) -> DataFrame:
-        """The sketch of (word, count) rows. Sketches of equal shape merge by adding their counts."""
-        return counts.select(self._cells(), "count").groupBy("layer", "bucket").agg(F.sum("count").alias("count"))
+    def build(self, rows: DataFrame, text: str) -> DataFrame:
+        """The sketch of the words of a column. A task passes on at most one row per cell, whatever the vocabulary."""
+        return split_words(rows, text).select(self._cells()).groupBy("layer", "bucket").count()
 
     def answer(self, sketch: DataFrame, requests: DataFrame) -> DataFrame:
         """An `estimate` of the total count of the words in each request's `args`."""

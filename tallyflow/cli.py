@@ -7,6 +7,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +32,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "running-word-count": words.running_word_count,
     "word-query": words.word_query,
     "live-word-query": words.live_word_query,
+    "count-from-source": words.count_from_source,
+    "match-counts-with-deltas": words.match_counts_with_deltas,
     "word-lookup": words.word_lookup,
     "word-count-history": words.word_count_history,
     "hourly-word-counts": trends.hourly_word_counts,
@@ -40,6 +43,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "heavy-words": sketches.heavy_words,
     "estimated-word-query": sketches.estimated_word_query,
     "word-totals": totals.word_totals,
+    "aggregate-in-store": totals.aggregate_in_store,
     "persist-deltas": totals.persist_deltas,
     "count-into-hash": hash_store.count_into_hash,
     "count-into-service": hash_store.count_into_service,
@@ -59,6 +63,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "latest-by-key": topics.latest_by_key,
     "filter-resends": topics.filter_resends,
     "unpack-records": topics.unpack_records,
+    "record-ranges": topics.record_ranges,
     "count-words-in-ranges": topics.count_words_in_ranges,
     "resume": consumers.resume,
     "commit-progress": consumers.commit_progress,
@@ -67,6 +72,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "redrive-dead-letters": delivery.redrive_dead_letters,
     "find-timeouts": delivery.find_timeouts,
     "receive-messages": delivery.receive_messages,
+    "send-messages": delivery.send_messages,
     "route-by-channel": routing.route_by_channel,
     "route-by-lateness": routing.route_by_lateness,
     "route-by-model": routing.route_by_model,
@@ -117,9 +123,12 @@ def _job_options() -> argparse.ArgumentParser:
     add("--output", required=True, help="folder for the job's tables; use it again to continue")
     add("--table", type=_table_location, action="append", default=[], metavar="NAME=PATH", help="a table elsewhere")
     add("--files-per-trigger", type=int, metavar="N", help="most files of each input in one micro-batch")
+    add("--pace", type=_table_location, action="append", default=[], metavar="NAME=N", help="the same for one input")
+    add("--sentences-from", metavar="SOURCE", help="stream sentences from 'replay', 'random' or module:function")
     add("--interval", help="keep running, and look for input this often, such as '10 seconds'")
     add("--whole-batches", action="store_true", help="promise that no batch is cut between micro-batches")
     add("--leave-open", action="store_true", help="hold the newest batch back, as more of it may follow")
+    add("--ended", action="store_true", help="declare that no more input will come")
     add("--set-aside-stale", action="store_true", help="set batches aside that come too late, instead of failing")
     return options
 
@@ -170,12 +179,16 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         options.output,
         tables=dict(options.table),
         files_per_trigger=options.files_per_trigger,
+        paces={name: int(count) for name, count in options.pace},
         interval=options.interval,
         whole_batches=options.whole_batches,
         leave_open=options.leave_open,
+        ended=options.ended,
         set_aside_stale=options.set_aside_stale,
     )
     _claim_output(job, options.job)
+    if options.sentences_from:
+        job = replace(job, feeds={"sentences": words.sentence_feed(job, options.sentences_from)})
     run = JOBS[options.job]
     return run(job, **{parameter.name: getattr(options, parameter.name) for parameter in _parameters(run)})
 

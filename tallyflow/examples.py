@@ -35,6 +35,16 @@ def product_checksum(value: str, prime: int = 1_000_000_007) -> Combiner:
     return Combiner(residue, lambda left, right: left * right % prime, zero=1)
 
 
+def count_and_peak(value: str) -> Combiner:
+    """A combiner of a pair: the number of rows, and their greatest `value` that is not null."""
+
+    def combine(left: tuple, right: tuple) -> tuple:
+        return left[0] + right[0], max((peak for _, peak in (left, right) if peak is not None), default=None)
+
+    pair = F.struct(F.lit(1).cast("bigint").alias("count"), F.col(value).alias("peak"))
+    return Combiner(pair, combine, zero=(0, None))
+
+
 def bounded_level(change: str, top: int) -> KeyedFunction:
     """A fold of the field `change` into a level that stays between 0 and `top`, and a count of the rows."""
 
@@ -137,3 +147,10 @@ def flaky_send(attempt: int, msg_id: int) -> bool:
     """A stand-in for a delivery that fails four times in five, the same way whenever it is repeated."""
     digest = hashlib.md5(f"{msg_id}:{attempt}".encode(), usedforsecurity=False).hexdigest()
     return int(digest[:8], 16) % 100 > FAILURE_THRESHOLD
+
+
+def fussy_send(attempt: int, msg_id: int, payload: str | None) -> bool:
+    """Like `flaky_send`, but a message without a payload is an error."""
+    if payload is None:
+        raise ValueError(f"message {msg_id} has no payload")
+    return flaky_send(attempt, msg_id)

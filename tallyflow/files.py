@@ -40,6 +40,31 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def count_files(spark: SparkSession, path: str) -> int:
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getFileCount()
+
+
+def publish_folder(spark: SparkSession, staged: str, target: str) -> None:
+    """Give a folder its final name. If nothing was staged, the target is an empty folder."""
+    (system, source), (_, folder) = _locate(spark, staged), _locate(spark, target)
+    system.mkdirs(source)
+    system.mkdirs(folder.getParent())
+    if not system.rename(source, folder):
+        raise OSError(f"could not publish {target}")
+
+
+def move_in(spark: SparkSession, staged: str, target: str) -> None:
+    """Move the files in the subfolders of `staged` to the subfolders of the same names in `target`."""
+    system, pattern = _locate(spark, f"{staged}/*/part-*")
+    system.mkdirs(_locate(spark, target)[1])
+    for file in (status.getPath() for status in system.globStatus(pattern) or ()):
+        _, moved = _locate(spark, f"{target}/{file.getParent().getName()}/{file.getName()}")
+        system.mkdirs(moved.getParent())
+        if not system.rename(file, moved):
+            raise OSError(f"could not publish {moved}")
+
+
 def to_uri(spark: SparkSession, path: str) -> str:
     """The absolute URI of a path, which names the same place on every machine."""
     system, location = _locate(spark, path)

@@ -2,47 +2,53 @@
 
 from __future__ import annotations
 
-import math
+import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow import files
 from tallyflow.operators import delivery
 from tallyflow.operators.delivery import DEAD, DELIVERED, MAX_FAILS, PENDING, WAITING
-from tallyflow.sources.custom import ParquetSource
+from tallyflow.operators.sizing import cached, materialize
+from tallyflow.streaming.feeds import source_feed, table_source
 from tallyflow.streaming.ingest import ingest
 from tallyflow.streaming.job import Job
-from tallyflow.streaming.sinks import commit_each, keep_aggregate, merge_into
-from tallyflow.streaming.store import Commit, JobStore
-
-_MESSAGE_SCHEMA = "msg_id bigint, payload string, attempts int, status string"
+from tallyflow.streaming.resending import ResendingSource, send_with_retries
+from tallyflow.streaming.sinks import commit_each, keep_aggregate
+from tallyflow.streaming.store import DELETED, Commit, JobStore
 
 
 def _with_status(messages: DataFrame, status: str) -> DataFrame:
     return messages.where(F.col("status") == status)
 
 
-def _merge_ledger(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("msg_id").agg(*delivery.merged_masks(), F.bool_or("tracked").alias("tracked"))
+def _per_message(rows: DataFrame) -> DataFrame:
+    """All that is known of each id. `open` tells that its message, with the `payload`, still has to be filed."""
+    flags = (F.bool_or(name).alias(name) for name in ("tracked", "open"))
+    return rows.groupBy("msg_id").agg(*delivery.merged_masks(), *flags, F.max("payload").alias("payload"))
 
 
-def _file_messages(commit: Commit, arrived: DataFrame, verdicts: DataFrame) -> None:
-    """Move the new and the pending messages to the tables that their changed verdicts call for."""
-    pending = commit.store.read("pending", _MESSAGE_SCHEMA)
-    unsettled = arrived.select("msg_id", "payload").union(pending.select("msg_id", "payload"))
-    judged = commit.stage("judged", unsettled.join(verdicts, "msg_id").select(pending.columns))
-    commit.append("delivered", _with_status(judged, DELIVERED))
-    commit.append("dead_letters", _with_status(judged, DEAD))
-    commit.replace("pending", pending.join(verdicts, "msg_id", "left_anti").union(_with_status(judged, PENDING)))
+def _file_messages(commit: Commit, known: DataFrame, max_fails: int) -> None:
+    """Move the new and the pending messages to the tables that their verdicts call for."""
+    judged = delivery.with_verdict(known.where("open"), max_fails).select("msg_id", "payload", "attempts", "status")
+    is_settled = F.col("status") != PENDING
+    table = F.when(F.col("status") == DELIVERED, "delivered").otherwise("dead_letters")
+    commit.append_split(["delivered", "dead_letters"], judged.where(is_settled), table)
+    waiting = judged.withColumns({"payload": F.when(~is_settled, F.col("payload")), DELETED: is_settled})
+    commit.upsert("pending", waiting if "pending" in commit.store else waiting.where(~is_settled), ["msg_id"])
 
 
-def _file_unknown_failures(commit: Commit, outcomes: DataFrame, changed: DataFrame) -> None:
+def _file_unknown_failures(commit: Commit, outcomes: DataFrame, ledger: DataFrame) -> None:
+    tracked = ledger.where("tracked").select("msg_id")
     failures = outcomes.where(~F.col("ok")).select("msg_id", "attempt")
-    failures = failures.union(commit.store.read("unknown_failures", failures.schema)).distinct()
-    commit.replace("unknown_failures", failures.join(changed.where("tracked"), "msg_id", "left_anti"))
+    explained = commit.store.read("unknown_failures", failures.schema, matching=tracked)
+    unknown = failures.join(tracked, "msg_id", "left_anti").distinct()
+    changes = unknown.withColumn(DELETED, F.lit(False)).union(explained.withColumn(DELETED, F.lit(True)))
+    commit.upsert("unknown_failures", changes, failures.columns)
 
 
 def track_deliveries(job: Job, *, max_fails: int = MAX_FAILS) -> DataFrame:
@@ -54,12 +60,16 @@ def track_deliveries(job: Job, *, max_fails: int = MAX_FAILS) -> DataFrame:
     """
 
     def step(commit: Commit, rows: DataFrame) -> None:
-        news = delivery.outcome_masks(rows, max_fails).unionByName(
-            rows.select("msg_id", "tracked"), allowMissingColumns=True
-        )
-        changed = merge_into(commit, "ledger", news, ["msg_id"], _merge_ledger)
-        _file_messages(commit, rows.where("tracked"), delivery.with_verdict(changed, max_fails))
-        _file_unknown_failures(commit, rows, changed)
+        store = commit.store
+        with cached(_per_message(rows.withColumns({"open": F.col("tracked"), **delivery.masks(max_fails)}))) as news:
+            known = news
+            if "ledger" in store:
+                pending = store.read("pending", matching=news).select("msg_id", "payload", F.lit(True).alias("open"))
+                stored = store.read("ledger", matching=news).unionByName(pending, allowMissingColumns=True)
+                known = materialize(_per_message(news.unionByName(stored)))
+            ledger = commit.upsert("ledger", known.drop("open", "payload"), ["msg_id"])
+            _file_messages(commit, known, max_fails)
+        _file_unknown_failures(commit, rows, ledger)
 
     messages = job.stream("tracked_messages").select("msg_id", "payload", F.lit(True).alias("tracked"))
     reports = job.stream("delivery_outcomes").select("msg_id", "attempt", "ok")
@@ -98,7 +108,8 @@ def retry_step(
 
     Rows end in `delivered` or `dead_letters` with their `attempts`, `status` and last `error`. Each pass is
     committed before the next, so a further run continues after it, and reading the results never calls the step.
-    A lost task is repeated, however, so the step must be safe to call twice for one attempt.
+    A lost task is repeated, however, so the step must be safe to call twice for one attempt. This settles one
+    fixed table; for rows that keep arriving, use `send_with_retries`.
     """
     if max_fails < 1:
         raise ValueError("the failure limit must be at least 1")
@@ -110,7 +121,7 @@ def retry_step(
         attempt = store.marks.get("passes", 0) + 1
         due = rows if attempt == 1 else store.read("last_pass").where(~F.col("ok")).select(rows.columns)
         with store.commit() as commit:
-            tried = commit.replace("last_pass", delivery.try_step(due, inputs, step, attempt))
+            tried = commit.replace("last_pass", delivery.try_step(due, inputs, partial(step, attempt)))
             commit.append("delivered", finished(tried.where("ok"), attempt, DELIVERED))
             if attempt >= max_fails:
                 commit.append("dead_letters", finished(tried.where(~F.col("ok")), attempt, DEAD))
@@ -121,8 +132,8 @@ def retry_step(
 def find_timeouts(job: Job, *, timeout_seconds: int = 30) -> DataFrame:
     """Find the messages whose first attempt was not answered in time.
 
-    Reads `tracked_messages` and `delivery_outcomes` as streams. Both fold into one row per id in
-    `first_attempts`, so either may come first, and a report that turns up late corrects the answer.
+    Reads `tracked_messages` and `delivery_outcomes` as streams. Both fold into one row per id, so either may come
+    first. Keeps `timeouts`, which a report that turns up late corrects.
     """
     sent = job.stream("tracked_messages").select("msg_id", "created_at", F.lit(False).alias("reported"))
     reports = job.stream("delivery_outcomes").where(F.col("attempt") == 1)
@@ -132,8 +143,8 @@ def find_timeouts(job: Job, *, timeout_seconds: int = 30) -> DataFrame:
         .groupBy("msg_id")
         .agg(*(F.max(name).alias(name) for name in ("created_at", "reported", "reported_at")))
     )
-    first_attempts = keep_aggregate(job, matched, "first_attempts", ["msg_id"])
-    return delivery.timed_out(first_attempts, timedelta(seconds=timeout_seconds))
+    verdicts = delivery.timeouts(matched, timedelta(seconds=timeout_seconds)).withColumn(DELETED, F.isnull("reason"))
+    return keep_aggregate(job, verdicts, "timeouts", ["msg_id"])
 
 
 def receive_messages(job: Job, *, splits_per_batch: int | None = None) -> DataFrame:
@@ -141,12 +152,18 @@ def receive_messages(job: Job, *, splits_per_batch: int | None = None) -> DataFr
 
     Reads `tracked_messages`. Appends to the folder `received`.
     """
-    path, store = job.input_path("tracked_messages"), job.store()
-    if "split_bytes" not in store.marks:
-        # Positions count splits, so their size is chosen once and then kept.
-        per_core = math.ceil(files.total_bytes(job.spark, path) / job.spark.sparkContext.defaultParallelism)
-        with store.commit() as commit:
-            commit.marks["split_bytes"] = min(per_core, ParquetSource.split_bytes) or ParquetSource.split_bytes
-    schema = job.table("tracked_messages").select("msg_id", "created_at", "payload").schema
-    source = ParquetSource(files.to_uri(job.spark, path), schema, store.marks["split_bytes"])
+    source = table_source(job, "tracked_messages", ["msg_id", "created_at", "payload"])
     return ingest(job, source, "received", splits_per_batch)
+
+
+def send_messages(job: Job, *, step: str = "tallyflow.examples:fussy_send", max_fails: int = MAX_FAILS) -> DataFrame:
+    """Pass each message of a source through a step that can fail, and have the source resend it or give it up.
+
+    `step` names a function of (attempt, msg_id, payload) as `module:function`. Reads `tracked_messages` through a
+    Python source, unless the job has a feed for it. Appends to `sendings` and `given_up`, and keeps `pending`.
+    """
+    name, fields = "tracked_messages", ["msg_id", "payload"]
+    if name not in job.feeds:
+        job = replace(job, feeds={name: source_feed(job, table_source(job, name, fields))})
+    source = ResendingSource(job.stream(name), "msg_id", max_fails)
+    return send_with_retries(job, source, fields, pkgutil.resolve_name(step))

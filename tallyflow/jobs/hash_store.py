@@ -31,6 +31,12 @@ def _validated(commit: Commit, entries: DataFrame) -> DataFrame:
     return well_formed.select("word", parsed["count"].alias("total"), parsed["txid"].alias("txid"))
 
 
+def _sentences(job: Job) -> DataFrame:
+    """The text of each batch, with the ids that tell a replay from further sentences, if the stream has any."""
+    stream = job.stream("sentences")
+    return stream.select("txid", "sentence", *{"sentence_id"} & set(stream.columns))
+
+
 def _batch_counts(sentences: DataFrame) -> DataFrame:
     return count_words(sentences, "sentence", ["txid"]).withColumnRenamed("count", "amount")
 
@@ -56,7 +62,7 @@ def count_into_hash(job: Job, *, hash_name: str = WORD_COUNT_HASH) -> DataFrame:
         changed = merge_transactional(commit.store.read_for("hash", counts), counts, ["word"], batches.are_many)
         commit.upsert("hash", _with_entry(changed), ["word"])
 
-    store = commit_batches(job, job.stream("sentences").select("txid", "sentence"), step, replays=Replays.ANY)
+    store = commit_batches(job, _sentences(job), step, replays=Replays.EXACT)
     return store.read("hash").select(
         F.lit(hash_name).alias("hash_name"), "word", F.col("total").alias("count"), "txid", "entry"
     )
@@ -81,7 +87,7 @@ def count_into_service(job: Job, *, address: str, hash_name: str = WORD_COUNT_HA
         changed = merge_transactional(_validated(commit, entries_of(words)), counts, ["word"], batches.are_many)
         outbox.send_after_commit(commit, service, _with_entry(changed).select("word", "entry"))
 
-    store = commit_batches(job, job.stream("sentences").select("txid", "sentence"), step, replays=Replays.ANY)
+    store = commit_batches(job, _sentences(job), step, replays=Replays.EXACT)
     return entries_of(store.read("words"))
 
 
@@ -104,7 +110,8 @@ def enrich_from_store(
     Replaces `enriched`.
     """
     with job.store().commit() as commit:
-        service = stores.open_store(job.spark, address or job.output_path(f"stores/{commit.tag}"), hash_name)
+        address = address or stores.FOLDER_PREFIX + job.output_path(f"stores/{commit.tag}")
+        service = stores.open_store(job.spark, address, hash_name)
         stores.put_all(service, _hash(job, hash_name), keys_per_call)
         enriched = stores.enrich(job.table("word_deltas"), "word", service, "entry", keys_per_call)
         return commit.replace("enriched", enriched.withColumn("entry", decode_utf8(F.col("entry"))))

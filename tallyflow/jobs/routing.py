@@ -15,7 +15,7 @@ from tallyflow.operators.ordering import id_block, max_before
 from tallyflow.operators.rows import merge, route
 from tallyflow.streaming.batches import Batches, Replays, commit_batches
 from tallyflow.streaming.job import Job
-from tallyflow.streaming.sinks import append_to_folder
+from tallyflow.streaming.sinks import append_to_folder, append_to_folders
 from tallyflow.streaming.store import Commit
 
 
@@ -26,7 +26,7 @@ def route_by_channel(job: Job) -> DataFrame:
     """
     channel = F.col("channel")
     routed = route(job.stream("sentences"), (F.col("sentence").isNull(), "rejected"), (has_text(channel), channel))
-    return append_to_folder(job, routed.select("stream_id", "sentence_id", "sentence"), "streams", "stream_id")
+    return append_to_folders(job, routed.select("stream_id", "sentence_id", "sentence"), "streams", "stream_id")
 
 
 def merge_texts(job: Job) -> DataFrame:
@@ -88,15 +88,14 @@ def route_by_lateness(job: Job, *, hours: int = 3) -> DataFrame:
         commit.marks["clock"] = times.agg(F.greatest(F.max("latest"), carried)).first()[0]
         clocks = times.select("txid", F.timestamp_micros(F.greatest("before", carried)).alias("clock"))
         timed = distinct_matches(batches.rows, clocks, lambda rows, of_batch: skew_join(rows, of_batch, ["txid"]))
-        routed = timed.withColumn("route", lateness)
-        commit.append("on_time", routed.where(F.col("route") == "on_time"))
-        commit.append("set_aside", routed.where(F.col("route") != "on_time"))
+        table = F.when(F.col("route") == "on_time", "on_time").otherwise("set_aside")
+        commit.append_split(["on_time", "set_aside"], timed.withColumn("route", lateness), table)
 
-    store = commit_batches(job, job.stream("sentences"), step)
+    store = commit_batches(job, job.stream("sentences"), step, rereads=True)
     return store.read("on_time").union(store.read("set_aside"))
 
 
-def route_by_model(job: Job, *, hold_out_every: int = 5) -> DataFrame:
+def route_by_model(job: Job, *, hold_out_every: int = 5, features: int = classify.FEATURES) -> DataFrame:
     """Learn each channel's words from labelled sentences, and route the unlabelled ones by them.
 
     Labelled sentences whose id is divisible by `hold_out_every` get the `role` 'test' and are kept out of
@@ -108,7 +107,7 @@ def route_by_model(job: Job, *, hold_out_every: int = 5) -> DataFrame:
     distinct = job.table("sentences").select("sentence_id", "channel", "sentence").distinct()
     with job.store().commit() as commit:
         sentences = commit.stage("sentences", distinct.withColumn("role", role))
-        model = classify.train_router(sentences.where(F.col("role") == "train"), "sentence", "channel")
+        model = classify.train_router(sentences.where(F.col("role") == "train"), "sentence", "channel", features)
         if model is not None:
             commit.marks["model"] = path = job.output_path(f"models/{commit.tag}")
             model.save(path)

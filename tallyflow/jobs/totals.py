@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import pkgutil
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tallyflow import files
+from tallyflow.sources import stores
 from tallyflow.streaming import state
 from tallyflow.streaming.job import Job
 from tallyflow.streaming.persist import ParquetFolderWriter, persist_batches, read_persisted
+from tallyflow.streaming.stored_aggregate import aggregate_into_store
 
 _LEVELS = {"plain": state.plain_totals, "transactional": state.transactional_totals, "opaque": state.opaque_totals}
 
@@ -22,6 +27,25 @@ def word_totals(job: Job, *, level: str = "opaque") -> DataFrame:
     return _LEVELS[level](job, job.stream("word_deltas"), ["word"])
 
 
+def aggregate_in_store(
+    job: Job,
+    *,
+    level: str = "opaque",
+    keys: Sequence[str] = ("word",),
+    combiner: str = "tallyflow.examples:count_and_peak",
+    address: str | None = None,
+    name: str = "cf:aggregate",
+) -> DataFrame:
+    """Keep any mergeable aggregate of the amounts in a key-value store, at transactional or opaque level.
+
+    `combiner` is the `module:function` that makes a `Combiner` for a field. Reads `word_deltas` in delivery order.
+    The store is the hash or column `name` at `address`, or else the folder `store`. The result is its entries.
+    """
+    store = stores.open_store(job.spark, address or stores.FOLDER_PREFIX + job.output_path("store"), name)
+    aggregate = pkgutil.resolve_name(combiner)("amount")
+    return aggregate_into_store(job, job.stream("word_deltas"), list(keys), aggregate, store, level)
+
+
 def persist_deltas(job: Job) -> DataFrame:
     """Store every batch as Parquet files, with a replay taking the place of the attempt before it.
 

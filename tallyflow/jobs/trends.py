@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.functions.clock import HOUR, bucket_start, micros
+from tallyflow.functions.clock import HOUR, bucket_start, micros, shifted
 from tallyflow.operators import words
+from tallyflow.operators.joins import without_keys_in
 from tallyflow.streaming.job import Job
 from tallyflow.streaming.sinks import commit_each, merge_into
 from tallyflow.streaming.store import Commit
@@ -21,16 +22,13 @@ def _timed_sentences(job: Job, *fields: str) -> DataFrame:
     return job.stream("sentences").where(F.col("emitted_at").isNotNull()).select(hour_start, *fields, "sentence")
 
 
-def _count_hourly(job: Job, *groups: str) -> DataFrame:
+def _count_hourly(commit: Commit, sentences: DataFrame, *groups: str) -> DataFrame:
     by = ["hour_start", *groups]
 
     def add_up(counts: DataFrame) -> DataFrame:
         return counts.groupBy(*by, "word").agg(F.sum("count").alias("count"))
 
-    def step(commit: Commit, sentences: DataFrame) -> None:
-        merge_into(commit, "hourly", words.count_words(sentences, "sentence", by), [*by, "word"], add_up)
-
-    return commit_each(job, _timed_sentences(job, *groups), step).read("hourly")
+    return merge_into(commit, "hourly", words.count_words(sentences, "sentence", by), [*by, "word"], add_up)
 
 
 def hourly_word_counts(job: Job) -> DataFrame:
@@ -38,15 +36,28 @@ def hourly_word_counts(job: Job) -> DataFrame:
 
     Reads `sentences`. Upserts (hour_start, channel, word, count) into `hourly`.
     """
-    return _count_hourly(job, "channel")
+    sentences = _timed_sentences(job, "channel")
+    return commit_each(job, sentences, lambda commit, rows: _count_hourly(commit, rows, "channel")).read("hourly")
 
 
 def rolling_top_words(job: Job, *, hours: int = 3, limit: int = 10) -> DataFrame:
     """Track the commonest words of windows that start every hour and last `hours`.
 
-    Reads `sentences`. Upserts (hour_start, word, count) into `hourly`, from which the windows are ranked.
+    Reads `sentences`. Upserts (hour_start, word, count) into `hourly`, and the ranks of the windows that
+    have changed into `top`.
     """
-    return words.sliding_top_words(_count_hourly(job), hours, limit)
+
+    def step(commit: Commit, sentences: DataFrame) -> None:
+        changed = _count_hourly(commit, sentences)
+        windows = words.window_starts(changed.select("hour_start").distinct(), hours).distinct()
+        covered = F.array(*(shifted(F.col("window_start"), later * HOUR) for later in range(hours)))
+        stored = commit.store.read("hourly", changed.schema, windows.select(F.explode(covered).alias("hour_start")))
+        hourly = changed.union(without_keys_in(stored, changed, ["hour_start", "word"]))
+        ranked = words.sliding_top_words(hourly, hours, limit)
+        touched = ranked.join(windows, "window_start", "left_semi") if "hourly" in commit.store else ranked
+        commit.upsert("top", touched, ["window_start", "rank"])
+
+    return commit_each(job, _timed_sentences(job), step).read("top")
 
 
 def _count_and_last_seen() -> list[Column]:

@@ -78,7 +78,7 @@ def write_and_look_up(job: Job, *, column: str = COUNT_COLUMN, sample_rate: floa
         written = _write_then_look_up(commit, batches, stored.drop("cell_version"), column, sample_rate, seed)
         _upsert_cells(commit, column, join_state(written, stored.drop("cell_bytes"), ["word"]))
 
-    return commit_batches(job, job.stream("word_deltas"), step, BY_DELIVERY).read("results")
+    return commit_batches(job, job.stream("word_deltas"), step, BY_DELIVERY, rereads=True).read("results")
 
 
 def write_and_look_up_in_service(
@@ -98,7 +98,7 @@ def write_and_look_up_in_service(
         written = _write_then_look_up(commit, batches, stored, column, sample_rate, seed)
         outbox.send_after_commit(commit, service, written)
 
-    return commit_batches(job, job.stream("word_deltas"), step, BY_DELIVERY).read("results")
+    return commit_batches(job, job.stream("word_deltas"), step, BY_DELIVERY, rereads=True).read("results")
 
 
 def add_to_counters(job: Job, *, column: str = COUNT_COLUMN) -> DataFrame:
@@ -127,7 +127,7 @@ def add_to_counters(job: Job, *, column: str = COUNT_COLUMN) -> DataFrame:
         )
         _upsert_cells(commit, column, updated)
 
-    store = commit_batches(job, job.stream("word_deltas"), step, BY_DELIVERY, Replays.NEWEST)
+    store = commit_batches(job, job.stream("word_deltas"), step, BY_DELIVERY, Replays.EXACT, rereads=True)
     counters = _one_column(store.read("cells"), column).where(is_int64(cell_bytes))
     return counters.select("word", decode_int64(cell_bytes).alias("total"), F.hex(cell_bytes).alias("cell_hex"))
 

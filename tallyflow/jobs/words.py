@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+import pkgutil
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.operators import words
+from tallyflow.operators.sizing import cached, materialize
+from tallyflow.operators.state import final_attempts
 from tallyflow.operators.words import COUNTS_SCHEMA
+from tallyflow.streaming import feeds
 from tallyflow.streaming.batches import Batches, applied_txid, commit_batches
-from tallyflow.streaming.job import Job
+from tallyflow.streaming.job import Feed, Job
+from tallyflow.streaming.join import Side, join_streams
 from tallyflow.streaming.sinks import commit_each
 from tallyflow.streaming.store import Commit
 
@@ -22,6 +30,35 @@ def _fold_counts(commit: Commit, sentences: DataFrame) -> DataFrame:
     return commit.upsert("counts", words.add_counts(stored, added), ["word"])
 
 
+def sentence_feed(job: Job, source: str, passes: int | None = None, batch_size: int = 3, seed: int = 42) -> Feed:
+    """A feed of sentences, by the name of its source.
+
+    'replay' cycles through the table `sentences` and 'random' draws from it, for `passes` times its rows or else
+    without end. 'table' serves it once through a Python source. Any other name is the `module:function` that makes a
+    caller's `Source`.
+    """
+    if source == "table":
+        return feeds.source_feed(job, feeds.table_source(job, "sentences", ["sentence_id", "txid", "sentence"]))
+    if source not in ("replay", "random"):
+        return feeds.source_feed(job, pkgutil.resolve_name(source)())
+    table = job.table("sentences").select("sentence_id", "sentence")
+    if source == "replay":
+        return feeds.replay_feed(table, ["sentence_id"], batch_size, passes)
+    return feeds.random_feed(table, ["sentence_id"], seed, None if passes is None else passes * table.count())
+
+
+def count_from_source(
+    job: Job, *, source: str, text: str = "sentence", passes: int | None = None, batch_size: int = 3, seed: int = 42
+) -> DataFrame:
+    """Count the words in the field `text` of a streaming source, as it serves them.
+
+    `source` is 'replay', 'random', 'table', or the `module:function` that makes a caller's source. The first two go
+    over `sentences` for so many `passes`, or without end. Keeps `counts`, which can be read meanwhile.
+    """
+    fed = replace(job, feeds={"sentences": sentence_feed(job, source, passes, batch_size, seed)})
+    return commit_each(fed, fed.stream("sentences").select(F.col(text).alias("sentence")), _fold_counts).read("counts")
+
+
 def running_word_count(job: Job) -> DataFrame:
     """Emit each word's count so far at every one of its occurrences.
 
@@ -58,8 +95,7 @@ def word_lookup(job: Job) -> DataFrame:
     return words.look_up_words(job.table("word_requests"), counts)
 
 
-def _record_changes(commit: Commit, batches: Batches) -> DataFrame:
-    added = words.count_words(batches.rows, "sentence", ["txid"])
+def _record_changes(commit: Commit, batches: Batches, added: DataFrame) -> DataFrame:
     stored = commit.store.read_for("counts", added, COUNTS_SCHEMA)
     changes = commit.append("changes", words.count_changes(stored, added, batches.are_many))
     commit.upsert("counts", changes.groupBy("word").agg(F.max("count").alias("count")), ["word"])
@@ -71,7 +107,25 @@ def word_count_history(job: Job) -> DataFrame:
 
     Reads `sentences` in batch order. Keeps `counts`, and appends (txid, word, added, count) to `changes`.
     """
-    return commit_batches(job, job.stream("sentences").select("txid", "sentence"), _record_changes).read("changes")
+
+    def step(commit: Commit, batches: Batches) -> None:
+        _record_changes(commit, batches, words.count_words(batches.rows, "sentence", ["txid"]))
+
+    return commit_batches(job, job.stream("sentences").select("txid", "sentence"), step).read("changes")
+
+
+def _answer_as_seen(commit: Commit, requests: DataFrame, changes: DataFrame) -> DataFrame:
+    """Answer from this commit's `changes`, and from no more of the stored history than the requests go back."""
+    store, first, last = commit.store, commit.marks.get("first_txid") or 0, applied_txid(commit) or 0
+    if store.marks.get("first_txid") is None:
+        return words.answer_as_of(requests, changes, first, last)
+    oldest = requests.where(F.col("seen_txid") >= first).agg(F.min("seen_txid")).first()[0]
+    if oldest is None:
+        return requests.select("request_id", "seen_txid", F.lit(0).cast("bigint").alias("sum"))
+    since = min(oldest, applied_txid(store))
+    counts = store.read_for("counts", materialize(words.split_words(requests, "args").select("word").distinct()))
+    stored = words.history_from(counts, store.read("changes"), since)
+    return words.answer_as_of(requests, stored.union(changes.select(stored.columns)), since, last)
 
 
 def live_word_query(job: Job) -> DataFrame:
@@ -79,19 +133,45 @@ def live_word_query(job: Job) -> DataFrame:
 
     Reads `sentences` in batch order, and `word_requests` as a stream too. Keeps `counts` and their history in
     `changes`, and appends (request_id, seen_txid, sum) to `answers`. A request that is ahead of the counting
-    stays in `waiting` until its batch is committed or the stream ends.
+    stays in `waiting` until its batch is committed or the stream is declared to have ended.
     """
 
     def step(commit: Commit, batches: Batches) -> None:
-        store, changes = commit.store, _record_changes(commit, batches)
-        arrived = batches.rows.where(F.col("request_id").isNotNull()).select(_REQUEST_FIELDS)
-        requests = arrived.union(store.read("waiting", arrived.schema))
+        if commit.marks.get("first_txid") is None:
+            commit.marks["first_txid"] = batches.first_txid
         is_counted = F.coalesce(F.col("seen_txid") <= F.lit(applied_txid(commit)), F.lit(False))
         is_due = F.lit(batches.final) | F.col("seen_txid").isNull() | is_counted
-        history = changes.union(store.read("changes", changes.schema))
-        commit.append("answers", words.answer_as_of(requests.where(is_due), history))
-        commit.replace("waiting", requests.where(~is_due))
+        # One pass counts the words and lets each request through as a group of its own.
+        fields = ["txid", *_REQUEST_FIELDS]
+        grouped = words.split_words_or_null(batches.rows, "sentence", fields).groupBy(*fields, "word").count()
+        with cached(grouped) as tallies:
+            changes = _record_changes(commit, batches, tallies.select("txid", "word", "count").dropna())
+            arrived = tallies.where(F.col("request_id").isNotNull()).select(_REQUEST_FIELDS)
+            requests = arrived.union(commit.store.read("waiting", arrived.schema))
+            commit.append("answers", _answer_as_seen(commit, requests.where(is_due), changes))
+            commit.replace("waiting", requests.where(~is_due))
 
     sentences = job.stream("sentences").select("txid", "sentence")
     both = sentences.unionByName(job.stream("word_requests").select(_REQUEST_FIELDS), allowMissingColumns=True)
     return commit_batches(job, both, step).read("answers")
+
+
+def match_counts_with_deltas(job: Job, *, ended_tables: Sequence[str] = ()) -> DataFrame:
+    """Join each batch's word counts to the (word, amount) pairs that another stream committed in the same batch.
+
+    Reads `sentences` and `word_deltas` in batch order, at any speeds. A batch is joined once each of them has passed it
+    or is among the `ended_tables`. Appends (txid, word, occurrences, delta_id, amount) to `joined`.
+    """
+    counts = Side(
+        job.stream("sentences").select("txid", "sentence"),
+        ["word"],
+        lambda rows: materialize(words.count_words(rows, "sentence", ["txid"])),
+        "sentences" in ended_tables,
+    )
+    deltas = Side(
+        job.stream("word_deltas"),
+        ["word"],
+        lambda rows: final_attempts(rows).drop("attempt"),
+        "word_deltas" in ended_tables,
+    )
+    return join_streams(job, counts, deltas, ["word", "occurrences", "delta_id", "amount"])

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tallyflow.operators.sizing import few_tasks
 
-# Words are hashed into a fixed number of features, so the model does not grow with the vocabulary. With many
-# labels there are fewer features, so that it does not grow with those either.
-_MAX_FEATURES = 1 << 17
+# Words are hashed into a fixed number of features, so the model does not grow with the vocabulary.
+FEATURES = 1 << 17
+
+# The model has a weight for each label and feature, and is held by every task.
 _MAX_WEIGHTS = 1 << 24
 
 _BETWEEN_TERMS = r"[^\p{L}\p{M}\p{N}]+"
@@ -22,17 +23,19 @@ def _with_text(rows: DataFrame, text: str) -> DataFrame:
     return rows.withColumn("_text", F.coalesce(text, F.lit("")))
 
 
-def train_router(labelled: DataFrame, text: str, label: str) -> PipelineModel | None:
+def train_router(labelled: DataFrame, text: str, label: str, features: int = FEATURES) -> PipelineModel | None:
     """A naive Bayes model of `label` given the terms of `text`, or None if no row has a label.
 
     The complement form (Rennie et al., ICML 2003) holds up when some labels have far fewer examples than others.
     Training is one aggregation that tasks do most of on their own, and prediction needs no shuffle at all.
     """
     examples = _with_text(labelled.where(F.col(label).isNotNull()), text)
-    if examples.isEmpty():
+    labels = examples.select(label).distinct().count()
+    if not labels:
         return None
+    if labels * features > _MAX_WEIGHTS:
+        raise ValueError(f"{labels} labels leave room for {_MAX_WEIGHTS // labels} features, not {features}")
     indexer = StringIndexer(inputCol=label, outputCol="_label").fit(examples)
-    features = max(1, min(_MAX_FEATURES, _MAX_WEIGHTS // len(indexer.labels)))
     stages = [
         RegexTokenizer(inputCol="_text", outputCol="_terms", pattern=_BETWEEN_TERMS),
         HashingTF(inputCol="_terms", outputCol="_features", numFeatures=features, binary=True),

@@ -19,24 +19,22 @@ MAX_FAILS = 2
 _MASK_BITS = 62
 
 
-def outcome_masks(outcomes: DataFrame, max_fails: int = MAX_FAILS) -> DataFrame:
-    """Each outcome that can count, as bit `attempt` - 1 of the mask `succeeded` or `failed`.
+def masks(max_fails: int = MAX_FAILS) -> dict[str, Column]:
+    """An outcome that can count, as bit `attempt` - 1 of the mask `succeeded` or `failed`.
 
     Masks merge by OR, so repeated and out-of-order reports need no special care.
     """
     if not 1 <= max_fails <= _MASK_BITS:
         raise ValueError(f"the failure limit must lie between 1 and {_MASK_BITS}, not {max_fails}")
-    bit = F.expr("shiftleft(1L, int(attempt) - 1)")
-    return outcomes.where(F.col("attempt").between(1, max_fails)).select(
-        "msg_id", F.when(F.col("ok"), bit).alias("succeeded"), F.when(~F.col("ok"), bit).alias("failed")
-    )
+    bit = F.when(F.col("attempt").between(1, max_fails), F.expr("shiftleft(1L, int(attempt) - 1)"))
+    return {"succeeded": F.when(F.col("ok"), bit), "failed": F.when(~F.col("ok"), bit)}
 
 
 def merged_masks() -> list[Column]:
     return [F.bit_or(mask).alias(mask) for mask in ("succeeded", "failed")]
 
 
-def with_verdict(masks: DataFrame, max_fails: int = MAX_FAILS) -> DataFrame:
+def with_verdict(merged: DataFrame, max_fails: int = MAX_FAILS) -> DataFrame:
     """Add each message's `attempts` and `status`. An outcome counts only if all earlier attempts failed."""
     failed = F.coalesce("failed", F.lit(0))
     # The lowest clear bit of `failed` stands for the first attempt that is not known to have failed.
@@ -44,13 +42,14 @@ def with_verdict(masks: DataFrame, max_fails: int = MAX_FAILS) -> DataFrame:
     failures = F.bit_count(deciding - 1)
     delivered = F.coalesce("succeeded", F.lit(0)).bitwiseAND(deciding) != 0
     status = F.when(delivered, DELIVERED).when(failures >= max_fails, DEAD).otherwise(PENDING)
-    return masks.withColumns({"attempts": failures + delivered.cast("int"), "status": status})
+    return merged.withColumns({"attempts": failures + delivered.cast("int"), "status": status})
 
 
 def settle(messages: DataFrame, outcomes: DataFrame, max_fails: int = MAX_FAILS) -> DataFrame:
     """Each message with the `attempts` that count and its `status`: delivered, dead or pending."""
-    masks = outcome_masks(outcomes, max_fails).groupBy("msg_id").agg(*merged_masks())
-    return with_verdict(messages.join(masks, "msg_id", "left"), max_fails).drop("succeeded", "failed")
+    counted = outcomes.where(F.col("attempt") <= max_fails).withColumns(masks(max_fails))
+    merged = counted.groupBy("msg_id").agg(*merged_masks())
+    return with_verdict(messages.join(merged, "msg_id", "left"), max_fails).drop("succeeded", "failed")
 
 
 def failure_report(messages: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -94,23 +93,23 @@ def redrive(dead_letters: DataFrame, outcomes: DataFrame, max_fails: int = MAX_F
     return dead_letters.join(stops, "msg_id")
 
 
-def timed_out(first_attempts: DataFrame, timeout: timedelta) -> DataFrame:
-    """The `deadline` and `reason` of each (msg_id, created_at, reported, reported_at) not answered in time."""
+def timeouts(first_attempts: DataFrame, timeout: timedelta) -> DataFrame:
+    """The `deadline` of each (msg_id, created_at, reported, reported_at), and the `reason` if it was missed."""
     deadline = shifted(F.col("created_at"), timeout)
     reason = (
         F.when(~F.col("reported"), "no_report")
         .when(F.col("reported_at").isNull(), "untimed")
         .when(F.col("reported_at") > deadline, "late")
     )
-    return first_attempts.select("msg_id", deadline.alias("deadline"), reason.alias("reason")).dropna()
+    return first_attempts.select("msg_id", deadline.alias("deadline"), reason.alias("reason")).dropna(subset="deadline")
 
 
-def try_step(rows: DataFrame, inputs: Sequence[str], step: Callable[..., bool], attempt: int) -> DataFrame:
-    """Call `step(attempt, *inputs)` on every row, and add `ok`. An exception fails its row and is kept as `error`."""
+def try_step(rows: DataFrame, inputs: Sequence[str], step: Callable[..., bool]) -> DataFrame:
+    """Call `step(*inputs)` on every row, and add `ok`. An exception fails its row and is kept as `error`."""
 
     def guarded(_, *values):
         try:
-            return [(bool(step(attempt, *values)), None)]
+            return [(bool(step(*values)), None)]
         except Exception as error:
             return [(False, ascii(error))]
 

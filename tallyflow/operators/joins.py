@@ -128,13 +128,14 @@ def join_within_batches(
     left_keys: Sequence[str],
     right: DataFrame,
     right_keys: Sequence[str],
-    output: Sequence[str],
+    output: Sequence[str | None],
     batch: str = "txid",
 ) -> DataFrame:
     """Inner join in which only rows of the same batch can match. Null keys match nothing.
 
     The result has the batch number, then the keys, the left side's other fields and the right side's. As both
-    sides may use the same field names, `output` names all but the batch number, by position.
+    sides may use the same field names, `output` names all but the batch number, by position. A field
+    named None is left out.
     """
     if len(left_keys) != len(right_keys):
         raise ValueError("both sides need the same number of key fields")
@@ -152,4 +153,4 @@ def join_within_batches(
     joined = skew_join(lefts, rights, [batch, *keys])
     if len(output) != len(joined.columns) - 1:
         raise ValueError(f"the join has {len(joined.columns) - 1} fields, but {len(output)} names were given")
-    return joined.toDF(batch, *output)
+    return joined.select(batch, *(F.col(own).alias(name) for own, name in zip(joined.columns[1:], output) if name))

@@ -82,13 +82,23 @@ def answer_requests(requests: DataFrame, counts: DataFrame) -> DataFrame:
     return skew_join(asked, counts, ["word"], "left").groupBy("request_id").agg(total("count").alias("sum"))
 
 
-def answer_as_of(requests: DataFrame, changes: DataFrame) -> DataFrame:
+def history_from(counts: DataFrame, changes: DataFrame, txid: int) -> DataFrame:
+    """The `changes` after a batch, and in place of all earlier ones the counts as of that batch.
+
+    Those are worked back from the current `counts`, so the older history is not read at all.
+    """
+    recent = changes.where(F.col("txid") > txid)
+    earlier = counts.select("word", "count").union(recent.select("word", F.col("count") - F.col("added")))
+    opening = earlier.groupBy("word").agg(F.min("count").alias("count")).withColumn("txid", F.lit(txid))
+    return recent.select(opening.columns).union(opening)
+
+
+def answer_as_of(requests: DataFrame, changes: DataFrame, first: int, last: int) -> DataFrame:
     """Like `answer_requests`, from the counts as they stood after each request's `seen_txid`.
 
-    `changes` is the history that `count_changes` gives. Each distinct question is sorted into its word's
-    history and takes the count before it, so requests are never paired with batches.
+    `changes` is the history that `count_changes` gives, from batch `first` to batch `last`. Each distinct question is
+    sorted into its word's history and takes the count before it, so requests are never paired with batches.
     """
-    first, last = (txid or 0 for txid in changes.agg(F.min("txid"), F.max("txid")).first())
     # Questions from outside the history are all alike, so a word has at most one for each batch number within it.
     as_of = F.when(F.col("seen_txid") >= first, F.least("seen_txid", F.lit(last)))
     asked = split_words_or_null(requests, "args", ["request_id", "seen_txid"]).withColumn("txid", as_of)
@@ -134,17 +144,18 @@ def top_words(counts: DataFrame, group: str, limit: int) -> DataFrame:
     )
 
 
+def window_starts(hourly: DataFrame, hours: int) -> DataFrame:
+    """Each row with, in place of its `hour_start`, every `window_start` whose `hours` hours hold that hour."""
+    starts = F.array(*(shifted(F.col("hour_start"), -back * HOUR) for back in range(hours)))
+    return hourly.withColumn("window_start", F.explode(starts)).drop("hour_start")
+
+
 def sliding_top_words(hourly: DataFrame, hours: int, limit: int) -> DataFrame:
     """The commonest words of every window of `hours` clock hours, from (hour_start, word, count).
 
     Only the hourly counts are copied into the windows that overlap them, not the occurrences.
     """
-    starts = F.array(*(shifted(F.col("hour_start"), -back * HOUR) for back in range(hours)))
-    windows = (
-        hourly.select(F.explode(starts).alias("window_start"), "word", "count")
-        .groupBy("window_start", "word")
-        .agg(F.sum("count").alias("count"))
-    )
+    windows = window_starts(hourly, hours).groupBy("window_start", "word").agg(F.sum("count").alias("count"))
     ranked = top_per_group(windows, ["window_start"], _commonest_first(), limit)
     return ranked.select("window_start", "rank", "word", "count")
 

@@ -78,6 +78,22 @@ FROM (SELECT *, list_transform([1, 2], lambda n: ('0x' || md5(msg_id || ':' || n
 """
 
 
+def stream_retry_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sending of a message through a step that often fails, with what its source was told and did about it."""
+    sendings = delivery.send_messages(Job.backfill(spark, data_dir), max_fails=2)
+    return sendings.select("msg_id", "attempt", "payload", "notice", "action")
+
+
+STREAM_RETRY_JOB_SQL = """
+SELECT msg_id, attempt, payload, CASE WHEN ok[attempt] THEN 'ack' ELSE 'fail' END AS notice,
+    CASE WHEN ok[attempt] THEN 'done' WHEN attempt = 1 THEN 'resend' ELSE 'give_up' END AS action
+FROM (SELECT *, unnest([1, 2]) AS attempt, list_transform([1, 2],
+          lambda n: payload IS NOT NULL AND ('0x' || md5(msg_id || ':' || n)[:8])::BIGINT % 100 > 80) AS ok
+      FROM tracked_messages)
+WHERE attempt = 1 OR NOT ok[1]
+"""
+
+
 def delivery_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages whose first attempt was not answered within 30 seconds."""
     return delivery.find_timeouts(Job.backfill(spark, data_dir), timeout_seconds=30)

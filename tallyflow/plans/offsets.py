@@ -144,6 +144,39 @@ def approx_ack_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return ack_latency(read_table(spark, data_dir, "log_receipts"), ["consumer", "topic"], quantiles)
 
 
+def topic_range_recording(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offset ranges of the batches that read the whole log, taking 1 MiB or 4 KiB from each partition."""
+
+    def recorded(fetch_bytes: int) -> DataFrame:
+        cut = topics.record_ranges(Job.backfill(spark, data_dir), fetch_bytes=fetch_bytes)
+        size = F.lit(fetch_bytes).cast("bigint").alias("fetch_bytes")
+        return cut.select(size, "log_txid", *log.PARTITION, "start_offset", "end_offset", "messages", "bytes")
+
+    return recorded(1 << 20).union(recorded(1 << 12))
+
+
+TOPIC_RANGE_RECORDING_SQL = f"""
+WITH RECURSIVE numbered AS (
+    SELECT topic, partition_id, log_offset,
+        coalesce(octet_length(msg_key), 0) + coalesce(octet_length(payload), 0) AS size,
+        row_number() OVER (PARTITION BY topic, partition_id ORDER BY log_offset) AS place
+    FROM {MESSAGES}
+), taken AS (
+    SELECT unnest([1048576, 4096]) AS fetch_bytes, topic, partition_id, place, log_offset, 1 AS log_txid, size AS filled
+    FROM numbered WHERE place = 1
+    UNION ALL
+    SELECT fetch_bytes, topic, partition_id, n.place, n.log_offset, log_txid + (filled + size > fetch_bytes)::INT,
+        size + CASE WHEN filled + size > fetch_bytes THEN 0 ELSE filled END
+    FROM taken t JOIN numbered n USING (topic, partition_id) WHERE n.place = t.place + 1
+)
+SELECT fetch_bytes::BIGINT AS fetch_bytes, log_txid::BIGINT AS log_txid, topic, partition_id,
+    lag(max(log_offset) + 1, 1, min(log_offset)) OVER (PARTITION BY fetch_bytes, topic, partition_id ORDER BY log_txid)
+        AS start_offset,
+    max(log_offset) + 1 AS end_offset, count(*) AS messages, max(filled) AS bytes
+FROM taken GROUP BY fetch_bytes, log_txid, topic, partition_id
+"""
+
+
 def topic_range_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that each attempt at each batch read."""
     messages = read_table(spark, data_dir, "topic_log").select(*log.POSITION, "payload")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyflow.jobs import totals
 from tallyflow.operators import audits
@@ -47,6 +48,29 @@ GROUP BY word
 """
 
 
+def replay_safe_aggregate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word's number of pairs and greatest amount, as a key-value store keeps them at each replay-safe level."""
+
+    def kept(level: str) -> DataFrame:
+        entries = totals.aggregate_in_store(Job.backfill(spark, data_dir), level=level)
+        previous = (F.col(f"previous.{name}").alias(f"previous_{name}") for name in ("count", "peak"))
+        return entries.select(F.lit(level).alias("level"), "word", "value.*", "txid", *previous)
+
+    return kept("transactional").union(kept("opaque"))
+
+
+REPLAY_SAFE_AGGREGATE_JOB_SQL = f"""
+SELECT 'transactional' AS level, word, count(*) AS count, max(amount) AS peak, max(txid) AS txid,
+    NULL::BIGINT AS previous_count, NULL::INT AS previous_peak
+FROM (SELECT * FROM word_deltas QUALIFY attempt = min(attempt) OVER (PARTITION BY txid, word))
+WHERE word IS NOT NULL GROUP BY word
+UNION ALL
+SELECT 'opaque', word, count(*), max(amount), max(txid), count(*) FILTER (earlier), max(amount) FILTER (earlier)
+FROM (SELECT *, txid < max(txid) OVER (PARTITION BY word) AS earlier FROM {_COMMITTED})
+WHERE word IS NOT NULL GROUP BY word
+"""
+
+
 def partition_persist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rows after every delivery was persisted under its batch number."""
     return totals.persist_deltas(Job.backfill(spark, data_dir))

@@ -5,18 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.functions.codecs import decode_int64
-from tallyflow.functions.entries import parse_transactional
 from tallyflow.jobs import hash_store, wide_column
 from tallyflow.operators import audits, cells
 from tallyflow.plans.fragments import CURRENT_CELLS, SENTENCE_WORDS, final_attempts_of, hex_of, number_of
-from tallyflow.sources.stores import get_all, open_store
 from tallyflow.sources.tables import read_table
 from tallyflow.streaming.job import Job
 
-HASH_SERVICE_SETTING = "spark.tallyflow.hashService"
-CELL_SERVICE_SETTING = "spark.tallyflow.cellService"
-
 _HASH_COUNTS = r"""(
     SELECT field AS word, try_cast(regexp_extract(entry, '^\[([0-9]{1,18}),[0-9]{1,18}\]$', 1) AS BIGINT) AS txid,
         try_cast(regexp_extract(entry, '^\[[0-9]{1,18},([0-9]{1,18})\]$', 1) AS BIGINT) AS count
@@ -145,28 +139,3 @@ SELECT coalesce(h.word, c.word) AS word, h.count AS hash_count, c.count AS cell_
          WHEN h.count = c.count THEN 'equal' ELSE 'different' END AS status
 FROM {_HASH_COUNTS} h FULL JOIN {_CELL_COUNTS} c ON h.word = c.word
 """
-
-
-def live_store_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the two outside stores hold for each word after both store jobs ran against them.
-
-    The session settings `spark.tallyflow.hashService` and `spark.tallyflow.cellService` give their addresses.
-    Where one is unset, a scratch folder takes that service's place, behind the same bulk calls.
-    """
-    counting, writing = Job.backfill(spark, data_dir), Job.backfill(spark, data_dir)
-    hash_address = spark.conf.get(HASH_SERVICE_SETTING, counting.output_path("service"))
-    cell_address = spark.conf.get(CELL_SERVICE_SETTING, writing.output_path("service"))
-    entries = hash_store.count_into_service(counting, address=hash_address)
-    looked_up = wide_column.write_and_look_up_in_service(writing, address=cell_address)
-    stored = get_all(open_store(spark, cell_address, wide_column.COUNT_COLUMN), looked_up.select("word"))
-    in_hash = entries.select(F.lit("hash"), "word", parse_transactional(F.col("entry"))["count"])
-    in_cells = stored.select(F.lit("cells"), "key", decode_int64(F.col("value")))
-    return in_hash.union(in_cells).toDF("store", "word", "value")
-
-
-LIVE_STORE_UPDATES_SQL = f"""
-SELECT 'hash' AS store, word, count(*) AS value FROM {SENTENCE_WORDS} GROUP BY word
-UNION ALL
-SELECT 'cells', word, arg_max(amount, [txid, attempt, delta_id]) FROM word_deltas
-WHERE word <> '' AND amount IS NOT NULL GROUP BY word
-"""

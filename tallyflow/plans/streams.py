@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.jobs import routing
+from tallyflow.jobs import routing, words
+from tallyflow.plans.fragments import SENTENCE_WORDS, final_attempts_of
 from tallyflow.streaming.job import Job
-from tallyflow.streaming.join import join_streams
+from tallyflow.streaming.join import Side, join_streams
 
 
 def route_streams(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,8 +42,7 @@ def batch_join(spark: SparkSession, data_dir: str) -> DataFrame:
     # The ids come along so that the rows of a hot tag can be told apart and spread over tasks.
     main = tuples.where(F.col("stream_name") == "main").select("txid", "tag", "a", "b", "tuple_id")
     side = tuples.where(F.col("stream_name") == "side").select("txid", "tag", "a", "tuple_id")
-    joined = join_streams(job, main, ["tag"], side, ["tag"], ["tag", "a", "b", "main_id", "c", "side_id"])
-    return joined.drop("main_id", "side_id")
+    return join_streams(job, Side(main, ["tag"]), Side(side, ["tag"]), ["tag", "a", "b", None, "c", None])
 
 
 BATCH_JOIN_SQL = """
@@ -51,6 +51,18 @@ WHERE l.stream_name = 'main' AND r.stream_name = 'side'
 """
 
 
+def batch_join_out_of_step(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each batch's word counts beside the committed (word, amount) pairs of the same batch, from two streams."""
+    return words.match_counts_with_deltas(Job.backfill(spark, data_dir))
+
+
+BATCH_JOIN_OUT_OF_STEP_SQL = f"""
+SELECT txid, word, occurrences, delta_id, amount
+FROM (SELECT txid, word, count(*) AS occurrences FROM {SENTENCE_WORDS} GROUP BY ALL)
+JOIN {final_attempts_of("word_deltas", "txid")} USING (txid, word)
+"""
+
+
 def sampled_log_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one pair in a hundred that was logged."""
     return routing.log_sample(Job.backfill(spark, data_dir), rate=0.01, seed=42)

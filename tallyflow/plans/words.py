@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyflow.jobs import words as jobs
 from tallyflow.operators import words
@@ -150,3 +153,13 @@ WITH touched AS (
 )
 SELECT *, (sum(new_words) OVER (ORDER BY txid))::BIGINT AS state_words FROM batches
 """
+
+
+def source_fed_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word's count from a source that serves the sentences once, replays them twice, or draws twice as many."""
+    sources = {"caller_count": "table", "replay_count": "replay", "random_count": "random"}
+    counts = (
+        jobs.count_from_source(Job.backfill(spark, data_dir), source=source, passes=2).withColumn("of", F.lit(name))
+        for name, source in sources.items()
+    )
+    return reduce(DataFrame.union, counts).groupBy("word").pivot("of", list(sources)).sum("count").fillna(0)

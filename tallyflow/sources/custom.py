@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import pickle
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -10,6 +11,7 @@ from typing import Any, Protocol
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -19,9 +21,10 @@ from tallyflow import files
 
 
 class Source(Protocol):
-    """A caller's source: a sequence of splits that only ever grows at its end.
+    """A caller's source: a set of splits that only ever grows.
 
-    A split is any picklable description of rows that one task can read, and must give the same rows each time.
+    A split is any hashable, picklable description of rows that one task can read, and must give the same rows each
+    time. Splits are served in the order in which they first appear, wherever in the list that is.
     """
 
     schema: StructType
@@ -39,34 +42,59 @@ class Source(Protocol):
         """Release a handle, also after an error."""
 
     def acknowledge(self, count: int) -> None:
-        """The first `count` splits are safely processed and will not be asked for again. May be repeated."""
+        """The first `count` splits served are safely processed and will not be asked for again. May be repeated."""
+
+    def fail(self, splits: Sequence[Any]) -> None:
+        """The batch of these splits has failed, and they will be asked for again. A source may leave this out."""
+
+
+class SplitJournal:
+    """The splits that a stream has admitted, in order. A position counts them, so it never shifts.
+
+    Each admission is a file of its own, named by the position at which it ends.
+    """
+
+    def __init__(self, uri: str):
+        self._uri = uri
+        self.splits: list[Any] = []
+        self.newest: list[Any] = []
+
+    def catch_up(self) -> None:
+        """Read the admissions that this object has not seen."""
+        system, folder = files.open_in_task(self._uri)
+        for file in sorted(files.visible_files(system, folder), key=lambda file: file.path):
+            if int(file.base_name) > len(self.splits):
+                with system.open_input_stream(file.path) as entry:
+                    self.newest = pickle.loads(entry.read())
+                self.splits += self.newest
+
+    def admit(self, offered: Sequence[Any], limit: int | None) -> None:
+        """Add up to `limit` of the offered splits that are new."""
+        self.catch_up()
+        known = set(self.splits)
+        if new := [split for split in offered if split not in known][:limit]:
+            system, folder = files.open_in_task(self._uri)
+            with files.publishing(system, f"{folder}/{len(self.splits) + len(new):012d}") as entry:
+                entry.write(cloudpickle.dumps(new))
+            self.catch_up()
 
 
 class _SourceReader(DataSourceStreamReader):
-    def __init__(self, source: Source, splits_per_batch: int | None, progress_uri: str):
+    def __init__(self, source: Source, splits_per_batch: int | None, journal_uri: str):
         self._source = source
         self._splits_per_batch = splits_per_batch
-        self._progress_uri = progress_uri
+        self._journal = SplitJournal(journal_uri)
 
     def initialOffset(self) -> dict:
         return {"splits": 0}
 
     def latestOffset(self) -> dict:
-        available = len(self._source.splits())
-        # Spark does not tell a restarted reader where it stands, so the reader notes how far it has offered.
-        system, path = files.open_in_task(self._progress_uri)
-        offered = 0
-        if system.get_file_info(path).is_file:
-            with system.open_input_stream(path) as note:
-                offered = int(note.read())
-        if offered < available:
-            offered = min(available, offered + (self._splits_per_batch or available))
-            with files.publishing(system, path) as note:
-                note.write(str(offered).encode())
-        return {"splits": offered}
+        self._journal.admit(self._source.splits(), self._splits_per_batch)
+        return {"splits": len(self._journal.splits)}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        return [InputPartition(split) for split in self._source.splits()[start["splits"] : end["splits"]]]
+        self._journal.catch_up()
+        return [InputPartition(split) for split in self._journal.splits[start["splits"] : end["splits"]]]
 
     def read(self, partition: InputPartition | None) -> Iterator[tuple | pa.RecordBatch]:
         if partition is None:  # a batch without splits
@@ -82,13 +110,13 @@ class _SourceReader(DataSourceStreamReader):
 
 
 def stream_source(
-    spark: SparkSession, source: Source, progress_file: str, splits_per_batch: int | None = None
+    spark: SparkSession, source: Source, journal: str, splits_per_batch: int | None = None
 ) -> DataFrame:
     """A caller's source as a stream. After a stop, Spark asks again for the splits of an unfinished batch.
 
-    `progress_file` belongs with the stream's checkpoint, and must be the same on every restart.
+    The folder `journal` belongs with the stream's checkpoint, and must be the same on every restart.
     """
-    reader = _SourceReader(source, splits_per_batch, files.to_uri(spark, progress_file))
+    reader = _SourceReader(source, splits_per_batch, files.to_uri(spark, journal))
     format_name = f"tallyflow_{uuid.uuid4().hex}"
 
     class CallerSource(DataSource):

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from tallyflow.functions.chance import draw_below
 from tallyflow.operators.ordering import number_rows
 
+# Up to so many batch numbers in a micro-batch are broadcast to the table.
+_BROADCAST_TICKS = 100_000
+
 
 def draw_rows(table: DataFrame, order: Sequence[str], draws: int | DataFrame, seed: int) -> DataFrame:
     """Draw rows uniformly and with replacement, each with its `draw_no`.
@@ -52,16 +55,18 @@ def replay_in_batches(table: DataFrame, order: Sequence[str], batch_size: int, c
     return cycled.select("cycle", batch_id.alias("batch_id"), "position", *table.columns)
 
 
-def stream_in_batches(table: DataFrame, order: Sequence[str], batch_size: int) -> DataFrame:
-    """`replay_in_batches` as a stream that cycles without end, with one batch in each micro-batch."""
+def ticks(spark: SparkSession, per_trigger: int) -> DataFrame:
+    """An endless stream of the numbers from 0, as `value`, with so many in each micro-batch."""
+    return spark.readStream.format("rate-micro-batch").option("rowsPerBatch", per_trigger).load().select("value")
+
+
+def stream_in_batches(table: DataFrame, order: Sequence[str], batch_size: int, per_trigger: int = 1) -> DataFrame:
+    """`replay_in_batches` as a stream that cycles without end, with `per_trigger` batches in each micro-batch."""
     batched, per_cycle = _in_batches(table, order, batch_size)
-    if per_cycle == 0:
-        raise ValueError("an empty table cannot be cycled")
-    ticks = table.sparkSession.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    due = ticks.select(
-        F.expr(f"value div {per_cycle}").alias("cycle"),
+    due = ticks(table.sparkSession, per_trigger).select(
+        F.expr(f"value div {max(per_cycle, 1)}").alias("cycle"),
         F.col("value").alias("batch_id"),
-        (F.col("value") % per_cycle).alias("_batch"),
+        (F.col("value") % max(per_cycle, 1)).alias("_batch"),
     )
-    # Each micro-batch has exactly one tick.
-    return batched.join(F.broadcast(due), "_batch").select("cycle", "batch_id", "position", *table.columns)
+    served = batched.join(F.broadcast(due) if per_trigger <= _BROADCAST_TICKS else due, "_batch")
+    return served.select("cycle", "batch_id", "position", *table.columns)

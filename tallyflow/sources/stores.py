@@ -27,6 +27,7 @@ from tallyflow.operators.sizing import materialize
 from tallyflow.session import shuffle_partitions
 
 KEYS_PER_CALL = 10_000
+FOLDER_PREFIX = "folder:"
 
 _ENTRY = pa.schema([("key", pa.string()), ("value", pa.binary())])
 _HBASE_PORT = 9090
@@ -185,7 +186,7 @@ class FolderStore:
 
 
 def open_store(spark: SparkSession, address: str, name: str) -> KeyValueStore:
-    """The store at `redis://host:port/db`, at `hbase://host:port/table`, or else in the folder `address`.
+    """The store at `redis://host:port/db`, at `hbase://host:port/table`, or in shared storage at `folder:path`.
 
     `name` is the Redis hash or the HBase column.
     """
@@ -194,4 +195,6 @@ def open_store(spark: SparkSession, address: str, name: str) -> KeyValueStore:
         return RedisHash(address, name)
     if parts.scheme == "hbase":
         return HBaseColumn(parts.hostname, parts.port or _HBASE_PORT, parts.path.strip("/"), name)
-    return FolderStore.at(spark, address)
+    if address.startswith(FOLDER_PREFIX):
+        return FolderStore.at(spark, address.removeprefix(FOLDER_PREFIX))
+    raise ValueError(f"an address starts with redis://, rediss://, hbase:// or {FOLDER_PREFIX}, unlike {address!r}")

@@ -3,21 +3,30 @@
 Rows carry their batch number in `txid`. Spark cuts a stream wherever a trigger falls, so a micro-batch may
 hold many batches and end in the middle of one. Steps are therefore written for any number of whole batches at
 once, and the batch that may still be arriving waits in the job's store.
+
+When micro-batches are bounded, any of the waiting files may hold the oldest batch. They are then all taken in first,
+and applied in rising slices of about the same size, with one commit for each.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from contextlib import nullcontext
+from dataclasses import dataclass, replace
 from enum import Enum, auto
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyflow import files
+from tallyflow.functions.chance import row_hash
+from tallyflow.operators.joins import without_keys_in
 from tallyflow.operators.ordering import BLOCK_IDS
+from tallyflow.operators.sizing import cached, materialize
 from tallyflow.schemas import empty_frame
+from tallyflow.session import short_lived_scratch
 from tallyflow.streaming.job import Job
 from tallyflow.streaming.sinks import commit_each
 from tallyflow.streaming.store import Commit, JobStore
@@ -27,20 +36,25 @@ _log = logging.getLogger(__name__)
 BY_TXID = ("txid",)
 BY_DELIVERY = ("txid", "attempt")
 
-_APPLIED = "applied_batch"
-_HELD = "_held"
+# Marks: the newest applied position, how many micro-batches were taken in, and up to which txid those are applied.
+_APPLIED, _GATHERED, _SLICED = "applied_batch", "gathered_micro_batches", "sliced_to_txid"
+_HELD, _DIGESTS = "_held", "_digests"
 
 
 class StaleBatchError(ValueError):
-    """A batch arrived after its turn."""
+    """Rows of a batch arrived after its turn."""
 
 
 class Replays(Enum):
-    """Which batches a step can safely be given a second time."""
+    """What may come again after it was applied. Any other row of an applied batch is stale.
+
+    EXACT allows a delivery with exactly the rows that it had before, which is skipped. NEWEST allows any rows of the
+    newest delivery, for steps that themselves know which rows they have seen.
+    """
 
     NONE = auto()
+    EXACT = auto()
     NEWEST = auto()
-    ANY = auto()
 
 
 @dataclass(frozen=True)
@@ -51,7 +65,7 @@ class Batches:
         rows: Their rows, in no particular order.
         first_txid, last_txid: Their lowest and highest number, or None if there are no rows.
         replayed_txid: The number of the last applied batch, if it is being delivered again.
-        final: Whether the stream ends with these batches.
+        final: Whether the stream is declared to end with these batches.
     """
 
     rows: DataFrame
@@ -78,52 +92,110 @@ class _Sequencer:
     """Turns micro-batches into whole batches. A position is a row's values of the `order` fields, as a list."""
 
     job: Job
+    schema: StructType
     step: BatchStep
     order: Sequence[str]
     replays: Replays
     sources: Sequence[Column]
+    rereads: bool
 
     @property
     def position(self) -> Column:
         """A row's place in batch order. It is null for rows outside any batch, which never wait."""
         return F.when(F.col(self.order[0]).isNotNull(), F.array(*self.order).cast("array<bigint>"))
 
-    def advance(self, commit: Commit, arrived: DataFrame, final: bool) -> None:
+    def gather(self, commit: Commit, arrived: DataFrame) -> None:
+        """Hold a micro-batch back, sorted so that a slice can skip most of it."""
+        commit.append(_HELD, arrived.sortWithinPartitions("txid"))
+        commit.marks[_GATHERED] = commit.marks.get(_GATHERED, 0) + 1
+
+    def release(self, store: JobStore, holding: bool, final: bool) -> None:
+        """Apply what is held, in as many slices as it took micro-batches to gather."""
+        for cut in self._cuts(store, holding):
+            with short_lived_scratch(), store.commit() as commit:
+                self._apply(commit, self._held(store).where(F.col("txid") <= cut), holding=False, final=False)
+                commit.marks |= {_SLICED: cut, _GATHERED: commit.marks[_GATHERED] - 1}
+        with short_lived_scratch(), store.commit() as commit:
+            self.advance(commit, empty_frame(self.job.spark, self.schema), holding, final)
+
+    def advance(self, commit: Commit, arrived: DataFrame, holding: bool, final: bool) -> None:
+        """Apply what has arrived and what is held, but with `holding` not the batches that may still be arriving."""
+
+        def hold(waiting: DataFrame, is_all: bool) -> None:
+            if is_all and _SLICED not in commit.marks:  # what is already held need not be written again
+                commit.append(_HELD, arrived.where(self.position.isNotNull()))
+            else:
+                commit.replace(_HELD, waiting)
+
+        self._apply(commit, arrived.union(self._held(commit.store)), holding, final, hold)
+        if not holding:
+            commit.drop(_HELD)
+        commit.marks = {name: value for name, value in commit.marks.items() if name not in (_GATHERED, _SLICED)}
+
+    def _held(self, store: JobStore) -> DataFrame:
+        held, txid = store.read(_HELD, self.schema), F.col("txid")
+        return held.where(txid.isNull() | (txid > store.marks[_SLICED])) if _SLICED in store.marks else held
+
+    def _cuts(self, store: JobStore, holding: bool) -> list[int]:
+        """The highest txid of each slice but the last."""
+        slices = store.marks.get(_GATHERED, 0)
+        if slices < 2:
+            return []
+        held = self._held(store)
+        _, first, last, _ = self._extent(held, self._is_stale(store.marks.get(_APPLIED)), holding)
+        if last is None:
+            return []
+        cuts = F.percentile_approx("txid", [number / slices for number in range(1, slices)])
+        return sorted(set(held.where(F.col("txid").between(first[0], last[0])).agg(cuts).first()[0]) - {last[0]})
+
+    def _apply(
+        self,
+        commit: Commit,
+        offered: DataFrame,
+        holding: bool,
+        final: bool,
+        hold: Callable[[DataFrame, bool], None] | None = None,
+    ) -> None:
         applied = commit.marks.get(_APPLIED)
         is_stale = self._is_stale(applied)
-        holding = not (final or self.job.whole_batches)
-        held = commit.store.read(_HELD, arrived.schema)
-        stale, first, last, open_from = self._extent(arrived.union(held), is_stale, holding)
-
+        with cached(offered) if self.rereads else nullcontext(offered) as rows:
+            stale, first, last, open_from = self._extent(rows, is_stale, holding)
+            if stale:
+                self._refuse(commit, rows.where(is_stale), applied)
+                rows = rows.where(~is_stale)
+            if holding:
+                is_open = self.position.isNotNull() & ~(self.position < _literal(open_from)).eqNullSafe(True)
+                hold(rows.where(is_open), not stale and not last)
+                rows = rows.where(~is_open)
+            if last is None:
+                self.step(commit, Batches(rows, None, None, None, final))
+                return
+            if self.replays is Replays.EXACT and not final:
+                commit.upsert(_DIGESTS, self._digests(rows), self.order)
+            commit.marks[_APPLIED] = last
+            replayed = first[0] if applied and first[0] == applied[0] else None
+            self.step(commit, Batches(rows, first[0], last[0], replayed, final))
+
+    def _digests(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.order).agg(F.sum(row_hash(rows).cast("decimal(20)")).alias("digest"))
+
+    def _refuse(self, commit: Commit, old: DataFrame, applied: list[int]) -> None:
+        """Fail on rows of applied batches, or set them aside, unless they are a known replay."""
+        if _DIGESTS in commit.store:
+            known = materialize(self._digests(old).intersect(commit.store.read(_DIGESTS)))
+            old = without_keys_in(old, known, self.order)
+        stale = old.agg(F.min(self.position)).first()[0]
+        if stale and not self.job.set_aside_stale:
+            raise StaleBatchError(
+                f"new rows of batch {stale} arrived after batch {applied} was committed; set stale rows aside to go "
+                "on, and leave the newest batch open if a run can end while it is still being written"
+            )
         if stale:
-            if not self.job.set_aside_stale:
-                raise StaleBatchError(f"batch {stale} arrived after batch {applied} was committed")
-            _log.warning("setting aside batches from %s on, which arrived after batch %s", stale, applied)
-            commit.append("stale", arrived.where(is_stale))
-            arrived = arrived.where(~is_stale)
-        if applied and first == applied:
-            _log.warning("batch %s arrived again after it was committed, and is taken as a replay", applied)
-
-        rows = arrived.union(held)
-        if holding:
-            is_open = self.position.isNotNull() & ~(self.position < _literal(open_from)).eqNullSafe(True)
-            if last:
-                commit.replace(_HELD, rows.where(is_open))
-            else:  # nothing is released, so what is already held need not be written again
-                commit.append(_HELD, arrived.where(is_open))
-            rows = rows.where(~is_open)
-        else:
-            commit.drop(_HELD)
-
-        if last is None:
-            self.step(commit, Batches(rows, None, None, None, final))
-            return
-        commit.marks[_APPLIED] = max(last, applied or last)
-        replayed = first[0] if applied and first[0] == applied[0] else None
-        self.step(commit, Batches(rows, first[0], last[0], replayed, final))
+            _log.warning("setting aside rows from batch %s on, which arrived after batch %s", stale, applied)
+            commit.append("stale", old)
 
     def _is_stale(self, applied: list[int] | None) -> Column:
-        if applied is None or self.replays is Replays.ANY:
+        if applied is None:
             return F.lit(False)
         bound = _literal(applied)
         return (self.position < bound if self.replays is Replays.NEWEST else self.position <= bound).eqNullSafe(True)
@@ -150,24 +222,40 @@ def commit_batches(
     order: Sequence[str] = BY_TXID,
     replays: Replays = Replays.NONE,
     sources: Sequence[Column] = (),
+    rereads: bool = False,
 ) -> JobStore:
     """Give `step` the stream's batches whole and in `order`, and commit its writes exactly once.
 
-    If the stream is a union, `sources` has a condition that tells the rows of each part, and a batch is complete
-    once every part has moved past it. A batch that comes too late for `replays` raises `StaleBatchError`, unless
-    the job sets such batches aside.
+    If the stream is a union, `sources` has a condition that tells the rows of each part that has not ended, and a
+    batch is complete only once all of those have moved past it. Rows that come too late for `replays` raise
+    `StaleBatchError`, unless the job sets them aside. For a step that `rereads` its rows, they are kept on the
+    executors while it runs, since Spark would read all columns of a micro-batch again each time.
     """
-    sequencer = _Sequencer(job, step, order, replays, sources or [F.lit(True)])
-    ends = not job.leave_open and not job.interval
-    # A first run without a file limit gets all input in one micro-batch, so nothing remains to be closed.
-    one_pass = ends and job.whole_batches and not job.files_per_trigger and not files.exists(job.spark, job.checkpoint)
-    store = commit_each(job, stream, lambda commit, rows: sequencer.advance(commit, rows, one_pass))
-    if ends and not one_pass:
-        with store.commit() as commit:
-            sequencer.advance(commit, empty_frame(job.spark, stream.schema), True)
-    return store
-
-
-def applied_txid(commit: Commit) -> int | None:
-    """The number of the newest batch that is applied once `commit` is published."""
-    return commit.marks.get(_APPLIED, [None])[0]
+    sequencer = _Sequencer(job, stream.schema, step, order, replays, sources or [F.lit(True)], rereads)
+    holding = bool(sources) or not job.whole_batches
+    is_new = not files.exists(job.spark, job.checkpoint)
+    marks = {} if is_new else job.store().marks
+    if _SLICED in marks:
+        sequencer.release(job.store(), holding, final=False)
+
+    def run(holding: bool, final: bool = False) -> JobStore:
+        return commit_each(job, stream, lambda commit, rows: sequencer.advance(commit, rows, holding, final))
+
+    if (job.is_paced and not job.feeds) or (_GATHERED in marks and _SLICED not in marks):
+        store = commit_each(replace(job, interval=None), stream, sequencer.gather)
+    elif job.ended and is_new and not job.feeds:
+        return run(holding=False, final=True)  # all input comes in one micro-batch
+    elif job.interval:
+        return run(holding)
+    else:
+        store = run(holding)
+
+    stays_open = holding and not job.ended and bool(job.leave_open or job.interval or sources)
+    if job.ended or _GATHERED in store.marks or (_HELD in store and not stays_open):
+        sequencer.release(store, stays_open, job.ended)
+    return run(holding) if job.interval else store
+
+
+def applied_txid(state: Commit | JobStore) -> int | None:
+    """The number of the newest batch that is applied in a store, or will be once a commit is published."""
+    return state.marks.get(_APPLIED, [None])[0]

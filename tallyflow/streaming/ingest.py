@@ -4,16 +4,24 @@ from __future__ import annotations
 
 import json
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
-from tallyflow.sources.custom import Source, stream_source
+from tallyflow import files
+from tallyflow.sources.custom import Source, SplitJournal
+from tallyflow.streaming.feeds import SPLIT_JOURNAL, source_feed
 from tallyflow.streaming.job import Job
 
 
+def _processed_splits(query: StreamingQuery) -> int:
+    return json.loads(query.lastProgress.json)["sources"][0]["endOffset"]["splits"] if query.lastProgress else 0
+
+
 def ingest(job: Job, source: Source, name: str, splits_per_batch: int | None = None) -> DataFrame:
     """Append every row of a source exactly once to `<output>/<name>`, and return that folder's rows."""
     path = job.output_path(name)
-    stream = stream_source(job.spark, source, job.output_path("_offered_splits"), splits_per_batch)
+    stream = source_feed(job, source, splits_per_batch).stream
     writer = stream.writeStream.format("parquet").option("checkpointLocation", job.checkpoint)
     # Python sources cannot take part in an available-now trigger, so the query runs until it falls idle.
     query = writer.trigger(processingTime=job.interval or "0 seconds").start(path)
@@ -22,10 +30,15 @@ def ingest(job: Job, source: Source, name: str, splits_per_batch: int | None = N
             query.awaitTermination()
         else:
             query.processAllAvailable()
+    except StreamingQueryException:
+        journal = SplitJournal(files.to_uri(job.spark, job.output_path(SPLIT_JOURNAL)))
+        journal.catch_up()
+        if hasattr(source, "fail") and len(journal.splits) > _processed_splits(query):
+            source.fail(journal.newest)
+        raise
     finally:
         query.stop()
-    if query.lastProgress:
+    if processed := _processed_splits(query):
         # Spark acknowledges a batch only when it starts the next, which leaves out the last one.
-        progress = json.loads(query.lastProgress.json)
-        source.acknowledge(progress["sources"][0]["endOffset"]["splits"])
+        source.acknowledge(processed)
     return job.spark.read.schema(source.schema).parquet(path)

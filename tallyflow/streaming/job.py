@@ -7,10 +7,28 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyflow import files
 from tallyflow.session import scratch_folder
 from tallyflow.sources.tables import SCHEMAS, read_files, stream_files, table_path
 from tallyflow.streaming.store import JobStore
 
+# A backfill commits after about this many files of each input, so that a failed run keeps what it has done.
+BACKFILL_FILES = 10_000
+
+
+@dataclass(frozen=True)
+class Feed:
+    """A streaming source that takes the place of a table's files. `tallyflow.streaming.feeds` makes some.
+
+    It is read until it has nothing new or, if it has a `length`, has served that many micro-batches.
+    """
+
+    stream: DataFrame
+    length: int | None = None
+
+    def is_used_up(self, micro_batches: int) -> bool:
+        return self.length is not None and micro_batches >= self.length
+
 
 @dataclass(frozen=True)
 class Job:
@@ -20,34 +38,52 @@ class Job:
         input: Folder that holds each input table as `<name>.parquet`, a file or a folder of files.
         output: Folder for this job's tables and read positions, on storage that all executors share.
         tables: Paths of input tables that lie elsewhere, by table name.
+        feeds: Sources to stream in place of a table's files, by table name.
         files_per_trigger: Most files of each input in one micro-batch. By default, all that are there.
+        paces: The same for single inputs, by table name.
         interval: Keep running and look for new input this often, such as "10 seconds". By default the job
             ends when it has read all input.
-        whole_batches: A promise that the rows of a batch always arrive in one micro-batch. Without it, jobs
-            that work in batch order hold the newest batch back until a later one shows that it is complete.
-        leave_open: More of the newest batch may follow, so it stays held back when the input runs out.
-        set_aside_stale: Write batches that arrive after their turn to the table `stale` instead of failing.
+        whole_batches: A promise that the rows of a batch always arrive together. Without it, jobs that work in
+            batch order hold the newest batch back until a later one arrives or the input runs out.
+        leave_open: More of the newest batch may follow, so it stays held back when the input runs out. Without
+            this, such rows are stale.
+        ended: No more input will come. Only then are requests for future batches answered, and batches joined
+            that one side has not passed.
+        set_aside_stale: Write rows that arrive after their batch's turn to the table `stale` instead of failing.
     """
 
     spark: SparkSession
     input: str
     output: str
     tables: Mapping[str, str] = field(default_factory=dict)
+    feeds: Mapping[str, Feed] = field(default_factory=dict)
     files_per_trigger: int | None = None
+    paces: Mapping[str, int] = field(default_factory=dict)
     interval: str | None = None
     whole_batches: bool = False
     leave_open: bool = False
+    ended: bool = False
     set_aside_stale: bool = False
 
+    def __post_init__(self) -> None:
+        if self.ended and (self.leave_open or self.interval):
+            raise ValueError("a stream that has ended can neither be left open nor be looked at again")
+
     @classmethod
     def backfill(cls, spark: SparkSession, data_dir: str) -> Job:
-        """One pass over input that is already complete, into a scratch folder."""
-        return cls(spark, data_dir, scratch_folder(spark), whole_batches=True)
+        """A run over input that is already complete, into a scratch folder."""
+        pace = BACKFILL_FILES if files.count_files(spark, data_dir) > BACKFILL_FILES else None
+        return cls(spark, data_dir, scratch_folder(spark), files_per_trigger=pace, whole_batches=True, ended=True)
 
     @property
     def checkpoint(self) -> str:
         return self.output_path("_checkpoint")
 
+    @property
+    def is_paced(self) -> bool:
+        """Whether a micro-batch may leave files behind that are already there."""
+        return bool(self.files_per_trigger or self.paces)
+
     def input_path(self, name: str) -> str:
         return self.tables.get(name) or table_path(self.input, name)
 
@@ -58,7 +94,10 @@ class Job:
         return read_files(self.spark, self.input_path(name), SCHEMAS[name])
 
     def stream(self, name: str) -> DataFrame:
-        return stream_files(self.spark, self.input_path(name), SCHEMAS[name], self.files_per_trigger)
+        if name in self.feeds:
+            return self.feeds[name].stream
+        pace = self.paces.get(name, self.files_per_trigger)
+        return stream_files(self.spark, self.input_path(name), SCHEMAS[name], pace)
 
     def store(self) -> JobStore:
         """The job's tables as of their newest commit."""

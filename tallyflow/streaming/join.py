@@ -2,40 +2,54 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.operators.joins import join_within_batches
-from tallyflow.operators.sizing import cached
 from tallyflow.streaming.batches import Batches, commit_batches
 from tallyflow.streaming.job import Job
 from tallyflow.streaming.store import Commit
 
 
-def join_streams(
-    job: Job,
-    left: DataFrame,
-    left_keys: Sequence[str],
-    right: DataFrame,
-    right_keys: Sequence[str],
-    output: Sequence[str],
-) -> DataFrame:
+@dataclass(frozen=True)
+class Side:
+    """One stream of a join.
+
+    Attributes:
+        keys: The fields to join on.
+        prepare: Turns the rows of whole batches into the rows to join, for instance by aggregating them.
+        ended: No more input will come from this side, so the other need not wait for it.
+    """
+
+    stream: DataFrame
+    keys: Sequence[str]
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ended: bool = False
+
+
+def join_streams(job: Job, left: Side, right: Side, output: Sequence[str | None]) -> DataFrame:
     """`join_within_batches` for two streams, appended to the table `joined`.
 
     Spark's stream-stream join would keep rows around for partners in later micro-batches. Here both sides run
-    as one stream. A batch is joined when both sides have moved past it, and nothing of it is kept after that.
+    as one stream. A batch is joined when each side has moved past it or has ended, and nothing of it is kept
+    after that.
     """
-    is_left = F.col("left").isNotNull()
+    sides = {"left": left, "right": right}
 
-    def tagged(rows: DataFrame, side: str) -> DataFrame:
-        return rows.select("txid", F.struct(*rows.drop("txid").columns).alias(side))
+    def tagged(name: str) -> DataFrame:
+        stream = sides[name].stream
+        return stream.select("txid", F.struct(*stream.drop("txid").columns).alias(name))
 
     def step(commit: Commit, batches: Batches) -> None:
-        with cached(batches.rows) as rows:  # or every look at one side would read both inputs again
-            lefts, rights = rows.where(is_left).select("txid", "left.*"), rows.where(~is_left).select("txid", "right.*")
-            commit.append("joined", join_within_batches(lefts, left_keys, rights, right_keys, output))
-
-    both = tagged(left, "left").unionByName(tagged(right, "right"), allowMissingColumns=True)
-    return commit_batches(job, both, step, sources=[is_left, ~is_left]).read("joined")
+        lefts, rights = (
+            side.prepare(batches.rows.where(F.col(name).isNotNull()).select("txid", f"{name}.*"))
+            for name, side in sides.items()
+        )
+        commit.append("joined", join_within_batches(lefts, left.keys, rights, right.keys, output))
+
+    both = tagged("left").unionByName(tagged("right"), allowMissingColumns=True)
+    running = [F.col(name).isNotNull() for name, side in sides.items() if not side.ended]
+    return commit_batches(job, both, step, sources=running, rereads=True).read("joined")

@@ -76,7 +76,7 @@ def persist_batches(job: Job, stream: DataFrame, writer: PartitionWriter) -> Job
         if has_rows:
             writer.commit(batches.first_txid, batches.last_txid)
 
-    return commit_batches(job, stream, step, BY_DELIVERY, Replays.NEWEST)
+    return commit_batches(job, stream, step, BY_DELIVERY, Replays.EXACT)
 
 
 def committed_receipts(store: JobStore) -> DataFrame:

@@ -27,6 +27,7 @@ _STATE_DEFAULTS = {
 
 _EPOCH = "epoch"
 _FOLDER = "folder"
+_STAGED = "staged_files"
 
 Step = Callable[[Commit, DataFrame], object]
 
@@ -34,27 +35,49 @@ Step = Callable[[Commit, DataFrame], object]
 def run_stream(job: Job, writer: DataStreamWriter, checkpoint: str | None = None) -> None:
     """Run a streaming write at the job's pace, until the input is used up or the query is stopped."""
     trigger = {"processingTime": job.interval} if job.interval else {"availableNow": True}
-    with defaults(job.spark, _STATE_DEFAULTS):
-        query = writer.option("checkpointLocation", checkpoint or job.checkpoint).trigger(**trigger).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    checkpoint = checkpoint or job.checkpoint
+    # A feed gives one micro-batch to each available-now run.
+    while True:
+        with defaults(job.spark, _STATE_DEFAULTS):
+            query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+        if job.interval or not job.feeds:
+            return
+        served = [progress["batchId"] for progress in query.recentProgress if "addBatch" in progress["durationMs"]]
+        if not served or all(feed.is_used_up(served[-1] + 1) for feed in job.feeds.values()):
+            return
 
 
-def append_to_folder(
-    job: Job, stream: DataFrame, name: str, folder_per: str | None = None, checkpoint: str | None = None
-) -> DataFrame:
-    """Append a stream to `<output>/<name>` through Spark's file sink, and return that folder's rows.
+def append_to_folder(job: Job, stream: DataFrame, name: str, checkpoint: str | None = None) -> DataFrame:
+    """Append a stream to `<output>/<name>` through Spark's file sink, and return that folder's rows."""
+    path = job.output_path(name)
+    run_stream(job, stream.writeStream.format("parquet").option("path", path), checkpoint)
+    return job.spark.read.schema(stream.schema).parquet(path)
+
 
-    With `folder_per`, each value of that column gets a subfolder that can be read by itself.
+def append_to_folders(job: Job, stream: DataFrame, name: str, folder_per: str) -> DataFrame:
+    """Append a stream to a subfolder of `<output>/<name>` for each value of a column, and return all their rows.
+
+    Spark's file sink lists its committed files at the top only, so a subfolder would show leftovers too. Here files
+    are written elsewhere and moved in once they are committed. Any reader can thus take a subfolder by itself.
     """
-    path = job.output_path(name)
-    if folder_per:
-        stream = stream.withColumn(_FOLDER, folder_name(F.col(folder_per)))
-    writer = stream.writeStream.format("parquet").option("path", path)
-    run_stream(job, writer.partitionBy(_FOLDER) if folder_per else writer, checkpoint)
-    return job.spark.read.schema(stream.schema).parquet(path).drop(_FOLDER)
+    path, placed = job.output_path(name), stream.withColumn(_FOLDER, folder_name(F.col(folder_per)))
+
+    def publish(store: JobStore) -> None:
+        if _STAGED in store.marks:
+            files.move_in(job.spark, job.output_path(store.marks[_STAGED]), path)
+
+    def step(commit: Commit, rows: DataFrame) -> None:
+        commit.marks[_STAGED] = f"_staged/{commit.tag}"
+        rows.write.partitionBy(_FOLDER).parquet(commit.claim(commit.marks[_STAGED]))
+        commit.then(lambda: publish(commit.store))
+
+    publish(job.store())
+    commit_each(job, placed, step)
+    return job.spark.read.schema(placed.schema).parquet(path).drop(_FOLDER)
 
 
 def _once_per_epoch(store: JobStore, step: Step) -> Callable[[DataFrame, int], None]:

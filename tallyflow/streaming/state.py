@@ -9,6 +9,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyflow.functions.chance import row_hash
 from tallyflow.operators import state
 from tallyflow.operators.aggregates import Combiner, combine_groups, total
 from tallyflow.operators.folds import KeyedFunction, emitted_rows, final_states, run_keyed
@@ -33,6 +34,11 @@ def plain_totals(job: Job, deltas: DataFrame, keys: Sequence[str]) -> DataFrame:
     return commit_each(job, amounts, lambda commit, rows: merge_into(commit, STATE, rows, keys, add_up)).read(STATE)
 
 
+def _amounts(deltas: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The fields that totals need, and a hash of the others, which tells a replay from further rows of a delivery."""
+    return deltas.select(*keys, *BY_DELIVERY, "amount", row_hash(deltas).alias("_row"))
+
+
 def transactional_totals(job: Job, deltas: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add up `amount` per key, counting the first delivery of each batch that holds the key."""
     schema = state.state_schema(deltas, keys, state.TRANSACTIONAL_FIELDS)
@@ -42,8 +48,8 @@ def transactional_totals(job: Job, deltas: DataFrame, keys: Sequence[str]) -> Da
         stored = commit.store.read_for(STATE, sums, schema)
         commit.upsert(STATE, state.merge_transactional(stored, sums, keys, batches.are_many), keys)
 
-    stream = deltas.select(*keys, *BY_DELIVERY, "amount")
-    return commit_batches(job, stream, step, BY_DELIVERY, Replays.NEWEST).read(STATE)
+    stream = _amounts(deltas, keys)
+    return commit_batches(job, stream, step, BY_DELIVERY, Replays.EXACT).read(STATE)
 
 
 def upsert_opaque(
@@ -65,12 +71,15 @@ def opaque_totals(job: Job, deltas: DataFrame, keys: Sequence[str]) -> DataFrame
         sums = state.batch_sums(state.final_attempts(batches.rows), keys)
         upsert_opaque(commit, sums, keys, batches.last_txid, batches.replayed_txid)
 
-    stream = deltas.select(*keys, *BY_DELIVERY, "amount")
-    return state.opaque_totals(commit_batches(job, stream, step, BY_DELIVERY, Replays.NEWEST).read(STATE))
+    stream = _amounts(deltas, keys)
+    return state.opaque_totals(commit_batches(job, stream, step, BY_DELIVERY, Replays.EXACT).read(STATE))
 
 
 def combine_stream(job: Job, stream: DataFrame, keys: Sequence[str], combiner: Combiner, name: str) -> DataFrame:
-    """Keep a caller's mergeable aggregate per key, as the column `name`. Rows may come in any order."""
+    """Keep a caller's mergeable aggregate per key, as the column `name`.
+
+    Rows may come in any order, and every row counts. For batches that may be replayed, use `aggregate_into_store`.
+    """
     over_values = replace(combiner, value=F.col(name))
 
     def step(commit: Commit, rows: DataFrame) -> None:
@@ -102,7 +111,7 @@ def fold_stream(
         result = _continue_keyed(commit, batches.rows, keys, order, function)
         commit.upsert(STATE, final_states(result, keys), keys)
 
-    return commit_batches(job, _fields_for(stream, keys, order, function), step).read(STATE)
+    return commit_batches(job, _fields_for(stream, keys, order, function), step, rereads=True).read(STATE)
 
 
 def emit_from_stream(
@@ -115,4 +124,4 @@ def emit_from_stream(
         commit.upsert(STATE, final_states(result, keys), keys)
         commit.append(EMITTED, emitted_rows(result, keys).drop("emit_no"))
 
-    return commit_batches(job, _fields_for(stream, keys, order, function), step).read(EMITTED)
+    return commit_batches(job, _fields_for(stream, keys, order, function), step, rereads=True).read(EMITTED)

@@ -21,7 +21,7 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -35,6 +35,9 @@ _log = logging.getLogger(__name__)
 
 _TAG = "commit_tag"
 
+# In a keyed table that has this column, a row in which it is true removes its key. Readers never see the column.
+DELETED = "_deleted"
+
 # A keyed table is rewritten as one part once it has this many, which bounds the work of reading it.
 MAX_KEYED_PARTS = 12
 
@@ -97,11 +100,20 @@ class JobStore:
             return rows if matching is None else with_keys_in(rows, matching, table.keys_in(matching))
 
         if not table.keys or not later:
-            return parts(table.tags).drop(_TAG)
-        # The first part is the large one. It is only filtered, while the later ones are resolved by key.
-        changes = parts(later)
-        newest = latest_per_key(changes, table.keys, [_TAG]) if len(later) > 1 else changes
-        return without_keys_in(parts([first]), changes, table.keys).union(newest).drop(_TAG)
+            current = parts(table.tags)
+        else:
+            # The first part is the large one. It is only filtered, while the later ones are resolved by key.
+            changes = parts(later)
+            newest = latest_per_key(changes, table.keys, [_TAG]) if len(later) > 1 else changes
+            current = without_keys_in(parts([first]), changes, table.keys).union(newest)
+        if any(field["name"] == DELETED for field in table.schema["fields"]):
+            current = current.where(~F.col(DELETED))
+        return current.drop(_TAG, DELETED)
+
+    def read_newest(self, name: str) -> DataFrame:
+        """The rows that the last write to a table added."""
+        table = self.tables[name]
+        return self.read_parts(name, table.tags[-1:], StructType.fromJson(table.schema)).drop(_TAG)
 
     def read_for(self, name: str, batch: DataFrame, if_missing: Schema | None = None) -> DataFrame:
         """A keyed table, to be joined to `batch`. A small batch sifts a large table, so that the rest never moves."""
@@ -186,6 +198,15 @@ class Commit:
         """Add rows to a table, in one subfolder per value of the columns `folders_by`."""
         return self._write(name, rows, (), folders_by, self._stored_tags(name, rows))
 
+    def append_split(self, names: Sequence[str], rows: DataFrame, table: Column) -> None:
+        """In one write, add each row to the `table` that it names, which must be one of `names`."""
+        kept_tags = {name: self._stored_tags(name, rows) for name in names}
+        staged = self.claim(f"_split/{self.tag}-{names[0]}")
+        rows.withColumn("_table", table).write.partitionBy("_table").parquet(staged)
+        for name in names:
+            files.publish_folder(self.store.spark, f"{staged}/_table={name}", self.claim(f"{name}/{_TAG}={self.tag}"))
+            self.tables[name] = Table(rows.schema.jsonValue(), [], [*kept_tags[name], self.tag])
+
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add rows, one per key, that take the place of stored rows with the same key."""
         return self._write(name, rows, keys, (), self._stored_tags(name, rows))
@@ -200,6 +221,11 @@ class Commit:
         """Write an intermediate result that several writes of this commit need."""
         return self.replace(f"_{name}", rows)
 
+    def claim(self, name: str) -> str:
+        """The path of a new folder in the output. Unless a table lists it, it is removed some commits later."""
+        self.parts.append(files.OwnPath(self.store.spark, f"{self.store.root}/{name}"))
+        return self.parts[-1].path
+
     def drop(self, name: str) -> None:
         """Stop listing a table, if there is one."""
         self.tables.pop(name, None)

@@ -11,8 +11,8 @@ from pyspark.errors import StreamingQueryException
 
 from tallyflow.jobs.totals import word_totals
 from tallyflow.streaming.batches import BY_DELIVERY, Replays, commit_batches
-from tallyflow.streaming.join import join_streams
-from tests.support import add_file, rows_of, sentence
+from tallyflow.streaming.join import Side, join_streams
+from tests.support import add_file, rows_of, sentence, stopped_before_commit
 
 
 def _arrive(job, *deliveries):
@@ -31,11 +31,22 @@ def _steps(job, replays=Replays.NONE):
     return seen
 
 
-def test_a_batch_that_spans_micro_batches_is_applied_whole(job):
-    for piece in ([(1, 1), (3, 1)], [(3, 1)], [(2, 1)], [(3, 1), (4, 1)]):
+def test_bounded_triggers_apply_whole_batches_in_rising_slices_whatever_the_file_order(job):
+    for piece in ([(3, 1), (4, 1)], [(3, 1)], [(2, 1)], [(1, 1), (3, 1)]):
         _arrive(job, *piece)
     steps = _steps(replace(job, files_per_trigger=1))
-    assert [rows for rows, _ in steps] == [[(1, 1)], [(2, 1)], [(3, 1)] * 3, [(4, 1)]]
+    assert [rows for rows, _ in steps] == [[(1, 1), (2, 1)], [(3, 1)] * 3, [(4, 1)]]
+
+
+def test_a_stop_between_slices_keeps_those_before_it(job):
+    job = replace(job, files_per_trigger=1)
+    for txid in (3, 1, 2):
+        _arrive(job, (txid, 1))
+    with stopped_before_commit(job, after=4):
+        word_totals(job)
+    assert rows_of(job.store().read("state").select("total", "txid")) == [(1, 1)]
+    _arrive(job, (3, 1))
+    assert rows_of(word_totals(job)) == [("w", 4, 2, 3)]
 
 
 def test_an_open_batch_waits_across_runs(job):
@@ -47,10 +58,11 @@ def test_an_open_batch_waits_across_runs(job):
 
 
 def test_a_replay_of_the_newest_batch_is_announced(job):
-    job = replace(job, whole_batches=True, files_per_trigger=1)
+    job = replace(job, whole_batches=True)
     _arrive(job, (1, 1), (2, 1))
+    assert _steps(job) == [([(1, 1), (2, 1)], None)]
     _arrive(job, (2, 2), (3, 1))
-    assert _steps(job, Replays.NEWEST) == [([(1, 1), (2, 1)], None), ([(2, 2), (3, 1)], 2)]
+    assert _steps(job) == [([(2, 2), (3, 1)], 2)]
 
 
 @pytest.mark.parametrize(
@@ -75,19 +87,20 @@ def test_a_job_without_any_input_yet_has_empty_tables(job):
 
 
 def test_a_join_waits_for_the_side_that_is_behind(job):
-    def joined(**pace):
-        left = job.stream("word_deltas").select("txid", "word")
-        right = job.stream("sentences").select("txid", "sentence", "sentence_id")
-        return rows_of(join_streams(replace(job, **pace), left, ["word"], right, ["sentence"], ["word", "id"]))
+    def joined(right_ended=False, **pace):
+        left = Side(job.stream("word_deltas").select("txid", "word"), ["word"])
+        right = Side(job.stream("sentences").select("txid", "sentence", "sentence_id"), ["sentence"], ended=right_ended)
+        return rows_of(join_streams(replace(job, **pace), left, right, ["word", "id"]))
 
     _arrive(job, (1, 1), (2, 1), (3, 1))
     add_file(job.input, "sentences", [])
-    assert joined(leave_open=True) == []
+    assert joined() == []
     add_file(job.input, "sentences", [sentence(10, "w", txid=1), sentence(20, "w", txid=2)])
-    assert joined(leave_open=True) == [(1, "w", 10)]
+    assert joined() == [(1, "w", 10)]
     assert rows_of(job.store().read("_held").select("txid").distinct()) == [(2,), (3,)]
-    add_file(job.input, "sentences", [sentence(21, "w", txid=2)])
-    assert joined() == [(1, "w", 10), (2, "w", 20), (2, "w", 21)]
+    add_file(job.input, "sentences", [sentence(21, "w", txid=2), sentence(30, "w", txid=3)])
+    assert joined(right_ended=True) == [(1, "w", 10), (2, "w", 20), (2, "w", 21)]
+    assert joined(ended=True)[3:] == [(3, "w", 30)]
     assert "_held" not in job.store()
 
 

@@ -1,9 +1,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tallyflow.jobs import delivery
 from tallyflow.operators.delivery import settle
+from tallyflow.streaming.resending import ResendingSource, send_with_retries
 from tests.support import add_file, at_hour, frame, rows_of, stopped_before_commit
 
 # Each message's outcomes from attempt 1 on: y succeeded, n failed, and a dot was never reported.
@@ -71,3 +73,31 @@ def test_an_error_fails_its_row_and_finished_passes_are_not_repeated(spark, job,
     assert result[0][:3] == (0, 3, "dead") and "ZeroDivisionError" in result[0][3]
     assert result[1:] == [*((n, n, "delivered", None) for n in (1, 2, 3)), (4, 3, "dead", None)]
     assert (tmp_path / "calls-1").read_text() == "x" * 5
+
+
+def test_a_source_keeps_its_failure_counts_across_a_stop_and_takes_up_new_messages(job):
+    told = set()
+
+    def run():
+        source = ResendingSource(job.stream("tracked_messages"), "msg_id", 3, lambda news: told.update(rows_of(news)))
+        return send_with_retries(job, source, ["msg_id"], lambda attempt, msg_id: 1 / msg_id and attempt >= msg_id)
+
+    _track(job, 0, 1, 3)
+    with stopped_before_commit(job, after=1):
+        run()
+    _track(job, 1, 2)
+    actions = {0: "resend resend give_up", 1: "done", 2: "resend done", 3: "resend resend done"}
+    expected = [
+        (msg_id, attempt, "ack" if action == "done" else "fail", action)
+        for msg_id, history in actions.items()
+        for attempt, action in enumerate(history.split(), 1)
+    ]
+    assert rows_of(run().select("msg_id", "attempt", "notice", "action")) == sorted(told) == expected
+    assert rows_of(job.store().read("given_up").select("msg_id", "failures")) == [(0, 3)]
+
+
+def test_a_failure_of_a_message_that_was_not_sent_is_an_error(spark, job):
+    sent = frame(spark, [(1, 1)], "msg_id bigint, attempt int")
+    notices = frame(spark, [(1, "ack"), (7, "fail")], "msg_id bigint, notice string")
+    with pytest.raises(PySparkException, match="unknown message 7"), job.store().commit() as commit:
+        ResendingSource(sent, "msg_id").tell(commit, sent, notices)

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyflow.jobs import hash_store, wide_column
+from tallyflow.jobs.totals import aggregate_in_store
 from tallyflow.sources import stores
 from tests.odd_rows import int64
 from tests.support import add_file, frame, rows_of, sentence, settings, stopped_before_commit
@@ -52,7 +53,7 @@ def test_a_folder_store_keeps_the_last_write_and_its_sharding(spark, job):
 
 
 def test_service_counts_are_exact_after_a_half_written_batch_and_a_stop(spark, job):
-    address = job.output_path("service")
+    address = "folder:" + job.output_path("service")
     # The first word was reached by an earlier run of batch 1; the last entry is made up to be cut off.
     left_over = [("a", b"[1,10]"), ("b", b"[0,20]"), ("c", b"[0,3")]
     stores.put_all(stores.open_store(spark, address, "wc"), frame(spark, left_over, ENTRIES))
@@ -65,7 +66,7 @@ def test_service_counts_are_exact_after_a_half_written_batch_and_a_stop(spark, j
 
 
 def test_committed_cells_are_sent_after_a_stop(spark, job):
-    address = job.output_path("service")
+    address = "folder:" + job.output_path("service")
     add_file(job.input, "word_deltas", [(1, 1, 1, "a", None), (2, 2, 1, "a", 7)])
     with mock.patch.object(stores, "put_all", side_effect=OSError("down")), pytest.raises(StreamingQueryException):
         wide_column.write_and_look_up_in_service(job, address=address)
@@ -95,3 +96,31 @@ def test_hbase_is_written_durably_and_read_by_column(spark):
     table.batch.assert_called_once_with(wal=True)
     table.batch.return_value.__enter__.return_value.put.assert_called_once_with(b"a", {b"cf:count": b"1"})
     table.rows.assert_called_once_with([b"a", b"b"], columns=[b"cf:count"])
+
+
+@pytest.mark.parametrize("address", ["cache.invalid:6379", "reddis://cache.invalid", "/some/folder", ""])
+def test_an_address_of_no_known_kind_is_not_taken_for_a_folder(spark, address):
+    with pytest.raises(ValueError, match="starts with redis://"):
+        stores.open_store(spark, address, "wc")
+
+
+def test_an_opaque_aggregate_in_a_store_survives_a_stop_and_a_replay_that_differs(spark, job):
+    add_file(job.input, "word_deltas", [(1, 1, 1, "old", 2), (2, 2, 1, "old", 9), (3, 2, 1, "new", 5)])
+    assert rows_of(aggregate_in_store(job).select("word", "value.*")) == [("new", 1, 5), ("old", 2, 9)]
+    add_file(job.input, "word_deltas", [(4, 2, 2, "other", None)])
+    with mock.patch.object(stores, "put_all", side_effect=[None, OSError("down")]):
+        with pytest.raises(StreamingQueryException):
+            aggregate_in_store(job)
+    entries = aggregate_in_store(job).select("word", "txid", "value.*", "previous.count")
+    assert sorted(entries.collect()) == [("old", 1, 1, 2, 0), ("other", 2, 1, None, 0)]
+    assert _fetch(spark, stores.FolderStore.at(spark, job.output_path("store")), "new", "old") == [
+        ("new", b"null"),
+        ("old", b'{"txid":1,"value":{"count":1,"peak":2},"previous":{"count":0}}'),
+    ]
+
+
+def test_a_transactional_aggregate_with_several_key_fields_skips_what_a_key_has_seen(job):
+    for delivery in ([(1, 1, 1, "a", 2)], [(1, 1, 2, "a", 2), (2, 1, 2, "a", 2), (3, 1, 2, "a", 3)]):
+        add_file(job.input, "word_deltas", delivery)
+        entries = aggregate_in_store(job, level="transactional", keys=["word", "amount"])
+    assert rows_of(entries.select("word", "amount", "value.count")) == [("a", 2, 1), ("a", 3, 1)]

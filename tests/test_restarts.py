@@ -24,6 +24,7 @@ IN_BATCH_ORDER = [
     (words, "persistent_aggregate", ["sentences"]),
     (words, "live_word_query_job", ["sentences", "word_requests"]),
     (streams, "batch_join", ["stream_tuples"]),
+    (streams, "batch_join_out_of_step", ["sentences", "word_deltas"]),
     (streams, "dedup_replays", ["sentences"]),
     (streams, "late_sentence_routing", ["sentences"]),
     (aggregates, "reducer_aggregate", ["stream_tuples"]),
@@ -86,15 +87,26 @@ def _run_in_pieces(job, module, name, streamed, ordered):
         with stopped_before_commit(job):
             run(leave_open=True)
     arrive(2)
-    assert_matches_sql(run(), getattr(module, f"{name.upper()}_SQL"), job.input)
+    assert_matches_sql(run(ended=True), getattr(module, f"{name.upper()}_SQL"), job.input)
+
+
+def _run_shuffled(job, module, name, streamed):
+    for table, rows in odd_tables(seed=3).items():
+        random.Random(1).shuffle(rows)
+        pieces = PIECES if table in streamed else 1
+        for piece in range(pieces):
+            add_file(job.input, table, rows[piece::pieces])
+    _jobs[job.input] = replace(job, files_per_trigger=1, ended=True)
+    assert_matches_sql(getattr(module, name)(job.spark, job.input), getattr(module, f"{name.upper()}_SQL"), job.input)
 
 
 @pytest.fixture(scope="module")
 def runs(request, spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("restarts")
 
-    def run(name, **case):
-        _run_in_pieces(Job(spark, str(folder / name / "in put"), str(folder / name / "out put")), name=name, **case)
+    def run(name, feed=_run_in_pieces, **case):
+        own = folder / feed.__name__.strip("_") / name
+        feed(Job(spark, str(own / "in put"), str(own / "out put")), name=name, **case)
 
     with mock.patch.object(Job, "backfill", lambda _, data_dir: _jobs[data_dir]):
         yield from side_by_side(request, run)
@@ -106,3 +118,10 @@ def runs(request, spark, tmp_path_factory):
 )
 def test_cuts_and_stops_do_not_change_the_result(request, runs, module, name, streamed, ordered):
     runs[request.node.name].result()
+
+
+@pytest.mark.parametrize(
+    ("module", "name", "streamed", "feed"), [pytest.param(*case, _run_shuffled, id=case[1]) for case in IN_BATCH_ORDER]
+)
+def test_files_in_no_order_give_the_same_result_one_at_a_time(request, runs, module, name, streamed, feed):
+    runs[request.node.name].result()

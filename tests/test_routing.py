@@ -3,12 +3,18 @@ from __future__ import annotations
 import math
 from collections import Counter
 from dataclasses import replace
+from unittest import mock
 
+import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.ml import PipelineModel
 
-from tallyflow.jobs import routing
+from tallyflow import files
+from tallyflow.jobs import routing, topics
+from tallyflow.operators.classify import train_router
 from tallyflow.plans import streams
-from tests.support import add_file, at_hour, rows_of, run_sql, sentence, subfolders
+from tests.support import add_file, at_hour, rows_of, run_sql, sentence, stopped_before_commit, subfolders
 
 
 def test_each_stream_can_be_read_by_itself(spark, job):
@@ -19,6 +25,24 @@ def test_each_stream_can_be_read_by_itself(spark, job):
         assert rows_of(alone.select("stream_id", "sentence_id")) == [(stream, sentence_id)]
 
 
+@pytest.mark.parametrize(
+    ("run", "folder"),
+    [(routing.route_by_channel, "streams/folder=news"), (topics.publish_sentences, "topics/folder=lines-news")],
+)
+def test_a_folder_read_by_itself_is_exact_after_stops_on_both_sides_of_the_commit(spark, job, run, folder):
+    add_file(job.input, "sentences", [sentence(1, "a", channel="news"), sentence(2, "b")])
+    run(job)
+    add_file(job.input, "sentences", [sentence(3, "c", channel="news")])
+    with stopped_before_commit(job):
+        run(job)
+    assert spark.read.parquet(job.output_path(folder)).count() == 1
+    with mock.patch.object(files, "move_in", side_effect=[None, OSError("stopped")]):
+        with pytest.raises(StreamingQueryException, match="stopped"):
+            run(job)
+    assert run(job).count() == 3
+    assert spark.read.parquet(job.output_path(folder)).count() == pq.read_table(job.output_path(folder)).num_rows == 2
+
+
 def test_ids_are_remembered_until_their_batch_cannot_recur(job):
     job = replace(job, whole_batches=True)
     add_file(job.input, "sentences", [sentence(1, "a")])
@@ -71,3 +95,10 @@ def test_without_training_rows_nothing_is_predicted(job):
     add_file(job.input, "sentences", [sentence(1, "a"), sentence(5, "a", channel="news")])
     predictions = routing.route_by_model(job).select("role", "predicted_channel")
     assert rows_of(predictions) == [("test", None), ("unlabelled", None)]
+
+
+def test_the_model_keeps_the_size_that_was_asked_for_or_is_refused(spark):
+    examples = spark.range(200).selectExpr("string(id) AS label", "concat('word', id) AS text")
+    assert train_router(examples, "text", "label", features=512).stages[1].getNumFeatures() == 512
+    with pytest.raises(ValueError, match="200 labels leave room"):
+        train_router(examples, "text", "label")

@@ -1,9 +1,10 @@
 from __future__ import annotations
 
 import math
+import os
 import time
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,11 +13,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import LongType, StructType
 
+from tallyflow.jobs import hash_store, words
 from tallyflow.plans.rows import sentence_sample_source
+from tallyflow.plans.words import source_fed_count_job
 from tallyflow.sources import replay
 from tallyflow.sources.custom import ParquetSource
+from tallyflow.streaming import feeds
 from tallyflow.streaming.ingest import ingest
-from tests.support import frame, rows_of, run_sql
+from tests.support import add_file, frame, rows_of, run_sql, sentence, split_by_hand, stopped_before_commit
 
 NUMBERS = StructType().add("n", LongType())
 
@@ -93,10 +97,14 @@ def test_an_unacknowledged_batch_is_served_again(job, tmp_path):
         def acknowledge(self, count):
             (self.folder / "acknowledged").write_text(str(count))
 
+        def fail(self, splits):
+            (self.folder / "failed").write_text(str(splits))
+
     source = Tens(tmp_path, NUMBERS)
     with pytest.raises(StreamingQueryException):
         ingest(job, source, "numbers", splits_per_batch=2)
     assert (tmp_path / "acknowledged").read_text() == "2" and (tmp_path / "closed-3").exists()
+    assert (tmp_path / "failed").read_text() == "[2, 3]"
     (tmp_path / "mended").touch()
     assert rows_of(ingest(job, source, "numbers", splits_per_batch=2)) == [(n,) for n in range(40)]
     assert (tmp_path / "acknowledged").read_text() == "4"
@@ -108,3 +116,37 @@ def test_parquet_splits_cover_each_row_once_across_row_groups(tmp_path):
     source = ParquetSource(tmp_path.as_uri(), NUMBERS, split_bytes=200)
     pieces = [[n for batch in source.read(source.open(s)) for n in batch["n"].to_pylist()] for s in source.splits()]
     assert len(pieces) > 4 and [n for piece in pieces for n in piece] == list(range(100))
+
+
+def test_a_file_that_arrives_late_with_an_older_time_is_served_once(job, tmp_path):
+    (tmp_path / "numbers").mkdir()
+    source = ParquetSource((tmp_path / "numbers").as_uri(), NUMBERS)
+    for numbers, moment in (([0, 1, 2], 2000), ([3, 4], 1000)):
+        pq.write_table(pa.table({"n": numbers}), path := tmp_path / "numbers" / f"{moment}.parquet")
+        os.utime(path, (moment, moment))
+        received = ingest(job, source, "numbers")
+    assert rows_of(received) == [(n,) for n in range(5)]
+
+
+def test_each_source_feeds_the_counts_with_exactly_its_rows(spark, odd_dir):
+    tables = run_sql("FROM sentences", odd_dir), sentence_sample_source(spark, odd_dir).toArrow()
+    once, drawn = (Counter(w for text in own["sentence"].to_pylist() for w in split_by_hand(text)) for own in tables)
+    expected = sorted((word, count, 2 * count, drawn[word]) for word, count in once.items())
+    assert rows_of(source_fed_count_job(spark, odd_dir)) == expected
+
+
+@pytest.mark.parametrize("source", ["replay", "random", "own"])
+def test_a_batch_ordered_job_goes_on_from_its_feeds_position_after_a_stop(job, source):
+    def run():
+        own = feeds.table_source(job, "sentences", ["sentence_id", "txid", "sentence"])
+        feed = feeds.source_feed(job, replace(own, split_bytes=10**6), 1) if source == "own" else None
+        feed = feed or words.sentence_feed(job, source, passes=3, batch_size=2)
+        return hash_store.count_into_hash(replace(job, feeds={"sentences": feed}, whole_batches=True))
+
+    add_file(job.input, "hash_entries", [])
+    for number in range(3):
+        add_file(job.input, "sentences", [sentence(number, "a a", txid=number)])
+    with stopped_before_commit(job, after=3):
+        run()
+    assert rows_of(job.store().read("hash").select("total")) == [(2 if source == "own" else 6,)]
+    assert rows_of(run().select("count")) == [(6 if source == "own" else 18,)]

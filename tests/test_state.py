@@ -1,10 +1,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
+from pyspark.errors import StreamingQueryException
 
 from tallyflow.jobs.totals import persist_deltas, word_totals
 from tallyflow.streaming.persist import (
@@ -76,6 +78,18 @@ def test_a_replay_replaces_the_persisted_batch_and_repeating_it_changes_nothing(
         assert rows_of(persist_deltas(job)) == [(0, 1, 2, "c", 3)]
 
 
+@pytest.mark.parametrize("run", [word_totals, partial(word_totals, level="transactional"), persist_deltas])
+def test_the_rest_of_an_applied_delivery_is_not_taken_for_a_replay(job, run):
+    job = replace(job, whole_batches=False)
+    add_file(job.input, "word_deltas", [(1, 1, 1, "a", 5)])
+    before = rows_of(run(job))
+    add_file(job.input, "word_deltas", [(2, 1, 1, "a", 5)])
+    with pytest.raises(StreamingQueryException, match="StaleBatchError"):
+        run(job)
+    assert rows_of(run(replace(job, set_aside_stale=True))) == before
+    assert job.store().read("stale").count() == 1
+
+
 def test_a_callers_writer_runs_between_begin_and_commit(job, tmp_path):
     @dataclass
     class Journal(PartitionWriter):

@@ -36,6 +36,15 @@ def test_a_half_written_batch_is_completed_and_malformed_entries_are_set_aside(j
     assert rows_of(job.store().read("quarantine")) == [("c", "[0,5")]
 
 
+def test_an_old_batch_is_skipped_only_if_it_is_known(job):
+    add_file(job.input, "hash_entries", [])
+    add_file(job.input, "sentences", [sentence(1, "a"), sentence(3, "a", txid=3)])
+    hash_store.count_into_hash(job)
+    add_file(job.input, "sentences", [sentence(1, "a"), sentence(2, "a", txid=2), sentence(4, "a", txid=4)])
+    assert rows_of(hash_store.count_into_hash(replace(job, set_aside_stale=True)).select("entry")) == [("[4,3]",)]
+    assert rows_of(job.store().read("stale").select("sentence_id")) == [(2,)]
+
+
 def test_the_last_write_wins_and_other_cells_stay(job):
     deltas = [(1, 1, 1, "a", 3), (2, 1, 1, "a", 4), (3, 1, 1, "narrow", None), (4, 1, 1, "", 1)]
     add_file(job.input, "word_deltas", deltas)

@@ -64,6 +64,19 @@ def pieces(batches: Iterable[pa.RecordBatch], column: str | int, size: int = PIE
             yield batch.slice(start, end - start)
 
 
+def gathered(tables: Iterable[pa.Table], rows: int) -> Iterator[pa.Table]:
+    """Join consecutive tables into tables of at least `rows` rows, but for the last."""
+    held, count = [], 0
+    for table in tables:
+        held.append(table)
+        count += table.num_rows
+        if count >= rows:
+            yield pa.concat_tables(held)
+            held, count = [], 0
+    if held:
+        yield pa.concat_tables(held)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str], size: int) -> Iterator[pa.RecordBatch]:
     """Recut rows that are sorted by integer `keys` into pieces of about `size` bytes that divide no group."""
     held: list[pa.RecordBatch] = []

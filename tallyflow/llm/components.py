@@ -7,18 +7,18 @@ node, which takes about log n passes even for a chain of n nodes. Each task also
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyflow.llm.batches import gathered
 from tallyflow.llm.frames import stored
 from tallyflow.operators.joins import skew_join
 
-# So many Arrow batches of edges are contracted together.
-_CONTRACTED_BATCHES = 50
+# A task contracts about this many edges at a time, which takes some 100 MB.
+EDGES_PER_TASK = 1_000_000
 
 
 def spanning_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -36,26 +36,30 @@ def spanning_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.
     return nodes[is_leaf], nodes[root[is_leaf]]
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """(node, root) for every node that reaches a smaller one; `root` is the smallest that it reaches.
 
     `edges` has two integer columns. Direction, loops, repeats and edges with a null end make no difference.
     """
-    stars = _contracted(edges.toDF("node", "root").dropna())
+    stars = _contracted(edges.toDF("node", "root").dropna(), edges_per_task)
     while not _are_stars(stars):
-        stars = _contracted(_small_star(_contracted(_large_star(stars))))
+        for step in (_large_star, _small_star):
+            stars = _contracted(step(stars), edges_per_task)
     return stars.distinct()
 
 
-def _contracted(edges: DataFrame) -> DataFrame:
+def _contracted(edges: DataFrame, edges_per_task: int) -> DataFrame:
     """An equivalent set of edges, each from a larger `node` to a smaller `root`."""
 
     def contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in batched(batches, _CONTRACTED_BATCHES):
-            ends = (column.to_numpy().astype(np.int64) for column in pa.Table.from_batches(group).columns)
+        for held in gathered(map(pa.table, batches), edges_per_task):
+            ends = (column.to_numpy().astype(np.int64) for column in held.columns)
             yield pa.record_batch(list(spanning_stars(*ends)), names=["node", "root"])
 
-    return stored(edges.distinct().mapInArrow(contract, "node bigint, root bigint"))
+    # The more edges a task holds, the more passes it saves. So the tasks are as few as their bound allows.
+    distinct = stored(edges.distinct())
+    tasks = distinct.count() // edges_per_task + 1
+    return stored(distinct.coalesce(tasks).mapInArrow(contract, "node bigint, root bigint"))
 
 
 def _reversed(edges: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def test_chains_and_hubs_that_span_partitions(spark):
     chain = random.Random(1).sample(range(1000), 120)
     edges = [*zip(chain, chain[1:]), *((9000, leaf) for leaf in range(5000, 7500)), (-1, -1), (-2, -3), (-3, -2)]
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        found = connected_components(frame(spark, [*edges, (None, 5), (5000, None)], EDGES))
+        found = connected_components(frame(spark, [*edges, (None, 5), (5000, None)], EDGES), edges_per_task=400)
     assert rows_of(found) == expected_stars(edges)
 
 

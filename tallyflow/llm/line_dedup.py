@@ -14,7 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.llm.frames import KEY, Corpus, bind, stored
+from tallyflow.functions.binding import bind
+from tallyflow.llm.frames import KEY, Corpus, stored
 
 WINDOW_LINES = 2
 CUT_ONE_IN = 2
@@ -105,6 +106,19 @@ def _originals(corpus: Corpus, suspects: DataFrame) -> DataFrame:
     return firsts.groupBy(*KEY).agg(F.collect_list("chunk").alias("originals"))
 
 
+def _copies(suspects: Column, originals: Column) -> Column:
+    """The suspects that are not originals. They are compared as numbers, since Spark would try all pairs of structs."""
+
+    def packed(chunks: Column) -> Column:
+        numbers = F.transform(chunks, lambda chunk: F.shiftleft(chunk["first"].cast("bigint"), 32) + chunk["lines"])
+        return F.coalesce(numbers, F.array())
+
+    def unpacked(number: Column) -> Column:
+        return F.struct(F.shiftright(number, 32), number % 2**32).cast("struct<first: int, lines: int>")
+
+    return F.transform(F.array_except(packed(suspects), packed(originals)), unpacked)
+
+
 def _without(lines: Column, removed: Column) -> Column:
     """The text of the lines that lie in none of the `removed` chunks."""
     gone = F.transform(removed, lambda chunk: F.sequence(chunk["first"], chunk["first"] + chunk["lines"] - 1))
@@ -128,7 +142,7 @@ def remove_repeated_chunks(
     """
     corpus = Corpus(docs, id_col, text=text_col)
     suspects = _suspects(corpus, window_lines, cut_one_in)
-    copies = F.coalesce(F.array_except("suspects", "originals"), "suspects", F.array())
+    copies = _copies(F.col("suspects"), F.col("originals"))
     judged = corpus.joined(suspects, _originals(corpus, suspects)).withColumn("removed", copies)
     text, removed = F.col("text"), F.col("removed")
     rest = F.when(F.size(removed) > 0, bind(_lines(text), lambda lines: _without(lines, removed))).otherwise(text)

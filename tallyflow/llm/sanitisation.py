@@ -15,8 +15,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyflow.functions.binding import bind
 from tallyflow.functions.text import upper_case
-from tallyflow.llm.frames import KEY, Corpus, bind, readable, stored
+from tallyflow.llm.frames import KEY, Corpus, readable, stored
 from tallyflow.llm.personal_data import PERSONAL_DATA, Kind
 from tallyflow.operators.joins import skew_join
 from tallyflow.session import shuffle_partitions

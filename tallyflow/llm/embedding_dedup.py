@@ -32,6 +32,7 @@ RECALL = 0.99
 BLOCK_ROWS = 512
 
 _PIECE_BYTES = 2 << 20
+_FIRST_TABLES = 4
 _TILE = ["table", "signature", "low", "high"]
 
 # Vectors and planes are rounded to multiples of one over this for hashing, so that signs are exact on any machine.
@@ -87,7 +88,9 @@ def _links_in(tiles: pa.RecordBatch, units: np.ndarray, min_cosine: float) -> It
     for gap in range(1, rows_after.max() + 1):
         rows = rows[rows_after[rows] >= gap]
         left = rows[(low[rows] == high[rows]) | (block[rows] != block[rows + gap])]
-        left = left[(earlier[left] != earlier[left + gap]).all(1)]
+        # Close vectors have mostly met in the first few tables, which spares the look at the others.
+        for signatures in (earlier[:, :_FIRST_TABLES], earlier[:, _FIRST_TABLES:]):
+            left = left[(signatures[left] != signatures[left + gap]).all(1)]
         left = left[np.einsum("ij,ij->i", units[left], units[left + gap]) >= min_cosine]
         yield np.stack([left, left + gap])
 

@@ -1,8 +1,8 @@
 """From raw documents to token ids: drop toxic texts, repeated lines, near copies and benchmark passages, then encode.
 
-Each stage takes (spark, docs, sf_dir), where `sf_dir` holds the tables `labels` and `benchmark`. All but the last return
-the columns that they were given, with `n_chars` brought up to date where they change a text. Null and empty texts, null
-and repeated ids, repeated rows, extra columns and empty tables pass as the operators in `tallyflow.llm` describe.
+Each stage takes (spark, docs, sf_dir), where `sf_dir` holds the tables `labels` and `benchmark`. All but the last
+return the columns that they were given, with `n_chars` brought up to date where they change a text. Null and empty
+texts, null and repeated ids, repeated rows, extra columns and empty tables pass as the operators describe.
 """
 
 from __future__ import annotations

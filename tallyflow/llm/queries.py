@@ -116,6 +116,31 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+BENCHMARK_CONTAMINATION_SQL = r"""
+WITH texts AS (
+    SELECT is_item, id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+          UNION ALL SELECT true, item_id, text FROM benchmark)
+), windows AS (
+    SELECT id::VARCHAR AS item, least(len(words), 10) AS width,
+        unnest([array_to_string(words[s:s + width - 1], ' ') FOR s IN range(1, len(words) - width + 2)]) AS passage
+    FROM texts WHERE is_item AND len(words) > 0
+), stretches AS (
+    SELECT id, width, unnest(range(1, len(words) - width + 2)) AS start,
+        unnest([array_to_string(words[s:s + width - 1], ' ') FOR s IN range(1, len(words) - width + 2)]) AS passage
+    FROM texts, (SELECT DISTINCT width FROM windows) WHERE NOT is_item
+), hits AS (
+    SELECT id, len(list_distinct(flatten(list(range(start, start + width))))) AS hit, list(DISTINCT item) AS items
+    FROM stretches JOIN windows USING (width, passage) GROUP BY id
+)
+SELECT id AS doc_id, len(words) AS n_words, coalesce(hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
+    sha256(coalesce(array_to_string(list_sort(items), ','), '')) AS items_sha256, hit IS NOT NULL AS contaminated
+FROM texts LEFT JOIN hits USING (id) WHERE NOT is_item
+"""
+
+
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's number of neighbours at a cosine of 0.95 or more, and the group that such links put it in."""
     return embedding_dedup.near_duplicate_vectors(read(spark, data_dir, "embeddings"))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 from collections.abc import Iterable
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,6 +50,18 @@ def odd_docs() -> list[tuple]:
     ]
 
 
+def stored_rows(folder: str, table: str, *columns: str) -> list[tuple]:
+    return list(zip(*pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pydict().values()))
+
+
+def stored_docs(folder: str) -> list[tuple]:
+    return sorted(stored_rows(folder, "documents", "doc_id", "text"))
+
+
+def digest(data: bytes) -> str:
+    return hashlib.sha256(data).hexdigest()
+
+
 def docs_frame(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return frame(spark, rows, DOCS).repartition(3)
 

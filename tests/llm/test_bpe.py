@@ -11,13 +11,21 @@ from hypothesis import strategies as st
 
 from tallyflow.llm.bpe import LONG_WORD_BYTES, Codec, Vocabulary, decode, encode
 from tallyflow.llm.inputs import multilingual_vocabulary
-from tests.llm.corpora import assert_columns_pass_through, docs_frame, odd_docs, with_clashing_columns
+from tallyflow.llm.queries import bpe_round_trip
+from tests.llm.corpora import (
+    assert_columns_pass_through,
+    digest,
+    docs_frame,
+    odd_docs,
+    stored_docs,
+    with_clashing_columns,
+)
 from tests.support import bag, frame, rows_of
 
 
 def library_encoder(vocabulary):
-    encoding = tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
-    return encoding.encode_ordinary
+    pattern, ranks = vocabulary.pattern, vocabulary.ranks
+    return tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
 @pytest.fixture(scope="module")
@@ -89,3 +97,11 @@ def test_null_lists_decode_to_nothing_and_unknown_ids_are_refused(codec):
 def test_empty_tables(spark, vocabulary):
     assert encode(docs_frame(spark, []), vocabulary, round_trip=True).count() == 0
     assert decode(frame(spark, [], "token_ids array<int>"), vocabulary).count() == 0
+
+
+def test_query_digests_the_ids_and_the_decoded_bytes(spark, small_dir, expected_ids):
+    encoded = [(doc_id, expected_ids(text), text) for doc_id, text in stored_docs(small_dir)]
+    assert rows_of(bpe_round_trip(spark, small_dir)) == [
+        (doc_id, len(ids), digest(",".join(map(str, ids)).encode()), digest(text.encode()))
+        for doc_id, ids, text in encoded
+    ]

@@ -3,6 +3,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import duckdb
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.llm.automaton import SuffixAutomaton
 from tallyflow.llm.decontamination import decontaminate, find_contamination
+from tallyflow.llm.queries import BENCHMARK_CONTAMINATION_SQL, benchmark_contamination
 from tests.llm.corpora import assert_columns_pass_through, docs_frame, odd_docs, prose, with_clashing_columns
 from tests.support import bag, frame, plan_of, rows_of
 
@@ -117,3 +119,12 @@ def test_empty_tables(spark, benchmark):
     assert find_contamination(docs_frame(spark, []), benchmark).count() == 0
     found = find_contamination(docs_frame(spark, [(1, LONG_ITEM)]), frame(spark, [], ITEMS))
     assert rows_of(found) == [(1, LONG_ITEM, 30, 0, [], [])]
+
+
+def test_query_matches_its_sql(spark, medium_dir):
+    with duckdb.connect() as database:
+        for table in ("documents", "benchmark"):
+            database.read_parquet(f"{medium_dir}/{table}.parquet").create_view(table)
+        expected = sorted(database.sql(BENCHMARK_CONTAMINATION_SQL).fetchall())
+    assert rows_of(benchmark_contamination(spark, medium_dir)) == expected
+    assert any(row[-1] for row in expected)

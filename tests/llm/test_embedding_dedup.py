@@ -8,7 +8,8 @@ import pyarrow as pa
 import pytest
 
 from tallyflow.llm.embedding_dedup import Hyperplanes, near_duplicate_vectors
-from tests.llm.corpora import with_clashing_columns
+from tallyflow.llm.queries import embedding_groups
+from tests.llm.corpora import stored_rows, with_clashing_columns
 from tests.llm.graphs import smallest_reachable
 from tests.support import bag, frame, rows_of
 
@@ -67,3 +68,10 @@ def test_odd_vectors_and_ids(spark):
 
 def test_empty_table(spark):
     assert near_duplicate_vectors(frame(spark, [], VECTORS)).count() == 0
+
+
+def test_query_equals_comparing_all_pairs(spark, small_dir):
+    ids, vectors = zip(*sorted(stored_rows(small_dir, "embeddings", "vec_id", "embedding")))
+    matrix = units(np.array(vectors))
+    expected = list(zip(ids, (matrix @ matrix.T >= 0.95).sum(1) - 1))
+    assert rows_of(embedding_groups(spark, small_dir).select("vec_id", "n_links")) == expected

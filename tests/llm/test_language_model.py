@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+import zlib
 from collections import Counter
 from pathlib import Path
 
@@ -13,8 +14,9 @@ from hypothesis import strategies as st
 from tallyflow.llm.elias_fano import EliasFano, PackedIntegers
 from tallyflow.llm.language_model import PRIOR_WEIGHTS, QUANTUM, LanguageModel, score, train
 from tallyflow.llm.ngram_trie import sorting_of
+from tallyflow.llm.queries import language_model_scores
 from tallyflow.llm.routing import BLOCKS, Route
-from tests.llm.corpora import docs_frame, odd_docs, prose, with_clashing_columns
+from tests.llm.corpora import docs_frame, odd_docs, prose, stored_docs, with_clashing_columns
 from tests.support import rows_of
 
 numbers = st.lists(st.integers(0, 300)) | st.lists(st.integers(0, 2**63 - 1))
@@ -126,3 +128,13 @@ def test_empty_tables(spark):
     model = train(docs_frame(spark, []))
     assert rows_of(score(docs_frame(spark, [(1, "two words")]), model)) == [(1, 3, 0, 0.0, 0.0)]
     assert score(docs_frame(spark, []), model).count() == 0
+
+
+def test_query_learns_from_six_sevenths_and_beats_the_unigrams_on_the_rest(spark, small_dir):
+    rows, result = stored_docs(small_dir), language_model_scores(spark, small_dir)
+    held_out = {doc_id for doc_id, _ in rows if zlib.crc32(b"%d" % doc_id) % 7 == 2}
+    by_hand = ModelByHand([text for doc_id, text in rows if doc_id not in held_out], PRIOR_WEIGHTS)
+    assert_scores(result.drop("held_out", "train_tokens"), by_hand, rows)
+    unseen = result.where("held_out").collect()
+    assert {(row.doc_id, row.train_tokens) for row in unseen} == {(n, by_hand.histories[()]) for n in held_out}
+    assert sum(row.score > row.base_score for row in unseen) > 0.9 * len(unseen)

@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from tallyflow.llm import line_dedup
 from tallyflow.llm.line_dedup import remove_repeated_chunks
-from tests.llm.corpora import assert_columns_pass_through, docs_frame, odd_docs, paragraphs, with_clashing_columns
+from tallyflow.llm.queries import deduplicated_lines
+from tests.llm.corpora import (
+    assert_columns_pass_through,
+    docs_frame,
+    odd_docs,
+    paragraphs,
+    stored_docs,
+    with_clashing_columns,
+)
 from tests.support import bag, plan_of, rows_of
 
 PASSAGE = paragraphs(7, 40)
@@ -87,3 +95,7 @@ def test_large_inputs_shuffle_their_texts_once(spark, rows, tmp_path):
 
 def test_empty_table(spark):
     assert remove_repeated_chunks(docs_frame(spark, [])).count() == 0
+
+
+def test_query_covers_the_whole_table(spark, small_dir):
+    assert rows_of(deduplicated_lines(spark, small_dir)) == list(deduplicated_by_hand(stored_docs(small_dir)))

@@ -8,8 +8,16 @@ from collections import Counter
 
 import pytest
 
+from tallyflow.llm.queries import personal_data_spans
 from tallyflow.llm.sanitisation import sanitise
-from tests.llm.corpora import assert_columns_pass_through, docs_frame, odd_docs, with_clashing_columns
+from tests.llm.corpora import (
+    assert_columns_pass_through,
+    digest,
+    docs_frame,
+    odd_docs,
+    stored_docs,
+    with_clashing_columns,
+)
 from tests.support import plan_of, rows_of
 
 
@@ -96,3 +104,13 @@ def test_overlaps_and_very_long_runs(spark):
 
 def test_empty_table(spark):
     assert sanitise(docs_frame(spark, [])).count() == 0
+
+
+def test_query_lists_the_entities_by_kind_before_the_added_terms(spark, medium_dir):
+    result = rows_of(personal_data_spans(spark, medium_dir))
+    for row, (doc_id, text) in zip(result, stored_docs(medium_dir), strict=True):
+        entities = entities_by_hand(text)
+        by_kind = [[f"{kind}:{start}:{end}" for start, end, own in entities if own == kind] for kind in PLAIN_RULES]
+        listed = ",".join(span for spans in by_kind for span in spans)
+        assert row[:6] == (doc_id, *map(len, by_kind), digest(listed.encode()))
+        assert re.fullmatch(rf"{listed}(,term:\d+:\d+)*", row[6])

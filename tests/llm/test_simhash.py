@@ -8,8 +8,16 @@ from itertools import combinations, combinations_with_replacement
 import pytest
 import xxhash
 
+from tallyflow.llm.queries import simhash_groups
 from tallyflow.llm.simhash import close_pairs, drop_near_duplicates, fingerprint, near_duplicate_groups
-from tests.llm.corpora import assert_columns_pass_through, docs_frame, odd_docs, prose, with_clashing_columns
+from tests.llm.corpora import (
+    assert_columns_pass_through,
+    docs_frame,
+    odd_docs,
+    prose,
+    stored_docs,
+    with_clashing_columns,
+)
 from tests.llm.graphs import smallest_reachable
 from tests.support import bag, frame, rows_of
 
@@ -80,3 +88,9 @@ def test_exactly_one_row_of_each_group_stays(spark, rows):
 def test_empty_table(spark):
     assert near_duplicate_groups(docs_frame(spark, [])).count() == 0
     assert drop_near_duplicates(docs_frame(spark, [])).count() == 0
+
+
+def test_query_gives_fingerprints_in_hexadecimal(spark, small_dir):
+    groups = groups_by_hand(stored_docs(small_dir))
+    expected = [(doc_id, f"{value % 2**64:016x}", name) for doc_id, value, name in groups]
+    assert rows_of(simhash_groups(spark, small_dir)) == expected

@@ -11,10 +11,20 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyflow.llm.queries import deduplicated_substrings
 from tallyflow.llm.substring_dedup import remove_repeated_substrings
 from tallyflow.llm.suffix_array import common_prefixes, suffix_array
 from tallyflow.llm.winnowing import keyed_ranges
-from tests.llm.corpora import assert_columns_pass_through, docs_frame, odd_docs, prose, with_clashing_columns
+from tests.llm.corpora import (
+    assert_columns_pass_through,
+    digest,
+    docs_frame,
+    odd_docs,
+    prose,
+    stored_docs,
+    with_clashing_columns,
+)
+from tests.support import rows_of
 
 few_symbols = st.lists(st.sampled_from([0, 1, 255]), max_size=40).map(bytes)
 repetitive = st.builds(lambda unit, times, tail: unit * times + tail, few_symbols, st.integers(1, 9), few_symbols)
@@ -100,3 +110,10 @@ def test_repeats_are_found_across_the_shards_of_a_hot_key(spark):
 
 def test_empty_table(spark):
     assert remove_repeated_substrings(docs_frame(spark, [])).count() == 0
+
+
+def test_query_reports_what_is_removed_and_kept(spark, small_dir):
+    assert rows_of(deduplicated_substrings(spark, small_dir)) == [
+        (doc_id, size, size - len(kept), len(spans), digest(kept))
+        for doc_id, size, spans, kept in removed_by_hand(stored_docs(small_dir), 400)
+    ]

@@ -8,9 +8,17 @@ import pyarrow as pa
 import pytest
 
 from tallyflow.llm.label_model import LabelModel
+from tallyflow.llm.queries import toxicity_scores
 from tallyflow.llm.toxicity import drop_toxic, score, train
 from tallyflow.llm.voters import GENERAL_VOTERS, STRONG, hits_of, read_words
-from tests.llm.corpora import assert_columns_pass_through, docs_frame, odd_docs, prose, with_clashing_columns
+from tests.llm.corpora import (
+    assert_columns_pass_through,
+    docs_frame,
+    odd_docs,
+    prose,
+    stored_rows,
+    with_clashing_columns,
+)
 from tests.support import bag, frame, rows_of
 
 LABELS = "doc_id bigint, toxic int"
@@ -33,7 +41,8 @@ def is_toxic(doc_id):
 
 @pytest.fixture(scope="module")
 def rows():
-    return [(n, abusive(n, FOREIGN_ABUSE if n % 2 else KNOWN_ABUSE) if is_toxic(n) else prose(n, 60)) for n in range(600)]
+    vocabularies = [KNOWN_ABUSE, FOREIGN_ABUSE]
+    return [(n, abusive(n, vocabularies[n % 2]) if is_toxic(n) else prose(n, 60)) for n in range(600)]
 
 
 @pytest.fixture(scope="module")
@@ -90,3 +99,10 @@ def test_empty_tables(spark):
     model = train(docs_frame(spark, []), frame(spark, [], LABELS))
     assert score(docs_frame(spark, []), model).count() == 0
     assert model.scores(pa.array(["any text"]))[0] < 0.5
+
+
+def test_query_is_accurate_on_the_labels_that_it_holds_out(spark, medium_dir):
+    truth = dict(stored_rows(medium_dir, "labels", "doc_id", "toxic"))
+    scored = toxicity_scores(spark, medium_dir).where("held_out").collect()
+    outcomes = Counter((truth[row.doc_id], row.predicted) for row in scored if row.doc_id in truth)
+    assert 2 * outcomes[1, 1] / (2 * outcomes[1, 1] + outcomes[0, 1] + outcomes[1, 0]) >= 0.9

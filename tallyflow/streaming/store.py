@@ -41,6 +41,10 @@ DELETED = "_deleted"
 # A keyed table is rewritten as one part once it has this many, which bounds the work of reading it.
 MAX_KEYED_PARTS = 12
 
+# That part gets a folder of about this size per hash of the first key field, so a small batch reads only a few.
+BUCKET_BYTES = 128 << 20
+_BUCKET = "key_bucket"
+
 # A replaced part stays for this many further commits, so that readers that are under way can finish.
 GRACE_COMMITS = 10
 
@@ -51,16 +55,28 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Table:
-    """What a commit records of a table. In a table with `keys`, a later part's row replaces an earlier one's."""
+    """What a commit records of a table.
+
+    In a table with `keys`, a later part's row replaces an earlier one's, and the first part may have `buckets`.
+    """
 
     schema: dict[str, Any]
     keys: list[str]
     tags: list[str]
+    buckets: int = 0
+
+    @property
+    def has_deletions(self) -> bool:
+        return any(field["name"] == DELETED for field in self.schema["fields"])
 
     def keys_in(self, rows: DataFrame) -> list[str]:
         return [key for key in self.keys if key in rows.columns]
 
 
+def _bucket(keys: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(keys[0]), F.lit(buckets))
+
+
 class JobStore:
     """The committed tables of one job. One process at a time writes a store; any number may read it.
 
@@ -96,7 +112,10 @@ class JobStore:
         first, *later = table.tags
 
         def parts(tags: Sequence[str]) -> DataFrame:
-            rows = self.read_parts(name, tags, StructType.fromJson(table.schema))
+            if table.buckets and tags == [first]:
+                rows = self._read_buckets(name, matching)
+            else:
+                rows = self.read_parts(name, tags, StructType.fromJson(table.schema))
             return rows if matching is None else with_keys_in(rows, matching, table.keys_in(matching))
 
         if not table.keys or not later:
@@ -106,10 +125,21 @@ class JobStore:
             changes = parts(later)
             newest = latest_per_key(changes, table.keys, [_TAG]) if len(later) > 1 else changes
             current = without_keys_in(parts([first]), changes, table.keys).union(newest)
-        if any(field["name"] == DELETED for field in table.schema["fields"]):
+        if table.has_deletions:
             current = current.where(~F.col(DELETED))
         return current.drop(_TAG, DELETED)
 
+    def _read_buckets(self, name: str, matching: DataFrame | None) -> DataFrame:
+        """A table's first part, less the buckets that hold no key of `matching`."""
+        table = self.tables[name]
+        schema, key = StructType.fromJson(table.schema), table.keys[0]
+        rows = self.read_parts(name, table.tags[:1], schema.add(_BUCKET, "long"))
+        if matching is not None and key in matching.columns:
+            typed = matching.select(F.col(key).cast(schema[key].dataType))
+            wanted = typed.select(_bucket(table.keys, table.buckets)).distinct().collect()  # at most one per folder
+            rows = rows.where(F.col(_BUCKET).isin([bucket for (bucket,) in wanted]))
+        return rows.drop(_BUCKET)
+
     def read_newest(self, name: str) -> DataFrame:
         """The rows that the last write to a table added."""
         table = self.tables[name]
@@ -176,7 +206,8 @@ class JobStore:
         if due:
             with self.commit() as commit:
                 for name in due:
-                    commit.replace(name, self.read(name), self.tables[name].keys)
+                    sizes = (files.total_bytes(self.spark, self.part_path(name, tag)) for tag in self.tables[name].tags)
+                    commit.compact(name, buckets=sum(sizes) // BUCKET_BYTES)
 
 
 class Commit:
@@ -217,6 +248,16 @@ class Commit:
         """Make `rows` the table's whole content."""
         return self._write(name, rows, keys, folders_by, [])
 
+    def compact(self, name: str, buckets: int) -> None:
+        """Rewrite a keyed table as one part, in so many bucket folders if that is more than one."""
+        table, rows = self.tables[name], self.store.read(name)
+        if table.has_deletions:
+            rows = rows.withColumn(DELETED, F.lit(False))
+        buckets = buckets if buckets > 1 else 0
+        placed = rows.withColumn(_BUCKET, _bucket(table.keys, buckets)) if buckets else rows
+        self.replace(name, placed, table.keys, [_BUCKET] if buckets else [])
+        self.tables[name] = Table(table.schema, table.keys, [self.tag], buckets)
+
     def stage(self, name: str, rows: DataFrame) -> DataFrame:
         """Write an intermediate result that several writes of this commit need."""
         return self.replace(f"_{name}", rows)

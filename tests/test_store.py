@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.streaming import store as store_module
 from tallyflow.streaming.store import ConcurrentWriteError
-from tests.support import frame, rows_of, settings, stopped_before_commit
+from tests.support import frame, plan_of, rows_of, settings, stopped_before_commit
 
 PAIRS = "key string, value int"
 
@@ -85,3 +85,16 @@ def test_a_small_batch_sifts_every_part_of_a_large_table(spark, job):
             commit.upsert("state", spark.range(0, 20_000, step).withColumn("version", F.lit(version)), ["id"])
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
         assert rows_of(store.read_for("state", spark.range(-1, 3))) == [(0, 2), (1, 0), (2, 1)]
+
+
+def test_a_compacted_table_is_read_by_bucket_and_keeps_taking_deletions(spark, job, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_KEYED_PARTS", 2)
+    monkeypatch.setattr(store_module, "BUCKET_BYTES", 1500)
+    store = job.store()
+    for ids, deleted in ((spark.range(1000), False), (spark.range(5), True), (spark.range(6), True)):
+        with store.commit() as commit:
+            commit.upsert("state", ids.withColumn(store_module.DELETED, F.lit(deleted)), ["id"])
+    assert rows_of(job.store().read("state")) == [(n,) for n in range(6, 1000)]
+    probed = store.read("state", matching=spark.range(5, 7).select(F.col("id").cast("int")))
+    assert rows_of(probed) == [(6,)]
+    assert store.tables["state"].buckets > 2 and "PartitionFilters: [key_bucket" in plan_of(probed)

@@ -18,6 +18,7 @@ import json
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import reduce
 from itertools import islice
 
 import numpy as np
@@ -26,12 +27,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow import files
-from tallyflow.llm.batches import pieces, run_starts
+from tallyflow.llm.batches import gathered, pieces, run_starts
 from tallyflow.llm.elias_fano import EliasFano, PackedIntegers
 from tallyflow.llm.frames import named, stored
 from tallyflow.llm.ngram_trie import Level, NgramTrie, sorting_of
 from tallyflow.llm.ngrams import END, Ngrams, Placement, longer_keys, places_among
-from tallyflow.llm.routing import BLOCKS, Route, gathered
+from tallyflow.llm.routing import BLOCKS, Route
 from tallyflow.llm.words import hash_words
 from tallyflow.operators.joins import skew_join
 from tallyflow.session import scratch_folder
@@ -48,6 +49,9 @@ QUANTUM = 1 / 256
 # At most so many endings are spread, which bounds the table that every task gets. The others stay in one shard.
 MAX_HOT_ENDINGS = 1 << 18
 
+# Texts are scored in so many waves. Each wave's shuffle is released before the next, which bounds the disk in use.
+WAVES = 2
+
 _PIECE_BYTES = 6 << 20
 _QUERIES_AT_ONCE = 400_000
 _PARTS_PER_SHARD = 8
@@ -227,22 +231,14 @@ def _add_up(_: int, tables: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
         yield from sums.rename_columns([*_TEXT_KEY, *_SUMS]).to_batches()
 
 
-def score(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """For each row: its id, `n_tokens`, `n_known` (those seen in training), `unigram_score` and `score`.
-
-    `score` is the model's log10 probability of the whole text, exact to half a `QUANTUM` per token. `unigram_score` is
-    that of single words with add-one smoothing, as a yardstick. A null or empty text is the end token alone. Ids may
-    be null or repeated, and repeated rows each get the same result.
-    """
-    text = F.coalesce(named(text_col).cast("string"), F.lit(""))
-    label = F.coalesce(named(id_col).cast("bigint"), F.xxhash64(text))
-    texts = docs.select(named(id_col), label, F.crc32(text), text).toDF("id", *_TEXT_KEY, "text")
+def _sums(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    """The `_SUMS` over the tokens of each text."""
     route = Route(model.placement.shards)
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text", _PIECE_BYTES):
             ngrams, row = Ngrams.of_texts(piece["text"], model.order)
-            sender = {name: pa.DictionaryArray.from_arrays(row, piece[name]) for name in _TEXT_KEY}
+            sender = {name: piece[name].take(row) for name in _TEXT_KEY}
             yield route.pack(ngrams.to_records(**sender, shard=model.placement.shard_of(ngrams)))
 
     def reply(shard: int, tables: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
@@ -257,7 +253,21 @@ def score(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_co
     partial_sums = route.deliver(replies, _add_up, schema, divisible=True)
     # Equal rows have all been added into one sum, and each of them had one end.
     each = [(F.sum(name) / F.sum("copies")).alias(name) for name in _SUMS if name != "copies"]
-    sums = stored(partial_sums.groupBy(*_TEXT_KEY).agg(*each))
+    return partial_sums.groupBy(*_TEXT_KEY).agg(*each)
+
+
+def score(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """For each row: its id, `n_tokens`, `n_known` (those seen in training), `unigram_score` and `score`.
+
+    `score` is the model's log10 probability of the whole text, exact to half a `QUANTUM` per token. `unigram_score` is
+    that of single words with add-one smoothing, as a yardstick. A null or empty text is the end token alone. Ids may
+    be null or repeated, and repeated rows each get the same result.
+    """
+    text = F.coalesce(named(text_col).cast("string"), F.lit(""))
+    label = F.coalesce(named(id_col).cast("bigint"), F.xxhash64(text))
+    texts = docs.select(named(id_col), label, F.crc32(text), text).toDF("id", *_TEXT_KEY, "text")
+    waves = (texts.where(F.pmod(F.xxhash64("label"), F.lit(WAVES)) == wave) for wave in range(WAVES))
+    sums = reduce(DataFrame.union, (stored(_sums(wave, model)) for wave in waves))
     log_total = math.log10(model.tokens + model.distinct_tokens + 1)
     return skew_join(stored(texts.drop("text")), sums, _TEXT_KEY).select(
         F.col("id").alias(id_col),

@@ -17,8 +17,8 @@ from tallyflow.llm.batches import places_in, run_starts
 from tallyflow.llm.ngram_trie import sorting_of
 from tallyflow.llm.words import WHITE_SPACE, hash_words, split_words
 
-# The tokens before and after a text. They are white space, so no word equals them.
-START, END = b" ", b"\n"
+# The tokens before and after a text. Words are in lower case, so none equals them.
+START, END = b"S", b"E"
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -42,14 +42,13 @@ class Ngrams:
 
     @classmethod
     def of_records(cls, records: pa.Table, order: int) -> Ngrams:
-        chunks = [chunk for back in range(order) for chunk in records[f"word_{back}"].chunks]
-        encoded = pa.chunked_array(chunks).dictionary_encode().chunks
-        places = np.concatenate([chunk.indices.to_numpy() for chunk in encoded])
-        return cls(encoded[-1].dictionary, np.split(places, order))
+        words = split_words(records["ngram"].combine_chunks(), b" ", lower_case=False)
+        return cls(words.vocabulary.cast(pa.binary()), list(np.ascontiguousarray(words.ids.reshape(-1, order).T)))
 
     def to_records(self, **more: np.ndarray | pa.Array) -> pa.Table:
-        words = (pa.DictionaryArray.from_arrays(column, self.vocabulary) for column in self.columns)
-        return pa.table({f"word_{back}": column for back, column in enumerate(words)} | more)
+        """Each `ngram` as one string of words that end in a space, which compresses far better than a column each."""
+        ngrams = pc.binary_join_element_wise(*map(self.vocabulary.take, self.columns), b"", b" ")
+        return pa.table({"ngram": ngrams, **more})
 
     def take(self, rows: np.ndarray | slice) -> Ngrams:
         return Ngrams(self.vocabulary, [column[rows] for column in self.columns])
@@ -83,7 +82,7 @@ def places_among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Placement:
-    """Divides n-grams among `shards`. Each of the `hot_keys` is spread, `part_tokens` of its `hot_counts` to a shard."""
+    """Divides n-grams among `shards`. The `hot_keys` are spread, about `part_tokens` occurrences to a shard."""
 
     shards: int
     part_tokens: int

@@ -19,7 +19,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.llm.batches import run_bounds
+from tallyflow.llm.batches import gathered, run_bounds
 from tallyflow.schemas import Schema
 from tallyflow.session import shuffle_partitions
 
@@ -38,22 +38,9 @@ def _deserialized(block: pa.Scalar) -> pa.Table:
     return pq.ParquetFile(pa.BufferReader(block.as_buffer())).read(use_threads=False)
 
 
-def gathered(tables: Iterable[pa.Table], rows: int) -> Iterator[pa.Table]:
-    """Join consecutive tables into tables of at least `rows` rows, but for the last."""
-    held, count = [], 0
-    for table in tables:
-        held.append(table)
-        count += table.num_rows
-        if count >= rows:
-            yield pa.concat_tables(held)
-            held, count = [], 0
-    if held:
-        yield pa.concat_tables(held)
-
-
 @dataclass(frozen=True)
 class Route:
-    """The way of records to `shards` destinations. Tasks `pack` them into rows of `BLOCKS`, which `deliver` shuffles."""
+    """The way to `shards` destinations. Tasks `pack` records into rows of `BLOCKS`, which `deliver` shuffles."""
 
     shards: int
     fan_out: int = 256
@@ -67,8 +54,7 @@ class Route:
         lanes = records["shard"].to_numpy() // self.fan_out ** (self._hops - 1 - hop)
         order = np.argsort((lanes % self.fan_out).astype(np.uint16), kind="stable")
         bounds, whole = run_bounds(lanes[order]), records.combine_chunks()
-        plain = pa.schema((field.name, getattr(field.type, "value_type", field.type)) for field in records.schema)
-        blocks = [_serialized(whole.take(order[start:end]).cast(plain)) for start, end in pairwise(bounds)]
+        blocks = [_serialized(whole.take(order[start:end])) for start, end in pairwise(bounds)]
         return pa.record_batch(
             {"lane": pa.array(lanes[order[bounds[:-1]]], pa.int32()), "block": pa.array(blocks, pa.binary())}
         )

@@ -21,7 +21,7 @@ class Words:
     """The words of some texts, end to end.
 
     Attributes:
-        vocabulary: The distinct words as bytes, with A-Z in lower case.
+        vocabulary: The distinct words as bytes.
         ids: For each word, its place in `vocabulary`.
         bounds: Text `i` has the words from `bounds[i]` up to `bounds[i + 1]`.
         starts, lengths: For each word, the bytes that it takes in its own text.
@@ -39,8 +39,8 @@ class Words:
         return np.diff(self.bounds)
 
 
-def split_words(texts: pa.Array, separators: bytes) -> Words:
-    """Words are the longest runs of bytes that are not `separators`. A null text has none."""
+def split_words(texts: pa.Array, separators: bytes, lower_case: bool = True) -> Words:
+    """Words are the longest runs of bytes other than `separators`, by default with A-Z in lower case. Null has none."""
     data, offsets = flat_bytes(texts)
     inside = np.frombuffer(data.translate(bytes(code not in separators for code in range(256))), bool)
     goes_on = np.zeros(len(data) + 1, bool)
@@ -48,7 +48,8 @@ def split_words(texts: pa.Array, separators: bytes) -> Words:
     goes_on[offsets] = False
     starts = np.flatnonzero(inside & ~goes_on[:-1])
     lengths = np.flatnonzero(inside & ~goes_on[1:]) + 1 - starts
-    buffers = [None, pa.py_buffer(offsets_of(lengths)), pa.py_buffer(data.translate(_LOWER_CASE, separators))]
+    letters = data.translate(_LOWER_CASE if lower_case else None, separators)
+    buffers = [None, pa.py_buffer(offsets_of(lengths)), pa.py_buffer(letters)]
     encoded = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
     bounds = np.searchsorted(starts, offsets)
     starts -= np.repeat(offsets[:-1], np.diff(bounds))

@@ -46,7 +46,7 @@ def even_segments(table: DataFrame, keys: Sequence[str], counter: str) -> Column
     if size <= BLOCK_IDS:
         return None
     key = F.xxhash64(*keys)
-    sample = table.sample(min(_SAMPLES_PER_TASK * tasks / size, 1.0), seed=0).select(key, counter).collect()
+    sample = table.sample(min(_SAMPLES_PER_TASK * tasks / size, 1.0), seed=0).select(key, counter).dropna().collect()
     hot = {own for own, count in Counter(own for own, _ in sample).items() if count * tasks >= len(sample)}
     borders = sorted(value for own, value in sample if own in hot)[:: _SAMPLES_PER_TASK // 4]
     if not borders:

@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 from unittest import mock
 
+import hypothesis
 import pytest
 from pyspark.sql import SparkSession
 
@@ -13,6 +14,10 @@ from tallyflow.streaming.store import JobStore
 from tests.odd_rows import odd_tables
 from tests.support import add_file, publish_unless_stopped, settings
 
+# Spark jobs of other tests may keep the machine busy, so no example is failed for being slow.
+hypothesis.settings.register_profile("patient", deadline=None, suppress_health_check=[hypothesis.HealthCheck.too_slow])
+hypothesis.settings.load_profile("patient")
+
 
 @pytest.fixture(scope="session", autouse=True)
 def spark() -> SparkSession:

@@ -98,7 +98,7 @@ class Codec:
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
         self._split = regex.compile(vocabulary.pattern).findall
-        self._database = duckdb.connect(config={"threads": 1})
+        self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         self._database.from_arrow(vocabulary.merges).create("merges")
         self._database.from_arrow(vocabulary.tokens).create("tokens")
         self._forget()

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 
 _ONE = np.uint64(1)
+_PACKED_AT_ONCE = 1 << 15
 
 # For each byte and each n, the place of its n-th set bit.
 _SELECT_IN_BYTE = np.argsort(~np.arange(256)[:, None] >> np.arange(8) & 1, axis=1, kind="stable").ravel()
@@ -24,12 +25,13 @@ class PackedIntegers:
     @classmethod
     def of(cls, values: np.ndarray) -> PackedIntegers:
         floor = int(values.min(initial=0))
-        raised = (values - floor).astype(np.uint64)
-        width = int(raised.max(initial=0)).bit_length()
+        width = (int(values.max(initial=0)) - floor).bit_length()
         words = np.zeros(len(values) * width // 64 + 2, np.uint64)
-        word, shift = cls._locate(np.arange(len(values)), width)
-        np.add.at(words, word, raised << shift)
-        np.add.at(words, word + 1, raised >> _ONE >> (63 - shift))
+        for start in range(0, len(values), _PACKED_AT_ONCE):
+            raised = (values[start : start + _PACKED_AT_ONCE] - floor).astype(np.uint64)
+            word, shift = cls._locate(start + np.arange(len(raised)), width)
+            np.add.at(words, word, raised << shift)
+            np.add.at(words, word + 1, raised >> _ONE >> (63 - shift))
         return cls(words, width, floor)
 
     @staticmethod

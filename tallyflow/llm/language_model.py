@@ -31,9 +31,8 @@ from tallyflow.llm.batches import gathered, pieces, run_starts
 from tallyflow.llm.elias_fano import EliasFano, PackedIntegers
 from tallyflow.llm.frames import named, stored
 from tallyflow.llm.ngram_trie import Level, NgramTrie, sorting_of
-from tallyflow.llm.ngrams import END, Ngrams, Placement, longer_keys, places_among
+from tallyflow.llm.ngrams import Ngrams, Placement, longer_keys, places_among
 from tallyflow.llm.routing import BLOCKS, Route
-from tallyflow.llm.words import hash_words
 from tallyflow.operators.joins import skew_join
 from tallyflow.session import scratch_folder
 
@@ -54,7 +53,7 @@ WAVES = 2
 
 _PIECE_BYTES = 6 << 20
 _QUERIES_AT_ONCE = 400_000
-_PARTS_PER_SHARD = 8
+_PARTS_PER_SHARD = 24
 _SAMPLES_PER_PART = 64
 
 # A text is known by its id, or its hash if the id is null, and by its checksum.
@@ -138,15 +137,22 @@ def _survey(texts: DataFrame, order: int, shard_bytes: int) -> tuple[Placement,
     return placement, count, totals.get(len(hot), 0)
 
 
-def _build(model: LanguageModel, ngrams: Ngrams, counts: np.ndarray) -> tuple[NgramTrie, np.ndarray]:
-    """The trie of a shard's counted n-grams, and the hashes of its predicted words."""
-    hashes, ids = np.unique(hash_words(ngrams.vocabulary), return_inverse=True)
+def _sorted_rows(tables: Iterable[pa.Table], order: int) -> tuple[np.ndarray, ...]:
+    """A shard's sorted word hashes, then its sorted n-grams: their counts, which are ends, and their word ids."""
+    records = pa.concat_tables(tables)
+    ngrams, counts = Ngrams.of_records(records, order), records["count"].to_numpy()
+    del records
+    pa.default_memory_pool().release_unused()
+    hashes, ids = np.unique(ngrams.hashes, return_inverse=True)
     columns = [ids.astype(np.int32)[column] for column in ngrams.columns]
-    order = sorting_of(columns)
-    is_end = (ngrams.columns[0] == ngrams.place_of(END))[order]
-    columns, counts = [column[order] for column in columns], counts[order]
+    rows = sorting_of(columns)
+    return hashes, *(values[rows] for values in (counts, ngrams.ends(), *columns))
+
 
-    levels, node_of_row = [], np.zeros(len(order), np.int32)
+def _build(model: LanguageModel, tables: Iterable[pa.Table]) -> tuple[NgramTrie, np.ndarray]:
+    """The trie of a shard's counted n-grams, and the hashes of its predicted words."""
+    hashes, counts, is_end, *columns = _sorted_rows(tables, model.order)
+    levels, node_of_row = [], np.zeros(len(counts), np.int32)
     keys, normaliser = np.zeros(1, np.int64), np.ones(1)
     for depth, column in enumerate(columns, 1):
         is_new = run_starts(node_of_row, column)
@@ -190,14 +196,10 @@ def train(
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text", _PIECE_BYTES):
             ngrams, counts = Ngrams.of_texts(piece["text"], order)[0].counted()
-            yield route.pack(ngrams.to_records(count=counts, shard=model.placement.shard_of(ngrams)))
-
-    def read(tables: Iterator[pa.Table]) -> tuple[Ngrams, np.ndarray]:
-        records = pa.concat_tables(tables)
-        return Ngrams.of_records(records, order), records["count"].to_numpy()
+            yield route.pack(model.placement.addressed(ngrams, count=counts))
 
     def build(shard: int, tables: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
-        trie, words = _build(model, *read(tables))
+        trie, words = _build(model, tables)
         trie.save(model.shard_uri(shard))
         # A hot word lies in several shards, and is named so that it counts once.
         hot = words[model.placement.corpus_counts(words) > 0]
@@ -217,10 +219,10 @@ def _answer(model: LanguageModel, trie: NgramTrie | None, queries: pa.Table) ->
     ngrams = Ngrams.of_records(queries, model.order)
     codes, counts = np.full(queries.num_rows, model.unknown_code), np.zeros(queries.num_rows, np.int64)
     if trie:
-        ids = trie.word_ids(hash_words(ngrams.vocabulary))
+        ids = trie.word_ids(ngrams.hashes)
         codes, counts = trie.look_up([ids[column] for column in ngrams.columns], model.unknown_code)
     starts = np.flatnonzero(run_starts(*(queries[name].to_numpy() for name in _TEXT_KEY)))
-    terms = ngrams.columns[0] == ngrams.place_of(END), counts >= 0, counts > 0, codes, np.log10(counts + 1)
+    terms = ngrams.ends(), counts >= 0, counts > 0, codes, np.log10(counts + 1)
     sums = {name: np.add.reduceat(term, starts) for name, term in zip(_SUMS, terms, strict=True)}
     return pa.table({name: queries[name].take(starts) for name in _TEXT_KEY} | sums)
 
@@ -238,8 +240,8 @@ def _sums(texts: DataFrame, model: LanguageModel) -> DataFrame:
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text", _PIECE_BYTES):
             ngrams, row = Ngrams.of_texts(piece["text"], model.order)
-            sender = {name: piece[name].take(row) for name in _TEXT_KEY}
-            yield route.pack(ngrams.to_records(**sender, shard=model.placement.shard_of(ngrams)))
+            sender = {name: piece[name].to_numpy()[row] for name in _TEXT_KEY}
+            yield route.pack(model.placement.addressed(ngrams, **sender))
 
     def reply(shard: int, tables: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
         trie = None if shard in model.empty_shards else NgramTrie.open(model.shard_uri(shard), model.order)

@@ -7,7 +7,7 @@ for one shard, such as "the" or "of the", is spread over several by the word bef
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,41 +17,66 @@ from tallyflow.llm.batches import places_in, run_starts
 from tallyflow.llm.ngram_trie import sorting_of
 from tallyflow.llm.words import WHITE_SPACE, hash_words, split_words
 
-# The tokens before and after a text. Words are in lower case, so none equals them.
-START, END = b"S", b"E"
+# The tokens before and after a text. Like words they end in a space, but no word has capitals.
+START, END = b"S ", b"E "
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
+def _cut_at(letters: pa.Buffer, bounds: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int32)), letters])
+
+
+def _spaced_words(ngrams: pa.Array) -> pa.Array:
+    """The words of packed n-grams, each with its space. They share the n-grams' bytes."""
+    _, offsets, letters = ngrams.buffers()
+    start, end = np.frombuffer(offsets, np.int32)[[ngrams.offset, ngrams.offset + len(ngrams)]]
+    spaces = np.flatnonzero(np.frombuffer(letters, np.uint8)[start:end] == ord(" "))
+    return _cut_at(letters, start + np.append(0, spaces + 1))
+
+
 @dataclass(frozen=True)
 class Ngrams:
-    """N-grams as `columns` of places in `vocabulary`: the predicted word, the word before it, and so on."""
+    """N-grams as `columns` of places in `hashes`: the predicted word, the word before it, and so on.
+
+    Those that are yet to be sent also have the `vocabulary` that the hashes stand for.
+    """
 
-    vocabulary: pa.Array
+    hashes: np.ndarray
     columns: Sequence[np.ndarray]
+    vocabulary: pa.Array | None = None
 
     @classmethod
     def of_texts(cls, texts: pa.Array, order: int) -> tuple[Ngrams, np.ndarray]:
         """One n-gram for each word and each end of the texts, and the number of the text that it is from."""
         words = split_words(texts, WHITE_SPACE)
-        start, end = len(words.vocabulary), len(words.vocabulary) + 1
-        tokens = np.insert(words.ids, words.bounds[1:], end)
+        ids = pa.array(hash_words(words.values)).dictionary_encode().indices.to_numpy()
+        distinct = words.values.filter(run_starts(np.maximum.accumulate(ids)))
+        start, end = len(distinct), len(distinct) + 1
+        tokens = np.insert(ids, words.bounds[1:], end)
         text, place = places_in(words.counts + 1)
         columns = [np.where(place >= back, np.roll(tokens, back), start) for back in range(order)]
-        return cls(pa.concat_arrays([words.vocabulary.cast(pa.binary()), pa.array([START, END])]), columns), text
+        spaced = pc.binary_join_element_wise(distinct.cast(pa.binary()), b"", b" ")
+        vocabulary = pa.concat_arrays([spaced, pa.array([START, END])])
+        return cls(hash_words(vocabulary), columns, vocabulary), text
 
     @classmethod
     def of_records(cls, records: pa.Table, order: int) -> Ngrams:
-        words = split_words(records["ngram"].combine_chunks(), b" ", lower_case=False)
-        return cls(words.vocabulary.cast(pa.binary()), list(np.ascontiguousarray(words.ids.reshape(-1, order).T)))
+        hashed = pa.chunked_array(hash_words(_spaced_words(chunk)) for chunk in records["ngram"].chunks)
+        encoded = hashed.dictionary_encode().chunks
+        places = [chunk.indices.to_numpy() for chunk in encoded]
+        columns = [np.concatenate([own[back::order] for own in places]) for back in range(order)]
+        return cls(encoded[-1].dictionary.to_numpy(), columns)
 
-    def to_records(self, **more: np.ndarray | pa.Array) -> pa.Table:
+    def to_records(self, **more: np.ndarray) -> pa.Table:
         """Each `ngram` as one string of words that end in a space, which compresses far better than a column each."""
-        ngrams = pc.binary_join_element_wise(*map(self.vocabulary.take, self.columns), b"", b" ")
-        return pa.table({"ngram": ngrams, **more})
+        words = self.vocabulary.take(np.column_stack(self.columns).ravel())
+        _, offsets, letters = words.buffers()
+        bounds = np.frombuffer(offsets, np.int32, len(words) + 1)[:: len(self.columns)]
+        return pa.table({"ngram": _cut_at(letters, bounds), **more})
 
     def take(self, rows: np.ndarray | slice) -> Ngrams:
-        return Ngrams(self.vocabulary, [column[rows] for column in self.columns])
+        return replace(self, columns=[column[rows] for column in self.columns])
 
     def counted(self) -> tuple[Ngrams, np.ndarray]:
         """The distinct n-grams, and how often each occurs."""
@@ -59,15 +84,15 @@ class Ngrams:
         starts = np.flatnonzero(run_starts(*ordered.columns))
         return ordered.take(starts), np.diff(starts, append=len(self.columns[0])).astype(np.int32)
 
-    def place_of(self, word: bytes) -> int:
-        """The place of a word in the vocabulary, or -1."""
-        return self.vocabulary.index(word).as_py()
+    def ends(self) -> np.ndarray:
+        """Flags the n-grams that predict the end of a text."""
+        return (self.hashes == hash_words(pa.array([END])))[self.columns[0]]
 
     def ending_keys(self) -> Iterator[np.ndarray]:
         """A hash of each n-gram's last word, then of its last two words, and so on."""
-        hashes, keys = hash_words(self.vocabulary), np.zeros(1, np.int64)
+        keys = np.zeros(1, np.int64)
         for column in self.columns:
-            yield (keys := longer_keys(keys, hashes[column]))
+            yield (keys := longer_keys(keys, self.hashes[column]))
 
 
 def longer_keys(keys: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -94,7 +119,7 @@ class Placement:
         return np.array([*self.hot_counts, 0])[places_among(keys, self.hot_keys)]
 
     def shard_of(self, ngrams: Ngrams) -> np.ndarray:
-        hashes = hash_words(ngrams.vocabulary)
+        hashes = ngrams.hashes
         keys = hashes[ngrams.columns[0]]
         shards, rows = (hashes % self.shards)[ngrams.columns[0]], np.arange(len(keys))
         for column in ngrams.columns[1:]:
@@ -103,3 +128,9 @@ class Placement:
             keys = longer_keys(keys, hashes[column[rows]])
             shards[rows] = (shards[rows] + keys % -(-counts // self.part_tokens)) % self.shards
         return shards.astype(np.int32)
+
+    def addressed(self, ngrams: Ngrams, **more: np.ndarray) -> pa.Table:
+        """The n-grams as records with their `shard`, in the order of the shards."""
+        shards = self.shard_of(ngrams)
+        order = np.argsort(shards.astype(np.min_scalar_type(self.shards)), kind="stable")
+        return ngrams.take(order).to_records(shard=shards[order], **{name: own[order] for name, own in more.items()})

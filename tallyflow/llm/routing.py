@@ -25,6 +25,9 @@ from tallyflow.session import shuffle_partitions
 
 BLOCKS = "lane int, block binary"
 
+# Each shard gets a task of its own, up to this many times the usual number of tasks.
+_TASKS_PER_PARTITION = 16
+
 Consume = Callable[[int, Iterator[pa.Table]], Iterable[pa.RecordBatch]]
 
 
@@ -52,12 +55,12 @@ class Route:
     def pack(self, records: pa.Table, hop: int = 0) -> pa.RecordBatch:
         """Blocks of records that have an integer column `shard`. The records of a block keep their order."""
         lanes = records["shard"].to_numpy() // self.fan_out ** (self._hops - 1 - hop)
-        order = np.argsort((lanes % self.fan_out).astype(np.uint16), kind="stable")
-        bounds, whole = run_bounds(lanes[order]), records.combine_chunks()
-        blocks = [_serialized(whole.take(order[start:end])) for start, end in pairwise(bounds)]
-        return pa.record_batch(
-            {"lane": pa.array(lanes[order[bounds[:-1]]], pa.int32()), "block": pa.array(blocks, pa.binary())}
-        )
+        if (lanes[1:] < lanes[:-1]).any():
+            order = np.argsort(lanes, kind="stable")
+            records, lanes = records.take(order), lanes[order]
+        bounds = run_bounds(lanes)
+        blocks = pa.array([_serialized(records[start:end]) for start, end in pairwise(bounds)], pa.binary())
+        return pa.record_batch({"lane": pa.array(lanes[bounds[:-1]], pa.int32()), "block": blocks})
 
     def deliver(self, blocks: DataFrame, consume: Consume, output: Schema, divisible: bool = False) -> DataFrame:
         """Stream the blocks of each shard through `consume(shard, tables)`, which yields batches of `output`.
@@ -77,6 +80,6 @@ class Route:
             for lane, own in groupby(rows, key=itemgetter(0)):
                 yield from consume(lane, (_deserialized(block) for _, block in own))
 
-        tasks = min(self.shards, shuffle_partitions(blocks.sparkSession))
+        tasks = min(self.shards, _TASKS_PER_PARTITION * shuffle_partitions(blocks.sparkSession))
         dealt = blocks.hint("rebalance", F.col("lane")) if divisible else blocks.repartitionById(tasks, "lane")
         return dealt.sortWithinPartitions("lane").mapInArrow(run, output)

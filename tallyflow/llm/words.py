@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -15,20 +16,23 @@ ASCII_NON_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isal
 
 _LOWER_CASE = bytes(range(256)).lower()
 
+# Words up to this length are hashed all together, eight bytes at a time, with the multipliers of SplitMix64.
+_SHORT_WORD_BYTES = 32
+_MULTIPLIERS = np.array([0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
+_HASHED_AT_ONCE = 1 << 15
+
 
 @dataclass(frozen=True)
 class Words:
     """The words of some texts, end to end.
 
     Attributes:
-        vocabulary: The distinct words as bytes.
-        ids: For each word, its place in `vocabulary`.
+        values: Each word's bytes.
         bounds: Text `i` has the words from `bounds[i]` up to `bounds[i + 1]`.
         starts, lengths: For each word, the bytes that it takes in its own text.
     """
 
-    vocabulary: pa.Array
-    ids: np.ndarray
+    values: pa.Array
     bounds: np.ndarray
     starts: np.ndarray
     lengths: np.ndarray
@@ -38,9 +42,23 @@ class Words:
         """The number of words of each text."""
         return np.diff(self.bounds)
 
+    @cached_property
+    def _encoded(self) -> pa.DictionaryArray:
+        return self.values.dictionary_encode()
+
+    @property
+    def vocabulary(self) -> pa.Array:
+        """The distinct words."""
+        return self._encoded.dictionary
+
+    @property
+    def ids(self) -> np.ndarray:
+        """For each word, its place in `vocabulary`."""
+        return self._encoded.indices.to_numpy()
+
 
-def split_words(texts: pa.Array, separators: bytes, lower_case: bool = True) -> Words:
-    """Words are the longest runs of bytes other than `separators`, by default with A-Z in lower case. Null has none."""
+def split_words(texts: pa.Array, separators: bytes) -> Words:
+    """Words are the longest runs of bytes other than `separators`, with A-Z in lower case. A null text has none."""
     data, offsets = flat_bytes(texts)
     inside = np.frombuffer(data.translate(bytes(code not in separators for code in range(256))), bool)
     goes_on = np.zeros(len(data) + 1, bool)
@@ -48,15 +66,31 @@ def split_words(texts: pa.Array, separators: bytes, lower_case: bool = True) ->
     goes_on[offsets] = False
     starts = np.flatnonzero(inside & ~goes_on[:-1])
     lengths = np.flatnonzero(inside & ~goes_on[1:]) + 1 - starts
-    letters = data.translate(_LOWER_CASE if lower_case else None, separators)
+    letters = data.translate(_LOWER_CASE, separators)
     buffers = [None, pa.py_buffer(offsets_of(lengths)), pa.py_buffer(letters)]
-    encoded = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
+    values = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers)
     bounds = np.searchsorted(starts, offsets)
     starts -= np.repeat(offsets[:-1], np.diff(bounds))
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), bounds, starts, lengths)
+    return Words(values, bounds, starts, lengths)
 
 
-def hash_words(vocabulary: pa.Array) -> np.ndarray:
+def hash_words(words: pa.Array) -> np.ndarray:
     """A 63-bit hash of each word."""
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary.to_numpy(zero_copy_only=False)), np.uint64)
-    return (hashes >> 1).view(np.int64)
+    parts = [_hashes(words[start : start + _HASHED_AT_ONCE]) for start in range(0, len(words) + 1, _HASHED_AT_ONCE)]
+    return (np.concatenate(parts) >> 1).view(np.int64)
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    data, offsets = flat_bytes(words)
+    lanes, lengths = np.ndarray(len(data) + 1, "<u8", data + bytes(8), 0, (1,)), np.diff(offsets)
+    hashes, going = lengths.view(np.uint64) * _MULTIPLIERS[0], slice(None)
+    for done in range(0, _SHORT_WORD_BYTES, 8):
+        surplus_bits = 8 * np.clip(done + 8 - lengths[going], 0, 8).view(np.uint64)
+        mixed = hashes[going] ^ lanes[offsets[:-1][going] + done] << surplus_bits
+        for multiplier in _MULTIPLIERS:
+            mixed ^= mixed >> 30
+            mixed *= multiplier
+        hashes[going] = mixed ^ mixed >> 31
+        going = np.flatnonzero(lengths > done + 8)
+    hashes[going] = [xxhash.xxh3_64_intdigest(data[offsets[row] : offsets[row + 1]]) for row in going]
+    return hashes

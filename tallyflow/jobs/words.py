@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.operators import words
-from tallyflow.operators.sizing import cached, materialize
+from tallyflow.operators.sizing import materialize
 from tallyflow.operators.state import final_attempts
 from tallyflow.operators.words import COUNTS_SCHEMA
 from tallyflow.streaming import feeds
@@ -95,7 +95,8 @@ def word_lookup(job: Job) -> DataFrame:
     return words.look_up_words(job.table("word_requests"), counts)
 
 
-def _record_changes(commit: Commit, batches: Batches, added: DataFrame) -> DataFrame:
+def _record_changes(commit: Commit, batches: Batches) -> DataFrame:
+    added = words.count_words(batches.rows, "sentence", ["txid"])
     stored = commit.store.read_for("counts", added, COUNTS_SCHEMA)
     changes = commit.append("changes", words.count_changes(stored, added, batches.are_many))
     commit.upsert("counts", changes.groupBy("word").agg(F.max("count").alias("count")), ["word"])
@@ -107,11 +108,7 @@ def word_count_history(job: Job) -> DataFrame:
 
     Reads `sentences` in batch order. Keeps `counts`, and appends (txid, word, added, count) to `changes`.
     """
-
-    def step(commit: Commit, batches: Batches) -> None:
-        _record_changes(commit, batches, words.count_words(batches.rows, "sentence", ["txid"]))
-
-    return commit_batches(job, job.stream("sentences").select("txid", "sentence"), step).read("changes")
+    return commit_batches(job, job.stream("sentences").select("txid", "sentence"), _record_changes).read("changes")
 
 
 def _answer_as_seen(commit: Commit, requests: DataFrame, changes: DataFrame) -> DataFrame:
@@ -141,19 +138,15 @@ def live_word_query(job: Job) -> DataFrame:
             commit.marks["first_txid"] = batches.first_txid
         is_counted = F.coalesce(F.col("seen_txid") <= F.lit(applied_txid(commit)), F.lit(False))
         is_due = F.lit(batches.final) | F.col("seen_txid").isNull() | is_counted
-        # One pass counts the words and lets each request through as a group of its own.
-        fields = ["txid", *_REQUEST_FIELDS]
-        grouped = words.split_words_or_null(batches.rows, "sentence", fields).groupBy(*fields, "word").count()
-        with cached(grouped) as tallies:
-            changes = _record_changes(commit, batches, tallies.select("txid", "word", "count").dropna())
-            arrived = tallies.where(F.col("request_id").isNotNull()).select(_REQUEST_FIELDS)
-            requests = arrived.union(commit.store.read("waiting", arrived.schema))
-            commit.append("answers", _answer_as_seen(commit, requests.where(is_due), changes))
-            commit.replace("waiting", requests.where(~is_due))
+        changes = _record_changes(commit, batches)
+        arrived = batches.rows.where(F.col("request_id").isNotNull()).select(_REQUEST_FIELDS)
+        requests = arrived.union(commit.store.read("waiting", arrived.schema))
+        commit.append("answers", _answer_as_seen(commit, requests.where(is_due), changes))
+        commit.replace("waiting", requests.where(~is_due))
 
     sentences = job.stream("sentences").select("txid", "sentence")
     both = sentences.unionByName(job.stream("word_requests").select(_REQUEST_FIELDS), allowMissingColumns=True)
-    return commit_batches(job, both, step).read("answers")
+    return commit_batches(job, both, step, rereads=True).read("answers")
 
 
 def match_counts_with_deltas(job: Job, *, ended_tables: Sequence[str] = ()) -> DataFrame:

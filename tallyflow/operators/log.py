@@ -79,11 +79,9 @@ def texts_with_position(log: DataFrame) -> DataFrame:
 
 def parse_records(log: DataFrame, record: Schema) -> DataFrame:
     """Each message once, with its JSON array of `records`. If the payload is bad, it is kept as `bad_payload`."""
-    parsed = messages(_with_payload(log), "payload").withColumn(
-        "records", read_document(payload_text(), ArrayType(as_struct(record)))
-    )
+    parsed = _with_payload(log).withColumn("records", read_document(payload_text(), ArrayType(as_struct(record))))
     bad_payload = F.when(F.col("records").isNull(), F.col("payload"))
-    return parsed.select(*POSITION, "records", bad_payload.alias("bad_payload"))
+    return messages(parsed, "records", bad_payload.alias("bad_payload"))
 
 
 def unpack_records(parsed: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ class LabelModel:
 
     Attributes:
         balance: The probability of each class.
-        parents: For each voter, the one that its vote depends on. An independent voter is its own parent.
+        parents: By class and voter, the voter that its vote depends on. An independent voter is its own parent.
         tables: The probability of a vote, by [class, voter, parent's vote, vote].
         accuracies: For each voter, the probability that a strong vote is right.
         correlations: For each two voters, the correlation of their votes within a class, whichever has less.
@@ -43,15 +43,18 @@ class LabelModel:
     def fit(cls, votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> LabelModel:
         """From rows of votes, how many texts have each, and their label where it is known or else NaN.
 
-        Labelled rows together weigh at least as much as the others, so that they anchor the classes at any size.
+        Labelled rows together weigh at least as much as the others, so that they anchor the classes at any size. They
+        also speak for the texts that have the very same votes, where the model's opinion counts as one more label.
         """
         is_open = np.isnan(labels)
         dilution = counts[is_open].sum() / counts[~is_open].sum() if not is_open.all() else 1
         weights = counts / np.where(is_open, max(dilution, 1), 1)
         belief = np.where(is_open, np.where(votes.sum(1) >= STRONG, 0.9, 0.01), labels)
+        ballot = np.unique(votes, axis=0, return_inverse=True)[1].ravel()
+        labelled, marked = (np.bincount(ballot, np.where(is_open, 0, own))[ballot] for own in (counts, counts * labels))
         for _ in range(_MAX_STEPS):
             model = cls._estimate(votes, np.stack([1 - belief, belief]) * weights)
-            belief, before = np.where(is_open, model.posterior(votes), labels), belief
+            belief, before = np.where(is_open, (marked + model.posterior(votes)) / (labelled + 1), labels), belief
             if np.abs(belief - before).max(initial=0) < _SETTLED:
                 break
         return model
@@ -71,24 +74,29 @@ class LabelModel:
         means = single @ levels / totals[:, None]
         spreads = np.sqrt(single @ levels**2 / totals[:, None] - means**2)
         covariances = joint @ levels @ levels / totals[:, None, None] - means[:, :, None] * means[:, None]
-        correlations = (covariances / spreads[:, :, None] / spreads[:, None]).min(0)
-        parents = _heaviest_tree(correlations)
-        parents = np.where(correlations[parents, voters] >= _MIN_CORRELATION, parents, voters)
-        tables = np.where((parents == voters)[:, None, None], single[:, :, None], joint[:, parents, voters])
+        within = covariances / spreads[:, :, None] / spreads[:, None]
+        # In class 0, voters are linked only if they agree in both classes: they then repeat each other. In class 1,
+        # voters that exclude each other are linked too, so that one language's silence does not speak against another.
+        correlations = within.min(0)
+        parents = np.stack([_heaviest_forest(correlations), _heaviest_forest(np.abs(within[1]))])
+        # Each vote of a parent gets a made-up text too, or an unseen combination would count as all but impossible.
+        linked = joint[np.arange(2)[:, None], parents, voters] + shares.reshape(len(voters), 1, _LEVELS)
+        tables = np.where((parents == voters)[:, :, None, None], single[:, :, None], linked)
         accuracies = single[1, :, STRONG] / single[:, :, STRONG].sum(0)
         return cls(totals / totals.sum(), parents, tables / tables.sum(3, keepdims=True), accuracies, correlations)
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """For each row of votes, the probability of class 1."""
-        each = self.tables[:, np.arange(len(self.parents)), votes[:, self.parents], votes]
+        voters = np.arange(votes.shape[1])
+        each = [table[voters, votes[:, parents], votes] for table, parents in zip(self.tables, self.parents)]
         likelihood = np.log(each).sum(2) + np.log(self.balance)[:, None]
         return np.exp(likelihood[1] - np.logaddexp(*likelihood))
 
 
-def _heaviest_tree(weights: np.ndarray) -> np.ndarray:
-    """Each node's parent in the spanning tree of greatest weight, grown from node 0."""
+def _heaviest_forest(weights: np.ndarray) -> np.ndarray:
+    """Each node's parent in the spanning tree of greatest weight, or itself where that link is too weak."""
     parents, inside = np.zeros(len(weights), np.int64), np.arange(len(weights)) == 0
     while not inside.all():
         parent, child = divmod(np.where(np.outer(inside, ~inside), weights, -np.inf).argmax(), len(weights))
-        parents[child], inside[child] = parent, True
+        parents[child], inside[child] = parent if weights[parent, child] >= _MIN_CORRELATION else child, True
     return parents

@@ -52,7 +52,7 @@ def _evidence(marked: Column, marked_total: int, clean_total: int) -> Column:
 def _weighed_terms(examples: DataFrame, lexicons: Sequence[Lexicon], stem_bytes: Sequence[int]) -> DataFrame:
     """(kind, term, evidence) for the terms that mostly marked examples show.
 
-    The evidence is what exceeds the most that chance would give one of so many terms. It is also taken on those
+    The evidence must exceed the most that chance would give one of so many terms. It is also taken on those
     examples alone that the `lexicons` miss, where the vocabulary of a rare language stands out.
     """
 
@@ -77,7 +77,7 @@ def _weighed_terms(examples: DataFrame, lexicons: Sequence[Lexicon], stem_bytes:
     evidence = F.greatest(_evidence(marked, caught + missed, clean), _evidence(F.col("missed"), missed, clean))
     tried = F.when(F.col("kind") == "stem", by_kind.get("stem", [1])[0]).otherwise(by_kind.get("word", [1])[0])
     precise = terms.where(marked >= MIN_PRECISION * (marked + F.col("clean")))
-    return precise.select("kind", "term", (evidence - F.log(tried) - 1).alias("evidence"))
+    return precise.select("kind", "term", evidence.alias("evidence")).where(F.col("evidence") > F.log(tried) + 1)
 
 
 def _best(terms: DataFrame, kind: str, limit: int) -> list[bytes]:
@@ -88,7 +88,7 @@ def _best(terms: DataFrame, kind: str, limit: int) -> list[bytes]:
 def mine_lexicons(examples: DataFrame, known: Sequence[Voter]) -> list[Lexicon]:
     """A lexicon of words and one of stems, which go with the label 1 of examples (text, label) beyond chance."""
     lexicons = [voter for voter in known if isinstance(voter, Lexicon)]
-    terms = _weighed_terms(examples, lexicons, STEM_BYTES).where(F.col("evidence") > 0)
+    terms = _weighed_terms(examples, lexicons, STEM_BYTES)
     return [
         Lexicon("mined words", words=_best(terms, "word", MAX_ENTRIES)),
         Lexicon("mined stems", stems=_best(terms, "stem", MAX_ENTRIES)),

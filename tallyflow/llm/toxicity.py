@@ -36,7 +36,7 @@ THRESHOLD = 0.5
 # With three votes each, so many voters make at most 1.6 million combinations, which the label model holds in memory.
 MAX_VOTERS = 13
 
-# So many words get a weight of their own in the classifier.
+# At most so many words get a weight of their own in the classifier.
 CUE_WORDS = 256
 
 _FULL_DENSITY = 0.02
@@ -47,10 +47,11 @@ _NEWTON_STEPS = 25
 
 
 def _features(voters: Sequence[Voter], cues: Sequence[bytes], texts: pa.Array) -> np.ndarray:
-    """A row per text: 1, three measures of each voter's hits and of all lexicons' together, and the cue words."""
+    """A row per text: 1, three measures of the hits of each voter, of all lexicons and of the cues, then each cue."""
     words = read_words(texts)
     hits, lengths = hits_of(voters, texts, words), np.maximum(words.counts, 1)[:, None]
-    hits = np.column_stack([hits, hits[:, [isinstance(voter, Lexicon) for voter in voters]].sum(1)])
+    listed = hits[:, [isinstance(voter, Lexicon) for voter in voters]].sum(1)
+    hits = np.column_stack([hits, listed, Lexicon("cues", cues).hits(texts, words)])
     measures = [votes_of(hits, lengths) == STRONG, hits / _FULL_HITS, hits / lengths / _FULL_DENSITY]
     cue = pc.index_in(words.vocabulary, pa.array(cues, pa.large_binary())).fill_null(-1).to_numpy()[words.ids]
     present = np.zeros((len(texts), len(cues)), np.float32)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import base64
 import heapq
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import cached_property
 from itertools import count, islice
 from pathlib import Path
@@ -27,6 +27,17 @@ from tallyflow.llm.batches import Compute, offsets_of, places_in, with_computed
 # Cuts a text into the words that are encoded separately: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits that Unicode added after version 16.0, as code points. tiktoken takes them for other signs,
+# while `regex` may know them already.
+LATER_LETTERS = """
+0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_LATER_LETTER = "[" + regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), LATER_LETTERS) + "]"
+
 # The recursion takes a step per merge, so its work is the square of a word's length. Longer words than this get the
 # same merges from a heap.
 LONG_WORD_BYTES = 256
@@ -97,7 +108,7 @@ class Codec:
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
-        self._split = regex.compile(vocabulary.pattern).findall
+        self._word = regex.compile(vocabulary.pattern)
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         self._database.from_arrow(vocabulary.merges).create("merges")
         self._database.from_arrow(vocabulary.tokens).create("tokens")
@@ -110,13 +121,25 @@ class Codec:
     def _query(self, sql: str, name: str, columns: Mapping[str, Sequence]) -> pa.Table:
         return self._database.register(name, pa.table(columns)).sql(sql).to_arrow_table()
 
+    def _split(self, texts: pa.Array) -> Iterator[list[str]]:
+        """The words of each text. One with `LATER_LETTERS` is cut where it would be with a sign in place of each."""
+        raw = texts.cast(pa.large_binary()).fill_null(b"")
+        has_later = pc.match_substring_regex(raw.view(pa.large_string()), _LATER_LETTER)
+        for content, needs_signs in zip(raw.to_pylist(), has_later.to_pylist()):
+            text = content.decode(errors="replace")
+            if needs_signs:
+                signed = regex.sub(_LATER_LETTER, "\N{REPLACEMENT CHARACTER}", text)
+                yield [text[word.start() : word.end()] for word in self._word.finditer(signed)]
+            else:
+                yield self._word.findall(text, concurrent=False)
+
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of token ids of each text."""
         if len(self._numbers) > _REMEMBERED_WORDS:
             self._forget()
         numbers, bounds = [], [0]
-        for text in texts.cast(pa.large_binary()).fill_null(b"").to_pylist():
-            numbers.extend(map(self._numbers.__getitem__, self._split(text.decode(errors="replace"), concurrent=False)))
+        for split in self._split(texts):
+            numbers.extend(map(self._numbers.__getitem__, split))
             bounds.append(len(numbers))
         unmet = [word.encode() for word in islice(self._numbers, len(self._encodings), None)]
         self._encodings = pa.concat_arrays([self._encodings, self._encode_words(unmet)])

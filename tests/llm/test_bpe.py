@@ -1,10 +1,13 @@
 from __future__ import annotations
 
 import random
+import sys
 from collections import Counter
+from itertools import batched
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -51,6 +54,17 @@ def test_any_text_is_encoded_as_by_tiktoken_and_comes_back(codec, expected_ids,
     assert codec.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_every_character_is_a_letter_a_digit_a_space_or_a_sign_as_for_tiktoken():
+    # The first byte of a character merges with the one before it exactly if they are in one word.
+    pairs = [before + bytes([byte]) for before in (b"a", b"1", b"!") for byte in range(256)]
+    tokens = [*(bytes([byte]) for byte in range(256)), *pairs]
+    vocabulary = Vocabulary({token: rank for rank, token in enumerate(tokens)})
+    assigned = regex.findall(r"[^\p{Cn}\p{Co}\p{Cs}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    texts = ["".join(f"a{sign}\n1{sign}\n!{sign}\n" for sign in signs) for signs in batched(assigned, 100)]
+    found, expected = Codec(vocabulary).encode(pa.array(texts)).to_pylist(), library_encoder(vocabulary)
+    assert [hex(ord(text[1])) for text, ids in zip(texts, found) if ids != expected(text)] == []
+
+
 @pytest.mark.parametrize("length", [LONG_WORD_BYTES, LONG_WORD_BYTES + 1, 5000])
 def test_long_words_get_the_same_merges(codec, expected_ids, length):
     texts = ["a" * length, "=" * length, "".join(random.Random(length).choices("etaoinshr", k=length))]

@@ -8,7 +8,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyflow.functions.clock import as_instant
@@ -133,17 +133,42 @@ def read_from(log: DataFrame, positions: DataFrame) -> DataFrame:
     )
 
 
+def _stretches(log: DataFrame, starts: DataFrame) -> DataFrame:
+    """The number of `messages` from each `start_offset` of a partition up to the next, and the time of the `oldest`."""
+    cuts = measured(starts.groupBy(PARTITION).agg(F.collect_set("start_offset").alias("starts")))
+    last_passed = F.array_max(F.filter("starts", lambda start: start <= F.col("log_offset")))
+
+    def placed(rows: DataFrame, at: DataFrame) -> DataFrame:
+        unread = skew_join(rows, at, PARTITION).where(F.col("log_offset") >= F.array_min("starts"))
+        return unread.select(*rows.columns, last_passed.alias("start_offset"))
+
+    return (
+        distinct_matches(log.select(*POSITION, "logged_at"), cuts, placed)
+        .groupBy(*PARTITION, "start_offset")
+        .agg(F.count("*").alias("messages"), F.min("logged_at").alias("oldest"))
+    )
+
+
 def consumer_lag(log: DataFrame, commits: DataFrame) -> DataFrame:
-    """How many messages are `waiting` for each consumer in each partition of the topics it has committed to."""
+    """How many messages are `waiting` for each consumer in each partition of the topics it has committed to.
+
+    The consumers' offsets cut a partition into stretches, and each consumer adds up those ahead of it. So a message
+    is shuffled once, however many consumers wait for it.
+    """
     saved = measured(saved_positions(commits).select(*READER, "saved_offset"))
-    ends = log.groupBy(PARTITION).agg(_start_offset(LATEST).alias("end_offset"))
-    readers = measured(saved.select("consumer", "topic").distinct().join(ends, "topic").join(saved, READER, "left"))
-    is_waiting = F.col("saved_offset").isNull() | (F.col("log_offset") >= F.col("saved_offset"))
-    unread = distinct_matches(
-        log.select(*POSITION, "logged_at"), readers, lambda rows, at: skew_join(rows, at, PARTITION).where(is_waiting)
+    bounds = log.groupBy(PARTITION).agg(
+        _start_offset(EARLIEST).alias("first_offset"), _start_offset(LATEST).alias("end_offset")
+    )
+    subscribed = saved.select("consumer", "topic").distinct().join(bounds, "topic").join(saved, READER, "left")
+    readers = measured(subscribed.withColumn("start_offset", F.coalesce("saved_offset", "first_offset")))
+    ahead = Window.partitionBy(PARTITION).orderBy(F.desc("start_offset"))
+    lag = {"waiting": F.zeroifnull(F.sum("messages").over(ahead)), "oldest_waiting_at": F.min("oldest").over(ahead)}
+    return (
+        readers.unionByName(_stretches(log, readers), allowMissingColumns=True)
+        .withColumns(lag)
+        .where(F.isnull("messages"))
+        .select(*READER, "saved_offset", "end_offset", *lag)
     )
-    lag = unread.groupBy(READER).agg(F.count("*").alias("waiting"), F.min("logged_at").alias("oldest_waiting_at"))
-    return readers.select(*READER, "saved_offset", "end_offset").join(lag, READER, "left").fillna({"waiting": 0})
 
 
 def rewinds(commits: DataFrame) -> DataFrame:

@@ -67,10 +67,15 @@ def test_results_do_not_rest_on_broadcasts(spark, odd_dir, nothing_fits_broadcas
     assert_matches_sql(query(spark, odd_dir), sql, odd_dir)
 
 
-def test_scratch_space_lies_in_the_shared_folder(spark):
-    scratch = session.scratch_folder(spark)
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert scratch.startswith(shared) and scratch != session.scratch_folder(spark)
+def test_scratch_space_lies_in_the_shared_folder(spark, tmp_path):
+    with mock.patch.object(spark.conf, "get", {"spark.checkpoint.dir": f"{tmp_path}/"}.get):
+        scratch = session.scratch_folder(spark)
+        assert scratch.startswith(f"{tmp_path}/tallyflow-") and scratch != session.scratch_folder(spark)
+
+
+def test_a_local_session_gets_scratch_space_and_keeps_its_settings(spark):
+    assert files.exists(spark, session.scratch_folder(spark))
+    assert spark.sparkContext.getCheckpointDir() is None or spark.conf.get("spark.checkpoint.dir", None)
 
 
 def test_a_micro_batch_gives_back_its_own_scratch_space_only(spark, job):

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.operators.sizing import few_tasks
+from tallyflow.operators.sizing import with_team
 
 # Words are hashed into a fixed number of features, so the model does not grow with the vocabulary.
 FEATURES = 1 << 17
@@ -27,7 +28,7 @@ def train_router(labelled: DataFrame, text: str, label: str, features: int = FEA
     """A naive Bayes model of `label` given the terms of `text`, or None if no row has a label.
 
     The complement form (Rennie et al., ICML 2003) holds up when some labels have far fewer examples than others.
-    Training is one aggregation that tasks do most of on their own, and prediction needs no shuffle at all.
+    Training is one scan, whose sums are merged in two levels, and prediction needs no shuffle at all.
     """
     examples = _with_text(labelled.where(F.col(label).isNotNull()), text)
     labels = examples.select(label).distinct().count()
@@ -36,20 +37,23 @@ def train_router(labelled: DataFrame, text: str, label: str, features: int = FEA
     if labels * features > _MAX_WEIGHTS:
         raise ValueError(f"{labels} labels leave room for {_MAX_WEIGHTS // labels} features, not {features}")
     indexer = StringIndexer(inputCol=label, outputCol="_label").fit(examples)
-    stages = [
+    describing = [
         RegexTokenizer(inputCol="_text", outputCol="_terms", pattern=_BETWEEN_TERMS),
         HashingTF(inputCol="_terms", outputCol="_features", numFeatures=features, binary=True),
-        NaiveBayes(
-            featuresCol="_features",
-            labelCol="_label",
-            predictionCol="_index",
-            rawPredictionCol="",
-            probabilityCol="",
-            modelType="complement",
-        ),
-        IndexToString(inputCol="_index", outputCol="_predicted", labels=list(indexer.labels)),
     ]
-    return Pipeline(stages=stages).fit(indexer.transform(few_tasks(examples)))
+    described = PipelineModel([indexer, *describing]).transform(examples).select("_label", "_features")
+    # This form has no priors, so it learns the same from sums of examples as from the examples themselves.
+    sums = with_team(described).groupBy("_label", "team").agg(Summarizer.sum(F.col("_features")).alias("_features"))
+    bayes = NaiveBayes(
+        featuresCol="_features",
+        labelCol="_label",
+        predictionCol="_index",
+        rawPredictionCol="",
+        probabilityCol="",
+        modelType="complement",
+    )
+    naming = IndexToString(inputCol="_index", outputCol="_predicted", labels=list(indexer.labels))
+    return PipelineModel([*describing, bayes.fit(sums), naming])
 
 
 def predict(rows: DataFrame, text: str, model: PipelineModel | None, name: str) -> DataFrame:

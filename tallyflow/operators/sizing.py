@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyflow.files import OwnPath
 from tallyflow.session import scratch_folder, shuffle_partitions, tracked_scratch
@@ -88,11 +89,10 @@ def spread(table: DataFrame) -> DataFrame:
     return table.repartition(cores) if is_modest and len(table.inputFiles()) < cores else table
 
 
-def few_tasks(rows: DataFrame) -> DataFrame:
-    """Read a frame of any size in as many tasks as a shuffle has, without shuffling it.
+def with_team(rows: DataFrame) -> DataFrame:
+    """Add the `team` of the task that reads each row. There are as many teams as a shuffle has partitions.
 
-    For aggregates with large partial results, such as sketches: every task builds its own, and those of one group
-    are merged in one place. This keeps their number tied to the cluster instead of to the data.
+    For aggregates with large partial results, such as sketches: every task builds its own. If they merge within
+    teams first, no task has to merge all, and the scan keeps its full number of tasks.
     """
-    spark = rows.sparkSession
-    return rows.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+    return rows.withColumn("team", F.spark_partition_id() % shuffle_partitions(rows.sparkSession))

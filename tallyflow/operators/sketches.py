@@ -9,24 +9,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.operators.offsets import ACK
-from tallyflow.operators.sizing import few_tasks
+from tallyflow.operators.sizing import with_team
 from tallyflow.operators.words import split_words, split_words_or_null
-from tallyflow.session import shuffle_partitions
 
 # HyperLogLog with 2**14 registers takes at most 16 kB and has a standard error of 0.8%.
 _REGISTER_BITS = 14
 
-# Quantiles are off by at most one rank in this many.
-_QUANTILE_ACCURACY = 5_000
+# A KLL sketch of this size takes about 200 kB. With 99% confidence, a quantile's rank is off by under 0.04%.
+_QUANTILE_SKETCH_SIZE = 8_192
 
 # A count-min sketch is broadcast, so it may not have more cells than this.
 _MAX_CELLS = 1 << 22
 
 
 def _occurrences(rows: DataFrame, text: str, by: Sequence[str] = ()) -> DataFrame:
-    """The words, each with the `team` of its task. Sketches merge within teams first, so no task merges all."""
-    team = F.spark_partition_id() % shuffle_partitions(rows.sparkSession)
-    return split_words_or_null(rows, text, by).withColumn("team", team)
+    return with_team(split_words_or_null(rows, text, by))
 
 
 def vocabulary_sketches(rows: DataFrame, text: str, by: Sequence[str]) -> DataFrame:
@@ -108,16 +105,25 @@ class CountMin:
 
 
 def ack_latency(receipts: DataFrame, by: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
-    """Per group: the number of `acks`, the named `quantiles` of their latency, and `max_us`, in microseconds."""
+    """Per group: the number of `acks`, the named `quantiles` of their latency, and `max_us`, in microseconds.
+
+    The quantiles come from KLL sketches (Karnin, Lang and Liberty, 2016), and may vary between runs within their error.
+    """
     latency = F.unix_micros("answered_at") - F.unix_micros("sent_at")
     summary = (
-        few_tasks(receipts.where((F.col("outcome") == ACK) & (latency >= 0)))
-        .groupBy(*by)
+        with_team(receipts.where((F.col("outcome") == ACK) & (latency >= 0)).select(*by, latency.alias("latency")))
+        .groupBy(*by, "team")
         .agg(
             F.count("*").alias("acks"),
-            F.percentile_approx(latency, list(quantiles.values()), _QUANTILE_ACCURACY).alias("quantiles"),
-            F.max(latency).alias("max_us"),
+            F.kll_sketch_agg_bigint("latency", _QUANTILE_SKETCH_SIZE).alias("sketch"),
+            F.max("latency").alias("max_us"),
+        )
+        .groupBy(*by)
+        .agg(
+            F.sum("acks").alias("acks"),
+            F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch"),
+            F.max("max_us").alias("max_us"),
         )
     )
-    named = [F.col("quantiles")[place].alias(name) for place, name in enumerate(quantiles)]
+    named = [F.kll_sketch_get_quantile_bigint("sketch", F.lit(share)).alias(name) for name, share in quantiles.items()]
     return summary.select(*by, "acks", *named, "max_us")

@@ -10,9 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyflow.jobs.sketches import heavy_words
-from tallyflow.operators.sketches import CountMin
+from tallyflow.operators.sketches import CountMin, ack_latency
 from tallyflow.plans import offsets, trends
-from tests.support import add_file, rows_of, run_sql, sentence, split_by_hand
+from tests.support import add_file, plan_of, rows_of, run_sql, sentence, split_by_hand
 
 
 @pytest.fixture(params=["medium_dir", "odd_dir"])
@@ -90,3 +90,14 @@ def test_ack_latency(spark, folder):
         for value, share in zip(quantiles, (0.5, 0.95, 0.99)):
             first, last, slack = bisect_left(latencies, value) + 1, bisect_right(latencies, value), 0.002 * acks + 1
             assert first <= last and first - slack <= share * acks <= last + slack
+
+
+def test_ack_latency_of_a_large_group_is_merged_from_all_the_tasks_that_read_it(spark):
+    size, shares = 2_000_000, {"median": 0.5, "tail": 0.99}
+    receipts = spark.range(size, numPartitions=40).selectExpr(
+        "'relay' AS consumer", "'ack' AS outcome", "timestamp_micros(0) AS sent_at", "timestamp_micros(id) answered_at"
+    )
+    result = ack_latency(receipts, ["consumer"], shares)
+    [(_, acks, *quantiles, greatest)] = rows_of(result)
+    assert (acks, greatest) == (size, size - 1) and "Coalesce" not in plan_of(result)
+    assert quantiles == pytest.approx([share * size for share in shares.values()], abs=0.002 * size)

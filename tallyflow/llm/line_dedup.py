@@ -1,9 +1,12 @@
 """Removing runs of lines that a corpus repeats, such as navigation blocks, licences and copied sections.
 
 A text is cut into chunks wherever a rolling hash over its line hashes hits a chosen value. A cut depends only on the
-lines around it, so a passage is cut alike wherever it stands. Chunks first meet as 64-bit hashes, and only those
-whose hash repeats are shuffled as bytes. Both meetings are aggregates, which each task reduces beforehand, so a
-chunk that a third of the corpus holds costs no more than another.
+lines around it, so a passage is cut alike wherever it stands. Its ends seldom fall on cuts, though, and a short one may
+hold no whole chunk. So every line also anchors an overlapping chunk that reaches to the next line that is not blank.
+These pairs cover any repeated run from its first line to its last.
+
+Chunks first meet as 64-bit hashes, and only those whose hash repeats are shuffled as bytes. Both meetings are
+aggregates, which each task reduces beforehand, so a chunk that a third of the corpus holds costs no more than another.
 """
 
 from __future__ import annotations
@@ -33,6 +36,23 @@ def _digest(content: Column) -> Column:
     return F.xxhash64(content)
 
 
+def _trimmed(content: Column) -> Column:
+    return F.btrim(content, F.lit(" \t\r\n"))
+
+
+def _combined(operation: Callable[[Column, Column], Column], left: Column, right: Column) -> Column:
+    """A set operation on arrays of chunks. They are compared as numbers, since Spark would try all pairs of structs."""
+
+    def packed(chunks: Column) -> Column:
+        numbers = F.transform(chunks, lambda chunk: F.shiftleft(chunk["first"].cast("bigint"), 32) + chunk["lines"])
+        return F.coalesce(numbers, F.array())
+
+    def unpacked(number: Column) -> Column:
+        return F.struct(F.shiftright(number, 32), number % 2**32).cast("struct<first: int, lines: int>")
+
+    return F.transform(operation(packed(left), packed(right)), unpacked)
+
+
 def chunk_lines(lines: Column, window_lines: int = WINDOW_LINES, cut_one_in: int = CUT_ONE_IN) -> Column:
     """The chunks of an array of lines, as structs of the `first` line's place and the number of `lines`.
 
@@ -69,6 +89,19 @@ def chunk_lines(lines: Column, window_lines: int = WINDOW_LINES, cut_one_in: int
     return bind(bind(bind(F.transform(lines, lambda line: F.xxhash64(line)), marks), starts), chunks)
 
 
+def _pairs(lines: Column) -> Column:
+    """The chunks that reach from each line that is not blank to the next such line."""
+
+    def pairs(filled: Column) -> Column:
+        def pair(last: Column, number: Column) -> Column:
+            first = F.get(filled, number)
+            return F.struct(first.alias("first"), (last - first + 1).alias("lines"))
+
+        return F.transform(F.slice(filled, 2, F.size(filled)), pair)
+
+    return bind(F.array_compact(F.transform(lines, lambda line, place: F.when(_trimmed(line) != "", place))), pairs)
+
+
 def _explode_chunks(
     texts: DataFrame, chunks_of: Callable[[Column], Column], value_of: Callable[[Column], Column]
 ) -> DataFrame:
@@ -87,8 +120,8 @@ def _suspects(corpus: Corpus, window_lines: int, cut_one_in: int) -> DataFrame:
     """(`KEY`, suspects): each document's chunks of several lines whose hash occurs more than once."""
     hashed = _explode_chunks(
         corpus.texts(),
-        lambda lines: chunk_lines(lines, window_lines, cut_one_in),
-        lambda content: F.when(F.btrim(content, F.lit(" \t\r\n")).contains("\n"), _digest(content)),
+        lambda lines: _combined(F.array_union, chunk_lines(lines, window_lines, cut_one_in), _pairs(lines)),
+        lambda content: F.when(_trimmed(content).contains("\n"), _digest(content)),
     )
     places = stored(hashed.where(F.col("value").isNotNull()))
     # Written out, the counts join as a plain table, whose hot keys adaptive execution can split.
@@ -106,26 +139,24 @@ def _originals(corpus: Corpus, suspects: DataFrame) -> DataFrame:
     return firsts.groupBy(*KEY).agg(F.collect_list("chunk").alias("originals"))
 
 
-def _copies(suspects: Column, originals: Column) -> Column:
-    """The suspects that are not originals. They are compared as numbers, since Spark would try all pairs of structs."""
-
-    def packed(chunks: Column) -> Column:
-        numbers = F.transform(chunks, lambda chunk: F.shiftleft(chunk["first"].cast("bigint"), 32) + chunk["lines"])
-        return F.coalesce(numbers, F.array())
-
-    def unpacked(number: Column) -> Column:
-        return F.struct(F.shiftright(number, 32), number % 2**32).cast("struct<first: int, lines: int>")
-
-    return F.transform(F.array_except(packed(suspects), packed(originals)), unpacked)
+def _covered(chunks: Column) -> Column:
+    """The places of the lines that lie in any of the chunks, each once."""
+    places = F.transform(chunks, lambda chunk: F.sequence(chunk["first"], chunk["first"] + chunk["lines"] - 1))
+    return F.array_distinct(F.flatten(places))
 
 
 def _without(lines: Column, removed: Column) -> Column:
-    """The text of the lines that lie in none of the `removed` chunks."""
-    gone = F.transform(removed, lambda chunk: F.sequence(chunk["first"], chunk["first"] + chunk["lines"] - 1))
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.flatten(gone))
+    """The text of the lines whose places are not among the `removed`."""
+    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
     return F.array_join(F.transform(left, lambda place: F.get(lines, place)), "\n")
 
 
+def _count_touched(chunks: Column, places: Column) -> Column:
+    """How many of the chunks that a text is cut into hold any of the lines at `places`."""
+    owners = F.flatten(F.transform(chunks, lambda chunk: F.array_repeat(chunk["first"], chunk["lines"])))
+    return bind(owners, lambda own: F.size(F.array_distinct(F.transform(places, lambda place: F.get(own, place)))))
+
+
 def remove_repeated_chunks(
     docs: DataFrame,
     window_lines: int = WINDOW_LINES,
@@ -133,23 +164,29 @@ def remove_repeated_chunks(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Every row, with those chunks taken out of its text that occur earlier in the corpus byte for byte.
+    """Every row, with all runs of two or more lines taken out that occur earlier in the corpus byte for byte.
 
-    Adds `n_removed_chunks` and `n_removed_lines`. Earlier means in a document of smaller id, or further up in the
-    same one. Null ids come last, and a hash of the row breaks ties. Rows that are equal in all columns are one
-    document and get the same result. Lines end at U+000A, and a chunk needs two lines that are not blank to be
-    removed. So null, empty and one-line texts stay as they are, while a full copy of a longer text becomes empty.
+    Adds `n_removed_chunks`, the number of `chunk_lines` chunks that go wholly or in part, and `n_removed_lines`.
+    Earlier means in a document of smaller id, or starting further up in the same one. Null ids come last, and a hash
+    of the row breaks ties. Rows that are equal in all columns are one document and get the same result. Lines end at
+    U+000A. A run needs two lines that are not blank, and blank lines at its ends go only as part of a whole chunk.
+    So null, empty and one-line texts stay as they are, while a full copy of a longer text keeps blank lines at most.
     """
     corpus = Corpus(docs, id_col, text=text_col)
     suspects = _suspects(corpus, window_lines, cut_one_in)
-    copies = _copies(F.col("suspects"), F.col("originals"))
-    judged = corpus.joined(suspects, _originals(corpus, suspects)).withColumn("removed", copies)
+    copies = _combined(F.array_except, F.col("suspects"), F.col("originals"))
+    judged = corpus.joined(suspects, _originals(corpus, suspects)).withColumn("removed", _covered(copies))
     text, removed = F.col("text"), F.col("removed")
-    rest = F.when(F.size(removed) > 0, bind(_lines(text), lambda lines: _without(lines, removed))).otherwise(text)
+
+    def if_changed(result_of: Callable[[Column], Column]) -> Column:
+        return F.when(F.size(removed) > 0, bind(_lines(text), result_of))
+
+    rest = if_changed(lambda lines: _without(lines, removed)).otherwise(text)
+    touched = if_changed(lambda lines: _count_touched(chunk_lines(lines, window_lines, cut_one_in), removed))
     return corpus.restore(
-        judged.withColumn("text", rest),
-        n_removed_chunks=F.size(removed).cast("bigint"),
-        n_removed_lines=F.aggregate(removed, F.lit(0).cast("bigint"), lambda total, chunk: total + chunk["lines"]),
+        judged.withColumns({"text": rest, "touched": touched.otherwise(0)}),
+        n_removed_chunks=F.col("touched").cast("bigint"),
+        n_removed_lines=F.size(removed).cast("bigint"),
     )
 
 

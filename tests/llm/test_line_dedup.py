@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import random
 from collections import Counter
+from itertools import pairwise
 from unittest import mock
 
 import pytest
@@ -34,12 +36,18 @@ def chunks_by_hand(text):
 def deduplicated_by_hand(rows):
     seen = set()
     for doc_id, text in sorted(rows):
-        kept, removed = [], []
-        for chunk in chunks_by_hand(text):
-            is_copy = chunk in seen and sum(bool(line.strip(" \t\r")) for line in chunk) > 1
-            (removed if is_copy else kept).append(chunk)
-            seen.add(chunk)
-        yield doc_id, "\n".join(line for chunk in kept for line in chunk), len(removed), sum(map(len, removed))
+        lines, owners, runs, gone = text.split("\n"), [], set(), set()
+        for number, chunk in enumerate(chunks_by_hand(text)):
+            runs.add((len(owners), len(owners) + len(chunk)))
+            owners += [number] * len(chunk)
+        filled = [at for at, line in enumerate(lines) if line.strip(" \t\r")]
+        for start, end in sorted(runs | {(first, last + 1) for first, last in pairwise(filled)}):
+            run = tuple(lines[start:end])
+            if run in seen and sum(bool(line.strip(" \t\r")) for line in run) > 1:
+                gone.update(range(start, end))
+            seen.add(run)
+        kept = "\n".join(line for at, line in enumerate(lines) if at not in gone)
+        yield doc_id, kept, len({owners[at] for at in gone}), len(gone)
 
 
 @pytest.fixture(scope="module")
@@ -68,10 +76,30 @@ def test_a_passage_goes_wherever_it_starts_and_other_lines_stay(spark, rows):
     assert PASSAGE in texts[1]
     for doc_id, text in rows[1:8]:
         lost = set(text.split("\n")) - set(texts[doc_id].split("\n"))
-        assert lost <= shared and len(lost) >= 30
+        assert lost == shared
     assert (texts[21], texts[24], texts[26]) == ("", "one line", "one line\n")
 
 
+@pytest.mark.parametrize("gap", ["\n", "\n\n \n"])
+def test_short_passages_go_whole_at_any_offset(spark, gap):
+    chance, rows, expected = random.Random(1), [], []
+    for n in range(70):
+        passage = paragraphs(1000 + n, 2 + n % 7).replace("\n", gap).split("\n")
+        for copy in range(3):
+            doc_id = 3 * n + copy
+            own = paragraphs(2000 + doc_id, chance.randint(1, 12)).split("\n")
+            at = chance.randint(0, len(own))
+            rows.append((doc_id, "\n".join(own[:at] + passage + own[at:])))
+            expected.append((doc_id, "\n".join(own), len(passage)) if copy else (*rows[-1], 0))
+    assert rows_of(remove_repeated_chunks(docs_frame(spark, rows)).drop("n_removed_chunks")) == expected
+
+
+def test_overlapping_repeats_keep_the_first_of_every_line(spark):
+    rows = [(1, "a\nb\nx\na\nb\ny"), (2, "c\nc\nc\nc"), (3, "b\nz\na"), (4, "w\na\nb\nz")]
+    result = remove_repeated_chunks(docs_frame(spark, rows)).drop("n_removed_chunks")
+    assert rows_of(result) == [(1, "a\nb\nx\ny", 2), (2, "c", 3), (3, "b\nz\na", 0), (4, "w", 3)]
+
+
 def test_bytes_decide_when_hashes_collide(spark, rows):
     with mock.patch.object(line_dedup, "_digest", lambda content: F.xxhash64(content) % 2):
         assert rows_of(remove_repeated_chunks(docs_frame(spark, rows))) == list(deduplicated_by_hand(rows))

@@ -24,7 +24,7 @@ from tallyflow.session import shuffle_partitions
 
 MAX_DISCLOSURE = 0.9
 CONTEXT_WORDS = 5
-MIN_TEXTS = 2
+MIN_TEXTS = 1
 
 TERM = Kind("term", r"[\p{L}\p{M}\p{N}]++")
 
@@ -131,9 +131,10 @@ def sanitise(
 ) -> DataFrame:
     """Every row, with the entities of `kinds` masked and the terms that reveal them generalised or removed.
 
-    A term counts as near an entity within `context_words` words, and is judged once `min_texts` different texts have it
-    there. Terms are compared without case, and counted over the whole corpus. They are changed in the documents that
-    hold some entity or, with `everywhere`, in all.
+    A term counts as near an entity within `context_words` words. Every such pair is judged, since most personal data
+    occurs only once, unless `min_texts` asks that several different texts have it. Terms are compared without case,
+    and counted over the whole corpus. They are changed in the documents that hold some entity or, with `everywhere`,
+    in all.
 
     Adds `spans`: (start, end, kind, replacement) by start, in code points of the input with the end excluded. Spans of
     different kinds may overlap. Null and empty texts have none and stay as they are. Ids may be null or repeated, and

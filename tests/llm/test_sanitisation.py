@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections import Counter
 
 import pytest
+import regex
 
 from tallyflow.llm.queries import personal_data_spans
 from tallyflow.llm.sanitisation import sanitise
@@ -47,6 +49,30 @@ def entities_by_hand(text):
     )
 
 
+def terms_by_hand(texts):
+    """For each text, the (start, end) of the terms that reveal some entity of the corpus."""
+    word = regex.compile(r"[\p{L}\p{M}\p{N}]+")
+    counts = Counter(term for text in texts for term in word.findall(text.upper()))
+    together, contexts, words = Counter(), Counter(), []
+    for text in texts:
+        entities, near = entities_by_hand(text), set()
+        found = [(*match.span(), match[0].upper()) for match in word.finditer(text)]
+        words.append([own for own in found if not any(start <= own[0] and own[1] <= end for start, end, _ in entities)])
+        mentions = [(start, kind, text[start:end].upper()) for start, end, kind in entities]
+        mentions = sorted(mentions + [(start, "term", term) for start, _, term in words[-1]])
+        for at, mention in enumerate(mentions):
+            if mention[1] != "term":
+                near |= {(mention[1:], other) for other in mentions[max(at - 5, 0) : at + 6] if other[1] == "term"}
+        together.update((entity, other[2]) for entity, other in near)
+        contexts.update(entity for entity, _ in near)
+    revealing = set()
+    for (entity, term), count in together.items():
+        content = -math.log(contexts[entity] / counts.total())
+        if math.log(count / counts[term]) + content > 0.9 * content:
+            revealing.add(term)
+    return [[(start, end) for start, end, term in own if term in revealing] for own in words]
+
+
 def filler(seed):
     return " ".join(random.Random(seed).choices("write to the office about marble market matters".split(), k=30))
 
@@ -82,7 +108,7 @@ def test_revealing_terms_are_generalised_if_that_hides_them_and_else_removed(spa
     texts = dict(rows_of(result.select("doc_id", "text")))
     assert texts[1] == f"{filler(1)} Mar* , [EMAIL], {filler(-1)}"
     assert texts[7] == f"{filler(7)}  {filler(8)} [IP]"
-    assert texts[9] == f"{filler(10)} Hapax [EMAIL]"
+    assert texts[9] == texts[10] == f"{filler(10)}  [EMAIL]"
     assert all(texts[doc_id] == text for doc_id, text in [letters[7], *letters[10:]])
     assert not re.search("Python|Pandas|Arrow", plan_of(result))
 
@@ -99,6 +125,10 @@ def test_overlaps_and_very_long_runs(spark):
         (3, "é 10.0.0.1 " * 5000),
     ]
     texts = [text for _, text in rows_of(sanitise(docs_frame(spark, rows)).select("doc_id", "text"))]
+    # Every word but "1" occurs only beside an entity and goes, until other texts make it common.
+    assert texts == [" [EMAIL]  [PHONE] ", " @  1. [EMAIL]", " [IP] " * 5000]
+    common = [(n, f"to or now {'a' * 200_000} , {'1' * 200_000} , 2 {'é ' * 1000}") for n in range(4, 12)]
+    texts = [text for _, text in rows_of(sanitise(docs_frame(spark, rows + common)).select("doc_id", "text"))][:3]
     assert texts == ["to [EMAIL] or [PHONE] now", f"{'a' * 200_000} @ {'1' * 200_000} 1.2 [EMAIL]", "é [IP] " * 5000]
 
 
@@ -108,9 +138,19 @@ def test_empty_table(spark):
 
 def test_query_lists_the_entities_by_kind_before_the_added_terms(spark, medium_dir):
     result = rows_of(personal_data_spans(spark, medium_dir))
-    for row, (doc_id, text) in zip(result, stored_docs(medium_dir), strict=True):
+    docs = stored_docs(medium_dir)
+    terms = terms_by_hand([text for _, text in docs])
+    assert any(terms)
+    for row, (doc_id, text), own_terms in zip(result, docs, terms, strict=True):
         entities = entities_by_hand(text)
         by_kind = [[f"{kind}:{start}:{end}" for start, end, own in entities if own == kind] for kind in PLAIN_RULES]
         listed = ",".join(span for spans in by_kind for span in spans)
         assert row[:6] == (doc_id, *map(len, by_kind), digest(listed.encode()))
-        assert re.fullmatch(rf"{listed}(,term:\d+:\d+)*", row[6])
+        added = [f"term:{start}:{end}" for start, end in own_terms if entities]
+        assert row[6] == ",".join(filter(None, [listed, *added]))
+
+
+def test_query_adds_a_term_for_an_entity_seen_in_one_text(spark, tmp_path):
+    rows = [(1, "Hapax one@example.org"), *((n, filler(n)) for n in range(2, 20))]
+    docs_frame(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows_of(personal_data_spans(spark, str(tmp_path)))[0][6:] == ("email:6:21,term:0:5", digest(b" [EMAIL]"))

@@ -32,6 +32,10 @@ _GENERAL_LETTERS = 3
 _SPANS = "array<struct<start: bigint, end: bigint, kind: string, replacement: string>>"
 
 
+def _terms(text: Column) -> Column:
+    return TERM.matches(upper_case(readable(text)))
+
+
 def _generalised(term: Column) -> Column:
     """The class of all terms that start alike. A term too short to hide in it has none."""
     return F.when(F.length(term) > _GENERAL_LETTERS, F.concat(F.left(term, F.lit(_GENERAL_LETTERS)), F.lit("*")))
@@ -72,7 +76,7 @@ def _neighbours(mentions: DataFrame, context_words: int) -> DataFrame:
 
 def _revealing_forms(texts: DataFrame, neighbours: DataFrame, max_disclosure: float, min_texts: int) -> DataFrame:
     """The terms and generalisations whose PMI with some entity is above `max_disclosure` times its IC."""
-    words = texts.select(F.explode(TERM.matches(upper_case(readable(F.col("text"))))).alias("term"))
+    words = texts.select(F.explode(_terms(F.col("text"))).alias("term"))
     terms = stored(words.groupBy("term").count())
     total = terms.agg(F.sum("count")).first()[0] or 1
     forms = terms.withColumn("form", _forms(F.col("term"))).groupBy("form").agg(F.sum("count").alias("n_t"))
@@ -83,10 +87,18 @@ def _revealing_forms(texts: DataFrame, neighbours: DataFrame, max_disclosure: fl
         .agg(F.count("*").alias("n_ct"), F.count_distinct("text_hash").alias("texts"))
         .where(F.col("texts") >= min_texts)
     )
-    counts = skew_join(stored(skew_join(stored(together), contexts, ["entity"])), stored(forms), ["form"])
+    # Striping would pass over the whole vocabulary. With both sides and the result written out, adaptive execution
+    # can split the hot forms instead.
+    counts = stored(skew_join(stored(together), contexts, ["entity"])).join(stored(forms), "form")
     content = -F.log(F.col("n_c") / total)
     revealed = F.log(F.col("n_ct") / F.col("n_t")) + content
-    return counts.where(revealed > max_disclosure * content).select("form").distinct()
+    return stored(counts.where(revealed > max_disclosure * content).select("form")).distinct()
+
+
+def _holders(texts: DataFrame, revealing: DataFrame) -> DataFrame:
+    """(`KEY`, holds_term) of the texts with a revealing term. Finding them is much cheaper than locating all words."""
+    words = texts.select(*KEY, F.explode(F.array_distinct(_terms(F.col("text")))).alias("form"))
+    return skew_join(words, revealing, ["form"]).select(*KEY, F.lit(True).alias("holds_term")).distinct()
 
 
 def _spans(mentions: DataFrame, revealing: DataFrame) -> DataFrame:
@@ -125,7 +137,7 @@ def sanitise(
     max_disclosure: float = MAX_DISCLOSURE,
     context_words: int = CONTEXT_WORDS,
     min_texts: int = MIN_TEXTS,
-    everywhere: bool = False,
+    everywhere: bool = True,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -133,8 +145,8 @@ def sanitise(
 
     A term counts as near an entity within `context_words` words. Every such pair is judged, since most personal data
     occurs only once, unless `min_texts` asks that several different texts have it. Terms are compared without case,
-    and counted over the whole corpus. They are changed in the documents that hold some entity or, with `everywhere`,
-    in all.
+    and counted over the whole corpus. They are changed in all documents or, with `everywhere` off, only in those that
+    hold some entity.
 
     Adds `spans`: (start, end, kind, replacement) by start, in code points of the input with the end excluded. Spans of
     different kinds may overlap. Null and empty texts have none and stay as they are. Ids may be null or repeated, and
@@ -142,12 +154,20 @@ def sanitise(
     """
     corpus = Corpus(docs, id_col, text=text_col)
     text = readable(F.col("text"))
-    is_exposed = bind(text, lambda own: reduce(or_, (kind.occurs_in(own) for kind in kinds), F.lit(everywhere)))
+    is_exposed = bind(text, lambda own: reduce(or_, (kind.occurs_in(own) for kind in kinds), F.lit(False)))
     exposed = corpus.with_rows(stored(corpus.rows.where(is_exposed)))
     mentions = stored(_mentions(exposed.texts(), kinds))
     neighbours = stored(_neighbours(mentions, context_words))
     revealing = stored(_revealing_forms(corpus.rows, neighbours, max_disclosure, min_texts))
+    affected, untouched = exposed, corpus.rows.where(~is_exposed)
+    if everywhere:
+        others = corpus.with_rows(untouched)
+        holders = stored(_holders(others.texts(), revealing))
+        telling = corpus.with_rows(stored(corpus.joined(holders).where("holds_term").drop("holds_term")))
+        mentions = mentions.unionByName(stored(_mentions(telling.texts(), kinds=())))
+        affected = corpus.with_rows(exposed.rows.unionByName(telling.rows))
+        untouched = others.joined(holders).where(F.isnull("holds_term")).drop("holds_term")
     rewritten = F.when(F.col("edits").isNotNull(), _rewritten(text, F.col("edits"))).otherwise(F.col("text"))
-    changed = exposed.joined(stored(_spans(mentions, revealing))).withColumn("text", rewritten).drop("edits")
-    rows = changed.unionByName(corpus.rows.where(~is_exposed), allowMissingColumns=True)
+    changed = affected.joined(stored(_spans(mentions, revealing))).withColumn("text", rewritten).drop("edits")
+    rows = changed.unionByName(untouched, allowMissingColumns=True)
     return corpus.restore(rows, spans=F.coalesce("spans", F.array().cast(_SPANS)))

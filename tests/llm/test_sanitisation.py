@@ -49,17 +49,18 @@ def entities_by_hand(text):
     )
 
 
-def terms_by_hand(texts):
-    """For each text, the (start, end) of the terms that reveal some entity of the corpus."""
+def terms_by_hand(rows):
+    """For each row, the (start, end) of the terms that reveal some entity of the corpus."""
     word = regex.compile(r"[\p{L}\p{M}\p{N}]+")
-    counts = Counter(term for text in texts for term in word.findall(text.upper()))
-    together, contexts, words = Counter(), Counter(), []
-    for text in texts:
+    counts = Counter(term for _, text in rows for term in word.findall((text or "").upper()))
+    together, contexts, words = Counter(), Counter(), {}
+    for row in set(rows):
+        text = row[1] or ""
         entities, near = entities_by_hand(text), set()
         found = [(*match.span(), match[0].upper()) for match in word.finditer(text)]
-        words.append([own for own in found if not any(start <= own[0] and own[1] <= end for start, end, _ in entities)])
+        words[row] = [own for own in found if not any(start <= own[0] and own[1] <= end for start, end, _ in entities)]
         mentions = [(start, kind, text[start:end].upper()) for start, end, kind in entities]
-        mentions = sorted(mentions + [(start, "term", term) for start, _, term in words[-1]])
+        mentions = sorted(mentions + [(start, "term", term) for start, _, term in words[row]])
         for at, mention in enumerate(mentions):
             if mention[1] != "term":
                 near |= {(mention[1:], other) for other in mentions[max(at - 5, 0) : at + 6] if other[1] == "term"}
@@ -70,7 +71,7 @@ def terms_by_hand(texts):
         content = -math.log(contexts[entity] / counts.total())
         if math.log(count / counts[term]) + content > 0.9 * content:
             revealing.add(term)
-    return [[(start, end) for start, end, term in own if term in revealing] for own in words]
+    return {row: [(start, end) for start, end, term in own if term in revealing] for row, own in words.items()}
 
 
 def filler(seed):
@@ -98,7 +99,10 @@ def test_entities_equal_the_plain_patterns_on_jumbled_and_odd_rows(spark):
     found = Counter((doc_id, *(span[:3] for span in own if span.kind != "term")) for doc_id, own, _ in spans)
     assert found == Counter((doc_id, *entities_by_hand(text)) for doc_id, text in rows)
     untouched = Counter((doc_id, text) for doc_id, own, text in spans if not own)
-    assert untouched == Counter(row for row in rows if not entities_by_hand(row[1]))
+    terms = terms_by_hand(rows)
+    assert untouched == Counter(row for row in rows if not entities_by_hand(row[1]) and not terms[row])
+    added = Counter((doc_id, *(span[:2] for span in own if span.kind == "term")) for doc_id, own, _ in spans)
+    assert added == Counter((row[0], *terms[row]) for row in rows)
     assert_columns_pass_through(result, replaced=["spans"])
 
 
@@ -109,7 +113,8 @@ def test_revealing_terms_are_generalised_if_that_hides_them_and_else_removed(spa
     assert texts[1] == f"{filler(1)} Mar* , [EMAIL], {filler(-1)}"
     assert texts[7] == f"{filler(7)}  {filler(8)} [IP]"
     assert texts[9] == texts[10] == f"{filler(10)}  [EMAIL]"
-    assert all(texts[doc_id] == text for doc_id, text in [letters[7], *letters[10:]])
+    assert texts[8] == f"{filler(9)} "
+    assert all(texts[doc_id] == text for doc_id, text in letters[10:])
     assert not re.search("Python|Pandas|Arrow", plan_of(result))
 
 
@@ -118,6 +123,12 @@ def test_terms_can_be_removed_from_documents_without_entities_too(spark, letters
     assert (texts[8], texts[11]) == (f"{filler(9)} ", filler(11))
 
 
+def test_documents_without_entities_can_be_left_alone(spark, letters):
+    texts = dict(rows_of(sanitise(docs_frame(spark, letters), everywhere=False).select("doc_id", "text")))
+    assert texts[7] == f"{filler(7)}  {filler(8)} [IP]"
+    assert all(texts[doc_id] == text for doc_id, text in [letters[7], *letters[10:]])
+
+
 def test_overlaps_and_very_long_runs(spark):
     rows = [
         (1, "to 10.0.0.1@example.org or +1 10.20.30.40.5 now"),
@@ -139,14 +150,14 @@ def test_empty_table(spark):
 def test_query_lists_the_entities_by_kind_before_the_added_terms(spark, medium_dir):
     result = rows_of(personal_data_spans(spark, medium_dir))
     docs = stored_docs(medium_dir)
-    terms = terms_by_hand([text for _, text in docs])
-    assert any(terms)
-    for row, (doc_id, text), own_terms in zip(result, docs, terms, strict=True):
+    terms = terms_by_hand(docs)
+    assert any(terms.values())
+    for row, (doc_id, text) in zip(result, docs, strict=True):
         entities = entities_by_hand(text)
         by_kind = [[f"{kind}:{start}:{end}" for start, end, own in entities if own == kind] for kind in PLAIN_RULES]
         listed = ",".join(span for spans in by_kind for span in spans)
         assert row[:6] == (doc_id, *map(len, by_kind), digest(listed.encode()))
-        added = [f"term:{start}:{end}" for start, end in own_terms if entities]
+        added = [f"term:{start}:{end}" for start, end in terms[doc_id, text]]
         assert row[6] == ",".join(filter(None, [listed, *added]))
 
 
@@ -154,3 +165,10 @@ def test_query_adds_a_term_for_an_entity_seen_in_one_text(spark, tmp_path):
     rows = [(1, "Hapax one@example.org"), *((n, filler(n)) for n in range(2, 20))]
     docs_frame(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     assert rows_of(personal_data_spans(spark, str(tmp_path)))[0][6:] == ("email:6:21,term:0:5", digest(b" [EMAIL]"))
+
+
+def test_query_removes_revealing_terms_from_documents_without_entities(spark, letters, tmp_path):
+    docs_frame(spark, letters).write.parquet(str(tmp_path / "documents.parquet"))
+    kept = f"{filler(9)} "
+    expected = (f"term:{len(kept)}:{len(letters[7][1])}", digest(kept.encode()))
+    assert rows_of(personal_data_spans(spark, str(tmp_path)))[7][6:] == expected

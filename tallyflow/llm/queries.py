@@ -21,6 +21,7 @@ from tallyflow.llm.inputs import in_fold, multilingual_vocabulary, read, read_te
 from tallyflow.llm.personal_data import PERSONAL_DATA
 
 SHARDS = 24
+PASSAGE_WORDS = 51
 
 
 def _list_digest(values: Column) -> Column:
@@ -48,14 +49,21 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many bytes of each document lie in 400-byte strings that occur twice, and a digest of the others."""
-    cut = substring_dedup.remove_repeated_substrings(read_texts(spark, data_dir))
+    """How many bytes of each document lie in 400-byte strings that occur twice, and a digest of the others.
+
+    The same follows for repeated passages of over 50 words, of any size in bytes, and a digest of what is in neither.
+    """
+    cut = substring_dedup.remove_repeated_substrings(read_texts(spark, data_dir), min_words=PASSAGE_WORDS)
+    in_passages = F.aggregate("passages", F.lit(0).cast("bigint"), lambda size, run: size + run["end"] - run["start"])
     return cut.select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        in_passages.alias("n_passage_bytes"),
+        F.size("passages").cast("bigint").alias("n_passages"),
+        F.sha2("remainder", 256).alias("remainder_sha256"),
     )
 
 

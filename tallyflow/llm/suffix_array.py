@@ -7,29 +7,30 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from tallyflow.llm.batches import run_starts
 
-# So many symbols of nine bits, a byte or the end of the text, make up the first sort key.
-_FIRST_DEPTH = 7
+# The first sort key holds as many symbols as fit in so many bits. The end of the text counts as a symbol.
+_KEY_BITS = 63
 
 _LANE_BYTES = 64
 _LONG_STRIDE = 128
 
 
 def suffix_array(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The starts of a byte array's suffixes in sorted order, and each start's rank in that order.
+    """The starts of the suffixes of some bytes or word ids in sorted order, and each start's rank in that order.
 
     This is the refinement of Larsson and Sadakane (2007). Suffixes that agree to some depth form a group, and sorting
     a group by the ranks found at that depth doubles it. A suffix that is alone in its group is never touched again.
     """
     size = len(text)
-    symbols = np.concatenate([text + np.int64(1), np.zeros(_FIRST_DEPTH, np.int64)])
+    bits = (int(text.max(initial=255)) + 1).bit_length()
+    depth = _KEY_BITS // bits
+    symbols = np.concatenate([text + np.int64(1), np.zeros(depth, np.int64)])
     keys = np.zeros(size, np.int64)
-    for skip in range(_FIRST_DEPTH):
-        keys <<= 9
+    for skip in range(depth):
+        keys <<= bits
         keys |= symbols[skip : skip + size]
 
     order, slots = np.arange(size), np.arange(size)
     rank = np.full(size + 1, -1, np.int32)
-    depth = _FIRST_DEPTH
     while len(slots):
         sorting = np.argsort(keys)
         order[slots] = starts = order[slots][sorting]
@@ -43,14 +44,14 @@ def suffix_array(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def common_prefixes(text: np.ndarray, order: np.ndarray, rank: np.ndarray, limit: int) -> np.ndarray:
-    """For each sorted suffix, how many bytes it shares with the one before it, counting up to `limit`.
+    """For each sorted suffix, how many symbols it shares with the one before it, counting up to `limit`.
 
     Kasai et al. (2001): going along the text, that length falls by at most one, so each comparison resumes where the
     last one ended. The text is cut into lanes, which all take their steps together.
     """
     size = len(text)
     # Past the end no two places are equal, which stops every comparison there.
-    padded = np.concatenate([text.astype(np.int16), np.arange(-_LONG_STRIDE, 0, dtype=np.int16)])
+    padded = np.concatenate([text, np.arange(-_LONG_STRIDE, 0, dtype=np.int16)])
     stretches = sliding_window_view(padded, _LONG_STRIDE)
     before = np.concatenate([[size], order[:-1]])
     shared = np.zeros(size, np.int32)
@@ -70,7 +71,7 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, rank: np.ndarray, limit
 
 
 def equal_windows(text: np.ndarray, is_start: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The flagged starts in suffix order, each with a number from 0 that exactly the equal `length` bytes share."""
+    """The flagged starts in suffix order, each with a number from 0 that exactly the equal `length` symbols share."""
     order, rank = suffix_array(text)
     groups = np.cumsum(common_prefixes(text, order, rank, length) < length)
     wanted = is_start[order]

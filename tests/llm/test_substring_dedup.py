@@ -42,6 +42,37 @@ def removed_by_hand(rows, length):
         yield doc_id, len(text), tuple(run.span() for run in re.finditer(b"x+", covered)), kept
 
 
+def passages_by_hand(rows, min_bytes, min_words):
+    texts = [(text or "").encode() for _, text in rows]
+
+    def windows(text):
+        words, places = text.lower().split(), [word.span() for word in re.finditer(rb"\S+", text)]
+        for at in range(len(words) - min_words + 1):
+            yield b" ".join(words[at : at + min_words]), places[at][0], places[at + min_words - 1][1]
+
+    counts = Counter(window for text in texts for window, _, _ in windows(text))
+    for (doc_id, _, spans, _), text in zip(removed_by_hand(rows, min_bytes), texts):
+        covered = bytearray(len(text))
+        for window, start, end in windows(text):
+            if counts[window] > 1:
+                covered[start:end] = b"x" * (end - start)
+        passages = tuple(run.span() for run in re.finditer(b"x+", covered))
+        for start, end in spans:
+            covered[start:end] = b"x" * (end - start)
+        yield doc_id, passages, bytes(byte for byte, gone in zip(text, covered) if not gone)
+
+
+def short_words(seed, count):
+    """Made-up words of three letters."""
+    chance = random.Random(seed)
+    return " ".join("".join(chance.choices("abcdefghijklmnop", k=3)) for _ in range(count))
+
+
+def passage_outcome(result):
+    rows = result.select("doc_id", "passages", "remainder").collect()
+    return Counter((doc_id, tuple(map(tuple, passages)), bytes(remainder)) for doc_id, passages, remainder in rows)
+
+
 def outcome(result):
     rows = result.select("doc_id", "n_bytes", "spans", "kept").collect()
     return Counter((doc_id, size, tuple(map(tuple, spans)), bytes(kept)) for doc_id, size, spans, kept in rows)
@@ -59,6 +90,16 @@ def test_suffix_array_and_common_prefixes_equal_plain_sorting(data, limit):
     assert common_prefixes(text, order, rank, limit).tolist() == shared
 
 
+@settings(deadline=None)
+@given(repetitive, st.sampled_from([2, 1 << 16, 1 << 23]))
+def test_suffix_array_of_word_ids_equals_that_of_bytes_in_the_same_order(data, factor):
+    text = np.frombuffer(data, np.uint8)
+    ids = text.astype(np.int32) * factor
+    order, rank = suffix_array(ids)
+    assert order.tolist() == sorted(range(len(data)), key=lambda start: data[start:])
+    assert common_prefixes(ids, order, rank, 51).tolist() == common_prefixes(text, order, rank, 51).tolist()
+
+
 @settings(deadline=None)
 @given(st.lists(repetitive, max_size=4), st.integers(1, 24))
 def test_winnowing_covers_each_window_once_and_hides_no_repeat(texts, length):
@@ -113,7 +154,63 @@ def test_empty_table(spark):
 
 
 def test_query_reports_what_is_removed_and_kept(spark, small_dir):
+    docs = stored_docs(small_dir)
+    expected = zip(removed_by_hand(docs, 400), passages_by_hand(docs, 400, 51))
     assert rows_of(deduplicated_substrings(spark, small_dir)) == [
         (doc_id, size, size - len(kept), len(spans), digest(kept))
-        for doc_id, size, spans, kept in removed_by_hand(stored_docs(small_dir), 400)
+        + (sum(end - start for start, end in passages), len(passages), digest(remainder))
+        for (doc_id, size, spans, kept), (_, passages, remainder) in expected
+    ]
+
+
+def test_query_catches_passages_of_over_50_words_in_under_400_bytes(spark, tmp_path):
+    texts = [f"{own} {short_words(count, count)} {own}" for count in (50, 51) for own in ("one", "two")]
+    docs_frame(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    whole = [digest(text.encode()) for text in texts]
+    assert rows_of(deduplicated_substrings(spark, str(tmp_path))) == [
+        (0, 207, 0, 0, whole[0], 0, 0, whole[0]),
+        (1, 207, 0, 0, whole[1], 0, 0, whole[1]),
+        (2, 211, 0, 0, whole[2], 203, 1, digest(b"one  one")),
+        (3, 211, 0, 0, whole[3], 203, 1, digest(b"two  two")),
+    ]
+
+
+def test_passages_ignore_case_and_spacing_and_leave_the_byte_cut_alone(spark):
+    rows = [
+        (1, f"é {short_words(1, 60)} é"),
+        (2, short_words(1, 60).upper().replace(" ", "\r\n\t")),
+        (3, f"{short_words(3, 51)} between {short_words(3, 51)}"),
+        (4, short_words(4, 30)),
+        (5, short_words(5, 30)),
+        (6, f"{short_words(4, 30)} {short_words(5, 30)}"),
+        (7, "z " * 51),
+        (8, "y " * 52),
+        (9, f"{'x' * 399}9 {short_words(9, 50)} {prose(9, 80)}9"),
+        (10, f"1{'x' * 399}9 {short_words(9, 50)}  {prose(9, 80)}10"),
+        *odd_docs(),
     ]
+    result = remove_repeated_substrings(with_clashing_columns(docs_frame(spark, rows)), min_words=51)
+    expected = list(passages_by_hand(rows, 400, 51))
+    assert [len(passages) for _, passages, _ in expected[:10]] == [1, 1, 2, 0, 0, 0, 0, 1, 1, 1]
+    assert passage_outcome(result) == Counter(expected)
+    assert outcome(result) == Counter(removed_by_hand(rows, 400))
+    assert_columns_pass_through(result, replaced=["spans"])
+
+
+@pytest.mark.usefixtures("nothing_fits_broadcast")
+def test_passages_are_found_across_the_shards_of_a_hot_key(spark):
+    chance = random.Random(3)
+
+    def flank():
+        return " ".join(chance.choices(["a", "b", "ab", "ba", "\x00"], k=6))
+
+    rows = [(number, f"{flank()} {short_words(0, 14)} {flank()}") for number in range(300)]
+    result = remove_repeated_substrings(docs_frame(spark, rows), shard_bytes=2048, min_words=20)
+    expected = list(passages_by_hand(rows, 400, 20))
+    assert 0 < sum(bool(passages) for _, passages, _ in expected) < len(rows)
+    assert passage_outcome(result) == Counter(expected)
+
+
+def test_texts_without_words_have_no_passages(spark):
+    result = remove_repeated_substrings(docs_frame(spark, [(1, None), (2, ""), (3, " \n")]), min_words=2)
+    assert passage_outcome(result) == Counter([(1, (), b""), (2, (), b""), (3, (), b" \n")])

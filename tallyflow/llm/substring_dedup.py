deduplicated_substrings (op3): join the whole corpus once

Symptom: Removing repeated substrings shuffled eight to nine times its input.
Evidence: On 0.10 GB, three joins each shuffled every text (113 MB each), and counting identical rows shuffled the candidate texts twice more (50 and 53 MB).
Fix: Join the candidates of both searches to the texts once and keep that in scratch space. Count identical rows from their ranges, and send only rows with candidates through the last join.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 1032 -> 716 s, shuffle 7.81 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 3.95 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 210 -> 109 MB; at 6 GB of input CPU 6125 -> 4461 s, shuffle 53.60 -> 27.59 GB, spill 0.00 -> 0.00 GB, read 37.21 -> 39.94 GB, longest task 43 -> 28 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 0.6 GB of input CPU 584 -> 651 s, shuffle 2.29 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.30 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -61,6 +61,9 @@ _SPANS = "array<struct<start: bigint, end: bigint>>"
 _CUT = f"n_bytes bigint, spans {_SPANS}, kept binary"
 _CUT_WITH_PASSAGES = f"{_CUT}, passages {_SPANS}, remainder binary"
 
+# The unit and length of each search's windows, by the name of the column that holds what it finds.
+Searches = dict[str, tuple[Unit, int]]
+
 
 def _ranges(owners: pa.RecordBatch, start: np.ndarray, size: np.ndarray, **more: pa.Array) -> pa.RecordBatch:
     own = {name: owners[name] for name in KEY}
@@ -68,7 +71,7 @@ def _ranges(owners: pa.RecordBatch, start: np.ndarray, size: np.ndarray, **more:
 
 
 def _candidates(corpus: Corpus, unit: Unit, length: int, shard_bytes: int) -> DataFrame:
-    """(`KEY`, ranges): each document's ranges whose key has other windows, with the number of `parts` of that key."""
+    """(`KEY`, candidates): a row's number of `copies`, and its `ranges` whose key has other windows."""
 
     def winnow(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text"):
@@ -82,17 +85,27 @@ def _candidates(corpus: Corpus, unit: Unit, length: int, shard_bytes: int) -> Da
     # Written out, the counts join as a plain table, whose hot keys adaptive execution can split.
     matching = ranges.join(stored(keys.where(F.col("anchors") > 1).drop("anchors")).hint("shuffle_hash"), "key")
     listed = F.collect_set(F.struct("start", "size", "key", "parts"))
-    return stored(matching.groupBy(*KEY).agg(listed.alias("ranges")))
+    copies = (F.count("*") / F.size(listed)).cast("bigint")
+    candidates = F.struct(copies.alias("copies"), listed.alias("ranges"))
+    return stored(matching.groupBy(*KEY).agg(candidates.alias("candidates")))
+
+
+def _screened(corpus: Corpus, searches: Searches, shard_bytes: int) -> Corpus:
+    """The corpus with a column of candidates for each search. Written out, one join serves all later steps."""
+    with tracked_scratch() as steps:
+        found = [_candidates(corpus, *search, shard_bytes).toDF(*KEY, name) for name, search in searches.items()]
+    rows = stored(corpus.joined(*found))
+    for folder in steps:
+        folder.remove()
+    return corpus.with_rows(rows)
 
 
-def _segments(corpus: Corpus, candidates: DataFrame) -> DataFrame:
+def _segments(corpus: Corpus, candidates: Column) -> DataFrame:
     """The bytes of each candidate range, with the `group` that stands for its part of its key."""
-    texts = (
-        corpus.joined(candidates)
-        .where(F.col("ranges").isNotNull())
-        .groupBy(corpus.row_hash.alias("row_hash"), F.col("id").cast("bigint").alias("id"))
-        .agg(F.count("*").alias("copies"), F.first("text").alias("text"), F.first("ranges").alias("ranges"))
-    )
+    found = (candidates[name].alias(name) for name in ("copies", "ranges"))
+    rows = corpus.rows.select(corpus.row_hash.alias("row_hash"), F.col("id").cast("bigint"), "text", *found)
+    # Only rows that are there several times have to meet, so that one of them can stand for all.
+    texts = rows.where(F.col("copies") == 1).unionByName(rows.where(F.col("copies") > 1).dropDuplicates(list(KEY)))
 
     def cut_out(data: Column, own: Column) -> Column:
         part = F.pmod(F.xxhash64("row_hash", own["start"]), own["parts"])
@@ -183,7 +196,7 @@ def _across_shards(runs: DataFrame, length: int) -> DataFrame:
     return dealt.sortWithinPartitions("bucket", "run", "place").mapInArrow(merge, _RANGES)
 
 
-def _repeated_ranges(corpus: Corpus, unit: Unit, length: int, shard_bytes: int) -> DataFrame:
+def _repeated_ranges(segments: DataFrame, unit: Unit, length: int, shard_bytes: int) -> DataFrame:
     """(`KEY`, repeated): the ranges of each document's windows that occur elsewhere too. Only these stay on disk."""
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,7 +204,6 @@ def _repeated_ranges(corpus: Corpus, unit: Unit, length: int, shard_bytes: int)
             yield from _search_shard(shard, unit, length)
 
     with tracked_scratch() as steps:
-        segments = _segments(corpus, _candidates(corpus, unit, length, shard_bytes))
         shards = segments.repartition(shuffle_partitions(segments.sparkSession), "group").sortWithinPartitions("group")
         found = stored(shards.mapInArrow(search, f"{_RANGES}, run bigint, place bigint, window binary"))
     within = found.where(F.col("run").isNull()).select(*KEY, "start", "size")
@@ -250,11 +262,17 @@ def remove_repeated_substrings(
         raise ValueError("min_bytes must be positive")
     if min_words is not None and min_words < 2:
         raise ValueError("min_words must be at least 2")
-    corpus = Corpus(docs, id_col, text=text_col)
-    findings, output = [_repeated_ranges(corpus, ByteWindows, min_bytes, shard_bytes)], _CUT
+    searches, output = {"in_bytes": (ByteWindows, min_bytes)}, _CUT
     if min_words is not None:
-        passages = _repeated_ranges(corpus, WordWindows, min_words, shard_bytes)
-        findings, output = [*findings, passages.withColumnRenamed("repeated", "repeated_words")], _CUT_WITH_PASSAGES
-    inputs = ["text", *(found.columns[-1] for found in findings)]
-    cut = with_computed(corpus.joined(*findings), inputs, lambda: _cut, output, corpus.rows.columns)
+        searches, output = searches | {"in_words": (WordWindows, min_words)}, _CUT_WITH_PASSAGES
+    corpus = _screened(Corpus(docs, id_col, text=text_col), searches, shard_bytes)
+    findings = [
+        _repeated_ranges(_segments(corpus, F.col(name)), *search, shard_bytes).toDF(*KEY, name)
+        for name, search in searches.items()
+    ]
+    # A row without candidates has no repeats, so its text need not move again.
+    is_suspect = F.coalesce(*(F.col(name)["copies"] for name in searches)).isNotNull()
+    suspects, others = (corpus.rows.where(chosen).drop(*searches) for chosen in (is_suspect, ~is_suspect))
+    rows = corpus.with_rows(suspects).joined(*findings).unionByName(others, allowMissingColumns=True)
+    cut = with_computed(rows, ["text", *searches], lambda: _cut, output, others.columns)
     return corpus.restore(cut, **{name: F.col(name) for name in as_struct(output).names})

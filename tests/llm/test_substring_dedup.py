@@ -15,7 +15,9 @@ from tallyflow.llm.queries import deduplicated_substrings
 from tallyflow.llm.substring_dedup import remove_repeated_substrings
 from tallyflow.llm.suffix_array import common_prefixes, suffix_array
 from tallyflow.llm.winnowing import keyed_ranges
+from tests.counters import shuffles_of
 from tests.llm.corpora import (
+    DOCS,
     assert_columns_pass_through,
     digest,
     docs_frame,
@@ -24,7 +26,7 @@ from tests.llm.corpora import (
     stored_docs,
     with_clashing_columns,
 )
-from tests.support import rows_of
+from tests.support import frame, rows_of
 
 few_symbols = st.lists(st.sampled_from([0, 1, 255]), max_size=40).map(bytes)
 repetitive = st.builds(lambda unit, times, tail: unit * times + tail, few_symbols, st.integers(1, 9), few_symbols)
@@ -214,3 +216,20 @@ def test_passages_are_found_across_the_shards_of_a_hot_key(spark):
 def test_texts_without_words_have_no_passages(spark):
     result = remove_repeated_substrings(docs_frame(spark, [(1, None), (2, ""), (3, " \n")]), min_words=2)
     assert passage_outcome(result) == Counter([(1, (), b""), (2, (), b""), (3, (), b" \n")])
+
+
+@pytest.mark.usefixtures("nothing_fits_broadcast")
+def test_only_texts_that_may_hold_a_repeat_are_shuffled_a_second_time(spark):
+    rows = [*((n, prose(n, 100)) for n in range(50)), (50, prose(0, 100))]
+    shuffles = shuffles_of("text", lambda: remove_repeated_substrings(frame(spark, rows, DOCS), min_words=51))
+    assert sum(shuffle.rows for shuffle in shuffles) == len(rows) + 2
+
+
+@pytest.mark.usefixtures("nothing_fits_broadcast")
+def test_null_and_repeated_rows_survive_the_shuffled_joins(spark):
+    only_words = [(n, f"{n} {short_words(0, 51)}") for n in (1, 2)]
+    only_bytes = [(n, prose(3, 100).replace(" ", "")) for n in (3, 4)]
+    rows = [*only_words, *only_bytes, *[(None, prose(5, 100))] * 300, *[(6, "short")] * 2, *odd_docs()]
+    result = remove_repeated_substrings(docs_frame(spark, rows), min_words=51)
+    assert outcome(result) == Counter(removed_by_hand(rows, 400))
+    assert passage_outcome(result) == Counter(passages_by_hand(rows, 400, 51))

deduplicated_substrings (op3): send a passage in one piece

Symptom: Each repeated byte was shuffled and suffix-sorted about five times.
Evidence: Neighbouring ranges went to different shards, each with a whole window of overlap. On 0.51 GB that made 4.3 million segments and 1,206 MB of shuffle.
Fix: Place a key by the stretch of text where it first occurs, and merge successive ranges that go to the same group. Stretches shrink as copies grow and shards are cut by their true size, so tasks stay bounded. Hot keys are spread as before.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 1032 -> 716 s, shuffle 7.81 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 3.95 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 210 -> 109 MB; at 6 GB of input CPU 6125 -> 4461 s, shuffle 53.60 -> 27.59 GB, spill 0.00 -> 0.00 GB, read 37.21 -> 39.94 GB, longest task 43 -> 28 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 0.6 GB of input CPU 584 -> 651 s, shuffle 2.29 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.30 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -77,15 +77,24 @@ def gathered(tables: Iterable[pa.Table], rows: int) -> Iterator[pa.Table]:
         yield pa.concat_tables(held)
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str], size: int) -> Iterator[pa.RecordBatch]:
-    """Recut rows that are sorted by integer `keys` into pieces of about `size` bytes that divide no group."""
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str], size: int, uneven: str | None = None
+) -> Iterator[pa.RecordBatch]:
+    """Recut rows that are sorted by integer `keys` into pieces of about `size` bytes that divide no group.
+
+    Rows are taken to be equally large, except in the binary column `uneven`.
+    """
     held: list[pa.RecordBatch] = []
     for arrived in batches:
         batch = pa.concat_batches([*held, arrived])
         if not batch.num_rows:
             continue
         starts = run_bounds(*(batch[key].to_numpy() for key in keys))[:-1]
-        cuts = starts[run_starts(starts * (batch.nbytes // batch.num_rows) // size)]
+        even = batch.drop_columns(uneven) if uneven else batch
+        before = starts * (even.nbytes // batch.num_rows)
+        if uneven:
+            before += offsets_of(pc.binary_length(batch[uneven]).to_numpy())[starts]
+        cuts = starts[run_starts(before // size)]
         for start, end in pairwise(cuts):
             yield batch.slice(start, end - start)
         held = [batch.slice(cuts[-1])]

@@ -4,8 +4,8 @@ Merging the suffix arrays of arbitrary shards would compare every shard with eve
 content, which loses nothing and keeps the work linear:
 
 1. Winnowing gives each window a key that equal windows share. A key that occurs once rules its window out.
-2. The other windows travel as segments of text to the shard of their key. A key with many segments is spread over
-   many shards.
+2. The other windows travel as segments of text to the shard of their key. The keys of one passage mostly share a
+   shard, so that it travels in one piece. A key with many segments is spread over many shards.
 3. Each shard is suffix-sorted, and its common prefixes show which windows it holds twice.
 4. For the keys that were spread, each shard passes on its distinct windows in suffix order, and these runs are merged
    by binary search.
@@ -24,7 +24,7 @@ from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyflow.functions.binding import bind
@@ -41,9 +41,9 @@ from tallyflow.llm.batches import (
 from tallyflow.llm.frames import KEY, Corpus, stored
 from tallyflow.llm.suffix_array import equal_windows
 from tallyflow.llm.windows import ByteWindows, Unit, WordWindows
-from tallyflow.llm.winnowing import keyed_ranges
+from tallyflow.llm.winnowing import RANGES_PER_BYTE, keyed_ranges
 from tallyflow.schemas import as_struct
-from tallyflow.session import shuffle_partitions, tracked_scratch
+from tallyflow.session import defaults, shuffle_partitions, tracked_scratch
 
 MIN_BYTES = 400
 SHARD_BYTES = 1 << 20
@@ -54,6 +54,9 @@ _SPREAD_SHARE = 1 / 8
 # A task merges about this many bytes of windows at a time.
 _MERGE_BYTES = 16 << 20
 
+# Lets adaptive execution split a join's hot keys even if the next step then needs a shuffle of its own.
+_SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 # The `size` bytes from `start` on that some successive windows of a document cover.
 _RANGES = "row_hash bigint, id bigint, start int, size int"
 
@@ -70,24 +73,59 @@ def _ranges(owners: pa.RecordBatch, start: np.ndarray, size: np.ndarray, **more:
     return pa.record_batch({**own, "start": start.astype(np.int32), "size": size.astype(np.int32), **more})
 
 
+def _grouped(ranges: DataFrame, group_bytes: float) -> DataFrame:
+    """Add the `group` with which each range goes to a shard, and whether its key is `spread` over several groups.
+
+    A key that is not spread is placed by the stretch of text in which it first occurs, so the keys of a repeated
+    passage stay together. The more often they occur, the shorter the stretch, which keeps a group near `group_bytes`.
+    """
+    parts = F.ceil(F.col("key_bytes") / group_bytes)
+    parted = ranges.withColumns({"spread": parts > 1, "part": F.pmod(F.xxhash64("row_hash", "start"), parts)})
+    first = F.min(F.struct("row_hash", "start", "size")).over(Window.partitionBy("key", "part"))
+    # Rounded up to a power of four, neighbouring keys mostly agree on how often they occur.
+    times = F.pow(4, F.floor(F.log(4.0, F.col("key_bytes") / F.col("first.size"))) + 1)
+    stretch = F.floor(F.col("first.start") * times * RANGES_PER_BYTE / group_bytes)
+    group = F.when(F.col("spread"), F.xxhash64("key", "part")).otherwise(F.xxhash64("first.row_hash", times, stretch))
+    return parted.withColumn("first", first).withColumn("group", group)
+
+
+def _merged(ranges: Column) -> Column:
+    """Of a text's ranges in order, make one of each run that has one group and leaves no window out."""
+
+    def ends_run(step: int) -> Column:
+        def differs(own: Column, place: Column) -> Column:
+            other = F.get(ranges, place + step)
+            return other.isNull() | (other["number"] != own["number"] + step) | (other["group"] != own["group"])
+
+        return F.filter(ranges, differs)
+
+    def whole(first: Column, last: Column) -> Column:
+        return first.withField("size", last["start"] + last["size"] - first["start"]).dropFields("number")
+
+    return F.zip_with(ends_run(-1), ends_run(1), whole)
+
+
 def _candidates(corpus: Corpus, unit: Unit, length: int, shard_bytes: int) -> DataFrame:
-    """(`KEY`, candidates): a row's number of `copies`, and its `ranges` whose key has other windows."""
+    """(`KEY`, candidates): a row's number of `copies`, and its `ranges` whose keys have other windows."""
 
     def winnow(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text"):
             windows = unit(piece["text"], length)
             text, first, count, key, anchors = keyed_ranges(windows.sketch, length)
-            yield _ranges(piece.select(KEY).take(text), *windows.extents(text, first, count), key=key, anchors=anchors)
+            more = {"number": places_in(np.bincount(text))[1], "key": key, "anchors": anchors}
+            yield _ranges(piece.select(KEY).take(text), *windows.extents(text, first, count), **more)
 
-    ranges = stored(corpus.texts().mapInArrow(winnow, f"{_RANGES}, key bigint, anchors bigint"))
-    parts = F.ceil(F.sum("size") / (shard_bytes * _SPREAD_SHARE))
-    keys = ranges.groupBy("key").agg(F.sum("anchors").alias("anchors"), parts.alias("parts"))
+    ranges = stored(corpus.texts().mapInArrow(winnow, f"{_RANGES}, number int, key bigint, anchors bigint"))
+    keys = ranges.groupBy("key").agg(F.sum("anchors").alias("anchors"), F.sum("size").alias("key_bytes"))
     # Written out, the counts join as a plain table, whose hot keys adaptive execution can split.
     matching = ranges.join(stored(keys.where(F.col("anchors") > 1).drop("anchors")).hint("shuffle_hash"), "key")
-    listed = F.collect_set(F.struct("start", "size", "key", "parts"))
-    copies = (F.count("*") / F.size(listed)).cast("bigint")
-    candidates = F.struct(copies.alias("copies"), listed.alias("ranges"))
-    return stored(matching.groupBy(*KEY).agg(candidates.alias("candidates")))
+    listed = F.sort_array(F.collect_set(F.struct("number", "start", "size", "group", "spread")))
+    grouped = _grouped(matching, shard_bytes * _SPREAD_SHARE)
+    rows = grouped.groupBy(*KEY).agg(listed.alias("ranges"), F.count("*").alias("seen"))
+    copies = (F.col("seen") / F.size("ranges")).cast("bigint")
+    candidates = F.struct(copies.alias("copies"), _merged(F.col("ranges")).alias("ranges"))
+    with defaults(rows.sparkSession, _SPLIT_HOT_KEYS):
+        return stored(rows.select(*KEY, candidates.alias("candidates")))
 
 
 def _screened(corpus: Corpus, searches: Searches, shard_bytes: int) -> Corpus:
@@ -101,20 +139,14 @@ def _screened(corpus: Corpus, searches: Searches, shard_bytes: int) -> Corpus:
 
 
 def _segments(corpus: Corpus, candidates: Column) -> DataFrame:
-    """The bytes of each candidate range, with the `group` that stands for its part of its key."""
+    """The bytes of each candidate range, with its `group` and whether that is `spread`."""
     found = (candidates[name].alias(name) for name in ("copies", "ranges"))
     rows = corpus.rows.select(corpus.row_hash.alias("row_hash"), F.col("id").cast("bigint"), "text", *found)
     # Only rows that are there several times have to meet, so that one of them can stand for all.
     texts = rows.where(F.col("copies") == 1).unionByName(rows.where(F.col("copies") > 1).dropDuplicates(list(KEY)))
 
     def cut_out(data: Column, own: Column) -> Column:
-        part = F.pmod(F.xxhash64("row_hash", own["start"]), own["parts"])
-        return F.struct(
-            own["start"].alias("start"),
-            F.xxhash64(own["key"], part).alias("group"),
-            (own["parts"] > 1).alias("spread"),
-            F.substring(data, own["start"] + 1, own["size"]).alias("segment"),
-        )
+        return own.withField("segment", F.substring(data, own["start"] + 1, own["size"])).dropFields("size")
 
     segments = bind(F.col("text").cast("binary"), lambda data: F.transform("ranges", lambda own: cut_out(data, own)))
     return texts.select(*KEY, "copies", F.inline(segments))
@@ -200,7 +232,7 @@ def _repeated_ranges(segments: DataFrame, unit: Unit, length: int, shard_bytes:
     """(`KEY`, repeated): the ranges of each document's windows that occur elsewhere too. Only these stay on disk."""
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in whole_groups(batches, ["group"], shard_bytes):
+        for shard in whole_groups(batches, ["group"], shard_bytes, uneven="segment"):
             yield from _search_shard(shard, unit, length)
 
     with tracked_scratch() as steps:

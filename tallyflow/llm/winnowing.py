@@ -17,6 +17,9 @@ from tallyflow.llm.batches import flat_bytes, places_in, run_starts
 # No range is longer, so that a periodic text, whose windows all have one key, is still divided.
 MAX_RANGE_WINDOWS = 4096
 
+# On average the anchor moves after a quarter of a window's length, so about this many ranges cover each byte.
+RANGES_PER_BYTE = 5
+
 _CHUNK_WINDOWS = 1 << 16
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _PLACE_MASK = np.uint64((1 << 32) - 1)

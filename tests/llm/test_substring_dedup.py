@@ -10,10 +10,14 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from tallyflow.llm.batches import whole_groups
+from tallyflow.llm.frames import Corpus
 from tallyflow.llm.queries import deduplicated_substrings
-from tallyflow.llm.substring_dedup import remove_repeated_substrings
+from tallyflow.llm.substring_dedup import _candidates, remove_repeated_substrings
 from tallyflow.llm.suffix_array import common_prefixes, suffix_array
+from tallyflow.llm.windows import ByteWindows
 from tallyflow.llm.winnowing import keyed_ranges
 from tests.counters import shuffles_of
 from tests.llm.corpora import (
@@ -233,3 +237,38 @@ def test_null_and_repeated_rows_survive_the_shuffled_joins(spark):
     result = remove_repeated_substrings(docs_frame(spark, rows), min_words=51)
     assert outcome(result) == Counter(removed_by_hand(rows, 400))
     assert passage_outcome(result) == Counter(passages_by_hand(rows, 400, 51))
+
+
+def test_a_repeated_passage_travels_to_its_shard_about_once(spark):
+    rows = [(n, f"{n} {prose(n % 10, 800)}") for n in range(20)]
+    (shuffle,) = shuffles_of("segment", lambda: remove_repeated_substrings(frame(spark, rows, DOCS)))
+    assert shuffle.size < 1.5 * sum(len(text.encode()) for _, text in rows)
+
+
+@pytest.mark.parametrize("shard_bytes", [1 << 13, 1 << 20])
+def test_excerpts_that_overlap_or_nearly_touch_are_found_exactly(spark, shard_bytes):
+    chance, source = random.Random(4), prose(4, 3000)
+
+    def excerpt():
+        start = chance.randrange(len(source))
+        return "".join(sign if chance.random() > 0.01 else "#" for sign in source[start : start + 300])
+
+    rows = [(number, "".join(excerpt() for _ in range(3))) for number in range(60)]
+    result = remove_repeated_substrings(docs_frame(spark, rows), 40, shard_bytes, min_words=6)
+    assert outcome(result) == Counter(removed_by_hand(rows, 40))
+    assert passage_outcome(result) == Counter(passages_by_hand(rows, 40, 6))
+
+
+def test_copies_of_a_long_text_do_not_gather_in_one_group(spark):
+    rows = [*((n, prose(0, 20_000)) for n in range(3)), *((n, prose(1, 20_000)) for n in range(3, 18))]
+    shard_bytes = 1 << 18
+    found = _candidates(Corpus(docs_frame(spark, rows), "doc_id", text="text"), ByteWindows, 400, shard_bytes)
+    groups = found.select(F.inline("candidates.ranges")).groupBy("group").sum("size")
+    assert max(size for _, size in rows_of(groups)) < shard_bytes / 4
+
+
+def test_shards_are_cut_by_the_true_sizes_of_their_segments():
+    batch = pa.record_batch({"group": range(1010), "segment": [b"x" * 5000] * 10 + [b"x"] * 1000})
+    shards = list(whole_groups([batch], ["group"], 10_000, uneven="segment"))
+    assert pa.concat_batches(shards) == batch
+    assert max(shard.nbytes for shard in shards) < 16_000

personal_data_spans (op6): locate words in one shuffle

Symptom: Sanitising shuffled more than its whole input, although few documents are affected.
Evidence: On 0.10 GB, the affected texts were shuffled once to drop copies (19 MB) and again to deal them out. Every located word was then shuffled to find its neighbours (48 MB).
Fix: Find neighbours in the task that locates the words, sharing its sort. Look for copies by their keys, and shuffle texts to drop them only if there are any.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 854 -> 774 s, shuffle 3.30 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 3.43 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 187 -> 110 MB; at 6 GB of input CPU 4666 -> 4218 s, shuffle 5.24 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 32.91 -> 33.15 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 377 -> 168 MB; with hot keys, at 0.6 GB of input CPU 422 -> 465 s, shuffle 0.99 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.01 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 111 -> 105 MB.

@@ -29,6 +29,7 @@ MIN_TEXTS = 1
 TERM = Kind("term", r"[\p{L}\p{M}\p{N}]++")
 
 _GENERAL_LETTERS = 3
+_READING_ORDER = ("start", "kind")
 _SPANS = "array<struct<start: bigint, end: bigint, kind: string, replacement: string>>"
 
 
@@ -45,9 +46,18 @@ def _forms(term: Column) -> Column:
     return F.explode(F.array_compact(F.array(term, _generalised(term))))
 
 
+def _once_each(texts: DataFrame) -> DataFrame:
+    """The distinct rows. Their keys tell whether there are any copies, which alone make it worth shuffling texts."""
+    copies = texts.groupBy(*KEY).count().where(F.col("count") > 1)
+    return texts if copies.isEmpty() else texts.distinct()
+
+
 def _mentions(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
-    """Each entity, and each term outside the entities, with its `start` and `end` in code points."""
-    dealt = texts.distinct().repartition(shuffle_partitions(texts.sparkSession), *KEY)
+    """Each entity, and each term outside the entities, with its `start` and `end` in code points.
+
+    They come partitioned by `KEY` and sorted by `_READING_ORDER`, so a window in that order needs no shuffle or sort.
+    """
+    dealt = _once_each(texts).repartition(shuffle_partitions(texts.sparkSession), *KEY)
     steps = bind(readable(F.col("text")), lambda text: F.concat(*(kind.steps(text) for kind in [*kinds, TERM])))
     so_far = Window.partitionBy(*KEY, "kind").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
     located = (
@@ -56,19 +66,25 @@ def _mentions(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
         .withColumn("end", F.sum("advance").over(so_far))
         .where("is_valid")
         .withColumns({"start": F.col("end") - F.length("value"), "is_term": F.col("kind") == TERM.name})
+        .sortWithinPartitions(*KEY, *_READING_ORDER)
     )
-    before = Window.partitionBy(*KEY).orderBy("start", "is_term").rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*KEY).orderBy("start").rangeBetween(Window.unboundedPreceding, 0)
     masked_until = F.max(F.when(~F.col("is_term"), F.col("end")).otherwise(0)).over(before)
     outside = located.withColumn("is_outside", F.col("end") > masked_until).where("is_outside OR NOT is_term")
     return outside.select(*KEY, "text_hash", "kind", "is_term", "value", "start", "end")
 
 
-def _neighbours(mentions: DataFrame, context_words: int) -> DataFrame:
+def _with_context(mentions: DataFrame, context_words: int) -> DataFrame:
+    """Add the terms `around` each entity."""
+    in_order = Window.partitionBy(*KEY).orderBy(*_READING_ORDER)
+    terms = mentions.withColumn("term", F.when(F.col("is_term"), F.struct("value", "start")))
+    around = F.array(*(F.lag("term", by).over(in_order) for by in range(-context_words, context_words + 1) if by))
+    return terms.withColumn("around", F.when(~F.col("is_term"), around)).drop("term")
+
+
+def _neighbours(mentions: DataFrame) -> DataFrame:
     """(entity, term, text_hash), once for each occurrence of a term near an entity."""
-    in_order = Window.partitionBy(*KEY).orderBy("start", "kind")
-    term = F.when(F.col("is_term"), F.struct("value", "start"))
-    around = F.array(*(F.lag(term, by).over(in_order) for by in range(-context_words, context_words + 1) if by))
-    entities = mentions.withColumn("around", around).where("NOT is_term")
+    entities = mentions.where("NOT is_term")
     entity = F.xxhash64("kind", upper_case(F.col("value"))).alias("entity")
     near = entities.select(*KEY, "text_hash", entity, "around").withColumn("near", F.explode(F.array_compact("around")))
     return near.drop("around").distinct().select("entity", upper_case(F.col("near.value")).alias("term"), "text_hash")
@@ -156,8 +172,8 @@ def sanitise(
     text = readable(F.col("text"))
     is_exposed = bind(text, lambda own: reduce(or_, (kind.occurs_in(own) for kind in kinds), F.lit(False)))
     exposed = corpus.with_rows(stored(corpus.rows.where(is_exposed)))
-    mentions = stored(_mentions(exposed.texts(), kinds))
-    neighbours = stored(_neighbours(mentions, context_words))
+    in_context = stored(_with_context(_mentions(exposed.texts(), kinds), context_words))
+    mentions, neighbours = in_context.drop("around"), stored(_neighbours(in_context))
     revealing = stored(_revealing_forms(corpus.rows, neighbours, max_disclosure, min_texts))
     affected, untouched = exposed, corpus.rows.where(~is_exposed)
     if everywhere:

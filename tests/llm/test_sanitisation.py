@@ -10,9 +10,12 @@ from collections import Counter
 import pytest
 import regex
 
+from tallyflow.llm.personal_data import Kind
 from tallyflow.llm.queries import personal_data_spans
 from tallyflow.llm.sanitisation import sanitise
+from tests.counters import scans_and_shuffles
 from tests.llm.corpora import (
+    DOCS,
     assert_columns_pass_through,
     digest,
     docs_frame,
@@ -20,7 +23,7 @@ from tests.llm.corpora import (
     stored_docs,
     with_clashing_columns,
 )
-from tests.support import plan_of, rows_of
+from tests.support import frame, plan_of, rows_of
 
 
 def digits(match):
@@ -172,3 +175,21 @@ def test_query_removes_revealing_terms_from_documents_without_entities(spark, le
     kept = f"{filler(9)} "
     expected = (f"term:{len(kept)}:{len(letters[7][1])}", digest(kept.encode()))
     assert rows_of(personal_data_spans(spark, str(tmp_path)))[7][6:] == expected
+
+
+def shuffles_for(spark, rows):
+    return [node for node in scans_and_shuffles(lambda: sanitise(frame(spark, rows, DOCS))) if node.name == "Exchange"]
+
+
+def test_one_shuffle_of_a_text_locates_its_words_and_their_neighbours(spark):
+    shuffles = shuffles_for(spark, [(1, f"{'word ' * 3000} Hapax Hapax one@example.org"), (2, "Hapax"), (3, "other")])
+    assert sum(shuffle.rows for shuffle in shuffles if "text" in shuffle.columns) == 2
+    assert max(shuffle.rows for shuffle in shuffles) < 100
+
+
+@pytest.mark.parametrize("name", ["code", "user"])
+def test_a_term_that_starts_with_an_entity_is_a_term_only_if_it_reaches_beyond_it(spark, name):
+    rows = [(1, "X1 Hapax"), *[(None, "X2tail")] * 2, (None, None), *((n, filler(n)) for n in range(2, 99))]
+    spans = sanitise(docs_frame(spark, rows), [Kind(name, "X[0-9]")]).selectExpr("doc_id", "inline(spans)")
+    expected = [*[(None, 0, 2, name)] * 2, *[(None, 0, 6, "term")] * 2, (1, 0, 2, name), (1, 3, 8, "term")]
+    assert rows_of(spans.drop("replacement")) == expected

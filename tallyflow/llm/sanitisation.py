personal_data_spans (op6): shuffle the vocabulary once

Symptom: The whole vocabulary was shuffled three times, although only terms near an entity are judged.
Evidence: On 0.51 GB, 2.4 million counted terms moved again to be grouped by form (45 MB) and to meet the entity pairs (45 MB).
Fix: Mark the terms near an entity while the counts are still partitioned by term, and pool the others by their first letters. Every word still counts for its class and for the total.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 854 -> 774 s, shuffle 3.30 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 3.43 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 187 -> 110 MB; at 6 GB of input CPU 4666 -> 4218 s, shuffle 5.24 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 32.91 -> 33.15 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 377 -> 168 MB; with hot keys, at 0.6 GB of input CPU 422 -> 465 s, shuffle 0.99 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.01 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 111 -> 105 MB.

@@ -90,12 +90,22 @@ def _neighbours(mentions: DataFrame) -> DataFrame:
     return near.drop("around").distinct().select("entity", upper_case(F.col("near.value")).alias("term"), "text_hash")
 
 
+def _term_counts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(term, general, count) over all words. The terms that are not `wanted` are null, and pooled by their class."""
+    terms = texts.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").count()
+    marked = wanted.select("term").distinct().withColumn("is_wanted", F.lit(True))
+    # The counts are already partitioned by term, so the vocabulary shrinks before it moves again.
+    known = terms.join(marked.hint("shuffle_hash"), "term", "left")
+    pool = F.when(F.col("is_wanted"), F.col("term")).alias("term"), _generalised(F.col("term")).alias("general")
+    return known.groupBy(*pool).agg(F.sum("count").alias("count"))
+
+
 def _revealing_forms(texts: DataFrame, neighbours: DataFrame, max_disclosure: float, min_texts: int) -> DataFrame:
     """The terms and generalisations whose PMI with some entity is above `max_disclosure` times its IC."""
-    words = texts.select(F.explode(_terms(F.col("text"))).alias("term"))
-    terms = stored(words.groupBy("term").count())
+    terms = stored(_term_counts(texts, neighbours))
     total = terms.agg(F.sum("count")).first()[0] or 1
-    forms = terms.withColumn("form", _forms(F.col("term"))).groupBy("form").agg(F.sum("count").alias("n_t"))
+    form = F.explode(F.array_compact(F.array("term", "general")))
+    forms = terms.withColumn("form", form).groupBy("form").agg(F.sum("count").alias("n_t"))
     contexts = neighbours.groupBy("entity").agg(F.count("*").alias("n_c"))
     together = (
         neighbours.withColumn("form", _forms(F.col("term")))
@@ -103,7 +113,7 @@ def _revealing_forms(texts: DataFrame, neighbours: DataFrame, max_disclosure: fl
         .agg(F.count("*").alias("n_ct"), F.count_distinct("text_hash").alias("texts"))
         .where(F.col("texts") >= min_texts)
     )
-    # Striping would pass over the whole vocabulary. With both sides and the result written out, adaptive execution
+    # Striping would take another pass over the forms. With both sides and the result written out, adaptive execution
     # can split the hot forms instead.
     counts = stored(skew_join(stored(together), contexts, ["entity"])).join(stored(forms), "form")
     content = -F.log(F.col("n_c") / total)

@@ -193,3 +193,10 @@ def test_a_term_that_starts_with_an_entity_is_a_term_only_if_it_reaches_beyond_i
     spans = sanitise(docs_frame(spark, rows), [Kind(name, "X[0-9]")]).selectExpr("doc_id", "inline(spans)")
     expected = [*[(None, 0, 2, name)] * 2, *[(None, 0, 6, "term")] * 2, (1, 0, 2, name), (1, 3, 8, "term")]
     assert rows_of(spans.drop("replacement")) == expected
+
+
+def test_the_vocabulary_is_shuffled_once_and_still_counts_for_its_classes(spark):
+    rows = [(1, "Hapax one@example.org"), (2, " ".join(f"hap{number}" for number in range(3000))), (None, None)]
+    assert sum(shuffle.rows >= 3000 for shuffle in shuffles_for(spark, rows)) == 1
+    texts = sanitise(docs_frame(spark, rows)).select("doc_id", "text")
+    assert rows_of(texts) == [(None, None), (1, "Hap* [EMAIL]"), rows[1]]

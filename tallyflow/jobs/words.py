@@ -158,8 +158,9 @@ def match_counts_with_deltas(job: Job, *, ended_tables: Sequence[str] = ()) -> D
     counts = Side(
         job.stream("sentences").select("txid", "sentence"),
         ["word"],
-        lambda rows: materialize(words.count_words(rows, "sentence", ["txid"])),
+        lambda rows: words.count_words(rows, "sentence", ["txid"]),
         "sentences" in ended_tables,
+        unique=True,
     )
     deltas = Side(
         job.stream("word_deltas"),

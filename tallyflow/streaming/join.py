@@ -22,12 +22,14 @@ class Side:
         keys: The fields to join on.
         prepare: Turns the rows of whole batches into the rows to join, for instance by aggregating them.
         ended: No more input will come from this side, so the other need not wait for it.
+        unique: `prepare` gives one row per batch and key, so this side need not be searched for hot keys.
     """
 
     stream: DataFrame
     keys: Sequence[str]
     prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ended: bool = False
+    unique: bool = False
 
 
 def join_streams(job: Job, left: Side, right: Side, output: Sequence[str | None]) -> DataFrame:
@@ -38,6 +40,7 @@ def join_streams(job: Job, left: Side, right: Side, output: Sequence[str | None]
     after that.
     """
     sides = {"left": left, "right": right}
+    unique = [name for name, side in sides.items() if side.unique]
 
     def tagged(name: str) -> DataFrame:
         stream = sides[name].stream
@@ -48,7 +51,7 @@ def join_streams(job: Job, left: Side, right: Side, output: Sequence[str | None]
             side.prepare(batches.rows.where(F.col(name).isNotNull()).select("txid", f"{name}.*"))
             for name, side in sides.items()
         )
-        commit.append("joined", join_within_batches(lefts, left.keys, rights, right.keys, output))
+        commit.append("joined", join_within_batches(lefts, left.keys, rights, right.keys, output, unique=unique))
 
     both = tagged("left").unionByName(tagged("right"), allowMissingColumns=True)
     running = [F.col(name).isNotNull() for name, side in sides.items() if not side.ended]

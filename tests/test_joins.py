@@ -26,6 +26,15 @@ def test_a_key_with_half_the_rows_is_shared_among_tasks(spark, nothing_fits_broa
     assert max(per_task) < 50_000
 
 
+def test_a_hot_key_is_still_shared_among_tasks_if_its_other_side_is_unique(spark, nothing_fits_broadcast):
+    rows = spark.range(200_000).withColumn("key", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = joins.skew_join(rows.groupBy("key").agg(F.count("*").alias("size")), rows, ["key"], unique=["left"])
+        per_task = [n for _, n in rows_of(joined.select(F.spark_partition_id().alias("task")).groupBy("task").count())]
+    assert sum(per_task) == 200_000
+    assert max(per_task) < 50_000
+
+
 def test_a_small_side_is_broadcast_without_counting_keys(spark):
     plan = plan_of(joins.skew_join(spark.range(10**9), spark.range(10), ["id"]))
     assert "BroadcastHashJoin" in plan and "Aggregate" not in plan
